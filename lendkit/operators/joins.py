@@ -30,16 +30,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join many rows to a computed lookup of flat columns whose size isn't known beforehand.
 
-    The lookup is computed once and measured. If it is small it is broadcast. If not, the rows of
-    each key are spread over several tasks by their ``spread_by`` column.
+    The lookup is computed once and measured. If it is small it is broadcast, and otherwise both
+    sides are shuffled. Where a key can be hot, ``spread_by`` names a column by which that key's
+    rows are then spread over several tasks.
     """
     lookup = materialize(lookup)
     if _row_bytes(lookup) <= MAX_BROADCAST_ROW_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    if spread_by is None:
+        return join_null_safe(rows, lookup, keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -1,9 +1,11 @@
 """Putting results below one another."""
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -14,3 +16,9 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 def with_blank_row(rows: DataFrame) -> DataFrame:
     """The rows and one row of nulls. It adds to no sum, but keeps fixed groups from vanishing."""
     return stack([rows, rows.sparkSession.range(0, 1, numPartitions=1).drop("id")])
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[dict], ddl: str) -> DataFrame:
+    """A few values, such as a model's coefficients, as a table that needs no Python worker."""
+    records = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{ddl}>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(records))

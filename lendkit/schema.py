@@ -3,7 +3,7 @@
 Money is in dollars; rates and percentages are on a 0-100 scale.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,9 @@ class Table:
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
+    def pick(self, *names: str) -> tuple[Field, ...]:
+        return tuple(map(self.field, names))
+
 
 DATE = Table(
     "dim_date",
@@ -145,27 +148,15 @@ EXPORT = Table(
     (
         Field("row_no", "bigint"),
         FACT.field("loan_id"),
-        replace(DATE.field("full_date"), name="issue_date"),
+        Field("issue_date", "date"),
         GRADE.field("sub_grade"),
         PURPOSE.field("purpose"),
         OWNERSHIP.field("home_ownership"),
         STATUS.field("loan_status"),
-        FACT.field("term_label"),
-        FACT.field("loan_amnt"),
-        FACT.field("int_rate"),
-        FACT.field("installment"),
-        FACT.field("emp_length"),
-        FACT.field("annual_inc"),
-        FACT.field("dti"),
-        FACT.field("out_prncp"),
-        FACT.field("total_pymnt"),
-        FACT.field("total_rec_prncp"),
-        FACT.field("total_rec_int"),
-        FACT.field("recoveries"),
-        FACT.field("collection_recovery_fee"),
-        FACT.field("delinq_2yrs"),
-        FACT.field("revol_util"),
-        FACT.field("total_acc"),
+        *FACT.pick("term_label", "loan_amnt", "int_rate", "installment", "emp_length"),
+        *FACT.pick("annual_inc", "dti", "out_prncp", "total_pymnt", "total_rec_prncp"),
+        *FACT.pick("total_rec_int", "recoveries", "collection_recovery_fee"),
+        *FACT.pick("delinq_2yrs", "revol_util", "total_acc"),
         Field("officer_note", "string", required=False),
     ),
 )

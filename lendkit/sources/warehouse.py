@@ -14,7 +14,7 @@ while it writes the next version. A warehouse takes one writing job at a time.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import copy
 
@@ -66,23 +66,23 @@ class Warehouse:
     def holds(self, name: str) -> bool:
         return any(snapshot.holds(name) for snapshot in self.snapshots())
 
-    def read(self, table: Table | str) -> DataFrame:
-        """A table's current rows. A declared table is read with exactly its declared columns."""
-        declared = isinstance(table, Table)
-        name = table.name if declared else table
-        reader = self.spark.read.schema(table.ddl) if declared else self.spark.read
+    def path(self, name: str) -> str:
+        """Where a table's current files are."""
         for snapshot in self.snapshots():
             if snapshot.holds(name):
-                return reader.parquet(snapshot.path(name))
+                return snapshot.path(name)
         raise FileNotFoundError(f"no table {name} in {self.root}")
 
-    def read_appended(self, name: str, snapshots: Sequence[Snapshot] | None = None) -> DataFrame:
-        """A table to which each snapshot adds rows, rather than replacing them."""
-        candidates = self.snapshots() if snapshots is None else snapshots
-        paths = [snapshot.path(name) for snapshot in candidates if snapshot.holds(name)]
-        if not paths:
-            raise FileNotFoundError(f"no table {name} in {self.root}")
-        return self.spark.read.parquet(*paths)
+    def read(self, table: Table | str) -> DataFrame:
+        """A table's current rows. A declared table is read with exactly its declared columns."""
+        if isinstance(table, Table):
+            return self.spark.read.schema(table.ddl).parquet(self.path(table.name))
+        return self.spark.read.parquet(self.path(table))
+
+    def read_appended(self, table: Table) -> DataFrame:
+        """A table to which each snapshot adds rows, rather than replacing them. It starts empty."""
+        parts = [snapshot for snapshot in self.snapshots() if snapshot.holds(table.name)]
+        return self.spark.read.schema(table.ddl).parquet(*[part.path(table.name) for part in parts])
 
     def star(self) -> Star:
         """The six star tables as they are now, unaffected by anything published later."""
