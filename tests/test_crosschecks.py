@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql, crosschecked
 
-PACKAGES = ("reports",)
+PACKAGES = ("plans", "quality", "reports", "dashboards", "streaming")
 
 CASES = [
     case
