@@ -17,8 +17,8 @@ def cents(column: str) -> Column:
     return F.expr(_cents_sql(column))
 
 
-def exact_sum(column: str) -> Column:
-    """The sum of a two-place decimal of up to 12 digits, named like the column.
+def exact_sum(column: str, name: str | None = None) -> Column:
+    """The sum of a two-place decimal of up to 12 digits, by default named like the column.
 
     A decimal sum wider than 18 digits is unpacked and repacked for every input row, which costs
     as much as reading the row. Adding the high and the low six digits as two 64-bit integers
@@ -27,12 +27,12 @@ def exact_sum(column: str) -> Column:
     value = _cents_sql(column)
     high = f"CAST(sum({value} div 1000000) AS decimal(19,0))"
     low = f"sum({value} % 1000000)"
-    return F.expr(f"CAST(({high} * 1000000 + {low}) * 0.01 AS {TOTAL_TYPE}) AS {column}")
+    return F.expr(f"CAST(({high} * 1000000 + {low}) * 0.01 AS {TOTAL_TYPE}) AS {name or column}")
 
 
-def sum_of_totals(column: str) -> Column:
-    """The sum of a column that already holds sums, named like the column."""
-    return F.expr(f"CAST(sum({column}) AS {TOTAL_TYPE}) AS {column}")
+def sum_of_totals(column: str, name: str | None = None) -> Column:
+    """The sum of a column that already holds sums, by default named like the column."""
+    return F.expr(f"CAST(sum({column}) AS {TOTAL_TYPE}) AS {name or column}")
 
 
 def quotient(numerator: Column, denominator: Column, places: int = 2) -> Column:

@@ -1,105 +1,184 @@
-"""The chance that a loan ends up at risk, learned from what is known when it is issued."""
+"""The chance that a loan ends up at risk, learned from what is known when it is issued.
+
+The model is a logistic regression. Fitting it on single loans would take a pass over the book for
+every iteration, so one pass first pools similar loans, and the iterations run on those pools. A
+second pass calibrates the intercept on single loans and measures the result.
+"""
 
 import logging
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendkit.operators.stacking import stack
+from lendkit.operators.lineage import materialize
+from lendkit.operators.ranking import top_per_group
+from lendkit.operators.stacking import literal_rows
 from lendkit.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 MODEL = "at_risk_model"
-SCORES = "at_risk_scores"
-EVALUATION = "at_risk_evaluation"
-
 HOLD_OUT_EVERY = 5
+RIDGE_PENALTY = 0.001
 
-# Outliers are clipped or put on a log scale, so that placeholders such as a debt-to-income of 999
-# don't decide the slopes. A missing number adds nothing, and has a feature of its own instead.
-FEATURES = {
-    "x_purpose": "purpose",
-    "x_ownership": "home_ownership",
-    "x_grade": "double(grade_num)",
-    "x_rate": "double(int_rate)",
-    "x_term": "double(term_months)",
-    "x_amount": "ln(greatest(double(loan_amnt), 500))",
-    "x_income": "ln(greatest(double(annual_inc_capped), 5000))",
-    "x_loan_to_income": "least(greatest(double(loan_to_income_pct), 0), 100)",
-    "x_dti": "least(greatest(double(dti), 0), 50)",
-    "x_delinquencies": "least(greatest(double(delinq_2yrs), 0), 4)",
-    "x_credit_lines": "least(greatest(double(total_acc), 0), 100)",
-    "x_tenure": "double(emp_length_num)",
-    "x_tenure_missing": "double(emp_length_num IS NULL)",
-    "x_utilization": "least(greatest(double(revol_util), 0), 150)",
-    "x_utilization_missing": "double(revol_util IS NULL)",
-}
+LABELS = ("purpose", "home_ownership")
+
+# A label column's most common values get an effect of their own; rarer ones share the intercept.
+MAX_EFFECTS_PER_LABEL = 100
 
 
-def train_and_score(loans: DataFrame, target: Warehouse) -> DataFrame:
-    """Fit the model on four fifths of the loans and score all of them.
+@dataclass(frozen=True)
+class Number:
+    """A numeric input, clipped to a range so that a placeholder like 999 can't decide its slope.
 
-    Publishes the model, the returned ``SCORES``, and ``EVALUATION`` on the held-out loans.
+    Loans are pooled in ``steps`` equal parts of the range. A missing value counts as its middle.
     """
-    marked = loans.withColumn("held_out", F.col("loan_id") % HOLD_OUT_EVERY == 0)
-    model = fit_model(marked.where(~F.col("held_out")))
-    with target.publish(MODEL) as snapshot:
-        model.save(snapshot.path(MODEL))
-        scored = with_probability(marked, model)
-        scores = snapshot.write(SCORES, scored.select("loan_id", "held_out", "is_risk", "probability"))
-        evaluation = snapshot.write(EVALUATION, area_under_roc(scores.where("held_out")))
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("held-out loans: %s", evaluation.first().asDict())
-    return scores
-
-
-def fit_model(loans: DataFrame, penalty: float = 0.002) -> PipelineModel:
-    """A ridge logistic regression of ``is_risk``. Without loans it gives even odds."""
-    examples = _with_features(loans).selectExpr(*FEATURES, "double(is_risk = 1) AS label")
-    if examples.isEmpty():
-        examples = stack([examples, loans.sparkSession.range(2).selectExpr("double(id) AS label")])
-    # Hashing needs no list of the labels, and so copes with any number of them and with new ones.
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**13)
-    regression = LogisticRegression(
-        family="binomial", regParam=penalty, predictionCol="", rawPredictionCol=""
-    )
-    return Pipeline(stages=[hasher, regression]).fit(examples)
 
+    sql: str
+    low: float
+    high: float
+    steps: int
 
-def load_model(warehouse: Warehouse) -> PipelineModel:
-    """The model that :func:`train_and_score` last published."""
-    return PipelineModel.load(warehouse.path(MODEL))
+    def scaled(self) -> Column:
+        position = f"(double({self.sql}) - {self.low}) / {self.high - self.low}"
+        return F.expr(f"least(greatest(ifnull({position}, 0.5), 0), 1)")
 
+    def step(self) -> Column:
+        return F.least(F.floor(self.scaled() * self.steps), F.lit(self.steps - 1))
 
-def with_probability(loans: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add each loan's ``probability`` of ending up at risk. The loans need no status."""
-    scored = model.transform(_with_features(loans)).drop("features", *FEATURES)
-    return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
 
+NUMBERS = {
+    "grade": Number("grade_num + instr('2345', right(sub_grade, 1)) / 5", 1, 8, steps=7),
+    "term": Number("term_months", 12, 84, steps=2),
+    "dti": Number("dti", 0, 50, steps=5),
+    "delinquencies": Number("delinq_2yrs", 0, 3, steps=3),
+    "loan_to_income": Number("loan_to_income_pct", 0, 60, steps=3),
+    "utilization": Number("revol_util", 0, 110, steps=3),
+}
 
-def area_under_roc(scores: DataFrame, places: int = 5) -> DataFrame:
-    """One row with the loans of each class and the ``auc``, which is null if a class is empty.
 
-    Probabilities that agree to ``places`` decimals count as tied, which bounds what must be sorted.
-    """
-    at_risk, others = F.col("at_risk"), F.col("others")
-    steps = scores.groupBy(F.floor(F.col("probability") * 10**places).alias("step")).agg(
-        F.count_if(F.col("is_risk") == 1).alias("at_risk"),
-        F.count_if(F.col("is_risk") != 1).alias("others"),
+@dataclass(frozen=True)
+class RiskModel:
+    """A loan's log-odds are the intercept, plus a slope per number, plus an effect per label."""
+
+    intercept: float = 0.0
+    slopes: dict[str, float] = field(default_factory=dict)
+    effects: dict[str, dict[str, float]] = field(default_factory=dict)
+    held_out_auc: float | None = None
+
+    def probability(self) -> Column:
+        """The chance of being at risk, for loans with the input columns. They need no status."""
+        return 1 / (1 + F.exp(-self.log_odds()))
+
+    def log_odds(self) -> Column:
+        total = F.lit(self.intercept)
+        for name, slope in self.slopes.items():
+            total += NUMBERS[name].scaled() * slope
+        for name, effects in self.effects.items():
+            lookup = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
+            total += F.zeroifnull(F.try_element_at(lookup, F.col(name)))
+        return total
+
+    def save(self, target: Warehouse) -> None:
+        """Publish the model as the one row of the table ``MODEL``."""
+        ddl = (
+            "intercept double, slopes map<string,double>,"
+            " effects map<string,map<string,double>>, held_out_auc double"
+        )
+        target.replace(MODEL, literal_rows(target.spark, [asdict(self)], ddl))
+
+    @classmethod
+    def load(cls, warehouse: Warehouse) -> "RiskModel":
+        return cls(**warehouse.read(MODEL).first().asDict())
+
+
+def is_held_out() -> Column:
+    """Whether a loan is among the fifth that training never sees."""
+    return F.col("loan_id") % HOLD_OUT_EVERY == 0
+
+
+def train(loans: DataFrame) -> RiskModel:
+    """Fit the model on the loans that aren't held out, and measure it on those that are."""
+    model = _fit_to_pools(loans.where(~is_held_out()))
+    log_odds, at_risk, others, held_out = _score_histogram(loans, model)
+    training = held_out == 0
+    shift = _calibrating_shift(log_odds, at_risk * training, others * training)
+    auc = area_under_roc(at_risk[~training], others[~training])
+    logger.info("area under the ROC curve on held-out loans: %s", auc)
+    return replace(model, intercept=model.intercept + shift, held_out_auc=auc)
+
+
+def area_under_roc(at_risk: np.ndarray, others: np.ndarray) -> float | None:
+    """From the loans of each class at each score, lowest first. None if a class is empty."""
+    pairs = at_risk.sum() * others.sum()
+    return float(at_risk @ (others.cumsum() - others / 2) / pairs) if pairs else None
+
+
+def _fit_to_pools(loans: DataFrame) -> RiskModel:
+    means = [F.avg(number.scaled()).alias(f"mean_{name}") for name, number in NUMBERS.items()]
+    inputs = [f"mean_{name}" for name in NUMBERS]
+    pools = materialize(
+        loans.groupBy(*LABELS, *[number.step() for number in NUMBERS.values()])
+        .agg(*means, *_class_counts())
+        .unpivot([*LABELS, *inputs], ["at_risk", "others"], "outcome", "loans")
+        .where(F.col("loans") > 0)
     )
-    outranked = F.sum(others).over(Window.orderBy("step")) - others / 2
-    pairs = F.sum(at_risk).cast("double") * F.sum(others)
-    return steps.withColumn("outranked", outranked).agg(
-        F.zeroifnull(F.sum(at_risk)).alias("at_risk_loans"),
-        F.zeroifnull(F.sum(others)).alias("other_loans"),
-        F.try_divide(F.sum(at_risk * F.col("outranked")), pairs).alias("auc"),
+    frequent = _frequent_values(pools, ["outcome", *LABELS])
+    if len(frequent.pop("outcome")) < 2:
+        return RiskModel()
+
+    indicators = [F.col(name) == value for name, values in frequent.items() for value in values]
+    features = F.array(*inputs, *[indicator.cast("double") for indicator in indicators])
+    examples = pools.select(
+        array_to_vector(features).alias("features"),
+        (F.col("outcome") == "at_risk").cast("double").alias("label"),
+        "loans",
     )
+    fitted = LogisticRegression(weightCol="loans", regParam=RIDGE_PENALTY).fit(examples)
+    coefficients = iter(fitted.coefficients.toArray().tolist())
+    return RiskModel(
+        fitted.intercept,
+        dict(zip(NUMBERS, coefficients)),
+        {name: dict(zip(values, coefficients)) for name, values in frequent.items()},
+    )
+
+
+def _frequent_values(pools: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    counts = (
+        pools.unpivot("loans", columns, "name", "value")
+        .groupBy("name", "value")
+        .agg(F.sum("loans").alias("loans"))
+    )
+    order = [F.desc("loans"), "value"]
+    top = top_per_group(counts, ["name"], order, MAX_EFFECTS_PER_LABEL, "rank").collect()
+    return {name: sorted(row.value for row in top if row.name == name) for name in columns}
+
+
+def _score_histogram(loans: DataFrame, model: RiskModel) -> np.ndarray:
+    """Rising log-odds, in at most 40,001 steps, with the loans of each class and ``held_out``."""
+    clipped = F.least(F.greatest(model.log_odds(), F.lit(-20)), F.lit(20))
+    steps = (
+        loans.groupBy((F.rint(clipped * 1000) / 1000).alias("step"), is_held_out().alias("held_out"))
+        .agg(*_class_counts())
+        .select("step", "at_risk", "others", "held_out")
+    )
+    return np.array(sorted(map(tuple, steps.collect())), dtype=float).reshape(-1, 4).T
+
+
+def _calibrating_shift(log_odds: np.ndarray, at_risk: np.ndarray, others: np.ndarray) -> float:
+    """What to add to all log-odds for the model to expect as many at-risk loans as there are."""
+    shift, stride = 0.0, 20.0
+    while stride > 1e-12:
+        expected = (at_risk + others) @ (1 / (1 + np.exp(-log_odds - shift)))
+        shift += stride * float(np.sign(at_risk.sum() - expected))
+        stride /= 2
+    return shift
 
 
-def _with_features(loans: DataFrame) -> DataFrame:
-    return loans.selectExpr("*", *[f"{sql} AS {name}" for name, sql in FEATURES.items()])
+def _class_counts() -> list[Column]:
+    at_risk = F.col("is_risk") == 1
+    return [F.count_if(at_risk).alias("at_risk"), F.count_if(~at_risk).alias("others")]

@@ -20,8 +20,12 @@ def implied_rate_check(
 
 
 def at_risk_probability_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each loan's chance of ending up at risk, judged only by what was known at issue."""
-    return at_risk.train_and_score(read_star(spark, folder).loans(), Warehouse.fresh(spark))
+    """Each loan's chance of ending up at risk, going only by what was known at issue."""
+    loans = read_star(spark, folder).loans()
+    model = at_risk.train(loans)
+    model.save(Warehouse.fresh(spark))
+    held_out = at_risk.is_held_out().alias("held_out")
+    return loans.select("loan_id", held_out, "is_risk", model.probability().alias("probability"))
 
 
 def underwriting_rule_learning(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,8 +28,8 @@ def newest_first() -> list[Column]:
 def split_feed(feed: DataFrame, rules: Table = FEED) -> tuple[DataFrame, DataFrame]:
     """The rows that meet the table's constraints, and the others, once each, with the reason."""
     reason = broken_constraint(rules)
-    rejected = feed.where(reason.isNotNull()).distinct().withColumn("reject_reason", reason)
-    return feed.where(reason.isNull()), rejected
+    rejected = first_per_key(feed.where(reason.isNotNull()), "feed_id", ["received_at"])
+    return feed.where(reason.isNull()), rejected.withColumn("reject_reason", reason)
 
 
 def insert_new_loans(fact: DataFrame, feed: DataFrame, target: Warehouse) -> DataFrame:

@@ -11,7 +11,7 @@ from lendkit.operators.ranking import first_per_key
 from lendkit.operators.stacking import literal_rows, stack
 from lendkit.quality.star_checks import load_sanity_check, row_count_column
 from lendkit.schema import STAR_TABLES, Table
-from lendkit.sources.csv_files import Delivery
+from lendkit.sources.csv_files import PARTS, Delivery
 from lendkit.sources.csv_parsing import reject_reason
 from lendkit.sources.warehouse import Snapshot, Warehouse
 from lendkit.star import Star
@@ -41,13 +41,16 @@ def full_refresh(delivery: Delivery, target: Warehouse) -> DataFrame:
     """
     create_tables(target)
     with target.publish("full_refresh") as snapshot, ExitStack() as staging:
-        loaded, screened = {}, []
-        for tables, parsed in delivery.parsed().items():
-            lines = staging.enter_context(staged(_screen(parsed, tables)))
+
+        def stage(tables: tuple[Table, ...]) -> DataFrame:
+            return staging.enter_context(staged(_screen(delivery.parsed(tables), tables)))
+
+        screened = map_concurrently(target.spark, stage, PARTS)
+        loaded = {}
+        for tables, lines in zip(PARTS, screened):
             loaded |= _load(lines, tables, snapshot)
-            screened.append(lines.select("table_name", *FILE_ORDER, "reject_reason", "line_text"))
 
-        outcomes = stack(screened)
+        outcomes = stack(screened).select("table_name", *FILE_ORDER, "reject_reason", "line_text")
         snapshot.write("rejected_lines", outcomes.where(F.col("reject_reason").isNotNull()))
         check = snapshot.write("load_check", load_sanity_check(Star(loaded.__getitem__)))
         return snapshot.write("load_report", _account_for_lines(outcomes, check))

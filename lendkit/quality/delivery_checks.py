@@ -1,13 +1,13 @@
 """Checks on incoming data, to be run before it is loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendkit.functions.text import folded
-from lendkit.operators.stacking import stack
+from lendkit.operators.stacking import stack, with_blank_row
 from lendkit.schema import Table
 from lendkit.sources import csv_parsing
-from lendkit.sources.csv_files import Delivery
+from lendkit.sources.csv_files import PARTS, Delivery
 
 VIOLATION_COUNTS = {
     "null_violations": csv_parsing.MISSING,
@@ -26,23 +26,26 @@ def column_violations(lines: DataFrame, table: Table) -> DataFrame:
     Lines are first counted by their pattern of faults. Nearly all have none, so few patterns are
     left to be taken apart by column.
     """
-    faults = [csv_parsing.violation(field).alias(field.name) for field in table.fields]
+    faults = F.when(csv_parsing.has_violations(table), csv_parsing.violations(table))
     patterns = (
         csv_parsing.parse_lines(lines, table.fields)
-        .select("malformed", *faults)
-        .groupBy(*table.columns)
+        .select("malformed", faults.alias("violations"))
+        .groupBy("violations")
         .agg(F.count_if(~F.col("malformed")).alias("lines"))
     )
-    no_lines = lines.sparkSession.range(0, 1, numPartitions=1).toDF("lines")
-    counts = [
-        F.sum(F.when(F.col("fault") == fault, F.col("lines")).otherwise(0)).alias(name)
-        for name, fault in VIOLATION_COUNTS.items()
-    ]
+
+    def lines_with(fault: str) -> Column:
+        violation = F.struct(F.col("column_name").alias("column"), F.lit(fault).alias("fault"))
+        return F.sum(F.when(F.array_contains("violations", violation), F.col("lines")).otherwise(0))
+
     return (
-        stack([patterns, no_lines])
-        .unpivot("lines", table.columns, "column_name", "fault")
+        with_blank_row(patterns)
+        .withColumn("column_name", F.explode(F.lit(table.columns)))
         .groupBy("column_name")
-        .agg(F.sum("lines").alias("lines_checked"), *counts)
+        .agg(
+            F.zeroifnull(F.sum("lines")).alias("lines_checked"),
+            *[lines_with(fault).alias(name) for name, fault in VIOLATION_COUNTS.items()],
+        )
     )
 
 
@@ -51,7 +54,7 @@ def duplicate_keys(delivery: Delivery) -> DataFrame:
 
     Values are compared as text, ignoring case and outer spaces, even in otherwise invalid lines.
     """
-    values = stack(_unique_values(lines, tables) for tables, lines in delivery.parsed().items())
+    values = stack(_unique_values(delivery.parsed(tables), tables) for tables in PARTS)
     first_place = F.min(F.struct("file_name", "line_no"))
     return (
         values.groupBy("table_name", "column_name", folded("text").alias("key_value"))
@@ -81,7 +84,7 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
 
 def _unique_values(lines: DataFrame, tables: tuple[Table, ...]) -> DataFrame:
     own_texts = [
-        F.when(F.col("table_name") == table.name, F.col(csv_parsing.text_of(column))).alias(column)
+        F.when(F.col("table_name") == table.name, csv_parsing.field_text(column)).alias(column)
         for table in tables
         for column in (table.key, table.label)
         if column

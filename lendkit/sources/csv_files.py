@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -16,26 +17,27 @@ from lendkit.sources.csv_parsing import parse_lines
 from lendkit.sources.warehouse import Warehouse
 from lendkit.star import Star
 
+# The groups of tables whose lines are parsed together, in the order in which they are loaded.
+PARTS = (DIMENSIONS, (FACT,))
 
-class Delivery:
-    """The lines of the files of one full load. Each line is tagged with its ``table_name``."""
+CSV_FILES = "*.{csv,csv.gz}"
 
-    def __init__(self, dimension_lines: DataFrame, fact_lines: DataFrame) -> None:
-        named = dimension_lines.withColumn("table_name", _table_of_file())
-        self._lines = {
-            DIMENSIONS: named.where(F.col("table_name").isin([d.name for d in DIMENSIONS])),
-            (FACT,): fact_lines.withColumn("table_name", F.lit(FACT.name)),
-        }
 
-    def parsed(self) -> dict[tuple[Table, ...], DataFrame]:
-        """The parsed lines of all dimensions and those of the fact, each under its tables."""
+@dataclass(frozen=True)
+class Delivery:
+    """The lines of the files of one full load."""
 
-        def parse(tables: tuple[Table, ...]) -> DataFrame:
-            fields = [field for table in tables for field in table.fields]
-            return parse_lines(self._lines[tables], fields)
+    dimension_lines: DataFrame
+    fact_lines: DataFrame
 
-        spark = self._lines[DIMENSIONS].sparkSession
-        return dict(zip(self._lines, map_concurrently(spark, parse, self._lines)))
+    def parsed(self, tables: tuple[Table, ...]) -> DataFrame:
+        """The parsed lines of one of the ``PARTS``, each with the ``table_name`` that it is for."""
+        if tables == DIMENSIONS:
+            named = self.dimension_lines.withColumn("table_name", _table_of_file())
+            lines = named.where(F.col("table_name").isin([table.name for table in tables]))
+        else:
+            lines = self.fact_lines.withColumn("table_name", F.lit(FACT.name))
+        return parse_lines(lines, [field for table in tables for field in table.fields])
 
 
 @contextmanager
@@ -49,8 +51,11 @@ def open_delivery(spark: SparkSession, folder: str) -> Iterator[Delivery]:
     if source.holds(FACT_LINES.name):
         yield stored_delivery(source)
         return
-    with staged(with_positions(scan_text(spark, spark.read, folder))) as text:
-        lines = number_lines(text)
+    text = scan_text(spark, spark.read, folder)
+    if text.isEmpty():
+        raise FileNotFoundError(f"no CSV files in {folder}")
+    with staged(with_positions(text)) as positioned:
+        lines = number_lines(positioned)
         yield Delivery(lines, lines.where(_table_of_file() == FACT.name))
 
 
@@ -63,7 +68,7 @@ def scan_text(
     spark: SparkSession,
     reader: DataFrameReader | DataStreamReader,
     folder: str,
-    pattern: str = "*.csv",
+    pattern: str = CSV_FILES,
 ) -> DataFrame:
     """The lines of the matching files below a folder, each with the file block that it is from.
 
@@ -109,4 +114,4 @@ def write_star_csv(star: Star, folder: str) -> None:
 
 
 def _table_of_file() -> Column:
-    return F.regexp_extract("file_name", r"\A([a-z_]+?)(_[0-9]+)?\.csv(/|\z)", 1)
+    return F.regexp_extract("file_name", r"\A([a-z_]+?)(_[0-9]+)?\.csv(/|\.gz\z|\z)", 1)

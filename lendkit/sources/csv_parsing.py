@@ -36,57 +36,63 @@ _INTEGER = r"\A *[+-]?(?:[0-9]++\.?0*|\.0+) *\z"
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def text_of(column: str) -> str:
-    """The name under which :func:`parse_lines` keeps a column's field as it was written."""
-    return f"{column}_text"
-
-
 def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The data lines with ``malformed`` and, for each field, its typed value and its text.
+    """The data lines with ``malformed`` and each field's typed value under the field's name.
 
-    Both are null in a malformed line and for a column that the header lacks. The value is also
-    null if the text doesn't fit the field's type.
+    A value is null in a malformed line, if the header lacks its column, or if its text doesn't fit
+    its type. Further working columns serve the other functions of this module.
     """
-    names = [field.name for field in fields]
-    filled = lines.where("line_text != ''")
     layouts = (
-        filled.where("line_no = 1")
+        lines.where("line_no = 1 AND line_text != ''")
         .select("file_name", _split_line().alias("header"))
         .selectExpr(
             "file_name",
             "array_size(header) AS field_count",
-            *[f"int(array_position(header, '{name}')) - 1 AS {name}_index" for name in names],
+            *[f"int(array_position(header, '{f.name}')) - 1 AS {f.name}_index" for f in fields],
         )
     )
-    cells = (
-        join_lookup(filled.where("line_no != 1"), layouts, ["file_name"], "left", spread_by="line_no")
+    data = lines.where("line_no != 1 AND line_text != ''")
+    # Whole-stage code generation would put all conversions into one method, too long for the JVM
+    # to compile. The lambda in this expression makes Spark generate many short methods instead.
+    malformed = "exists(array(cells), line -> line IS NULL) AS malformed"
+    return (
+        join_lookup(data, layouts, ["file_name"], "left", spread_by="line_no")
         .withColumn("cells", _split_line())
-        .withColumn("malformed", F.expr("(array_size(cells) = field_count) IS NOT TRUE"))
+        .withColumn("cells", F.expr("if(array_size(cells) = field_count, cells, NULL)"))
+        .selectExpr("*", malformed, *map(_value_sql, fields))
     )
-    texts = cells.selectExpr(*lines.columns, "malformed", *map(_text_sql, names))
-    return texts.selectExpr("*", *map(_value_sql, fields))
 
 
-def violation(field: Field) -> Column:
-    """What is wrong with this field of a parsed line that isn't malformed; null if nothing is."""
-    return F.expr(_violation_sql(field))
+def field_text(column: str) -> Column:
+    """A parsed line's unquoted text for the column, whether or not it fits; null for a null."""
+    return F.expr(_text_sql(column))
+
+
+def has_violations(table: Table) -> Column:
+    """Whether a parsed line is well-formed but has a bad field. This is cheap for a sound line."""
+    sound = " AND ".join(map(_is_sound_sql, table.fields))
+    return F.expr(f"NOT malformed AND ({sound}) IS NOT TRUE")
+
+
+def violations(table: Table) -> Column:
+    """The ``column`` and ``fault`` of each bad field, for a line that :func:`has_violations`."""
+    faults = [f"struct('{f.name}' AS column, {_fault_sql(f)} AS fault)" for f in table.fields]
+    return F.expr(f"filter(array({', '.join(faults)}), field -> field.fault IS NOT NULL)")
 
 
 def reject_reason(table: Table) -> Column:
-    """Why a parsed line can't be loaded into the table, naming the first bad column; else null."""
-    faults = [f"'{field.name}: ' || {_violation_sql(field)}" for field in table.fields]
-    return F.expr(f"if(malformed, '{MALFORMED}', coalesce({', '.join(faults)}))")
+    """Why a parsed line can't be loaded into the table, naming each bad column; else null."""
+    faults = F.transform(violations(table), lambda bad: F.concat_ws(": ", bad.column, bad.fault))
+    listed = F.array_join(faults, "; ")
+    return F.when(F.col("malformed"), MALFORMED).when(has_violations(table), listed)
 
 
 def typed_rows(lines: DataFrame, table: Table) -> DataFrame:
     """Every data line in the table's columns. ``bad_values`` counts the fields that were nulled."""
-    lost = [
-        f"int({text_of(field.name)} IS NOT NULL AND {field.name} IS NULL)"
-        for field in table.fields
-        if field.type != "string"
-    ]
-    return parse_lines(lines, table.fields).selectExpr(
-        "file_name", "line_no", "malformed", f"{' + '.join(lost)} AS bad_values", *table.columns
+    nulled = F.filter(violations(table), lambda bad: bad.fault.isin(WRONG_TYPE, OUT_OF_RANGE))
+    bad_values = F.when(has_violations(table), F.array_size(nulled)).otherwise(0)
+    return parse_lines(lines, table.fields).select(
+        "file_name", "line_no", "malformed", bad_values.alias("bad_values"), *table.columns
     )
 
 
@@ -104,31 +110,38 @@ def _split_line() -> Column:
     return F.when(~needs_care, F.split(line, ",")).when(well_formed, F.transform(written, unquoted))
 
 
-def _text_sql(name: str) -> str:
-    cell = f"get(cells, {name}_index)"
-    return f"if(malformed OR {cell} IN {NULL_TOKENS}, NULL, {cell}) AS {text_of(name)}"
+def _cell_sql(column: str) -> str:
+    return f"get(cells, {column}_index)"
+
+
+def _text_sql(column: str) -> str:
+    cell = _cell_sql(column)
+    return f"if({cell} IN {NULL_TOKENS}, NULL, {cell})"
 
 
 def _has_form_sql(field: Field) -> str:
     pattern = _INTEGER if field.type.endswith("int") else _DATE if field.type == "date" else _DECIMAL
-    return f"{text_of(field.name)} RLIKE r'{pattern}'"
+    return f"{_cell_sql(field.name)} RLIKE r'{pattern}'"
 
 
 def _value_sql(field: Field) -> str:
-    text = text_of(field.name)
     if field.type == "string":
-        return f"{text} AS {field.name}"
+        return f"{_text_sql(field.name)} AS {field.name}"
+    cell = _cell_sql(field.name)
     if field.type.endswith("int"):
-        text = f"try_cast({text} AS decimal(19,0))"
-    return f"if({_has_form_sql(field)}, try_cast({text} AS {field.type}), NULL) AS {field.name}"
+        cell = f"try_cast({cell} AS decimal(19,0))"
+    return f"if({_has_form_sql(field)}, try_cast({cell} AS {field.type}), NULL) AS {field.name}"
+
+
+def _is_sound_sql(field: Field) -> str:
+    fits = f"length({field.name}) <= {field.length}" if field.length else f"{field.name} IS NOT NULL"
+    return fits if field.required else f"({fits} OR {_text_sql(field.name)} IS NULL)"
 
 
-def _violation_sql(field: Field) -> str:
-    text = text_of(field.name)
+def _fault_sql(field: Field) -> str:
     if field.type == "string":
-        unfit = f"WHEN length({text}) > {field.length} THEN '{TOO_LONG}'"
+        unfit = f"'{TOO_LONG}'"
     else:
-        kind = f"if({_has_form_sql(field)}, '{OUT_OF_RANGE}', '{WRONG_TYPE}')"
-        unfit = f"WHEN {field.name} IS NULL THEN {kind}"
-    if_null = f"'{MISSING}'" if field.required else "NULL"
-    return f"CASE WHEN {text} IS NULL THEN {if_null} {unfit} END"
+        unfit = f"if({_has_form_sql(field)}, '{OUT_OF_RANGE}', '{WRONG_TYPE}')"
+    fault = f"if({_text_sql(field.name)} IS NULL, '{MISSING}', {unfit})"
+    return f"if({_is_sound_sql(field)}, NULL, {fault})"

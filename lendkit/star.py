@@ -99,21 +99,28 @@ class Book(ABC):
 class Rollup(Book):
     """Loans added up into cells, from which any coarser totals follow.
 
-    A cell has attributes, match flags, ``loan_count`` and the sums of some amounts.
+    A cell has attributes, match flags, ``loan_count`` and some amounts' sums as ``<amount>_sum``.
+    A condition on an amount can thus never be tested against a sum by mistake.
     """
 
     def __init__(self, cells: DataFrame) -> None:
         self._cells = cells
+        self._amounts = [amount for amount in AMOUNTS if _sum_column(amount) in cells.columns]
+
+    @classmethod
+    def of_totals(cls, totals: DataFrame) -> "Rollup":
+        """A rollup of cells whose sums are named like their amounts."""
+        return cls(totals.withColumnsRenamed({amount: _sum_column(amount) for amount in AMOUNTS}))
 
     def totals(self, *by: Column | str, matching: Sequence[Table] = DIMENSIONS) -> DataFrame:
-        sums = [sum_of_totals(amount) for amount in AMOUNTS if amount in self._cells.columns]
+        sums = [sum_of_totals(_sum_column(amount), amount) for amount in self._amounts]
         if STATUS in matching:
             sums.append(F.expr("sum(loan_count * is_risk) AS at_risk_count"))
         cells = self._selected(self._cells.where(matches_all(matching)))
         return cells.groupBy(*by).agg(F.expr("ifnull(sum(loan_count), 0) AS loan_count"), *sums)
 
     def rollup(self, grain: Sequence[str], amounts: Sequence[str] = AMOUNTS) -> "Rollup":
-        missing = sorted({*grain, *amounts} - set(self._cells.columns))
+        missing = sorted({*grain, *map(_sum_column, amounts)} - set(self._cells.columns))
         if missing:
             raise ValueError(f"this rollup was built without {', '.join(missing)}")
         return self
@@ -170,14 +177,14 @@ class Star(Book):
             loans.groupingSets([list(members) for members in sorted(set(sets))], *columns).agg(
                 F.expr("grouping_id() AS grain"),
                 F.expr("count(*) AS loan_count"),
-                *map(exact_sum, amounts),
+                *[exact_sum(amount, _sum_column(amount)) for amount in amounts],
             )
         )
 
         def cells_of(members: Sequence[str]) -> DataFrame:
             grouping_id = int("".join("0" if name in members else "1" for name in columns), 2)
             own = cells.where(f"grain = {grouping_id}")
-            return own.selectExpr(*members, "loan_count", *amounts)
+            return own.selectExpr(*members, "loan_count", *map(_sum_column, amounts))
 
         return [Rollup(cells_of(members)) for members in sets]
 
@@ -186,6 +193,10 @@ class Star(Book):
         return rows.withColumnsRenamed(ISSUE_COLUMNS) if dimension == DATE else rows
 
 
+def _sum_column(amount: str) -> str:
+    return f"{amount}_sum"
+
+
 def _with_derived(loans: DataFrame, wanted: Sequence[Column | str]) -> DataFrame:
     for name in wanted:
         if isinstance(name, str) and name in DERIVED_ATTRIBUTES:

@@ -9,7 +9,7 @@ from lendkit.operators.lineage import cached
 from lendkit.operators.stacking import stack
 from lendkit.plans.feed import VERSION_COLUMNS, newest_first, split_feed
 from lendkit.schema import FACT, FACT_LINES, FEED, Field, Table
-from lendkit.sources.csv_files import number_lines, scan_text, with_positions
+from lendkit.sources.csv_files import CSV_FILES, number_lines, scan_text, with_positions
 from lendkit.sources.csv_parsing import parse_lines, reject_reason
 from lendkit.sources.warehouse import Snapshot, Warehouse
 from lendkit.streaming.batches import file_reader, start_batches
@@ -17,18 +17,18 @@ from lendkit.streaming.state import KeyedTable
 
 _REASON = Field("reject_reason", "string")
 
-# These three only grow; read them with Warehouse.read_appended.
+# These two only grow; read them with Warehouse.read_appended.
 STAGED_LOANS = Table("staged_loans", (*FACT.fields, *FACT_LINES.pick("file_name", "line_no")))
 REJECTED_LINES = Table("rejected_lines", (*FACT_LINES.fields, _REASON))
-REJECTED_FEED_ROWS = Table("rejected_feed_rows", (*FEED.fields, _REASON))
 
-LATEST_LOANS = Table("latest_loans", (*FACT.fields, *FEED.pick(*VERSION_COLUMNS)))
+_REJECTED_FEED_ROWS = Table("rejected_feed_rows", (*FEED.fields, _REASON))
+_LATEST_LOANS = Table("latest_loans", (*FACT.fields, *FEED.pick(*VERSION_COLUMNS)))
 
 
 def start_csv_ingest(
     landing: str,
     target: Warehouse,
-    pattern: str = "*.csv",
+    pattern: str = CSV_FILES,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -72,17 +72,29 @@ def ingested_files(target: Warehouse) -> DataFrame:
 def start_feed_upsert(
     feed: DataFrame, target: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`latest_loans` current. Invalid rows are appended to ``REJECTED_FEED_ROWS``."""
-    loans = KeyedTable(target, LATEST_LOANS, newest_first())
+    """Keep :func:`latest_loans` and :func:`rejected_feed_rows` current."""
 
     def write(batch: DataFrame, snapshot: Snapshot) -> None:
         valid, rejected = split_feed(batch)
-        loans.add(valid, snapshot)
-        snapshot.write(REJECTED_FEED_ROWS.name, rejected)
+        _latest_loans(target).add(valid, snapshot)
+        _rejected_feed_rows(target).add(rejected, snapshot)
 
     return start_batches(feed, target, write, every)
 
 
 def latest_loans(target: Warehouse) -> DataFrame:
     """The newest valid state of each loan delivered so far."""
-    return KeyedTable(target, LATEST_LOANS, newest_first()).read()
+    return _latest_loans(target).read()
+
+
+def rejected_feed_rows(target: Warehouse) -> DataFrame:
+    """Each invalid delivery so far, once, with its ``reject_reason``."""
+    return _rejected_feed_rows(target).read()
+
+
+def _latest_loans(target: Warehouse) -> KeyedTable:
+    return KeyedTable(target, _LATEST_LOANS, newest_first())
+
+
+def _rejected_feed_rows(target: Warehouse) -> KeyedTable:
+    return KeyedTable(target, _REJECTED_FEED_ROWS, ["feed_id"])

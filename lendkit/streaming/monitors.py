@@ -59,7 +59,7 @@ def start_risk_by_grade(
 
     def write(batch: DataFrame, snapshot: Snapshot) -> None:
         valid, _ = split_feed(batch)
-        book = Rollup(star.look_up(totals.update(valid, snapshot), dimensions))
+        book = Rollup.of_totals(star.look_up(totals.update(valid, snapshot), dimensions))
         summary = book.totals("grade", "grade_num", matching=dimensions).select(
             "grade",
             "grade_num",
@@ -84,7 +84,7 @@ def start_payment_alerts(
 
     def write(batch: DataFrame, snapshot: Snapshot) -> None:
         valid, _ = split_feed(batch)
-        book = Rollup(star.look_up(totals.update(valid, snapshot), [DATE]))
+        book = Rollup.of_totals(star.look_up(totals.update(valid, snapshot), [DATE]))
         quarters = book.totals("issue_year", "quarter_num", matching=[DATE])
         snapshot.write(PAYMENT_ALERTS, payment_drops(quarters, [], below_pct).drop("change_pct"))
 
