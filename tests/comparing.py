@@ -1,13 +1,13 @@
 """Comparing Spark results with each other, with plain values and with DuckDB."""
 
-import inspect
+import io
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.builders import TABLES
 
@@ -49,13 +49,23 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert left == tuple(map(_with_tolerance, right))
 
 
-def crosschecked(queries: ModuleType, statements: ModuleType) -> list:
-    """Test parameters for each query of a package that has a DuckDB statement."""
-    return [
-        pytest.param(query, getattr(statements, name.upper()), id=name)
-        for name, query in inspect.getmembers(queries, inspect.isfunction)
-        if query.__module__ == queries.__name__ and hasattr(statements, name.upper())
-    ]
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as Spark would start to run it."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _with_tolerance(value):

@@ -1,11 +1,14 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from lendkit import Warehouse, build_session
+from lendkit.schema import EXPORT
+from lendkit.sources.warehouse import Snapshot
 from tests.awkward import awkward_tables
-from tests.builders import TABLES, write_tables
+from tests.builders import TABLES, export_rows, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -61,6 +64,33 @@ def make_star(make_warehouse):
     return lambda loans, **tables: make_warehouse(fact_loans=loans, **tables).star()
 
 
+@pytest.fixture
+def make_export(make_warehouse):
+    return lambda *changes: make_warehouse(loan_export=export_rows(*changes)).read(EXPORT)
+
+
 @pytest.fixture
 def target(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "target"))
+
+
+@pytest.fixture
+def stop_after_writing(monkeypatch):
+    """A block in which a job is cut off once it has written a table of that name so many times."""
+
+    @contextmanager
+    def block(table: str, times: int = 1):
+        write, written = Snapshot.write, []
+
+        def write_then_stop(snapshot, name, rows):
+            result = write(snapshot, name, rows)
+            written.append(name)
+            if written.count(table) >= times:
+                raise InterruptedError("stopped by the test")
+            return result
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Snapshot, "write", write_then_stop)
+            yield
+
+    return block

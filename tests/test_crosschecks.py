@@ -4,19 +4,43 @@ from importlib import import_module
 
 import pytest
 
-from tests.comparing import assert_matches_sql, crosschecked
+from lendkit.catalog import all_queries, queries_of
+from tests.comparing import assert_matches_sql, settings
 
-PACKAGES = ("plans", "quality", "reports", "dashboards", "streaming")
+STATEMENTS = {
+    name: statement
+    for package in ("plans", "quality", "reports", "dashboards", "streaming")
+    for name in queries_of(package)
+    if (statement := getattr(import_module(f"lendkit.{package}.crosscheck"), name.upper(), None))
+}
 
-CASES = [
-    case
-    for package in PACKAGES
-    for case in crosschecked(
-        import_module(f"lendkit.{package}.queries"), import_module(f"lendkit.{package}.crosscheck")
-    )
-]
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_agrees_with_duckdb(spark, any_folder, name):
+    assert_matches_sql(all_queries()[name](spark, any_folder), any_folder, STATEMENTS[name])
 
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_agrees_with_duckdb(spark, any_folder, query, statement):
-    assert_matches_sql(query(spark, any_folder), any_folder, statement)
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "build_date_dimension",
+        "build_label_dimensions",
+        "cap_income_and_ratios",
+        "fact_csv_typed_read",
+        "borrower_page_dataset",
+        "payments_qoq_change",
+        "pricing_and_recovery_by_grade",
+        "stream_daily_feed_quality",
+    ],
+)
+def test_result_does_not_depend_on_session_settings(spark, awkward_folder, name):
+    unusual = {
+        "spark.sql.session.timeZone": "Pacific/Kiritimati",
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "5",
+    }
+    with settings(spark, unusual):
+        result = all_queries()[name](spark, awkward_folder)
+        assert_matches_sql(result, awkward_folder, STATEMENTS[name])
