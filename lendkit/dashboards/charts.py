@@ -141,7 +141,9 @@ class _Chart:
     def _median(self, term: Median) -> DataFrame:
         if not isinstance(self.book, Star):
             raise ValueError("a median needs the loans of a star; a rollup has only their sums")
-        selected = [F.when(passes(slicers, CELL), name) for name, slicers in self.selections.items()]
+        selected = [
+            F.when(passes(slicers, CELL), name) for name, slicers in self.selections.items()
+        ]
         values = self.book.loans().select(
             F.explode(F.array(*selected)).alias("selection"), *self._axis_columns(), term.amount
         )

@@ -178,6 +178,8 @@ RISK_PAGE_DATASET = _for_all_and(
     ),
 )
 
+_ALL_HOMEOWNERS = f"(SELECT {_COUNT} FROM {DETAIL} WHERE {_HOMEOWNER})"
+
 BORROWER_PAGE_DATASET = _for_all_and(
     ["Rent"],
     _union(
@@ -187,7 +189,7 @@ BORROWER_PAGE_DATASET = _for_all_and(
             total_borrowers=_COUNT,
             avg_annual_income="avg(annual_inc_capped)",
             avg_loan_amount="avg(loan_amnt)",
-            homeowner_share=_fraction(f"(SELECT {_COUNT} FROM {DETAIL} WHERE {_HOMEOWNER})", _COUNT),
+            homeowner_share=_fraction(_ALL_HOMEOWNERS, _COUNT),
         ),
         _visual("income_band", "income_band", total_loans=_COUNT),
         _visual("emp_length", "emp_length", total_loans=_COUNT),

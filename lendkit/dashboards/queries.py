@@ -2,6 +2,9 @@
 
 Axes and slicers are parameters throughout. The defaults are the charts as the dashboards lay them
 out, seen unsliced and under one typical selection.
+
+What a query writes goes to the warehouse ``target``, by default a new one below the session's
+shared folder.
 """
 
 from collections.abc import Sequence
@@ -14,7 +17,7 @@ from lendkit.dashboards.charts import evaluate, evaluate_selections
 from lendkit.dashboards.measures import CORE_MEASURES, MEASURES, TITLE_MEASURES
 from lendkit.dashboards.slicers import Selections, Slicers, all_except
 from lendkit.operators.stacking import stack
-from lendkit.sources.warehouse import Warehouse, read_star
+from lendkit.sources.warehouse import open_target, read_star
 
 EVERYTHING = {"all": {}}
 GRADE_E = {"E": {"grade": "E"}}
@@ -222,11 +225,11 @@ def card_labels_and_titles(
     return evaluate_selections(read_star(spark, folder), names, (), selections)
 
 
-def loan_detail_export(spark: SparkSession, folder: str) -> DataFrame:
+def loan_detail_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the flat table with one row per loan that the dashboards import."""
-    return extracts.export_loan_detail(read_star(spark, folder), Warehouse.fresh(spark))
+    return extracts.export_loan_detail(read_star(spark, folder), open_target(spark, target))
 
 
-def slicer_summary_table(spark: SparkSession, folder: str) -> DataFrame:
+def slicer_summary_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the figures for every combination of slicers, so that a click is a single lookup."""
-    return extracts.export_slicer_summary(read_star(spark, folder), Warehouse.fresh(spark))
+    return extracts.export_slicer_summary(read_star(spark, folder), open_target(spark, target))

@@ -52,6 +52,11 @@ def percentage(part: Column, whole: Column, places: int = 2) -> Column:
     return quotient(part * 100, whole, places)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """A non-null value, moved to the nearer end of the range if it lies outside."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def zero_if_null(total: Column) -> Column:
     """A money total that reads 0.00 where there was nothing to add."""
     return F.coalesce(total, F.lit(0)).cast(TOTAL_TYPE)

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendkit.functions.decimals import cents, percentage
+from lendkit.functions.decimals import cents, clamp
 from lendkit.functions.text import first_number, folded
 from lendkit.schema import FACT
 
@@ -25,10 +25,11 @@ class Ratio:
 
     def value(self) -> Column:
         """The percentage, limited to what its column holds; null unless the whole is positive."""
-        whole = cents(self.whole)
-        exact = percentage(cents(self.part), whole)
-        limited = F.greatest(F.lit(-LARGEST_RATIO), F.least(exact, F.lit(LARGEST_RATIO)))
-        defined = (whole > 0) & F.col(self.part).isNotNull()
+        # This runs for every loan, so it divides and limits in integers. The final cast rounds.
+        thousandths = F.call_function("div", cents(self.part) * 100_000, cents(self.whole))
+        limit = int(LARGEST_RATIO * 1000)
+        limited = clamp(thousandths, -limit, limit) * Decimal("0.001")
+        defined = (F.col(self.whole) > 0) & F.col(self.part).isNotNull()
         return F.when(defined, limited).cast(FACT.field(self.name).type)
 
 

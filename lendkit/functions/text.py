@@ -1,5 +1,7 @@
 """Comparing, reading and repairing labels."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ def replace_each(label: Column, fragments: tuple[str, ...], replacement: str) ->
     return label
 
 
+def respell_by_prefix(label: Column, spellings: Mapping[str, str]) -> Column:
+    """The spelling given for the first prefix that the label starts with, or else the label."""
+    found = [F.when(label.startswith(prefix), spelling) for prefix, spelling in spellings.items()]
+    return F.coalesce(*found, label)
+
+
 def letters_and_digits(label: Column) -> Column:
     """Only the label's ASCII letters and digits, which no damage to its dash can change."""
     return F.regexp_replace(label, "[^A-Za-z0-9]+", "")

@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendkit.functions.decimals import clamp
 from lendkit.operators.lineage import materialize
 from lendkit.operators.ranking import top_per_group
 from lendkit.operators.stacking import literal_rows
@@ -160,9 +161,9 @@ def _frequent_values(pools: DataFrame, columns: list[str]) -> dict[str, list[str
 
 def _score_histogram(loans: DataFrame, model: RiskModel) -> np.ndarray:
     """Rising log-odds, in at most 40,001 steps, with the loans of each class and ``held_out``."""
-    clipped = F.least(F.greatest(model.log_odds(), F.lit(-20)), F.lit(20))
+    step = F.rint(clamp(model.log_odds(), -20, 20) * 1000) / 1000
     steps = (
-        loans.groupBy((F.rint(clipped * 1000) / 1000).alias("step"), is_held_out().alias("held_out"))
+        loans.groupBy(step.alias("step"), is_held_out().alias("held_out"))
         .agg(*_class_counts())
         .select("step", "at_risk", "others", "held_out")
     )

@@ -35,7 +35,7 @@ def with_implied_rate(loans: DataFrame) -> DataFrame:
 
 
 def implied_rate_check(loans: DataFrame, tolerance: float = TOLERATED_POINTS) -> DataFrame:
-    """Each loan's stated and implied rate; ``mismatch`` if there is none or they are too far apart."""
+    """Stated and implied rates; ``mismatch`` if none is implied or they are too far apart."""
     too_far = F.abs(F.col("implied_rate") - F.col("int_rate")) > tolerance
     return with_implied_rate(loans).select(
         "loan_id", "int_rate", "implied_rate", F.coalesce(too_far, F.lit(True)).alias("mismatch")

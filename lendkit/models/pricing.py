@@ -39,7 +39,7 @@ def fit_rate_model(loans: DataFrame, target: Warehouse) -> DataFrame:
 
 
 def with_expected_rate(loans: DataFrame, coefficients: DataFrame) -> DataFrame:
-    """Add ``expected_rate`` from stored coefficients; null for a sub-grade that they don't cover."""
+    """Add ``expected_rate`` from stored coefficients; null for a sub-grade that they lack."""
     priced = loans.join(broadcast_if_small(coefficients), "sub_grade", "left")
     model_columns = set(coefficients.columns) - {"sub_grade"}
     expected = F.col("intercept") + _linear_part()

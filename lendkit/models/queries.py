@@ -1,10 +1,14 @@
-"""The models, fitted on the star in a folder. What they save goes to a new warehouse."""
+"""The models, fitted on the star in a folder.
+
+What a query writes goes to the warehouse ``target``, by default a new one below the session's
+shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendkit.models import at_risk, implied_rate, pricing, risk_factors, rules, segments
 from lendkit.schema import FACT, GRADE
-from lendkit.sources.warehouse import Warehouse, read_star, read_table
+from lendkit.sources.warehouse import open_target, read_star, read_table
 
 
 def risk_factor_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,11 +23,13 @@ def implied_rate_check(
     return implied_rate.implied_rate_check(read_table(spark, folder, FACT), tolerance)
 
 
-def at_risk_probability_model(spark: SparkSession, folder: str) -> DataFrame:
+def at_risk_probability_model(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Each loan's chance of ending up at risk, going only by what was known at issue."""
     loans = read_star(spark, folder).loans()
     model = at_risk.train(loans)
-    model.save(Warehouse.fresh(spark))
+    model.save(open_target(spark, target))
     held_out = at_risk.is_held_out().alias("held_out")
     return loans.select("loan_id", held_out, "is_risk", model.probability().alias("probability"))
 
@@ -33,14 +39,17 @@ def underwriting_rule_learning(spark: SparkSession, folder: str) -> DataFrame:
     return rules.learn_rules(read_star(spark, folder))
 
 
-def rate_pricing_model(spark: SparkSession, folder: str) -> DataFrame:
+def rate_pricing_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each loan's rate beside the rate that such loans usually get."""
     loans = read_star(spark, folder).loans(matching=(GRADE,))
-    priced = pricing.with_expected_rate(loans, pricing.fit_rate_model(loans, Warehouse.fresh(spark)))
+    coefficients = pricing.fit_rate_model(loans, open_target(spark, target))
+    priced = pricing.with_expected_rate(loans, coefficients)
     return priced.select("loan_id", "sub_grade", "int_rate", "expected_rate")
 
 
-def borrower_segments(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+def borrower_segments(
+    spark: SparkSession, folder: str, count: int = 5, target: str | None = None
+) -> DataFrame:
     """The kind of borrower that each loan belongs to, and how typical of that kind it is."""
     fact = read_table(spark, folder, FACT)
-    return segments.segment_borrowers(fact, Warehouse.fresh(spark), count)
+    return segments.segment_borrowers(fact, open_target(spark, target), count)

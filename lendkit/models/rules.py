@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lendkit.functions.decimals import clamp
 from lendkit.operators.stacking import literal_rows
 from lendkit.schema import GRADE, STATUS
 from lendkit.star import Star
@@ -56,7 +57,7 @@ def learn_rules(star: Star, max_rules: int = 8, min_share_pct: float = 1) -> Dat
     The cut that separates at-risk loans best is made first, as long as both of its sides hold
     ``min_share_pct`` percent of all loans.
     """
-    whole_dti = F.greatest(F.lit(0), F.least(F.ceil("dti"), F.lit(HIGHEST_DTI_CUT + 1)))
+    whole_dti = clamp(F.ceil("dti"), 0, HIGHEST_DTI_CUT + 1)
     cells = (
         star.loans((GRADE, STATUS))
         .groupBy("grade_num", whole_dti.cast("int").alias("dti"))
@@ -105,6 +106,5 @@ def _cuts(rule: Rule, cells: list[Row]) -> Iterator[tuple[Rule, Rule]]:
 
 
 def _moved(rule: Rule, loans: int, at_risk: int, **bound: int) -> Rule:
-    return replace(
-        rule, loan_count=rule.loan_count + loans, at_risk_count=rule.at_risk_count + at_risk, **bound
-    )
+    counts = {"loan_count": rule.loan_count + loans, "at_risk_count": rule.at_risk_count + at_risk}
+    return replace(rule, **counts, **bound)

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendkit.functions.decimals import clamp
 from lendkit.operators.stacking import literal_rows
 from lendkit.sources.warehouse import Warehouse
 
@@ -103,7 +104,7 @@ def _fit(points: DataFrame, count: int) -> _Segments:
 def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The number and the mean of the loans in each occupied grid cell."""
     steps = [
-        F.expr(f"greatest(-{GRID_STEPS}, least({GRID_STEPS}, floor({name} * {STEPS_PER_DEVIATION})))")
+        clamp(F.floor(F.col(name) * STEPS_PER_DEVIATION), -GRID_STEPS, GRID_STEPS)
         for name in FEATURES
     ]
     cells = sorted(points.groupBy(*steps).agg(*_size_and_mean()).collect())
@@ -137,7 +138,8 @@ def _regroup(points: DataFrame, centers: np.ndarray, previous: np.ndarray) -> tu
     """The non-empty segments around the centers, largest first, and how many loans have moved."""
     moved = F.count_if(F.col("segment") != _nearest(previous)).alias("moved")
     groups = points.withColumn("segment", _nearest(centers)).groupBy("segment")
-    rows = sorted(groups.agg(*_size_and_mean(), moved).collect(), key=lambda r: (-r.size, r.segment))
+    rows = groups.agg(*_size_and_mean(), moved).collect()
+    rows.sort(key=lambda row: (-row.size, row.segment))
     segments = _Segments(
         centers=centers[[row.segment - 1 for row in rows]],
         sizes=np.array([row.size for row in rows]),

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,14 +14,20 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """The action's result for each item, in order. Any failure is raised once all have ended.
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The actions' results, in order. Any failure is raised once all have ended.
 
-    Writing a small table occupies a single core, so several such writes are best run at once.
-    The jobs keep the caller's job group and tags.
+    A small job occupies a single core, so several of them are best run at once. The jobs keep the
+    caller's job group and tags.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [run.result() for run in runs]
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """The action's result for each item, as by :func:`run_concurrently`."""
+    actions = {item: partial(action, item) for item in items}
+    return dict(zip(actions, run_concurrently(spark, *actions.values())))

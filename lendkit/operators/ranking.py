@@ -31,9 +31,10 @@ def top_per_group(
     return leading(rows, *groups)
 
 
-def first_per_key(rows: DataFrame, key: Column | str, order: Order) -> DataFrame:
+def first_per_key(rows: DataFrame, key: str | Sequence[Column | str], order: Order) -> DataFrame:
     """One row for each value of the key: the first in the given order."""
-    return top_per_group(rows, [key], order, 1, "_rank").drop("_rank")
+    parts = [key] if isinstance(key, str) else key
+    return top_per_group(rows, parts, order, 1, "_rank").drop("_rank")
 
 
 def number_in_order(rows: DataFrame, group: str, order: Order, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendkit.functions.conditions import broken_constraint
 from lendkit.functions.loans import is_sub_grade, month_key, term_and_tenure
 from lendkit.functions.text import first_number, folded
-from lendkit.operators.concurrency import map_concurrently
+from lendkit.operators.concurrency import map_concurrently, run_concurrently
 from lendkit.operators.joins import broadcast_if_small
 from lendkit.operators.lineage import staged
 from lendkit.operators.ranking import first_per_key
@@ -24,17 +24,21 @@ def build_star(
     A loan's first valid row counts. Invalid rows go to ``rejected_export_rows`` with a reason.
     A new label renumbers the keys, which is why all tables are replaced together.
     """
-    screened = screen_export(export)
-    valid = F.col("reject_reason").isNull()
-    candidates = screened.where(valid).drop("reject_reason", "officer_note")
-    with (
-        target.publish("build") as snapshot,
-        staged(first_per_key(candidates, "loan_id", ["row_no"])) as loans,
-    ):
-        snapshot.write("rejected_export_rows", screened.where(~valid))
-        keyed = _with_keys(loans, _write_dimensions(loans, snapshot))
-        described = derive.with_bands(keyed.withColumns(term_and_tenure()))
-        cap = derive.income_cap(loans, cap_percentile)
+    invalid = F.col("reject_reason").isNotNull()
+    screened = screen_export(export).withColumn(
+        "officer_note", F.when(invalid, F.col("officer_note"))
+    )
+    # Each invalid row is a group of its own, so one pass over the export keeps those as well.
+    kept = first_per_key(screened, ["loan_id", F.when(invalid, F.col("row_no"))], ["row_no"])
+    with target.publish("build") as snapshot, staged(kept) as rows:
+        loans = rows.where(~invalid)
+        written, cap, _ = run_concurrently(
+            target.spark,
+            lambda: _write_dimensions(loans, snapshot),
+            lambda: derive.income_cap(loans, cap_percentile),
+            lambda: snapshot.write("rejected_export_rows", rows.where(invalid).hint("rebalance")),
+        )
+        described = derive.with_bands(_with_keys(loans, written).withColumns(term_and_tenure()))
         fact = derive.with_capped_income_and_ratios(described, cap)
         snapshot.write(FACT.name, fact.selectExpr(*FACT.columns))
     return target.star()
@@ -64,7 +68,7 @@ def _write_dimensions(loans: DataFrame, snapshot: Snapshot) -> dict[Table, DataF
     def write(table: Table) -> DataFrame:
         return snapshot.write(table.name, built[table].select(*table.columns))
 
-    return dict(zip(built, map_concurrently(loans.sparkSession, write, built)))
+    return map_concurrently(loans.sparkSession, write, built)
 
 
 def _with_keys(loans: DataFrame, written: dict[Table, DataFrame]) -> DataFrame:

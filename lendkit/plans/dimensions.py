@@ -99,14 +99,13 @@ def extend_dimensions(star: Star, export: DataFrame, target: Warehouse) -> DataF
     with target.publish("extend_dimensions") as snapshot:
 
         def write(dimension: Table) -> None:
-            snapshot.write(dimension.name, star.table(dimension).union(members_of(added, dimension)))
+            extended = star.table(dimension).unionByName(members_of(added, dimension))
+            snapshot.write(dimension.name, extended)
 
         map_concurrently(target.spark, write, LABEL_DIMENSIONS)
 
-    return stack(
-        part.select("dimension", "member_key", "label", F.lit(is_new).alias("is_new"), "export_rows")
-        for part, is_new in [(kept, False), (added, True)]
-    )
+    marked = [kept.withColumn("is_new", F.lit(False)), added.withColumn("is_new", F.lit(True))]
+    return stack(marked).select("dimension", "member_key", "label", "is_new", "export_rows")
 
 
 def _keyed_after(stored: DataFrame, unknown: DataFrame) -> DataFrame:
@@ -119,7 +118,7 @@ def _keyed_after(stored: DataFrame, unknown: DataFrame) -> DataFrame:
 
 
 def _labels_in(export: DataFrame) -> DataFrame:
-    """The usable labels, one row per ``folded`` form, spelled as in the ``first_row`` that has it."""
+    """The usable labels, one row per ``folded`` form, spelled as in its ``first_row``."""
     usable = [
         F.when(
             F.length(F.trim(dimension.label)).between(1, dimension.field(dimension.label).length),

@@ -1,7 +1,7 @@
 """The build and load jobs, run on the tables in a folder.
 
-Jobs that write do so to a new warehouse below the session's shared folder. To keep their tables,
-call the functions they are made of with a warehouse of your own, or use the command line.
+What a query writes goes to the warehouse ``target``, by default a new one below the session's
+shared folder.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,10 +14,11 @@ from lendkit.functions.loans import STORED_RATIOS, capped_income, term_and_tenur
 from lendkit.plans import build, derive, dimensions, feed, refresh, setup
 from lendkit.schema import DIMENSIONS, EXPORT, FACT, FACT_LINES, FEED, STATUS
 from lendkit.session import new_folder
-from lendkit.sources.csv_files import open_delivery
+from lendkit.sources.csv_files import open_delivery, write_star_csv
 from lendkit.sources.csv_parsing import typed_rows
 from lendkit.sources.database import Database, embedded_database
-from lendkit.sources.warehouse import Warehouse, read_star, read_table
+from lendkit.sources.files import scratch_folder
+from lendkit.sources.warehouse import Warehouse, open_target, read_star, read_table
 
 
 def build_date_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,10 +36,12 @@ def build_label_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.label_dimensions(read_table(spark, folder, EXPORT))
 
 
-def extend_dimensions_from_export(spark: SparkSession, folder: str) -> DataFrame:
+def extend_dimensions_from_export(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Write the stored label dimensions with the export's new labels added, and list them."""
-    source = Warehouse(spark, folder)
-    return dimensions.extend_dimensions(source.star(), source.read(EXPORT), Warehouse.fresh(spark))
+    star, export = read_star(spark, folder), read_table(spark, folder, EXPORT)
+    return dimensions.extend_dimensions(star, export, open_target(spark, target))
 
 
 def derive_loan_bands(
@@ -76,9 +79,9 @@ def approx_income_cap(
     return export.select("row_no", "annual_inc", shown_cap).withColumns(capped_income(cap))
 
 
-def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
+def star_schema_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build a star from the export, and list the loans in it with their keys."""
-    star = build.build_star(read_table(spark, folder, EXPORT), Warehouse.fresh(spark))
+    star = build.build_star(read_table(spark, folder, EXPORT), open_target(spark, target))
     keys = [dimension.key for dimension in DIMENSIONS]
     loans = star.loans(matching=(STATUS,))
     return loans.select("loan_id", *keys, "loan_amnt", "total_pymnt", "is_risk")
@@ -89,10 +92,17 @@ def fact_csv_typed_read(spark: SparkSession, folder: str) -> DataFrame:
     return typed_rows(read_table(spark, folder, FACT_LINES), FACT)
 
 
-def star_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def star_full_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load all six tables from their CSV files, and account for every line."""
     with open_delivery(spark, folder) as delivery:
-        return refresh.full_refresh(delivery, Warehouse.fresh(spark))
+        return refresh.full_refresh(delivery, open_target(spark, target))
+
+
+def star_csv_round_trip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Export the star as CSV files and load them again, to see what a hand-over by CSV loses."""
+    with scratch_folder(spark) as csv_folder:
+        write_star_csv(read_star(spark, folder), csv_folder)
+        return star_full_refresh(spark, csv_folder, target)
 
 
 def warehouse_end_to_end(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -117,19 +127,19 @@ def star_database_load(
         return database.load_star(star)
 
 
-def feed_insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
+def feed_insert_ignore(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the fact table with the feed's new loans added, and list all its loans."""
     source = Warehouse(spark, folder)
-    fact = feed.insert_new_loans(source.read(FACT), source.read(FEED), Warehouse.fresh(spark))
+    fact = feed.insert_new_loans(source.read(FACT), source.read(FEED), open_target(spark, target))
     return fact.select(
         "loan_id", "feed_id", "date_key", "status_key", "loan_amnt", "total_pymnt", "out_prncp"
     )
 
 
-def feed_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
+def feed_upsert_latest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the fact table with each loan in its newest state, and list what happened to each."""
     source = Warehouse(spark, folder)
-    fact = feed.upsert_latest(source.read(FACT), source.read(FEED), Warehouse.fresh(spark))
+    fact = feed.upsert_latest(source.read(FACT), source.read(FEED), open_target(spark, target))
     return fact.select(
         "loan_id", "outcome", "feed_id", "status_key", "total_pymnt", "out_prncp", "revol_util"
     )

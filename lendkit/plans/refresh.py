@@ -1,5 +1,6 @@
 """Replacing the whole star with the contents of a CSV delivery."""
 
+from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from lendkit.star import Star
 
 FILE_ORDER = ("file_name", "line_no")
 
+_OUTCOME_COLUMNS = ("table_name", *FILE_ORDER, "reject_reason", "line_text")
+
 
 def create_tables(target: Warehouse, replace: bool = False) -> None:
     """Create those of the six typed tables that are missing or, with ``replace``, empty all six."""
@@ -37,7 +40,7 @@ def full_refresh(delivery: Delivery, target: Warehouse) -> DataFrame:
 
     Of the valid lines, the first in file order is kept for each key, and then for each unique label
     regardless of case. Unknown foreign keys are loaded. The tables are published in one step, along
-    with ``rejected_lines``, the headline figures in ``load_check`` and the returned ``load_report``.
+    with ``rejected_lines``, headline figures in ``load_check`` and the returned ``load_report``.
     """
     create_tables(target)
     with target.publish("full_refresh") as snapshot, ExitStack() as staging:
@@ -47,16 +50,17 @@ def full_refresh(delivery: Delivery, target: Warehouse) -> DataFrame:
 
         screened = map_concurrently(target.spark, stage, PARTS)
         loaded = {}
-        for tables, lines in zip(PARTS, screened):
+        for tables, lines in screened.items():
             loaded |= _load(lines, tables, snapshot)
 
-        outcomes = stack(screened).select("table_name", *FILE_ORDER, "reject_reason", "line_text")
-        snapshot.write("rejected_lines", outcomes.where(F.col("reject_reason").isNotNull()))
+        outcomes = stack(screened.values()).select(*_OUTCOME_COLUMNS)
+        rejected = outcomes.where(F.col("reject_reason").isNotNull())
+        snapshot.write("rejected_lines", rejected.hint("rebalance"))
         check = snapshot.write("load_check", load_sanity_check(Star(loaded.__getitem__)))
         return snapshot.write("load_report", _account_for_lines(outcomes, check))
 
 
-def _screen(parsed: DataFrame, tables: tuple[Table, ...]) -> DataFrame:
+def _screen(parsed: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Each line's typed values and, if it is invalid for its table, the reason and its text."""
     reasons = [F.when(F.col("table_name") == table.name, reject_reason(table)) for table in tables]
     return parsed.withColumn("reject_reason", F.coalesce(*reasons)).selectExpr(
@@ -68,15 +72,15 @@ def _screen(parsed: DataFrame, tables: tuple[Table, ...]) -> DataFrame:
     )
 
 
-def _load(lines: DataFrame, tables: tuple[Table, ...], snapshot: Snapshot) -> dict:
+def _load(lines: DataFrame, tables: Sequence[Table], snapshot: Snapshot) -> dict[Table, DataFrame]:
     def load(table: Table) -> DataFrame:
         valid = lines.where((F.col("table_name") == table.name) & F.col("reject_reason").isNull())
         rows = first_per_key(valid, table.key, FILE_ORDER)
         if table.label:
-            rows = first_per_key(rows, F.lower(table.label), FILE_ORDER)
+            rows = first_per_key(rows, [F.lower(table.label)], FILE_ORDER)
         return snapshot.write(table.name, rows.selectExpr(*table.columns))
 
-    return dict(zip(tables, map_concurrently(lines.sparkSession, load, tables)))
+    return map_concurrently(lines.sparkSession, load, tables)
 
 
 def _account_for_lines(outcomes: DataFrame, check: DataFrame) -> DataFrame:

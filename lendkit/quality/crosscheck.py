@@ -29,7 +29,9 @@ def _violations(field: Field) -> str:
         "length": "false" if numeric else f"length({text}) > {field.length}",
     }
     columns = ", ".join(f"count(*) FILTER ({c}) AS {kind}_violations" for kind, c in counts.items())
-    return f"SELECT '{field.name}' AS column_name, count(*) AS lines_checked, {columns} FROM checked"
+    return f"""
+        SELECT '{field.name}' AS column_name, count(*) AS lines_checked, {columns} FROM checked
+    """
 
 
 COLUMN_CONSTRAINT_CHECK = f"""

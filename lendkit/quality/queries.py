@@ -1,4 +1,8 @@
-"""The checks and repairs, run on the tables in a folder. Repairs write to a new warehouse."""
+"""The checks and repairs, run on the tables in a folder.
+
+What a query writes goes to the warehouse ``target``, by default a new one below the session's
+shared folder.
+"""
 
 from collections.abc import Mapping
 
@@ -9,7 +13,7 @@ from lendkit.functions.bands import BAND_COLUMNS
 from lendkit.quality import delivery_checks, repair, star_checks
 from lendkit.schema import EXPORT, FACT, FACT_LINES
 from lendkit.sources.csv_files import stored_delivery
-from lendkit.sources.warehouse import Warehouse, read_star, read_table
+from lendkit.sources.warehouse import Warehouse, open_target, read_star, read_table
 
 
 def column_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,19 +62,24 @@ def derived_column_audit(spark: SparkSession, folder: str) -> DataFrame:
     return star_checks.derived_column_audit(read_table(spark, folder, FACT))
 
 
-def band_label_repair(spark: SparkSession, folder: str, dash: str = "-") -> DataFrame:
+def band_label_repair(
+    spark: SparkSession, folder: str, dash: str = "-", target: str | None = None
+) -> DataFrame:
     """Write the fact table with its debt and income bands repaired, and list the loans' labels."""
     fact = read_table(spark, folder, FACT)
-    repaired = repair.repair_band_labels(fact, Warehouse.fresh(spark), dash)
+    repaired = repair.repair_band_labels(fact, open_target(spark, target), dash)
     return repaired.select("loan_id", *BAND_COLUMNS, "changed")
 
 
 def remap_dti_labels_in_detail(
-    spark: SparkSession, folder: str, mapping: Mapping[str, str] = repair.GARBLED_DTI_LABELS
+    spark: SparkSession,
+    folder: str,
+    mapping: Mapping[str, str] = repair.GARBLED_DTI_LABELS,
+    target: str | None = None,
 ) -> DataFrame:
     """Write the fact table with known bad debt bands replaced in the loans that dashboards see."""
     star = read_star(spark, folder)
-    updated = repair.remap_labels_in_detail(star, Warehouse.fresh(spark), "dti_band", mapping)
+    updated = repair.remap_labels_in_detail(star, open_target(spark, target), "dti_band", mapping)
     return updated.select("loan_id", "dti_band", "changed")
 
 
@@ -80,21 +89,27 @@ def update_first_matching_loan(
     column: str = "income_band",
     prefix: str = "30",
     value: str = "TEST",
+    target: str | None = None,
 ) -> DataFrame:
     """Write the fact table with one loan's label changed as a trial, and count its labels."""
     fact, condition = read_table(spark, folder, FACT), F.col(column).startswith(prefix)
-    updated = repair.update_first_match(fact, Warehouse.fresh(spark), condition, {column: value})
+    warehouse = open_target(spark, target)
+    updated = repair.update_first_match(fact, warehouse, condition, {column: value})
     return updated.groupBy(column).agg(
         F.count("*").alias("loan_count"), F.min("loan_id").alias("first_loan_id")
     )
 
 
 def reclassify_status_risk(
-    spark: SparkSession, folder: str, status: str = "Grace Window", at_risk: bool = False
+    spark: SparkSession,
+    folder: str,
+    status: str = "Grace Window",
+    at_risk: bool = False,
+    target: str | None = None,
 ) -> DataFrame:
     """Write the status dimension with one risk flag changed, and show the effect on each grade."""
     star = read_star(spark, folder)
-    statuses = repair.reclassify_status(star, Warehouse.fresh(spark), status, at_risk)
+    statuses = repair.reclassify_status(star, open_target(spark, target), status, at_risk)
     return repair.reclassification_effect(star, statuses)
 
 

@@ -14,7 +14,7 @@ from lendkit.functions.bands import BAND_COLUMNS, DTI_BANDS, INCOME_BANDS
 from lendkit.functions.conditions import any_of
 from lendkit.functions.decimals import zero_if_null
 from lendkit.functions.loans import risk_columns
-from lendkit.functions.text import EN_DASH, GARBLED_DASHES, folded, replace_each
+from lendkit.functions.text import EN_DASH, GARBLED_DASHES, folded, replace_each, respell_by_prefix
 from lendkit.operators.joins import broadcast_if_small
 from lendkit.operators.stacking import stack
 from lendkit.quality.star_checks import label_counts
@@ -37,12 +37,11 @@ def repair_band_labels(fact: DataFrame, target: Warehouse, dash: str = "-") -> D
     The loans per label before and after are published as ``label_counts``. If these show that the
     number of loans has changed, nothing is published.
     """
-    income_band = F.col("income_band")
     ranges = [label.split(EN_DASH) for label in INCOME_BANDS.labels if EN_DASH in label]
-    respelled = [F.when(income_band.startswith(low), f"{low}{dash}{high}") for low, high in ranges]
+    spellings = {low: f"{low}{dash}{high}" for low, high in ranges}
     labels = {
         "dti_band": replace_each(F.col("dti_band"), GARBLED_DASHES, dash),
-        "income_band": F.coalesce(*respelled, income_band),
+        "income_band": respell_by_prefix(F.col("income_band"), spellings),
     }
     with target.publish("repair_band_labels") as snapshot:
         repaired = snapshot.write(FACT.name, _updated(fact, labels))

@@ -22,10 +22,10 @@ def row_count_column(table: Table) -> str:
 
 def table_row_counts(star: Star) -> DataFrame:
     """One row with the number of rows in each of the six tables."""
-    tables = (FACT, *DIMENSIONS)
-    origins = stack(star.table(table).selectExpr(f"{n} AS origin") for n, table in enumerate(tables))
+    numbered = list(enumerate([FACT, *DIMENSIONS]))
+    origins = stack(star.table(table).selectExpr(f"{n} AS origin") for n, table in numbered)
     return origins.selectExpr(
-        *[f"count_if(origin = {n}) AS {row_count_column(table)}" for n, table in enumerate(tables)]
+        *[f"count_if(origin = {n}) AS {row_count_column(table)}" for n, table in numbered]
     )
 
 

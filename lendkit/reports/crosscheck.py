@@ -32,6 +32,8 @@ RISK_BY_GRADE = f"""
     FROM {matched(GRADE, STATUS)} GROUP BY ALL
 """
 
+GRADE_RISK = f"SELECT * EXCLUDE (grade_num, avg_loan_amnt, total_loan_amnt) FROM ({RISK_BY_GRADE})"
+
 RISK_BY_PURPOSE = f"""
     SELECT *, (row_number() OVER (ORDER BY at_risk_pct DESC, purpose))::INT AS risk_rank
     FROM (
@@ -40,12 +42,16 @@ RISK_BY_PURPOSE = f"""
         FROM {matched(PURPOSE, STATUS)} GROUP BY ALL)
 """
 
+PURPOSE_RISK_RANKING = f"SELECT * EXCLUDE (total_loan_amnt, risk_rank) FROM ({RISK_BY_PURPOSE})"
+
 RISK_BY_DTI = f"""
     SELECT dti_band, coalesce(list_position({DTI_LABELS}, dti_band), 5) AS sort_order,
         {RISK_FIGURES}, {mean("dti")} AS avg_dti
     FROM {matched(STATUS)} GROUP BY ALL
 """
 
+DTI_RISK_PROFILE = f"SELECT * EXCLUDE (sort_order) FROM ({RISK_BY_DTI})"
+
 
 def _crosstab_cell(position: int) -> str:
     return mean(f"if(dti_band = {DTI_LABELS}[{position}], 100 * is_risk::INT, NULL)", 1)
@@ -174,6 +180,8 @@ REPAYMENT_BY_QUARTER = f"""
     FROM {matched(DATE)} GROUP BY ALL
 """
 
+QUARTERLY_TREND = f"SELECT * EXCLUDE (year, quarter_num) FROM ({REPAYMENT_BY_QUARTER})"
+
 AT_RISK_EXPOSURE = f"""
     SELECT {total("loan_amnt", 0)} AS at_risk_loan_value,
         {total("recoveries")} AS recoveries_collected,

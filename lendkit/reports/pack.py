@@ -1,5 +1,7 @@
 """The 22 standard analyses, written together from one state of the star."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,19 +56,14 @@ def write_report_pack(star: Star, target: Warehouse) -> dict[str, DataFrame]:
 
     The fact table is read twice: once for all 21 summaries and once for the riskiest loans.
     """
-    rollups = star.rollups(list(SUMMARIES_BY_GRAIN))
-    analyses = [(risk.top_risk_loans, star)] + [
-        (summary, rollup)
-        for rollup, summaries in zip(rollups, SUMMARIES_BY_GRAIN.values())
-        for summary in summaries
-    ]
+    books = {risk.top_risk_loans: star}
+    for rollup, summaries in zip(star.rollups([*SUMMARIES_BY_GRAIN]), SUMMARIES_BY_GRAIN.values()):
+        books |= dict.fromkeys(summaries, rollup)
+    analyses = {analysis.__name__: partial(analysis, book) for analysis, book in books.items()}
     with target.publish("report_pack") as snapshot:
-
-        def write(analysis: tuple) -> tuple[str, DataFrame]:
-            report, book = analysis
-            return report.__name__, snapshot.write(report.__name__, report(book))
-
-        return dict(map_concurrently(target.spark, write, analyses))
+        return map_concurrently(
+            target.spark, lambda name: snapshot.write(name, analyses[name]()), analyses
+        )
 
 
 def pack_contents(reports: dict[str, DataFrame]) -> DataFrame:

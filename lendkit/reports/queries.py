@@ -1,9 +1,13 @@
-"""The reports, run on the star in a folder."""
+"""The reports, run on the star in a folder.
+
+What a query writes goes to the warehouse ``target``, by default a new one below the session's
+shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendkit.reports import borrowers, pack, repayment, risk, underwriting, views
-from lendkit.sources.warehouse import Warehouse, read_star
+from lendkit.sources.warehouse import open_target, read_star
 
 
 def portfolio_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,16 +20,31 @@ def risk_by_grade(spark: SparkSession, folder: str) -> DataFrame:
     return risk.risk_by_grade(read_star(spark, folder))
 
 
+def grade_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The grade chart's rows: risk, rate and debt load from the best grade to the worst."""
+    return risk.grade_risk(read_star(spark, folder))
+
+
 def risk_by_purpose(spark: SparkSession, folder: str) -> DataFrame:
     """Volume and risk of each loan purpose, with its rank by risk."""
     return risk.risk_by_purpose(read_star(spark, folder))
 
 
+def purpose_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The purpose chart's rows, from the riskiest purpose to the safest."""
+    return risk.purpose_risk_ranking(read_star(spark, folder))
+
+
 def risk_by_dti(spark: SparkSession, folder: str) -> DataFrame:
     """How risk changes with the debt-to-income band."""
     return risk.risk_by_dti(read_star(spark, folder))
 
 
+def dti_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The debt chart's rows, from the lowest debt-to-income band to the highest."""
+    return risk.dti_risk_profile(read_star(spark, folder))
+
+
 def grade_dti_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """A matrix of at-risk rates, with grades as rows and debt bands as columns."""
     return risk.grade_dti_crosstab(read_star(spark, folder))
@@ -116,6 +135,11 @@ def repayment_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return repayment.repayment_by_quarter(read_star(spark, folder))
 
 
+def quarterly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The trend line's rows: each issue quarter's loans and payments, oldest first."""
+    return repayment.quarterly_trend(read_star(spark, folder))
+
+
 def at_risk_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How much money is at risk, and how much of it collection has brought back."""
     return repayment.at_risk_exposure(read_star(spark, folder))
@@ -165,7 +189,7 @@ def publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
     return views.view_coverage(star)
 
 
-def analysis_report_pack(spark: SparkSession, folder: str) -> DataFrame:
+def analysis_report_pack(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the 22 standard analyses as report tables, and list what they hold."""
-    written = pack.write_report_pack(read_star(spark, folder), Warehouse.fresh(spark))
+    written = pack.write_report_pack(read_star(spark, folder), open_target(spark, target))
     return pack.pack_contents(written)

@@ -3,6 +3,7 @@
 from lendkit.schema import FACT, Field, Table
 
 _FIELD = r'("([^"]|"")*"|[^,"\r\n]*)'
+_DATE = "[0-9]{4}(-[0-9]{2}){2}"
 
 
 def texts(table: Table) -> str:
@@ -47,7 +48,7 @@ def value(field: Field) -> str:
     if field.type == "string":
         return text
     if field.type == "date":
-        return f"if({text} SIMILAR TO '[0-9]{{4}}(-[0-9]{{2}}){{2}}', TRY_CAST({text} AS DATE), NULL)"
+        return f"if({text} SIMILAR TO '{_DATE}', TRY_CAST({text} AS DATE), NULL)"
     exact = field.type if field.type.startswith("decimal") else "DECIMAL(38,0)"
     return f"if({is_number(field)}, TRY_CAST(TRY_CAST({text} AS {exact}) AS {field.type}), NULL)"
 
@@ -60,7 +61,8 @@ def typed(table: Table) -> str:
         if_null = "false" if field.required else f"t_{field.name} IS NULL"
         rules.append(f"if({field.name} IS NULL, {if_null}, {fits})")
     values = ", ".join(f'{value(field)} AS "{field.name}"' for field in table.fields)
-    return f"(SELECT *, {' AND '.join(rules)} AS valid FROM (SELECT *, {values} FROM {texts(table)}))"
+    valid = " AND ".join(rules)
+    return f"(SELECT *, {valid} AS valid FROM (SELECT *, {values} FROM {texts(table)}))"
 
 
 def loaded(table: Table) -> str:

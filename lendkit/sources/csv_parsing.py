@@ -120,7 +120,8 @@ def _text_sql(column: str) -> str:
 
 
 def _has_form_sql(field: Field) -> str:
-    pattern = _INTEGER if field.type.endswith("int") else _DATE if field.type == "date" else _DECIMAL
+    number = _INTEGER if field.type.endswith("int") else _DECIMAL
+    pattern = _DATE if field.type == "date" else number
     return f"{_cell_sql(field.name)} RLIKE r'{pattern}'"
 
 
@@ -134,8 +135,9 @@ def _value_sql(field: Field) -> str:
 
 
 def _is_sound_sql(field: Field) -> str:
-    fits = f"length({field.name}) <= {field.length}" if field.length else f"{field.name} IS NOT NULL"
-    return fits if field.required else f"({fits} OR {_text_sql(field.name)} IS NULL)"
+    name = field.name
+    fits = f"length({name}) <= {field.length}" if field.length else f"{name} IS NOT NULL"
+    return fits if field.required else f"({fits} OR {_text_sql(name)} IS NULL)"
 
 
 def _fault_sql(field: Field) -> str:

@@ -53,11 +53,6 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self._published = tuple(files.names_in(spark, f"{self.root}/_published"))
 
-    @classmethod
-    def fresh(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse below the session's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"))
-
     def snapshots(self) -> list[Snapshot]:
         """The published snapshots, newest first, and last the root folder itself."""
         folders = [f"{self.root}/{name}" for name in reversed(self._published)]
@@ -116,3 +111,8 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def read_star(spark: SparkSession, folder: str) -> Star:
     """The star in ``folder``. A table is opened only once a job needs it."""
     return Warehouse(spark, folder).star()
+
+
+def open_target(spark: SparkSession, folder: str | None) -> Warehouse:
+    """The warehouse in ``folder`` or, without one, a new one below the session's shared folder."""
+    return Warehouse(spark, folder or new_folder(spark, "warehouse"))

@@ -48,8 +48,9 @@ def start_csv_ingest(
         )
         valid = F.col("reject_reason").isNull()
         with cached(screened) as lines:
-            for table, belongs in [(STAGED_LOANS, valid), (REJECTED_LINES, ~valid)]:
-                snapshot.write(table.name, lines.where(belongs).selectExpr(*table.columns))
+            snapshot.write(STAGED_LOANS.name, lines.where(valid).selectExpr(*STAGED_LOANS.columns))
+            rejected = lines.where(~valid).select(*REJECTED_LINES.columns)
+            snapshot.write(REJECTED_LINES.name, rejected.hint("rebalance"))
 
     text = scan_text(target.spark, file_reader(target.spark, files_per_batch), landing, pattern)
     return start_batches(text, target, write, every)

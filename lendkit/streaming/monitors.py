@@ -53,7 +53,7 @@ _MICROSECONDS_PER_HOUR = 3_600_000_000
 def start_risk_by_grade(
     feed: DataFrame, star: Star, target: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``RISK_BY_GRADE`` current as the feed restates and adds to the star's loans."""
+    """Keep the table ``RISK_BY_GRADE`` current as the feed restates loans and adds new ones."""
     dimensions = (GRADE, STATUS)
     totals = LoanTotals(star.fact, target, [GRADE.key, STATUS.key], ["int_rate", "out_prncp"])
 

@@ -1,49 +1,59 @@
-"""The feed jobs, run on a folder until they have caught up with the feed that is stored in it."""
+"""The feed jobs, run on a folder until they have caught up with the feed that is stored in it.
+
+Each keeps its tables in the warehouse ``target``, by default a new one below the session's shared
+folder. Run on the same target again, it goes on from where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendkit.schema import FEED
-from lendkit.sources.warehouse import Warehouse, read_star
+from lendkit.sources.warehouse import open_target, read_star
 from lendkit.streaming import ingest, monitors
 from lendkit.streaming.batches import watch_feed
 
 
-def stream_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feed_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each delivered loan's newest valid state, from the table that the stream keeps."""
-    feed, target = _feed_and_target(spark, folder)
-    ingest.start_feed_upsert(feed, target).awaitTermination()
-    return ingest.latest_loans(target).select(
+    feed, kept = _stored_feed(spark, folder), open_target(spark, target)
+    ingest.start_feed_upsert(feed, kept).awaitTermination()
+    return ingest.latest_loans(kept).select(
         "loan_id", "feed_id", "extracted_at", "status_key", "total_pymnt", "out_prncp", "recoveries"
     )
 
 
-def stream_risk_by_grade(spark: SparkSession, folder: str) -> DataFrame:
+def stream_risk_by_grade(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Risk per grade once the feed's restatements and new loans are counted in."""
-    feed, target = _feed_and_target(spark, folder)
-    monitors.start_risk_by_grade(feed, read_star(spark, folder), target).awaitTermination()
-    return target.read(monitors.RISK_BY_GRADE)
+    feed, kept = _stored_feed(spark, folder), open_target(spark, target)
+    monitors.start_risk_by_grade(feed, read_star(spark, folder), kept).awaitTermination()
+    return kept.read(monitors.RISK_BY_GRADE)
 
 
-def stream_quarterly_drop_alert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quarterly_drop_alert(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Payments per issue quarter after the feed, with an alert where they drop sharply."""
-    feed, target = _feed_and_target(spark, folder)
-    monitors.start_payment_alerts(feed, read_star(spark, folder), target).awaitTermination()
-    return target.read(monitors.PAYMENT_ALERTS)
+    feed, kept = _stored_feed(spark, folder), open_target(spark, target)
+    monitors.start_payment_alerts(feed, read_star(spark, folder), kept).awaitTermination()
+    return kept.read(monitors.PAYMENT_ALERTS)
 
 
-def stream_daily_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_feed_quality(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """How many of each day's deliveries were late, invalid or had an unknown key."""
-    feed, target = _feed_and_target(spark, folder)
-    monitors.start_daily_quality(feed, read_star(spark, folder), target).awaitTermination()
-    return target.read(monitors.DAILY_QUALITY)
+    feed, kept = _stored_feed(spark, folder), open_target(spark, target)
+    monitors.start_daily_quality(feed, read_star(spark, folder), kept).awaitTermination()
+    return kept.read(monitors.DAILY_QUALITY)
 
 
-def stream_newly_at_risk_loans(spark: SparkSession, folder: str) -> DataFrame:
+def stream_newly_at_risk_loans(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """The loans that were in good standing at the last load and that the feed reports at risk."""
-    feed, target = _feed_and_target(spark, folder)
-    monitors.start_watch_list(feed, read_star(spark, folder), target).awaitTermination()
-    return monitors.watch_list(target)
+    feed, kept = _stored_feed(spark, folder), open_target(spark, target)
+    monitors.start_watch_list(feed, read_star(spark, folder), kept).awaitTermination()
+    return monitors.watch_list(kept)
 
 
-def _feed_and_target(spark: SparkSession, folder: str) -> tuple[DataFrame, Warehouse]:
-    return watch_feed(spark, f"{folder}/{FEED.name}.parquet"), Warehouse.fresh(spark)
+def _stored_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return watch_feed(spark, f"{folder}/{FEED.name}.parquet")

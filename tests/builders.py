@@ -57,7 +57,7 @@ PLAIN_LOAN = {
     "term_label": "36 months",
     "loan_amnt": 10_000,
     "int_rate": 10,
-    "installment": "322.67",
+    "installment": Decimal("322.67"),
     "emp_length": "3 years",
     "emp_length_num": 3,
     "annual_inc": 40_000,

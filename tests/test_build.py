@@ -2,8 +2,6 @@ from bisect import bisect_left, bisect_right
 from datetime import date
 from decimal import Decimal
 
-import pytest
-
 from lendkit import Warehouse
 from lendkit.plans import queries
 from lendkit.plans.build import build_star
@@ -29,12 +27,13 @@ def test_a_build_derives_every_column_and_says_why_it_rejects_a_row(make_export,
     star = build_star(export, target, cap_percentile=50)
 
     first, second, fifth = (row.asDict() for row in star.fact.orderBy("loan_id").collect())
-    assert first == PLAIN_LOAN | {"grade_key": 1, "purpose_key": 2, "installment": Decimal("322.67")}
+    assert first == PLAIN_LOAN | {"grade_key": 1, "purpose_key": 2}
     assert (second["annual_inc_capped"], second["annual_inc_flagged"]) == (40_000, 1)
     assert (second["income_band"], second["loan_to_income_pct"]) == ("Over 100K", 25)
     assert (fifth["purpose_key"], fifth["emp_length"], fifth["emp_length_num"]) == (1, None, None)
 
-    assert sorted_rows(star.table(DATE)) == [(20230101, date(2023, 1, 1), 2023, 1, "2023Q1", 1, "Jan")]
+    january = (20230101, date(2023, 1, 1), 2023, 1, "2023Q1", 1, "Jan")
+    assert sorted_rows(star.table(DATE)) == [january]
     assert sorted_rows(star.table(GRADE)) == [(1, "A1", "A", 1), (2, "B2", "B", 2)]
     assert sorted_rows(star.table(PURPOSE)) == [(1, "boat"), (2, "Car")]
     assert sorted_rows(star.table(STATUS)) == [
@@ -57,7 +56,7 @@ def test_a_rebuild_replaces_the_star_with_a_sound_one(spark, awkward_folder, mak
     assert star.table(PURPOSE).where("purpose LIKE 'From%'").isEmpty()
     assert orphan_keys(star).isEmpty() and derived_column_audit(star.fact).isEmpty()
     for table in STAR_TABLES:
-        assert target.read(table.name).dtypes == [(field.name, field.type) for field in table.fields]
+        assert target.read(table.name).dtypes == [(f.name, f.type) for f in table.fields]
 
 
 def test_extending_keeps_keys_and_adds_nothing_the_second_time(make_warehouse):

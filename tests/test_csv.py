@@ -61,13 +61,15 @@ def test_broken_quoting_a_wrong_field_count_or_no_header_make_a_line_malformed(m
             "broken_header.csv": ['loan_id,"term_label', "1,a"],
         }
     )
-    marked = sorted_rows(typed_rows(lines, FACT), "malformed", "loan_id", "term_label", "bad_values")
+    typed = typed_rows(lines, FACT)
+    marked = sorted_rows(typed, "malformed", "loan_id", "term_label", "bad_values")
     assert marked == [(True, None, None, 0)] * (len(broken) + 2)
 
 
 def test_a_huge_quoted_field_is_read_whole(make_lines):
     text = 'a,"b" é' * 100_000
-    lines = make_lines({"a.csv": fact_file(loans({"term_label": text, "dti": "1" * 100_000 + "x"}))})
+    almost_a_number = "1" * 100_000 + "x"
+    lines = make_lines({"a.csv": fact_file(loans({"term_label": text, "dti": almost_a_number}))})
     assert sorted_rows(typed_rows(lines, FACT), "term_label", "bad_values") == [(text, 1)]
 
 
@@ -76,14 +78,8 @@ def test_each_fault_is_named_and_counted_once(make_lines):
     sound = {"emp_length": None, "term_label": "é" * 12}
     lines = make_lines({"a.csv": [*fact_file(loans(faulty, sound)), "cut short"]})
     reasons = parse_lines(lines, FACT.fields).select("line_no", reject_reason(FACT).alias("reason"))
-    assert sorted_rows(reasons) == [
-        (
-            2,
-            "loan_id: missing; term_label: too long; int_rate: out of range; revol_util: wrong type",
-        ),
-        (3, None),
-        (4, "malformed line"),
-    ]
+    named = "loan_id: missing; term_label: too long; int_rate: out of range; revol_util: wrong type"
+    assert sorted_rows(reasons) == [(2, named), (3, None), (4, "malformed line")]
     assert [row for row in sorted_rows(column_violations(lines, FACT)) if any(row[2:])] == [
         ("int_rate", 2, 0, 0, 1, 0),
         ("loan_id", 2, 1, 0, 0, 0),

@@ -27,7 +27,8 @@ def test_quotient_equals_exact_division_rounded_half_away_from_zero(spark, place
 
 
 def test_percentage_rounds_a_tie_that_floating_point_misses_and_is_null_over_zero(spark):
-    result = spark.range(1).select(percentage(F.lit(23), F.lit(160)), percentage(F.lit(1), F.lit(0)))
+    tie, over_zero = percentage(F.lit(23), F.lit(160)), percentage(F.lit(1), F.lit(0))
+    result = spark.range(1).select(tie, over_zero)
     assert tuple(result.first()) == (Decimal("14.38"), None)
 
 

@@ -1,6 +1,7 @@
 """All measures, for awkward axes and slicers, against a cell-by-cell computation in Python."""
 
 import statistics
+from bisect import bisect_left
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -14,6 +15,8 @@ from lendkit.functions.bands import INCOME_BANDS
 from tests.builders import B1, C1, JULY, LATE, MORTGAGE, OWN, loans
 from tests.comparing import assert_same_rows, plan_of, rows_of, sorted_rows, values_by
 
+INCOME_RANKS = {label: rank for rank, label in enumerate(INCOME_BANDS.labels, 1)}
+
 
 class Cell:
     """The loans that pass a list of (origin, column, allowed values) filters."""
@@ -106,7 +109,7 @@ def expected_measures(cell: Cell) -> dict:
         "total_collection_fees": cell.sum("collection_recovery_fee"),
         "avg_repayment_progress": cell.mean("repayment_progress_pct"),
         "at_risk_rate_by_grade": rate,
-        "risk_flag": ["Low Risk", "Moderate", "High Risk"][((rate or 0) > 0.05) + ((rate or 0) > 0.1)],
+        "risk_flag": ["Low Risk", "Moderate", "High Risk"][bisect_left([0.05, 0.1], rate or 0)],
         "status_share": divide(cell.count, statuses.count),
         "avg_rate_at_risk": risky.mean("int_rate"),
         "avg_rate_current": good.mean("int_rate"),
@@ -120,7 +123,7 @@ def expected_measures(cell: Cell) -> dict:
         "avg_loan_to_income": cell.mean("loan_to_income_pct"),
         "homeowner_share": owners,
         "renter_share": 1.0 - (owners or 0),
-        "income_band_rank": INCOME_BANDS.labels.index(band) + 1 if band in INCOME_BANDS.labels else 0,
+        "income_band_rank": INCOME_RANKS.get(band, 0),
         "borrower_share": divide(cell.count, len(cell.book)),
         "borrower_tooltip": (
             f"{cell.count or ''} borrowers ({percent(cell.count, len(cell.book))} of portfolio)"

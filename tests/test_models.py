@@ -6,6 +6,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lendkit import Star, read_star
 from lendkit.models import at_risk, implied_rate, pricing, queries, risk_factors, rules, segments
@@ -37,9 +38,10 @@ def rate_by_bisection(amount: Decimal, installment: Decimal, months: int) -> flo
 def test_implied_rate_equals_bisection_from_the_tiniest_rate_to_the_largest(make_star):
     amounts = ["0", "0.01", "359.99", "10000", "99999999.99"]
     installments = ["-1", "0.01", "10", "80", "170", "322.67", "900", "787401.58", "99999999.99"]
+    terms = [-5, 0, 1, 2, 36, 60, 127]
     cases = [
         {"loan_amnt": Decimal(amount), "installment": Decimal(installment), "term_months": months}
-        for amount, installment, months in product(amounts, installments, [-5, 0, 1, 2, 36, 60, 127])
+        for amount, installment, months in product(amounts, installments, terms)
     ]
     result = implied_rate.implied_rate_check(make_star(loans(*cases)).fact)
     rates = [rate_by_bisection(*case.values()) for case in cases]
@@ -186,7 +188,7 @@ def test_payments_and_held_out_statuses_do_not_reach_the_risk_model(spark, sampl
     risky_key = star.table(STATUS).where("is_risk = 1").first().status_key
     changes = {name: f"{name} * 0" for name in ("total_pymnt", "recoveries", "out_prncp")}
     changes["status_key"] = f"if(loan_id % 5 = 0, {risky_key}, status_key)"
-    altered = star.fact.selectExpr(*[f"{changes.get(name, name)} AS {name}" for name in FACT.columns])
+    altered = star.fact.withColumns({name: F.expr(sql) for name, sql in changes.items()})
     other = Star(lambda table: altered if table == FACT else star.table(table))
     first, second = (
         matrix(star.loans().withColumn("p", at_risk.train(source.loans()).probability()), "p")

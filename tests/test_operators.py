@@ -46,9 +46,8 @@ def grouped(rows):
 
 def test_lookup_join_keeps_every_row_and_matches_null_keys(spark, skewed, either_join):
     names = {0: "hot", 1: "one", None: "none"}
-    lookup = literal_rows(
-        spark, [{"key": key, "name": name} for key, name in names.items()], "key bigint, name string"
-    )
+    entries = [{"key": key, "name": name} for key, name in names.items()]
+    lookup = literal_rows(spark, entries, "key bigint, name string")
     joined = joins.join_lookup(skewed, lookup, ["key"], "left", spread_by="id")
     assert ("BroadcastHashJoin" in plan_of(joined)) == (either_join == "broadcast")
     assert joined.columns == ["id", "key", "score", "name"]
@@ -136,6 +135,7 @@ def test_staged_rows_are_removed_after_the_block_even_if_it_fails(skewed):
 
 
 def test_concurrent_actions_keep_their_order_and_their_failures(spark):
-    assert map_concurrently(spark, lambda n: spark.range(n).count(), range(12)) == list(range(12))
+    counts = map_concurrently(spark, lambda n: spark.range(2 * n).count(), range(12))
+    assert list(counts.items()) == [(n, 2 * n) for n in range(12)]
     with pytest.raises(ZeroDivisionError):
         map_concurrently(spark, lambda n: 1 / n, [1, 0, 2])

@@ -51,7 +51,7 @@ def test_a_remap_skips_loans_that_the_detail_does_not_show(make_star, target):
 
 
 @pytest.mark.parametrize(("above", "expected"), [(1, [15, 7, 15]), (3, [15, 15, 15])])
-def test_a_trial_update_changes_the_lowest_matching_id_or_nothing(make_star, target, above, expected):
+def test_a_trial_update_changes_the_lowest_match_or_nothing(make_star, target, above, expected):
     fact = make_star(loans({}, {}, {})[::-1]).fact
     updated = repair.update_first_match(fact, target, F.col("loan_id") > above, {"dti": 7})
     assert [dti for _, dti in sorted_rows(updated, "loan_id", "dti")] == expected

@@ -8,7 +8,7 @@ from lendkit.plans.setup import set_up_warehouse, verify_load
 from lendkit.quality.star_checks import table_row_counts
 from lendkit.schema import FACT, PURPOSE, STAR_TABLES
 from tests.builders import LATE, UNKNOWN, dimension_files, fact_file, loans, write_csv_files
-from tests.comparing import rows_of, sorted_rows
+from tests.comparing import rows_of, sorted_rows, values_by
 
 
 @pytest.fixture
@@ -37,7 +37,7 @@ def test_setup_loads_the_first_valid_lines_and_accounts_for_all(spark, delivery_
     assert spark.table("vw_loan_detail").count() == 2
 
     loaded = Warehouse(spark, target.root)
-    assert sorted_rows(loaded.read(FACT), "loan_id", "loan_amnt") == [(1, 10_000), (2, 2), (3, 10_000)]
+    assert values_by(loaded.read(FACT), "loan_id", "loan_amnt") == {1: 10_000, 2: 2, 3: 10_000}
     assert sorted_rows(loaded.read(PURPOSE)) == [(1, "Car"), (2, "Tuition, Books"), (3, "Café")]
     report = sorted_rows(loaded.read("load_report"))
     assert {("dim_purpose", 6, 1, 2, 3), ("fact_loans", 6, 2, 1, 3)} < set(report)

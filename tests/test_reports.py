@@ -72,7 +72,8 @@ def test_an_alert_needs_a_drop_beyond_the_threshold_and_skips_empty_quarters(mak
 
 def test_an_attribute_that_decides_risk_ranks_first(make_star):
     star = make_star(loans({}, {}, {"grade_key": G5, **AT_RISK}))
-    ranking = sorted_rows(underwriting.risk_driver_ranking(star), "driver_rank", "driver", "cramers_v")
+    report = underwriting.risk_driver_ranking(star)
+    ranking = sorted_rows(report, "driver_rank", "driver", "cramers_v")
     assert ranking[:2] == [(1, "grade", pytest.approx(1)), (2, "dti_band", 0)]
 
 
@@ -99,7 +100,9 @@ ROW_ORDERS = {
     borrowers.ownership_breakdown: lambda row: -row.borrower_count,
     borrowers.employment_distribution: lambda row: (row[1] is not None, row[1]),
     borrowers.purpose_volume: lambda row: -row.loan_count,
-    borrowers.loan_size_distribution: position_in("Small (<5K)", "Medium (5–10K)", "Large (10–20K)"),
+    borrowers.loan_size_distribution: position_in(
+        "Small (<5K)", "Medium (5–10K)", "Large (10–20K)"
+    ),
     repayment.repayment_by_grade: lambda row: row.grade_num,
     repayment.interest_by_grade: lambda row: row.grade_num,
     repayment.repayment_by_quarter: lambda row: (row.year, row.quarter_num),

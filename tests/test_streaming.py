@@ -19,7 +19,7 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> None:
 
 
 def forget_last_commit(target: Warehouse) -> None:
-    """Leave things as a crash would that comes after a batch is published but before it is noted."""
+    """Leave things as after a crash between publishing a batch and noting it as done."""
     commits = Path(target.root, "_progress", "commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for path in commits.glob(f"*{last}*"):
@@ -39,7 +39,7 @@ def table(name):
     return lambda target: target.read(name)
 
 
-# For each stream: how to start it, a table that each batch writes, its result and what that must be.
+# For each stream: how to start it, a table that each batch writes, its result and the right one.
 FEED_STREAMS = {
     "upsert": (start_upsert, "latest_loans", latest_states, crosscheck.STREAM_FEED_UPSERT),
     "risk": (
@@ -134,7 +134,7 @@ def test_the_upsert_keeps_all_columns_and_sets_each_bad_row_aside_once(spark, tm
     assert rejected == [(2, "dti: missing"), (3, "loan_id: missing")]
 
 
-def test_csv_files_are_staged_exactly_once_across_stops(spark, tmp_path, target, stop_after_writing):
+def test_csv_files_are_staged_once_across_stops(spark, tmp_path, target, stop_after_writing):
     def run() -> Warehouse:
         reopened = Warehouse(spark, target.root)
         ingest.start_csv_ingest(str(landing), reopened, files_per_batch=1).awaitTermination()
