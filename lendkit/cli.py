@@ -58,10 +58,11 @@ def run_query(arguments: Arguments) -> None:
 
 
 def run_sql(arguments: Arguments) -> None:
-    """Run a SQL statement on the seven report views of a warehouse."""
-    warehouse = _open(arguments.warehouse)
-    views.publish_views(warehouse.star())
-    warehouse.spark.sql(arguments.statement).show(SHOWN_ROWS, truncate=False)
+    """Run a SQL statement on the six tables and seven report views of a warehouse."""
+    star = _open(arguments.warehouse).star()
+    views.publish_tables(star)
+    views.publish_views(star)
+    build_session().sql(arguments.statement).show(SHOWN_ROWS, truncate=False)
 
 
 def build_star(arguments: Arguments) -> None:

@@ -125,12 +125,12 @@ FACT_CSV_TYPED_READ = f"""
     FROM {typed(FACT)}
 """
 
-_LINE_COUNTS = """lines AS rows_read, lines - usable AS rows_rejected,
+LINE_COUNTS = """lines AS rows_read, lines - usable AS rows_rejected,
     usable - kept AS rows_duplicate, kept AS rows_loaded"""
 
 STAR_FULL_REFRESH = " UNION ALL ".join(
     f"""
-    SELECT '{table.name}' AS table_name, {_LINE_COUNTS}
+    SELECT '{table.name}' AS table_name, {LINE_COUNTS}
     FROM (
         SELECT count(*) AS lines, count(*) FILTER (valid) AS usable,
             (SELECT count(*) FROM {loaded(table)}) AS kept
@@ -139,26 +139,6 @@ STAR_FULL_REFRESH = " UNION ALL ".join(
     for table in STAR_TABLES
 )
 
-
-def _round_trip(table: Table) -> str:
-    survives = " AND ".join(
-        f"""if(coalesce({f.name}, '') IN ('', 'NA', 'N/A', 'NaN', 'NULL'), {not f.required},
-            length({f.name}) <= {f.length})"""
-        for f in table.fields
-        if f.length
-    )
-    unique = f"lower({table.label})" if table.label else table.key
-    return f"""
-        SELECT '{table.name}' AS table_name, {_LINE_COUNTS}
-        FROM (
-            SELECT count(*) AS lines, count(*) FILTER ({survives}) AS usable,
-                count(DISTINCT {unique}) FILTER ({survives}) AS kept
-            FROM {table.name})
-    """
-
-
-STAR_CSV_ROUND_TRIP = " UNION ALL ".join(map(_round_trip, STAR_TABLES))
-
 WAREHOUSE_END_TO_END = f"""
     SELECT grade, grade_num, count(*) AS loan_count, {AT_RISK_COUNT} AS at_risk_count,
         {total("loan_amnt")} AS total_originated, {total("total_rec_int")} AS interest_earned

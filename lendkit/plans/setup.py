@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendkit.plans.refresh import create_tables, full_refresh
-from lendkit.quality.star_checks import table_row_counts
+from lendkit.quality.star_checks import load_sanity_check
 from lendkit.reports.views import publish_views
 from lendkit.schema import GRADE, STATUS
 from lendkit.sources.csv_files import open_delivery
@@ -40,12 +40,12 @@ def set_up_warehouse(spark: SparkSession, source: str, target: str) -> DataFrame
 
 
 def verify_load(warehouse: Warehouse) -> None:
-    """Raise unless readers find the rows that the last load wrote, and its figures are coherent."""
-    recorded = warehouse.read("load_check").first().asDict()
-    found = table_row_counts(warehouse.star()).first().asDict()
-    if not found.items() <= recorded.items():
-        raise RuntimeError(f"the load recorded {recorded}, but the tables hold {found}")
-    if recorded["total_loans"] < recorded["fact_rows"]:
-        unknown = recorded["fact_rows"] - recorded["total_loans"]
+    """Raise unless readers find the row counts and headline figures that the load recorded."""
+    recorded = warehouse.read("load_check").first()
+    found = load_sanity_check(warehouse.star()).first()
+    if found != recorded:
+        raise RuntimeError(f"the load recorded {recorded}, but the tables give {found}")
+    if found.total_loans < found.fact_rows:
+        unknown = found.fact_rows - found.total_loans
         logger.warning("%d loans have no known status and are in no risk figure", unknown)
-    logger.info("loaded %s: %s", warehouse.root, recorded)
+    logger.info("loaded %s: %s", warehouse.root, found.asDict())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendkit.reports import borrowers, repayment, risk
+from lendkit.schema import STAR_TABLES
 from lendkit.star import Star
 
 # Each view's definition, and how many loans one of its rows stands for.
@@ -24,6 +25,12 @@ def publish_views(star: Star) -> None:
         view(star).createOrReplaceTempView(name)
 
 
+def publish_tables(star: Star) -> None:
+    """Make the six tables themselves available to ``spark.sql`` under their names."""
+    for table in STAR_TABLES:
+        star.table(table).createOrReplaceTempView(table.name)
+
+
 def view_coverage(star: Star) -> DataFrame:
     """For each published view, its rows, the loans behind them and the loans that it leaves out."""
     counts = " UNION ALL ".join(

@@ -44,6 +44,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     layouts = (
         lines.where("line_no = 1 AND line_text != ''")
+        .hint("rebalance")
         .select("file_name", _split_line().alias("header"))
         .selectExpr(
             "file_name",

@@ -11,11 +11,15 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from lendkit.schema import FEED
 from lendkit.sources.warehouse import Snapshot, Warehouse
 
+# A longer backlog is worked off in several batches, so that a stop never costs more than this much.
+MAX_BATCH_BYTES = 256 * 2**30
+
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes all new files at once, or at most ``files_per_batch`` of them."""
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    """A reader whose batches are limited by their number of files or, without one, by size."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
 
 
 def watch_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

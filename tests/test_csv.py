@@ -3,6 +3,7 @@
 import csv
 import gzip
 from decimal import Decimal
+from random import Random
 
 import pytest
 
@@ -12,7 +13,7 @@ from lendkit.quality.delivery_checks import column_violations, duplicate_keys
 from lendkit.schema import FACT, FACT_LINES, STAR_TABLES
 from lendkit.sources.csv_files import open_delivery, write_star_csv
 from lendkit.sources.csv_parsing import parse_lines, reject_reason, typed_rows
-from tests.builders import UNKNOWN, fact_file, line_rows, loans, write_csv_files
+from tests.builders import UNKNOWN, csv_line, fact_file, line_rows, loans, write_csv_files
 from tests.comparing import settings, sorted_rows
 
 
@@ -66,6 +67,19 @@ def test_broken_quoting_a_wrong_field_count_or_no_header_make_a_line_malformed(m
     assert marked == [(True, None, None, 0)] * (len(broken) + 2)
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_any_text_that_python_writes_as_csv_is_read_back_unchanged(make_lines, quoting):
+    random, columns = Random(0), ["term_label", "emp_length", "dti_band"]
+    texts = [
+        ["".join(random.choices('",, \\é𝒳a', k=random.randrange(6))) for _ in columns]
+        for _ in range(1000)
+    ]
+    lines = make_lines({"a.csv": [csv_line(fields, quoting) for fields in [columns, *texts]]})
+    assert sorted_rows(typed_rows(lines, FACT), "line_no", *columns) == [
+        (line_no, *(text or None for text in fields)) for line_no, fields in enumerate(texts, 2)
+    ]
+
+
 def test_a_huge_quoted_field_is_read_whole(make_lines):
     text = 'a,"b" é' * 100_000
     almost_a_number = "1" * 100_000 + "x"
