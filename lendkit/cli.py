@@ -101,6 +101,11 @@ def merge_feed(arguments: Arguments) -> None:
     warehouse.read("feed_report").show()
 
 
+def bucket_loans(arguments: Arguments) -> None:
+    """Keep the fact table bucketed by loan from now on, so that merges needn't shuffle it."""
+    _open(arguments.warehouse).bucket_loans(arguments.count)
+
+
 def repair_labels(arguments: Arguments) -> None:
     """Repair the garbled dashes in the debt and income bands."""
     warehouse = _open(arguments.warehouse)
@@ -193,6 +198,9 @@ def _parser() -> argparse.ArgumentParser:
     command("merge-feed", merge_feed, "feed", "warehouse").add_argument(
         "--insert-only", action="store_true", help="add new loans and leave stored ones alone"
     )
+    command("bucket-loans", bucket_loans, "warehouse").add_argument(
+        "count", type=int, help="about one per 500 MB; 0 goes back to plain files"
+    )
     command("repair-labels", repair_labels, "warehouse").add_argument(
         "--dash", default="–", help="by default the en dash, which the reports expect"
     )

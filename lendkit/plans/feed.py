@@ -3,19 +3,21 @@
 Both merges publish the new fact table together with ``rejected_feed_rows`` and a one-row
 ``feed_report``. Beside its 31 columns, the fact table gets the ``feed_id`` that each loan was taken
 from and its ``outcome``: 'kept', 'updated' or 'inserted'. Applying a feed twice changes no loan.
-"""
 
-from collections.abc import Mapping
+The feed is first cut down to one row per loan and staged, which gives it a known size. The stored
+loans are then copied without a shuffle if those ids can be broadcast, or if the table is bucketed.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendkit.functions.conditions import broken_constraint
+from lendkit.operators.concurrency import run_concurrently
 from lendkit.operators.lineage import staged
 from lendkit.operators.ranking import first_per_key
 from lendkit.operators.stacking import stack
 from lendkit.schema import FACT, FEED, Table
-from lendkit.sources.warehouse import Warehouse
+from lendkit.sources.warehouse import Snapshot, Warehouse
 
 # A loan's newest state is its row with the highest values in these columns.
 VERSION_COLUMNS = ("extracted_at", "received_at", "feed_id")
@@ -36,44 +38,53 @@ def insert_new_loans(fact: DataFrame, feed: DataFrame, target: Warehouse) -> Dat
     """Add each unknown loan as it was first received. Stored loans never change."""
     valid, rejected = split_feed(feed, rules=FACT)
     first_received = first_per_key(valid, "loan_id", ["received_at", "feed_id"])
-    new = first_received.join(fact.select("loan_id"), "loan_id", "left_anti")
-    merged = _with_outcomes({"kept": fact, "inserted": new})
-    return _publish(target, "feed_insert", feed, merged, rejected)
+    with target.publish("feed_insert") as snapshot, staged(first_received) as delivered:
+        new = delivered.join(_stored_ids(fact, delivered), "loan_id", "left_anti")
+        return _write(snapshot, feed, fact, _marked(new, "inserted"), rejected)
 
 
 def upsert_latest(fact: DataFrame, feed: DataFrame, target: Warehouse) -> DataFrame:
     """Replace or add each delivered loan with its newest state, however late that arrived."""
     valid, rejected = split_feed(feed)
-    # Once written, the winners have a known size. Spark broadcasts their ids if they are few,
-    # and the stored loans are then copied without a shuffle.
-    with staged(first_per_key(valid, "loan_id", newest_first())) as winners:
-        delivered = winners.select("loan_id")
+    newest = first_per_key(valid, "loan_id", newest_first())
+    with target.publish("feed_upsert") as snapshot, staged(newest) as delivered:
         kept = fact.join(delivered, "loan_id", "left_anti")
-        restated = fact.join(delivered, "loan_id", "left_semi")
-        outcomes = restated.select("loan_id", F.lit("updated").alias("outcome"))
-        changed = winners.join(outcomes, "loan_id", "left").fillna({"outcome": "inserted"})
-        merged = stack([_with_outcomes({"kept": kept}), changed])
-        return _publish(target, "feed_upsert", feed, merged, rejected)
+        restated = _marked(_stored_ids(fact, delivered), "updated")
+        changed = delivered.join(restated, "loan_id", "left").fillna({"outcome": "inserted"})
+        return _write(snapshot, feed, kept, changed, rejected)
 
 
-def _with_outcomes(parts: Mapping[str, DataFrame]) -> DataFrame:
-    return stack(rows.withColumn("outcome", F.lit(outcome)) for outcome, rows in parts.items())
+def _stored_ids(fact: DataFrame, delivered: DataFrame) -> DataFrame:
+    return fact.select("loan_id").join(delivered, "loan_id", "left_semi")
 
 
-def _publish(
-    target: Warehouse, job: str, feed: DataFrame, merged: DataFrame, rejected: DataFrame
+def _write(
+    snapshot: Snapshot, feed: DataFrame, kept: DataFrame, changed: DataFrame, rejected: DataFrame
 ) -> DataFrame:
-    with target.publish(job) as snapshot:
-        fact = snapshot.write(FACT.name, merged.selectExpr(*FACT.columns, "feed_id", "outcome"))
-        set_aside = snapshot.write("rejected_feed_rows", rejected)
-        deliveries = feed.select("feed_id").distinct()
-        counted = _with_outcomes({"read": deliveries, "rejected": set_aside.select("feed_id")})
-        report = stack([counted, fact.select("outcome")]).selectExpr(
-            *[
-                f"count_if(outcome = '{outcome}') AS rows_{outcome}"
-                for outcome in ("read", "inserted", "updated", "rejected")
-            ]
-        )
-        ignored = F.expr("rows_read - rows_inserted - rows_updated - rows_rejected")
-        snapshot.write("feed_report", report.withColumn("rows_ignored", ignored))
+    parts = [
+        kept.selectExpr(*FACT.columns, "bigint(NULL) AS feed_id", "'kept' AS outcome"),
+        changed.selectExpr(*FACT.columns, "feed_id", "outcome"),
+    ]
+    fact, set_aside = run_concurrently(
+        feed.sparkSession,
+        lambda: snapshot.write(FACT.name, *parts),
+        lambda: snapshot.write("rejected_feed_rows", rejected),
+    )
+    snapshot.write("feed_report", _report(feed, fact, set_aside))
     return fact
+
+
+def _report(feed: DataFrame, fact: DataFrame, rejected: DataFrame) -> DataFrame:
+    """What became of the feed's rows, with exact repeats counted once."""
+    deliveries = feed.select("feed_id").distinct()
+    outcomes = stack([_marked(deliveries, "read"), _marked(rejected, "rejected"), fact])
+    counts = [
+        F.count_if(F.col("outcome") == outcome).alias(f"rows_{outcome}")
+        for outcome in ("read", "inserted", "updated", "rejected")
+    ]
+    ignored = F.expr("rows_read - rows_inserted - rows_updated - rows_rejected")
+    return outcomes.agg(*counts).withColumn("rows_ignored", ignored)
+
+
+def _marked(rows: DataFrame, outcome: str) -> DataFrame:
+    return rows.withColumn("outcome", F.lit(outcome))

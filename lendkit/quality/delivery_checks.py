@@ -55,15 +55,12 @@ def duplicate_keys(delivery: Delivery) -> DataFrame:
     Values are compared as text, ignoring case and outer spaces, even in otherwise invalid lines.
     """
     values = stack(_unique_values(delivery.parsed(tables), tables) for tables in PARTS)
-    first_place = F.min(F.struct("file_name", "line_no"))
+    place = F.struct(F.col("file_name").alias("first_file"), F.col("line_no").alias("first_line"))
     return (
-        values.groupBy("table_name", "column_name", folded("text").alias("key_value"))
-        .agg(
-            F.count("text").alias("occurrences"),
-            first_place["file_name"].alias("first_file"),
-            first_place["line_no"].alias("first_line"),
-        )
+        values.groupBy(folded("text").alias("key_value"), "table_name", "column_name")
+        .agg(F.count("text").alias("occurrences"), F.min(place).alias("place"))
         .where(F.col("occurrences") > 1)
+        .select("table_name", "column_name", "key_value", "occurrences", "place.*")
     )
 
 

@@ -22,6 +22,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same from any working folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme, host or trailing slash."""
     file_system, location = _locate(spark, path)

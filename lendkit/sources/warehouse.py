@@ -20,18 +20,20 @@ from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendkit.schema import Table
+from lendkit.operators.stacking import stack
+from lendkit.schema import FACT, Table
 from lendkit.session import new_folder
-from lendkit.sources import files
+from lendkit.sources import buckets, files
 from lendkit.star import Star
 
 
 class Snapshot:
     """The tables that one job writes together."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, loan_buckets: int | None = None) -> None:
         self._spark = spark
         self._folder = folder
+        self.loan_buckets = loan_buckets
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
@@ -39,9 +41,13 @@ class Snapshot:
     def holds(self, name: str) -> bool:
         return files.exists(self._spark, self.path(name))
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table and return it as read back from its files."""
-        rows.write.parquet(self.path(name))
+    def write(self, name: str, *parts: DataFrame) -> DataFrame:
+        """Write the rows of all parts as one table, and return it as read back from its files."""
+        rows = stack(parts)
+        if name == FACT.name and self.loan_buckets:
+            buckets.write_bucketed(parts, self.path(name), FACT.key, self.loan_buckets)
+        else:
+            rows.write.parquet(self.path(name))
         return self._spark.read.schema(rows.schema).parquet(self.path(name))
 
 
@@ -70,9 +76,11 @@ class Warehouse:
 
     def read(self, table: Table | str) -> DataFrame:
         """A table's current rows. A declared table is read with exactly its declared columns."""
-        if isinstance(table, Table):
-            return self.spark.read.schema(table.ddl).parquet(self.path(table.name))
-        return self.spark.read.parquet(self.path(table))
+        if isinstance(table, str):
+            return self.spark.read.parquet(self.path(table))
+        if table == FACT and (count := self.loan_buckets()):
+            return buckets.read_bucketed(self.spark, self.path(table.name), table, count)
+        return self.spark.read.schema(table.ddl).parquet(self.path(table.name))
 
     def read_appended(self, table: Table) -> DataFrame:
         """A table to which each snapshot adds rows, rather than replacing them. It starts empty."""
@@ -83,6 +91,21 @@ class Warehouse:
         """The six star tables as they are now, unaffected by anything published later."""
         return Star(copy(self).read)
 
+    def loan_buckets(self) -> int | None:
+        """The number of buckets that the fact table is stored in, if it is bucketed."""
+        stored = self.holds(FACT.name)
+        return buckets.bucket_count(self.spark, self.path(FACT.name)) if stored else None
+
+    def bucket_loans(self, count: int | None) -> None:
+        """Store the fact table, now and in every later version, in buckets by ``loan_id``.
+
+        This costs one shuffle of the loans, and spares every later merge of a large feed its own.
+        None goes back to plain files.
+        """
+        with self.publish("bucket_loans") as snapshot:
+            snapshot.loan_buckets = count
+            snapshot.write(FACT.name, self.read(FACT))
+
     def has_published(self, job: str) -> bool:
         return any(name.split("-")[1] == job for name in self._published)
 
@@ -93,7 +116,7 @@ class Warehouse:
             raise ValueError(f"a job name consists of letters, digits and underscores: {job!r}")
         latest = int(self._published[-1].split("-")[0]) if self._published else 0
         name = f"{latest + 1:08}-{job}-{uuid.uuid4().hex}"
-        yield Snapshot(self.spark, f"{self.root}/{name}")
+        yield Snapshot(self.spark, f"{self.root}/{name}", self.loan_buckets())
         files.create_empty_file(self.spark, f"{self.root}/_published/{name}")
         self._published += (name,)
 

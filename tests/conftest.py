@@ -14,12 +14,13 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -82,8 +83,8 @@ def stop_after_writing(monkeypatch):
     def block(table: str, times: int = 1):
         write, written = Snapshot.write, []
 
-        def write_then_stop(snapshot, name, rows):
-            result = write(snapshot, name, rows)
+        def write_then_stop(snapshot, name, *parts):
+            result = write(snapshot, name, *parts)
             written.append(name)
             if written.count(table) >= times:
                 raise InterruptedError("stopped by the test")

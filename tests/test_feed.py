@@ -1,4 +1,6 @@
+import uuid
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
@@ -6,7 +8,7 @@ from lendkit import Warehouse
 from lendkit.plans.feed import insert_new_loans, upsert_latest
 from lendkit.schema import FACT, FEED
 from tests.builders import NEW_YEAR, delivery, loans
-from tests.comparing import sorted_rows, values_by
+from tests.comparing import settings, sorted_rows, values_by
 
 
 @pytest.fixture
@@ -67,3 +69,42 @@ def test_a_stopped_merge_changes_nothing_and_a_repeated_one_nothing_more(
 
     once = sorted_rows(apply(merge, warehouse), *FACT.columns)
     assert sorted_rows(apply(merge, warehouse), *FACT.columns) == once != stored
+
+
+def rows_shuffled(spark, action) -> int:
+    """How many rows the action's jobs write to a shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("merge", [upsert_latest, insert_new_loans])
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
+def test_a_bucketed_fact_table_is_merged_without_shuffling_it(
+    spark, make_warehouse, merge, broadcast_up_to
+):
+    feed = [delivery(n, 4_980 + n, total_pymnt=n) for n in range(40)]
+    tables = {"fact_loans": loans(*[{}] * 5_000), "loan_feed": feed}
+    plain, bucketed = make_warehouse(**tables), make_warehouse(**tables)
+    bucketed.bucket_loans(3)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to}):
+        apply(merge, plain)
+        for _ in range(2):
+            reopened = Warehouse(spark, bucketed.root)
+            assert 0 < rows_shuffled(spark, partial(apply, merge, reopened)) < 500
+    assert reopened.loan_buckets() == 3 and plain.loan_buckets() is None
+    assert sorted_rows(reopened.read(FACT)) == sorted_rows(plain.read(FACT))
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
+def test_a_small_upsert_does_not_shuffle_a_plain_fact_table(spark, make_warehouse):
+    warehouse = make_warehouse(fact_loans=loans(*[{}] * 5_000), loan_feed=[delivery(1, 1)])
+    assert rows_shuffled(spark, partial(apply, upsert_latest, warehouse)) < 50
