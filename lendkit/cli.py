@@ -16,7 +16,7 @@ from lendkit.schema import EXPORT, FACT, FEED, GRADE
 from lendkit.session import build_session
 from lendkit.sources import csv_files
 from lendkit.sources.database import Database
-from lendkit.sources.warehouse import Warehouse
+from lendkit.sources.warehouse import Warehouse, read_parts
 from lendkit.streaming import ingest, monitors
 from lendkit.streaming.batches import watch_feed
 
@@ -68,13 +68,13 @@ def run_sql(arguments: Arguments) -> None:
 def build_star(arguments: Arguments) -> None:
     """Replace the star with one built from a flat loan export in Parquet."""
     warehouse = _open(arguments.warehouse)
-    build.build_star(warehouse.spark.read.schema(EXPORT.ddl).parquet(arguments.export), warehouse)
+    build.build_star(read_parts(warehouse.spark, EXPORT, [arguments.export]), warehouse)
 
 
 def extend_dimensions(arguments: Arguments) -> None:
     """Add an export's new purposes, ownership types and statuses to the dimensions."""
     warehouse = _open(arguments.warehouse)
-    export = warehouse.spark.read.schema(EXPORT.ddl).parquet(arguments.export)
+    export = read_parts(warehouse.spark, EXPORT, [arguments.export])
     members = dimensions.extend_dimensions(warehouse.star(), export, warehouse)
     members.where("is_new").show(SHOWN_ROWS, truncate=False)
 
@@ -95,7 +95,7 @@ def load_csv(arguments: Arguments) -> None:
 def merge_feed(arguments: Arguments) -> None:
     """Apply a loan feed in Parquet to the fact table."""
     warehouse = _open(arguments.warehouse)
-    rows = warehouse.spark.read.schema(FEED.ddl).parquet(arguments.feed)
+    rows = read_parts(warehouse.spark, FEED, [arguments.feed])
     merge = feed.insert_new_loans if arguments.insert_only else feed.upsert_latest
     merge(warehouse.read(FACT), rows, warehouse)
     warehouse.read("feed_report").show()
@@ -199,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         "--insert-only", action="store_true", help="add new loans and leave stored ones alone"
     )
     command("bucket-loans", bucket_loans, "warehouse").add_argument(
-        "count", type=int, help="about one per 500 MB; 0 goes back to plain files"
+        "count", type=int, help="about one bucket per 500 MB of the fact table"
     )
     command("repair-labels", repair_labels, "warehouse").add_argument(
         "--dash", default="–", help="by default the en dash, which the reports expect"

@@ -20,5 +20,6 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Iterable[dict], ddl: str) -> DataFrame:
     """A few values, such as a model's coefficients, as a table that needs no Python worker."""
-    records = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{ddl}>>")
+    text = F.lit(json.dumps(list(rows), default=str))
+    records = F.from_json(text, f"array<struct<{ddl}>>", {"mode": "FAILFAST"})
     return spark.range(0, 1, numPartitions=1).select(F.inline(records))

@@ -22,7 +22,7 @@ def column_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    """The keys and unique labels that the CSV files repeat, which a load would skip."""
+    """The keys and unique labels that the CSV files repeat, and where each first occurs."""
     return delivery_checks.duplicate_keys(stored_delivery(Warehouse(spark, folder)))
 
 

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path with wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder doesn't exist."""
     file_system, location = _locate(spark, folder)

@@ -10,17 +10,18 @@ the folder itself, so a plain folder of ``<table>.parquet`` is a warehouse too::
         00000002-upsert-9d3a.../                      stopped half-way, so never read
 
 Nothing is overwritten or deleted: readers keep the state they opened, and a job can read a table
-while it writes the next version. A warehouse takes one writing job at a time.
+while it writes the next version. A warehouse takes one writing job at a time; a job that finds it
+was overtaken by another fails instead of undoing that one's work.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendkit.operators.stacking import stack
+from lendkit.operators.stacking import literal_rows, stack
 from lendkit.schema import FACT, Table
 from lendkit.session import new_folder
 from lendkit.sources import buckets, files
@@ -30,25 +31,27 @@ from lendkit.star import Star
 class Snapshot:
     """The tables that one job writes together."""
 
-    def __init__(self, spark: SparkSession, folder: str, loan_buckets: int | None = None) -> None:
-        self._spark = spark
+    def __init__(self, warehouse: "Warehouse", folder: str) -> None:
+        self._warehouse = warehouse
         self._folder = folder
-        self.loan_buckets = loan_buckets
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
 
     def holds(self, name: str) -> bool:
-        return files.exists(self._spark, self.path(name))
+        return files.exists(self._warehouse.spark, self.path(name))
 
     def write(self, name: str, *parts: DataFrame) -> DataFrame:
-        """Write the rows of all parts as one table, and return it as read back from its files."""
+        """Write the rows of all parts as one table, and return it as read back from its files.
+
+        A new fact table is bucketed like the one that it replaces.
+        """
         rows = stack(parts)
-        if name == FACT.name and self.loan_buckets:
-            buckets.write_bucketed(parts, self.path(name), FACT.key, self.loan_buckets)
+        if name == FACT.name and (count := self._warehouse.loan_buckets()):
+            buckets.write_bucketed(parts, self.path(name), FACT.key, count)
         else:
             rows.write.parquet(self.path(name))
-        return self._spark.read.schema(rows.schema).parquet(self.path(name))
+        return self._warehouse.spark.read.schema(rows.schema).parquet(self.path(name))
 
 
 class Warehouse:
@@ -62,7 +65,7 @@ class Warehouse:
     def snapshots(self) -> list[Snapshot]:
         """The published snapshots, newest first, and last the root folder itself."""
         folders = [f"{self.root}/{name}" for name in reversed(self._published)]
-        return [Snapshot(self.spark, folder) for folder in [*folders, self.root]]
+        return [Snapshot(self, folder) for folder in [*folders, self.root]]
 
     def holds(self, name: str) -> bool:
         return any(snapshot.holds(name) for snapshot in self.snapshots())
@@ -78,14 +81,15 @@ class Warehouse:
         """A table's current rows. A declared table is read with exactly its declared columns."""
         if isinstance(table, str):
             return self.spark.read.parquet(self.path(table))
-        if table == FACT and (count := self.loan_buckets()):
-            return buckets.read_bucketed(self.spark, self.path(table.name), table, count)
-        return self.spark.read.schema(table.ddl).parquet(self.path(table.name))
+        path = self.path(table.name)
+        if table == FACT and (count := buckets.bucket_count(self.spark, path)):
+            return buckets.read_bucketed(self.spark, path, table, count)
+        return read_parts(self.spark, table, [path])
 
     def read_appended(self, table: Table) -> DataFrame:
         """A table to which each snapshot adds rows, rather than replacing them. It starts empty."""
         parts = [snapshot for snapshot in self.snapshots() if snapshot.holds(table.name)]
-        return self.spark.read.schema(table.ddl).parquet(*[part.path(table.name) for part in parts])
+        return read_parts(self.spark, table, [part.path(table.name) for part in parts])
 
     def star(self) -> Star:
         """The six star tables as they are now, unaffected by anything published later."""
@@ -96,15 +100,13 @@ class Warehouse:
         stored = self.holds(FACT.name)
         return buckets.bucket_count(self.spark, self.path(FACT.name)) if stored else None
 
-    def bucket_loans(self, count: int | None) -> None:
+    def bucket_loans(self, count: int) -> None:
         """Store the fact table, now and in every later version, in buckets by ``loan_id``.
 
         This costs one shuffle of the loans, and spares every later merge of a large feed its own.
-        None goes back to plain files.
         """
         with self.publish("bucket_loans") as snapshot:
-            snapshot.loan_buckets = count
-            snapshot.write(FACT.name, self.read(FACT))
+            buckets.write_bucketed([self.read(FACT)], snapshot.path(FACT.name), FACT.key, count)
 
     def has_published(self, job: str) -> bool:
         return any(name.split("-")[1] == job for name in self._published)
@@ -114,9 +116,11 @@ class Warehouse:
         """A new snapshot to write to. It is published only if the block ends without an error."""
         if not job.isidentifier():
             raise ValueError(f"a job name consists of letters, digits and underscores: {job!r}")
-        latest = int(self._published[-1].split("-")[0]) if self._published else 0
-        name = f"{latest + 1:08}-{job}-{uuid.uuid4().hex}"
-        yield Snapshot(self.spark, f"{self.root}/{name}", self.loan_buckets())
+        number = int(self._published[-1].split("-")[0]) + 1 if self._published else 1
+        name = f"{number:08}-{job}-{uuid.uuid4().hex}"
+        yield Snapshot(self, f"{self.root}/{name}")
+        if files.any_match(self.spark, f"{self.root}/_published/{number:08}-*"):
+            raise RuntimeError(f"another job has published to {self.root} since it was opened")
         files.create_empty_file(self.spark, f"{self.root}/_published/{name}")
         self._published += (name,)
 
@@ -126,6 +130,13 @@ class Warehouse:
             return snapshot.write(name, rows)
 
 
+def read_parts(spark: SparkSession, table: Table, paths: Sequence[str] = ()) -> DataFrame:
+    """The table's rows in all these Parquet folders. Without any, the empty table."""
+    if not paths:
+        return literal_rows(spark, [], table.ddl).limit(0)
+    return spark.read.schema(table.ddl).parquet(*paths)
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """One table of the warehouse in ``folder``."""
     return Warehouse(spark, folder).read(table)

@@ -10,7 +10,7 @@ from lendkit.operators.ranking import Order, first_per_key
 from lendkit.operators.stacking import stack
 from lendkit.plans.feed import VERSION_COLUMNS, newest_first
 from lendkit.schema import FEED, Table
-from lendkit.sources.warehouse import Snapshot, Warehouse
+from lendkit.sources.warehouse import Snapshot, Warehouse, read_parts
 
 MAX_PARTS = 16
 
@@ -35,7 +35,7 @@ class KeyedTable:
 
     def candidates(self) -> DataFrame:
         """The published rows, along with a few per key that have since been beaten."""
-        return self._warehouse.spark.read.schema(self._table.ddl).parquet(*self._parts())
+        return read_parts(self._warehouse.spark, self._table, self._parts())
 
     def add(self, rows: DataFrame, snapshot: Snapshot) -> DataFrame:
         """Write a batch to the snapshot, and return that batch's best row for each key."""

@@ -1,7 +1,6 @@
 """Comparing Spark results with each other, with plain values and with DuckDB."""
 
-import io
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -51,9 +50,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as Spark would start to run it."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
 
 
 @contextmanager

@@ -1,14 +1,14 @@
-import uuid
+import re
 from datetime import timedelta
-from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lendkit import Warehouse
 from lendkit.plans.feed import insert_new_loans, upsert_latest
 from lendkit.schema import FACT, FEED
 from tests.builders import NEW_YEAR, delivery, loans
-from tests.comparing import settings, sorted_rows, values_by
+from tests.comparing import plan_of, settings, sorted_rows, values_by
 
 
 @pytest.fixture
@@ -71,40 +71,54 @@ def test_a_stopped_merge_changes_nothing_and_a_repeated_one_nothing_more(
     assert sorted_rows(apply(merge, warehouse), *FACT.columns) == once != stored
 
 
-def rows_shuffled(spark, action) -> int:
-    """How many rows the action's jobs write to a shuffle."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(group, "measured")
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+@pytest.fixture
+def shuffles_stored_loans(monkeypatch):
+    """Runs a merge, and tells from its plan whether the stored loans went through a shuffle."""
+
+    def run(merge, warehouse) -> bool:
+        plans, create_writer = [], DataFrameWriter.__init__
+
+        def note_plan(writer, rows):
+            plans.append(plan_of(rows))
+            create_writer(writer, rows)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "__init__", note_plan)
+            apply(merge, warehouse)
+        scans = [re.search(r"(\(\d+\)) Scan parquet.*\nOutput \[31\]", plan) for plan in plans]
+        (scan,) = filter(None, scans)
+        return any("- Exchange" in step for step in steps_above(scan[1], scan.string))
+
+    return run
+
+
+def steps_above(step_id: str, plan: str) -> list[str]:
+    tree = plan[: plan.index(step_id)].splitlines()
+    above = [tree.pop()]
+    for line in reversed(tree):
+        if 0 < line.find("- ") < above[-1].find("- "):
+            above.append(line)
+    return above
+
+
+@pytest.fixture
+def make_larger(make_warehouse):
+    feed = [delivery(n, 480 + n, total_pymnt=n) for n in range(40)]
+    return lambda: make_warehouse(fact_loans=loans(*[{}] * 500), loan_feed=feed)
 
 
 @pytest.mark.parametrize("merge", [upsert_latest, insert_new_loans])
-@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
-def test_a_bucketed_fact_table_is_merged_without_shuffling_it(
-    spark, make_warehouse, merge, broadcast_up_to
+@pytest.mark.parametrize("small_feed", [True, False])
+def test_only_a_large_upsert_into_an_unbucketed_table_shuffles_the_stored_loans(
+    spark, make_larger, shuffles_stored_loans, merge, small_feed
 ):
-    feed = [delivery(n, 4_980 + n, total_pymnt=n) for n in range(40)]
-    tables = {"fact_loans": loans(*[{}] * 5_000), "loan_feed": feed}
-    plain, bucketed = make_warehouse(**tables), make_warehouse(**tables)
+    plain, bucketed = make_larger(), make_larger()
     bucketed.bucket_loans(3)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to}):
-        apply(merge, plain)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m" if small_feed else "-1"}):
+        assert shuffles_stored_loans(merge, plain) == (merge is upsert_latest and not small_feed)
         for _ in range(2):
             reopened = Warehouse(spark, bucketed.root)
-            assert 0 < rows_shuffled(spark, partial(apply, merge, reopened)) < 500
-    assert reopened.loan_buckets() == 3 and plain.loan_buckets() is None
+            assert not shuffles_stored_loans(merge, reopened)
+    assert (reopened.loan_buckets(), plain.loan_buckets()) == (3, None)
     assert sorted_rows(reopened.read(FACT)) == sorted_rows(plain.read(FACT))
     assert all(table.isTemporary for table in spark.catalog.listTables())
-
-
-def test_a_small_upsert_does_not_shuffle_a_plain_fact_table(spark, make_warehouse):
-    warehouse = make_warehouse(fact_loans=loans(*[{}] * 5_000), loan_feed=[delivery(1, 1)])
-    assert rows_shuffled(spark, partial(apply, upsert_latest, warehouse)) < 50

@@ -30,6 +30,13 @@ def test_a_job_that_stops_leaves_the_old_table_and_can_be_run_again(spark, targe
     assert Warehouse(spark, target.root).read("numbers").count() == 3
 
 
+def test_a_job_that_was_overtaken_fails_instead_of_hiding_newer_tables(spark, target):
+    Warehouse(spark, target.root).replace("numbers", spark.range(1))
+    with pytest.raises(RuntimeError, match="another job"):
+        target.replace("numbers", spark.range(2))
+    assert Warehouse(spark, target.root).read("numbers").count() == 1
+
+
 def test_a_table_can_be_replaced_from_itself_while_an_open_star_keeps_its_state(make_warehouse):
     warehouse = make_warehouse(fact_loans=loans({}, {}, {}))
     opened_before = warehouse.star()
