@@ -1,28 +1,40 @@
 """The seven report views that analysts query with SQL."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendkit.operators.concurrency import map_concurrently
 from lendkit.reports import borrowers, repayment, risk
 from lendkit.schema import STAR_TABLES
 from lendkit.star import Star
 
-# Each view's definition, and how many loans one of its rows stands for.
+
+class View(NamedTuple):
+    """A view's definition, and the SQL for how many loans one of its rows stands for."""
+
+    rows: Callable[[Star], DataFrame]
+    loans: str
+
+
 VIEWS = {
-    "vw_risk_by_grade": (risk.risk_by_grade, "loan_count"),
-    "vw_risk_by_purpose": (risk.risk_by_purpose, "loan_count"),
-    "vw_risk_by_dti": (risk.risk_by_dti, "loan_count"),
-    "vw_borrower_profile": (borrowers.borrower_profile, "borrower_count"),
-    "vw_repayment_by_grade": (repayment.repayment_by_grade, "loan_count"),
-    "vw_repayment_by_quarter": (repayment.repayment_by_quarter, "loan_count"),
-    "vw_loan_detail": (Star.detail, "1"),
+    "vw_risk_by_grade": View(risk.risk_by_grade, "loan_count"),
+    "vw_risk_by_purpose": View(risk.risk_by_purpose, "loan_count"),
+    "vw_risk_by_dti": View(risk.risk_by_dti, "loan_count"),
+    "vw_borrower_profile": View(borrowers.borrower_profile, "borrower_count"),
+    "vw_repayment_by_grade": View(repayment.repayment_by_grade, "loan_count"),
+    "vw_repayment_by_quarter": View(repayment.repayment_by_quarter, "loan_count"),
+    "vw_loan_detail": View(Star.detail, "1"),
 }
 
 
 def publish_views(star: Star) -> None:
     """Make the views over this star available to ``spark.sql``, replacing earlier ones."""
-    for name, (view, _) in VIEWS.items():
-        view(star).createOrReplaceTempView(name)
+    views = map_concurrently(star.fact.sparkSession, lambda name: VIEWS[name].rows(star), VIEWS)
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
 
 
 def publish_tables(star: Star) -> None:
@@ -35,8 +47,8 @@ def view_coverage(star: Star) -> DataFrame:
     """For each published view, its rows, the loans behind them and the loans that it leaves out."""
     counts = " UNION ALL ".join(
         f"SELECT '{name}' AS view_name, count(*) AS row_count,"
-        f" ifnull(sum({loans}), 0) AS loans_covered FROM {name}"
-        for name, (_, loans) in VIEWS.items()
+        f" ifnull(sum({view.loans}), 0) AS loans_covered FROM {name}"
+        for name, view in VIEWS.items()
     )
     stored = star.fact.agg(F.count("*")).scalar()
     covered = star.fact.sparkSession.sql(counts)

@@ -131,6 +131,7 @@ class Star(Book):
 
     def __init__(self, read: Callable[[Table], DataFrame]) -> None:
         self.table = cache(read)
+        self._attributes = cache(self._read_attributes)
 
     @property
     def fact(self) -> DataFrame:
@@ -188,7 +189,7 @@ class Star(Book):
 
         return [Rollup(cells_of(members)) for members in sets]
 
-    def _attributes(self, dimension: Table) -> DataFrame:
+    def _read_attributes(self, dimension: Table) -> DataFrame:
         rows = broadcast_if_small(self.table(dimension))
         return rows.withColumnsRenamed(ISSUE_COLUMNS) if dimension == DATE else rows
 

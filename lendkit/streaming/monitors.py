@@ -105,8 +105,10 @@ def start_daily_quality(
     deliveries = KeyedTable(target, _DELIVERIES, ["feed_id"])
 
     def write(batch: DataFrame, snapshot: Snapshot) -> None:
-        seen = deliveries.candidates()
         arrived = deliveries.add(_assess(star.look_up(batch), late_after_hours), snapshot)
+        # Delivery numbers rise with time, so this bound lets the scan skip most of the history.
+        lowest = arrived.agg(F.min("feed_id")).scalar()
+        seen = deliveries.candidates().where(F.col("feed_id") >= lowest)
         repeats = seen.join(arrived, "feed_id", "left_semi")
         parts = [arrived.join(repeats, "feed_id", "left_anti")]
         if target.holds(DAILY_QUALITY):

@@ -17,8 +17,19 @@ def _with_damage(*labels: str) -> list[str]:
     return [*labels, *labels, *labels, *damaged, "", f" {labels[1]}", labels[0].upper()]
 
 
+# Members that only a dimension's key tells apart from others, or that contradict them.
+ODD_MEMBERS = {
+    "dim_date": [(7, date(2023, 1, 1), 2022, 4, "2023Q1", 1, "Jan")],
+    "dim_grade": [(90, "e1", "e", 5), (91, "B9", "B", 9), (92, "A1", "Z", 1)],
+    "dim_purpose": [(-7, " car"), (8, "Car"), (9, "")],
+    "dim_ownership": [(8, "RENT"), (9, "Own ")],
+    "dim_status": [(8, " grace WINDOW", 1, "At Risk"), (9, "Doubly Late", 2, "At Risk")],
+}
+
+
 def _keys(dimension: str) -> list[int]:
-    return [row[0] for row in DIMENSION_ROWS[dimension]] * 6 + [UNKNOWN, -1]
+    members = DIMENSION_ROWS[dimension] * 8 + ODD_MEMBERS[dimension] * 2
+    return [row[0] for row in members] + [UNKNOWN, -1]
 
 
 _MONEY = [0, "0.01", "0.50", "-12.35", "1234.56", "2500.00", "19999.99", "9999999999.99"]
@@ -82,6 +93,7 @@ MALFORMED_ENDINGS = ['"open', 'mid"quote', '"closed"tail', ' "spaced"', "one,mor
 def awkward_tables(seed: int = 7) -> dict[str, list]:
     random = Random(seed)
     return {
+        **{name: DIMENSION_ROWS[name] + odd for name, odd in ODD_MEMBERS.items()},
         "fact_loans": [_loan(random, 2**40 + n) for n in range(500)],
         "loan_feed": _feed(random),
         "loan_export": _export(random),

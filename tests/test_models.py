@@ -138,7 +138,8 @@ def impurity(flags: np.ndarray) -> float:
 
 def test_rules_cover_each_loan_once_and_beat_any_single_grade_cut(spark, any_folder):
     book = read_star(spark, any_folder).loans([GRADE, STATUS])
-    grade, dti, risky = matrix(book, "grade_num", "dti", "is_risk").T
+    grade, dti, flags = matrix(book, "grade_num", "dti", "is_risk").T
+    risky = flags == 1
     learned = sorted_rows(queries.underwriting_rule_learning(spark, any_folder))
     assert [rule[0] for rule in learned] == list(range(1, 9 if len(risky) else 1))
 
@@ -215,10 +216,10 @@ def test_the_risk_model_copes_with_nothing_to_learn(spark, make_warehouse, book,
 
 def test_every_awkward_loan_gets_a_probability(spark, awkward_folder):
     scores = queries.at_risk_probability_model(spark, awkward_folder)
-    probability, risky, held_out = matrix(scores, "probability", "is_risk", "held_out").T
+    probability, flags, held_out = matrix(scores, "probability", "is_risk", "held_out").T
     assert len(probability) == read_star(spark, awkward_folder).detail().count()
     assert ((probability >= 0) & (probability <= 1)).all()
-    assert (probability - risky)[held_out == 0].mean() == pytest.approx(0, abs=1e-4)
+    assert (probability - (flags == 1))[held_out == 0].mean() == pytest.approx(0, abs=1e-4)
 
 
 def check_segments(fact, target, expected_count: int) -> float:
