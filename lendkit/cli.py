@@ -81,7 +81,7 @@ def extend_dimensions(arguments: Arguments) -> None:
 
 def check_csv(arguments: Arguments) -> None:
     """Show the faults and repeated keys in a folder of CSV files, without loading them."""
-    with csv_files.open_delivery(build_session(), arguments.folder) as delivery:
+    with csv_files.open_delivery(build_session(), arguments.folder, required=[FACT]) as delivery:
         delivery_checks.column_violations(delivery.fact_lines, FACT).show(SHOWN_ROWS, False)
         delivery_checks.duplicate_keys(delivery).show(SHOWN_ROWS, False)
 

@@ -1,6 +1,6 @@
 """The CSV files of a load: finding them, numbering their lines, and writing a star as CSV."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from lendkit.functions.conditions import any_of
 from lendkit.operators.concurrency import map_concurrently
 from lendkit.operators.lineage import staged
 from lendkit.operators.ranking import number_across_blocks
@@ -33,30 +34,33 @@ class Delivery:
     def parsed(self, tables: tuple[Table, ...]) -> DataFrame:
         """The parsed lines of one of the ``PARTS``, each with the ``table_name`` that it is for."""
         if tables == DIMENSIONS:
-            named = self.dimension_lines.withColumn("table_name", _table_of_file())
-            lines = named.where(F.col("table_name").isin([table.name for table in tables]))
+            known = self.dimension_lines.where(any_of(map(_is_file_of, tables)))
+            lines = known.withColumn("table_name", F.substring_index("file_name", ".", 1))
         else:
             lines = self.fact_lines.withColumn("table_name", F.lit(FACT.name))
         return parse_lines(lines, [field for table in tables for field in table.fields])
 
 
 @contextmanager
-def open_delivery(spark: SparkSession, folder: str) -> Iterator[Delivery]:
+def open_delivery(
+    spark: SparkSession, folder: str, required: Sequence[Table] = STAR_TABLES
+) -> Iterator[Delivery]:
     """The delivery in a folder, for use within the block.
 
     The folder holds either the two line tables, or CSV files that are named after their table:
-    ``dim_grade.csv``, ``fact_loans_00007.csv``, or a folder ``fact_loans.csv`` of parts.
+    ``dim_grade.csv``, ``fact_loans_00007.csv``, or a folder ``fact_loans.csv`` of parts. Each
+    ``required`` table must then have a file, so that a forgotten one can't empty its table.
     """
     source = Warehouse(spark, folder)
     if source.holds(FACT_LINES.name):
         yield stored_delivery(source)
         return
-    text = scan_text(spark, spark.read, folder)
-    if text.isEmpty():
-        raise FileNotFoundError(f"no CSV files in {folder}")
-    with staged(with_positions(text)) as positioned:
+    for table in required:
+        if not files.any_match(spark, f"{folder}/{_file_prefix(table)}*"):
+            raise FileNotFoundError(f"no CSV file for {table.name} in {folder}")
+    with staged(with_positions(scan_text(spark, spark.read, folder))) as positioned:
         lines = number_lines(positioned)
-        yield Delivery(lines, lines.where(_table_of_file() == FACT.name))
+        yield Delivery(lines, lines.where(_is_file_of(FACT)))
 
 
 def stored_delivery(source: Warehouse) -> Delivery:
@@ -75,11 +79,10 @@ def scan_text(
     ``file_name`` is the path within the folder. A large file is read as several blocks.
     """
     text = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).text(folder)
-    encoded = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    within_folder = F.substr(path, F.lit(len(files.absolute_path(spark, folder)) + 2))
+    encoded = F.substr("_metadata.file_path", F.lit(len(files.uri(spark, folder)) + 2))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return text.select(
-        within_folder.alias("file_name"),
+        F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
@@ -113,5 +116,9 @@ def write_star_csv(star: Star, folder: str) -> None:
     map_concurrently(star.fact.sparkSession, write, STAR_TABLES)
 
 
-def _table_of_file() -> Column:
-    return F.regexp_extract("file_name", r"\A([a-z_]+?)(_[0-9]+)?\.csv(/|\.gz\z|\z)", 1)
+def _file_prefix(table: Table) -> str:
+    return table.name if table == FACT else f"{table.name}.csv"
+
+
+def _is_file_of(table: Table) -> Column:
+    return F.col("file_name").startswith(_file_prefix(table))

@@ -34,10 +34,10 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme, host or trailing slash."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath().rstrip("/")
+def uri(spark: SparkSession, path: str) -> str:
+    """The full path with special characters escaped, as Spark reports it for a file it reads."""
+    _, location = _locate(spark, full_path(spark, path))
+    return location.toUri().toString()
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:

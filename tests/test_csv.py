@@ -13,7 +13,15 @@ from lendkit.quality.delivery_checks import column_violations, duplicate_keys
 from lendkit.schema import FACT, FACT_LINES, STAR_TABLES
 from lendkit.sources.csv_files import open_delivery, write_star_csv
 from lendkit.sources.csv_parsing import parse_lines, reject_reason, typed_rows
-from tests.builders import UNKNOWN, csv_line, fact_file, line_rows, loans, write_csv_files
+from tests.builders import (
+    UNKNOWN,
+    csv_line,
+    dimension_files,
+    fact_file,
+    line_rows,
+    loans,
+    write_csv_files,
+)
 from tests.comparing import settings, sorted_rows
 
 
@@ -105,26 +113,27 @@ def test_each_fault_is_named_and_counted_once(make_lines):
 def test_lines_of_a_file_that_is_read_in_many_blocks_keep_their_numbers(spark, tmp_path):
     files = {
         "fact_loans_1.csv": [f"line {n}" if n % 7 else "" for n in range(3000)],
-        "fact_loans_2.csv": ["only"],
+        "fact_loans 2+3%é.csv": ["only"],
     }
     folder = write_csv_files(tmp_path / "a b+c%é", {**files, "notes.csv": ["not a table"]})
     with (
         settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}),
-        open_delivery(spark, folder) as delivery,
+        open_delivery(spark, folder, required=[FACT]) as delivery,
     ):
-        assert sorted_rows(delivery.fact_lines) == line_rows(files)
+        assert sorted_rows(delivery.fact_lines) == sorted(line_rows(files))
 
 
 def test_byte_order_marks_windows_line_ends_and_gzip_are_understood(spark, tmp_path):
     (tmp_path / "fact_loans_1.csv").write_bytes("﻿loan_id\r\n7\r\n".encode())
     (tmp_path / "fact_loans_2.csv.gz").write_bytes(gzip.compress(b"dti,loan_id\n1, 7 "))
-    with open_delivery(spark, str(tmp_path)) as delivery:
+    with open_delivery(spark, str(tmp_path), required=[FACT]) as delivery:
         repeated = sorted_rows(duplicate_keys(delivery))
     assert repeated == [("fact_loans", "loan_id", "7", 2, "fact_loans_1.csv", 2)]
 
 
-def test_a_folder_without_csv_files_is_not_taken_for_an_empty_delivery(spark, tmp_path):
-    with pytest.raises(FileNotFoundError), open_delivery(spark, str(tmp_path)):
+def test_a_forgotten_file_is_not_taken_for_an_empty_table(spark, tmp_path):
+    folder = write_csv_files(tmp_path, dimension_files())
+    with pytest.raises(FileNotFoundError, match="fact_loans"), open_delivery(spark, folder):
         pass
 
 
