@@ -25,4 +25,5 @@ def queries_of(package: str) -> dict[str, Query]:
 
 
 def all_queries() -> dict[str, Query]:
+    """The queries of all packages."""
     return {name: query for package in PACKAGES for name, query in queries_of(package).items()}

@@ -23,6 +23,7 @@ ResultSets = dict[str, DataFrame]
 
 
 def risk_rollup(book: Book) -> Rollup:
+    """All that :func:`risk_dashboard` needs, for any grade."""
     return book.rollup(["grade", "dti_band", "purpose"], ["loan_amnt", "int_rate", "dti"])
 
 
@@ -46,6 +47,7 @@ def risk_dashboard(book: Book, grade: str | None = None) -> ResultSets:
 
 
 def borrower_rollup(book: Book) -> Rollup:
+    """All that :func:`borrower_dashboard` needs, for any ownership type."""
     return book.rollup(
         ["home_ownership", "income_band", "emp_length", "emp_length_num"],
         ["annual_inc_capped", "loan_amnt", "loan_to_income_pct"],
@@ -65,6 +67,7 @@ def borrower_dashboard(book: Book, ownership: str | None = None) -> ResultSets:
 
 
 def repayment_rollup(book: Book) -> Rollup:
+    """All that :func:`repayment_dashboard` needs, for any grade and term."""
     received = ["total_pymnt", "total_rec_int", "total_rec_prncp", "recoveries"]
     return book.rollup(
         ["grade", "term_months", "issue_quarter"],
@@ -75,8 +78,10 @@ def repayment_rollup(book: Book) -> Rollup:
 def repayment_dashboard(
     book: Book, grade: str | None = None, term: int | None = None
 ) -> ResultSets:
-    """``kpis`` for the grade and term in months; ``by_grade`` and ``exposure`` for the grade alone;
-    ``by_quarter`` for all loans."""
+    """``kpis`` for the grade and the term in months, and three result sets that ignore the term.
+
+    ``by_grade`` and ``exposure`` obey the grade; ``by_quarter`` covers all loans.
+    """
     whole = repayment_rollup(book)
     of_grade = whole.where(matches_argument("grade", grade))
     selected = of_grade if term is None else of_grade.where(F.col("term_months") == term)

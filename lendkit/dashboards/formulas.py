@@ -23,18 +23,22 @@ def as_is(value: Column) -> Column:
 
 
 def average(total: Column, loans: Column) -> Column:
+    """The unrounded mean; null without loans."""
     return (total.cast(TOTAL_TYPE) / loans).cast("double")
 
 
 def fraction(part: Column, whole: Column) -> Column:
+    """The part over the whole: 0 if the whole is 0 or blank, else blank if the part is."""
     return F.when(whole != 0, part.cast("double") / whole).otherwise(0.0)
 
 
 def remaining_fraction(part: Column, whole: Column) -> Column:
+    """One minus :func:`fraction`, which is negative where the part exceeds the whole."""
     return 1 - F.zeroifnull(fraction(part, whole))
 
 
 def change(current: Column, earlier: Column) -> Column:
+    """The exact difference of two money totals; blank only if both are."""
     return _difference(current, earlier).cast(TOTAL_TYPE)
 
 
@@ -44,10 +48,12 @@ def average_gap(total: Column, loans: Column, other_total: Column, other_loans:
 
 
 def income_rank(band: Column) -> Column:
+    """The position by which charts sort an income band; 0 for none, several or a damaged one."""
     return INCOME_BANDS.rank(band, unknown=0)
 
 
 def risk_flag(at_risk: Column, loans: Column) -> Column:
+    """The level of concern, from the exact at-risk fraction."""
     return (
         F.when(at_risk > loans * HIGH_RISK_ABOVE, "High Risk")
         .when(at_risk > loans * MODERATE_RISK_ABOVE, "Moderate")
@@ -56,23 +62,29 @@ def risk_flag(at_risk: Column, loans: Column) -> Column:
 
 
 def grade_rate_text(at_risk: Column, loans: Column, grade: Column) -> Column:
+    """A card text like '12.5%  (C grade)' or '8.0%  (all grades)'."""
     which = F.coalesce(F.concat(grade, F.lit(" grade")), F.lit("all grades"))
     return _text(_percent_text(at_risk, loans), "  (", which, ")")
 
 
 def risk_tooltip(at_risk: Column, loans: Column) -> Column:
+    """A tooltip like 'At-risk: 40 loans (8.0%)'."""
     return _text("At-risk: ", at_risk, " loans (", _percent_text(at_risk, loans), ")")
 
 
 def borrower_tooltip(loans: Column, all_loans: Column) -> Column:
+    """A tooltip like '1500 borrowers (25.0% of portfolio)'."""
     return _text(loans, " borrowers (", _percent_text(loans, all_loans), " of portfolio)")
 
 
 def earned_label(total: Column) -> Column:
+    """A card text like '$1.25M earned'. A minus comes after the dollar sign."""
     return _text("$", F.format_number(_millions(total, 2), 2), "M earned")
 
 
 def millions_label(caption: str) -> Callable[[Column], Column]:
+    """The formula for a card text like '$1,250.0M originated'. A minus comes first."""
+
     def label(total: Column) -> Column:
         millions = _millions(total, 1)
         currency = F.when(millions < 0, "-$").otherwise("$")
@@ -83,6 +95,7 @@ def millions_label(caption: str) -> Callable[[Column], Column]:
 
 
 def title(page: str, everything: str) -> Callable[[Column], Column]:
+    """The formula for a page title that names the one selected value, or else ``everything``."""
     return lambda selected: _text(f"{page} — ", F.coalesce(selected, F.lit(everything)))
 
 

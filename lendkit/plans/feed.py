@@ -24,6 +24,7 @@ VERSION_COLUMNS = ("extracted_at", "received_at", "feed_id")
 
 
 def newest_first() -> list[Column]:
+    """The order in which a loan's current state comes first."""
     return [F.desc(column) for column in VERSION_COLUMNS]
 
 

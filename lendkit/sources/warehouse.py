@@ -109,6 +109,7 @@ class Warehouse:
             buckets.write_bucketed([self.read(FACT)], snapshot.path(FACT.name), FACT.key, count)
 
     def has_published(self, job: str) -> bool:
+        """Whether a snapshot was published under this job name."""
         return any(name.split("-")[1] == job for name in self._published)
 
     @contextmanager
