@@ -7,27 +7,30 @@ from pyspark.sql import functions as F
 
 TOTAL_TYPE = "decimal(22,2)"
 
-
-def _cents_sql(column: str) -> str:
-    return f"CAST(rint(CAST({column} AS double) * 100) AS bigint)"
+# The widest type that Spark sums in a 64-bit integer. Such a sum has room for 1e16.
+_FAST_TYPE = "decimal(8,2)"
 
 
 def cents(column: str) -> Column:
     """A two-place decimal of up to 15 digits as a whole number of hundredths, exactly."""
-    return F.expr(_cents_sql(column))
+    return F.rint(F.col(column).cast("double") * 100).cast("bigint")
 
 
 def exact_sum(column: str, name: str | None = None) -> Column:
     """The sum of a two-place decimal of up to 12 digits, by default named like the column.
 
-    A decimal sum wider than 18 digits is unpacked and repacked for every input row, which costs
-    as much as reading the row. Adding the high and the low six digits as two 64-bit integers
-    gives the same result and has room for nine trillion rows of the largest value.
+    Spark's own sum of so wide a decimal unpacks and repacks a big number with every row, which
+    costs as much as reading the row. Adding dollars and cents apart keeps both in integers, and is
+    exact up to a total of 9e18 dollars.
     """
-    value = _cents_sql(column)
-    high = f"CAST(sum({value} div 1000000) AS decimal(19,0))"
-    low = f"sum({value} % 1000000)"
-    return F.expr(f"CAST(({high} * 1000000 + {low}) * 0.01 AS {TOTAL_TYPE}) AS {name or column}")
+    dollars = f"CAST({column} AS bigint)"
+    rest = f"CAST({column} - CAST({dollars} AS decimal(12,2)) AS {_FAST_TYPE})"
+    return F.expr(f"CAST(sum({dollars}) + sum({rest}) AS {TOTAL_TYPE}) AS {name or column}")
+
+
+def rate_sum(column: str, name: str | None = None) -> Column:
+    """Like :func:`exact_sum`, and faster still, for a rate or percentage of up to 8 digits."""
+    return F.expr(f"CAST(sum(CAST({column} AS {_FAST_TYPE})) AS {TOTAL_TYPE}) AS {name or column}")
 
 
 def sum_of_totals(column: str, name: str | None = None) -> Column:

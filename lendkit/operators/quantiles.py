@@ -2,7 +2,7 @@
 
 Spark's exact percentile gathers every distinct value of a group in one task. Here a first pass
 counts values per bucket to find the bucket that holds the wanted rank, and a second pass counts
-the values in that bucket only. A bucket of 1,000 dollars has at most 100,000 distinct amounts.
+the values in that bucket only. A bucket of 1,000 dollars has only about 100,000 distinct amounts.
 """
 
 from collections.abc import Callable, Sequence
@@ -43,7 +43,7 @@ def _values_between_ranks(
     rows: DataFrame, column: str, by: Sequence[str], low: Rank, high: Rank
 ) -> DataFrame:
     value = F.col(column)
-    bucket = F.floor(value.cast("double") / BUCKET_WIDTH)
+    bucket = F.floor(value.cast("bigint") / BUCKET_WIDTH)
     values = rows.where(value.isNotNull()).select(
         *by, value.alias("_value"), bucket.alias("_bucket")
     )

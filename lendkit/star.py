@@ -14,26 +14,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendkit.functions.bands import DTI_BANDS, PROGRESS_BANDS
-from lendkit.functions.decimals import exact_sum, sum_of_totals
+from lendkit.functions.decimals import exact_sum, rate_sum, sum_of_totals
 from lendkit.operators.joins import broadcast_if_small
 from lendkit.operators.lineage import materialize
 from lendkit.schema import DATE, DIMENSIONS, FACT, STATUS, Table
 
 # The fact columns that reports add up. None can be null, so a mean is a total over a loan count.
-AMOUNTS = (
+MONEY = (
     "loan_amnt",
-    "int_rate",
     "annual_inc_capped",
-    "dti",
     "out_prncp",
     "total_pymnt",
     "total_rec_prncp",
     "total_rec_int",
     "recoveries",
     "collection_recovery_fee",
-    "loan_to_income_pct",
-    "repayment_progress_pct",
 )
+RATES = ("int_rate", "dti", "loan_to_income_pct", "repayment_progress_pct")
+AMOUNTS = (*MONEY, *RATES)
 
 # What the date dimension's columns are called once they describe a loan.
 ISSUE_COLUMNS = {
@@ -157,7 +155,7 @@ class Star(Book):
         return rows
 
     def totals(self, *by: Column | str, matching: Sequence[Table] = DIMENSIONS) -> DataFrame:
-        sums = [exact_sum(amount) for amount in AMOUNTS]
+        sums = [_summed(amount, amount) for amount in AMOUNTS]
         if STATUS in matching:
             sums.append(F.expr("sum(is_risk) AS at_risk_count"))
         loans = _with_derived(self.loans(matching), by)
@@ -178,7 +176,7 @@ class Star(Book):
             loans.groupingSets([list(members) for members in sorted(set(sets))], *columns).agg(
                 F.expr("grouping_id() AS grain"),
                 F.expr("count(*) AS loan_count"),
-                *[exact_sum(amount, _sum_column(amount)) for amount in amounts],
+                *[_summed(amount, _sum_column(amount)) for amount in amounts],
             )
         )
 
@@ -194,6 +192,10 @@ class Star(Book):
         return rows.withColumnsRenamed(ISSUE_COLUMNS) if dimension == DATE else rows
 
 
+def _summed(amount: str, name: str) -> Column:
+    return rate_sum(amount, name) if amount in RATES else exact_sum(amount, name)
+
+
 def _sum_column(amount: str) -> str:
     return f"{amount}_sum"
 

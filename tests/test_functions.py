@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendkit.functions.bands import DTI_BANDS
-from lendkit.functions.decimals import exact_sum, percentage, quotient
+from lendkit.functions.decimals import exact_sum, percentage, quotient, rate_sum
 from lendkit.functions.loans import STORED_RATIOS, term_and_tenure
 from lendkit.operators.stacking import literal_rows
 from tests.comparing import rows_of
@@ -32,11 +32,12 @@ def test_percentage_rounds_a_tie_that_floating_point_misses_and_is_null_over_zer
     assert tuple(result.first()) == (Decimal("14.38"), None)
 
 
-def test_exact_sum_loses_no_cent(spark):
-    random = Random(1)
-    values = [Decimal(random.randint(-(10**12) + 1, 10**12 - 1)) / 100 for _ in range(2000)]
-    table = literal_rows(spark, [{"x": value} for value in [*values, None]], "x decimal(12,2)")
-    assert table.agg(exact_sum("x")).first().x == sum(values)
+@pytest.mark.parametrize(("add_up", "digits"), [(exact_sum, 12), (exact_sum, 5), (rate_sum, 6)])
+def test_a_sum_loses_no_cent(spark, add_up, digits):
+    random, largest = Random(1), 10**digits - 1
+    values = [Decimal(random.randint(-largest, largest)) / 100 for _ in range(2000)]
+    table = literal_rows(spark, [{"x": x} for x in [*values, None]], f"x decimal({digits},2)")
+    assert table.agg(add_up("x")).first().x == sum(values)
 
 
 def test_exact_sum_holds_more_cents_than_64_bits(spark):
