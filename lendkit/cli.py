@@ -12,7 +12,7 @@ from lendkit.models import at_risk, pricing, segments
 from lendkit.plans import build, dimensions, feed, setup
 from lendkit.quality import delivery_checks, repair
 from lendkit.reports import pack, views
-from lendkit.schema import EXPORT, FACT, FEED, GRADE
+from lendkit.schema import EXPORT, FACT, FEED, GRADE, STAR_TABLES
 from lendkit.session import build_session
 from lendkit.sources import csv_files
 from lendkit.sources.database import Database
@@ -106,6 +106,14 @@ def bucket_loans(arguments: Arguments) -> None:
     _open(arguments.warehouse).bucket_loans(arguments.count)
 
 
+def list_replaced(arguments: Arguments) -> None:
+    """List the folders of star tables that have been replaced, and so can be retired."""
+    warehouse = _open(arguments.warehouse)
+    for table in STAR_TABLES:
+        for path in warehouse.all_paths(table.name)[1:]:
+            print(path)
+
+
 def repair_labels(arguments: Arguments) -> None:
     """Repair the garbled dashes in the debt and income bands."""
     warehouse = _open(arguments.warehouse)
@@ -201,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     command("bucket-loans", bucket_loans, "warehouse").add_argument(
         "count", type=int, help="about one bucket per 500 MB of the fact table"
     )
+    command("list-replaced", list_replaced, "warehouse")
     command("repair-labels", repair_labels, "warehouse").add_argument(
         "--dash", default="–", help="by default the en dash, which the reports expect"
     )

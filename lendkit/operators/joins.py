@@ -43,7 +43,7 @@ def join_lookup(
     rows are then spread over several tasks.
     """
     lookup = materialize(lookup)
-    if _row_bytes(lookup) <= MAX_BROADCAST_ROW_BYTES:
+    if _fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     if spread_by is None:
         return join_null_safe(rows, lookup, keys, how)
@@ -52,7 +52,16 @@ def join_lookup(
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _row_bytes(rows: DataFrame) -> int:
+def join_one_to_one(table: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like :func:`join_lookup`, on a key that is unique on both sides, so that none is hot.
+
+    Even if the lookup is too large to broadcast, a table bucketed by the key isn't shuffled.
+    """
+    lookup = materialize(lookup)
+    return table.join(F.broadcast(lookup) if _fits_broadcast(lookup) else lookup, key, how)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
     texts = [f"ifnull(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
     width = " + ".join([str(8 * len(rows.columns)), *texts])
-    return rows.selectExpr(f"ifnull(sum({width}), 0)").first()[0]
+    return rows.selectExpr(f"ifnull(sum({width}), 0)").first()[0] <= MAX_BROADCAST_ROW_BYTES

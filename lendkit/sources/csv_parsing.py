@@ -31,6 +31,7 @@ MALFORMED = "malformed line"
 
 # Possessive quantifiers keep long fields from backtracking or exhausting the stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
+_PLAIN_FIELD = r'(?:"[^,"\r\n]*+"|[^,"\r\n]*+)'
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++) *\z"
 _INTEGER = r"\A *[+-]?(?:[0-9]++\.?0*|\.0+) *\z"
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -77,8 +78,18 @@ def has_violations(table: Table) -> Column:
 
 def violations(table: Table) -> Column:
     """The ``column`` and ``fault`` of each bad field, for a line that :func:`has_violations`."""
-    faults = [f"struct('{f.name}' AS column, {_fault_sql(f)} AS fault)" for f in table.fields]
-    return F.expr(f"filter(array({', '.join(faults)}), field -> field.fault IS NOT NULL)")
+    fields = ", ".join(
+        f"struct('{field.name}' AS column, {_is_sound_sql(field)} AS sound,"
+        f" {_cell_sql(field.name)} AS cell, {_form_sql(field)} AS form)"
+        for field in table.fields
+    )
+    fault = f"""CASE
+        WHEN bad.cell IS NULL OR bad.cell IN {NULL_TOKENS} THEN '{MISSING}'
+        WHEN bad.form IS NULL THEN '{TOO_LONG}'
+        WHEN bad.cell RLIKE bad.form THEN '{OUT_OF_RANGE}'
+        ELSE '{WRONG_TYPE}' END"""
+    unsound = f"filter(array({fields}), field -> field.sound IS NOT TRUE)"
+    return F.expr(f"transform({unsound}, bad -> struct(bad.column AS column, {fault} AS fault))")
 
 
 def reject_reason(table: Table) -> Column:
@@ -105,10 +116,17 @@ def _split_line() -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
+    def consists_of(field: str) -> Column:
+        return line.rlike(rf"\A{field}(?:,{field})*+\z")
+
     written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
     needs_care = line.contains('"') | line.contains("\r") | line.contains("\n")
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~needs_care, F.split(line, ",")).when(well_formed, F.transform(written, unquoted))
+    # Only a comma or quote within a field makes it necessary to take the fields out one by one.
+    return (
+        F.when(~needs_care, F.split(line, ","))
+        .when(consists_of(_PLAIN_FIELD), F.split(F.replace(line, F.lit('"')), ","))
+        .when(consists_of(_FIELD), F.transform(written, unquoted))
+    )
 
 
 def _cell_sql(column: str) -> str:
@@ -120,31 +138,26 @@ def _text_sql(column: str) -> str:
     return f"if({cell} IN {NULL_TOKENS}, NULL, {cell})"
 
 
-def _has_form_sql(field: Field) -> str:
+def _form_sql(field: Field) -> str:
+    """The pattern that the field's text must match; null for a field that takes any text."""
+    if field.type == "string":
+        return "string(NULL)"
     number = _INTEGER if field.type.endswith("int") else _DECIMAL
     pattern = _DATE if field.type == "date" else number
-    return f"{_cell_sql(field.name)} RLIKE r'{pattern}'"
+    return f"r'{pattern}'"
 
 
 def _value_sql(field: Field) -> str:
     if field.type == "string":
         return f"{_text_sql(field.name)} AS {field.name}"
     cell = _cell_sql(field.name)
+    has_form = f"{cell} RLIKE {_form_sql(field)}"
     if field.type.endswith("int"):
         cell = f"try_cast({cell} AS decimal(19,0))"
-    return f"if({_has_form_sql(field)}, try_cast({cell} AS {field.type}), NULL) AS {field.name}"
+    return f"if({has_form}, try_cast({cell} AS {field.type}), NULL) AS {field.name}"
 
 
 def _is_sound_sql(field: Field) -> str:
     name = field.name
     fits = f"length({name}) <= {field.length}" if field.length else f"{name} IS NOT NULL"
     return fits if field.required else f"({fits} OR {_text_sql(name)} IS NULL)"
-
-
-def _fault_sql(field: Field) -> str:
-    if field.type == "string":
-        unfit = f"'{TOO_LONG}'"
-    else:
-        unfit = f"if({_has_form_sql(field)}, '{OUT_OF_RANGE}', '{WRONG_TYPE}')"
-    fault = f"if({_text_sql(field.name)} IS NULL, '{MISSING}', {unfit})"
-    return f"if({_is_sound_sql(field)}, NULL, {fault})"

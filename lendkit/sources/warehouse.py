@@ -77,6 +77,10 @@ class Warehouse:
                 return snapshot.path(name)
         raise FileNotFoundError(f"no table {name} in {self.root}")
 
+    def all_paths(self, name: str) -> list[str]:
+        """Every folder that was published for a table, newest first."""
+        return [snapshot.path(name) for snapshot in self.snapshots() if snapshot.holds(name)]
+
     def read(self, table: Table | str) -> DataFrame:
         """A table's current rows. A declared table is read with exactly its declared columns."""
         if isinstance(table, str):
@@ -88,8 +92,7 @@ class Warehouse:
 
     def read_appended(self, table: Table) -> DataFrame:
         """A table to which each snapshot adds rows, rather than replacing them. It starts empty."""
-        parts = [snapshot for snapshot in self.snapshots() if snapshot.holds(table.name)]
-        return read_parts(self.spark, table, [part.path(table.name) for part in parts])
+        return read_parts(self.spark, table, self.all_paths(table.name))
 
     def star(self) -> Star:
         """The six star tables as they are now, unaffected by anything published later."""
@@ -108,9 +111,13 @@ class Warehouse:
         with self.publish("bucket_loans") as snapshot:
             buckets.write_bucketed([self.read(FACT)], snapshot.path(FACT.name), FACT.key, count)
 
+    def published_jobs(self) -> list[str]:
+        """The job name of each published snapshot, oldest first."""
+        return [name.split("-")[1] for name in self._published]
+
     def has_published(self, job: str) -> bool:
         """Whether a snapshot was published under this job name."""
-        return any(name.split("-")[1] == job for name in self._published)
+        return job in self.published_jobs()
 
     @contextmanager
     def publish(self, job: str) -> Iterator[Snapshot]:

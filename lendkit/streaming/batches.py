@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lendkit.schema import FEED
+from lendkit.sources import files
 from lendkit.sources.warehouse import Snapshot, Warehouse
 
 # A longer backlog is worked off in several batches, so that a stop never costs more than this much.
 MAX_BATCH_BYTES = 256 * 2**30
 
+# Stands between a stream's name and a batch's number in the name of the job that publishes it.
+_BATCH = "_batch_"
+
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader whose batches are limited by their number of files or, without one, by size."""
@@ -31,6 +35,7 @@ def watch_feed(spark: SparkSession, path: str, files_per_batch: int | None = Non
 
 
 def start_batches(
+    name: str,
     stream: DataFrame,
     target: Warehouse,
     write: Callable[[DataFrame, Snapshot], None],
@@ -41,11 +46,13 @@ def start_batches(
     The query looks for input at the interval ``every``, such as '5 minutes'. Without one it works
     off what has arrived and ends. Its progress is kept in the target, so starting it again on the
     same target resumes it: a batch that was cut short is redone, and one that was already published
-    is skipped. Each stream needs a target of its own.
+    is skipped. A target belongs to the stream of one ``name``.
     """
+    progress = f"{target.root}/_progress"
+    _check_resumable(name, target, progress)
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
-        job = f"batch_{batch_id}"
+        job = f"{name}{_BATCH}{batch_id}"
         if not target.has_published(job):
             with target.publish(job) as snapshot:
                 write(batch, snapshot)
@@ -53,7 +60,16 @@ def start_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(publish_once)
-        .option("checkpointLocation", f"{target.root}/_progress")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
     )
+
+
+def _check_resumable(name: str, target: Warehouse, progress: str) -> None:
+    """Refuse a target on which the stream would take input for done that it has never seen."""
+    writers = {job.rpartition(_BATCH)[0] for job in target.published_jobs() if _BATCH in job}
+    if others := sorted(writers - {name}):
+        raise ValueError(f"{target.root} belongs to the stream {others[0]}; give {name} its own")
+    if writers and not files.exists(target.spark, progress):
+        raise ValueError(f"{progress} is gone, so {name} can't resume; give it a new target")

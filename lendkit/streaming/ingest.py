@@ -53,7 +53,7 @@ def start_csv_ingest(
             snapshot.write(REJECTED_LINES.name, rejected.hint("rebalance"))
 
     text = scan_text(target.spark, file_reader(target.spark, files_per_batch), landing, pattern)
-    return start_batches(text, target, write, every)
+    return start_batches("csv_ingest", text, target, write, every)
 
 
 def ingested_files(target: Warehouse) -> DataFrame:
@@ -80,7 +80,7 @@ def start_feed_upsert(
         _latest_loans(target).add(valid, snapshot)
         _rejected_feed_rows(target).add(rejected, snapshot)
 
-    return start_batches(feed, target, write, every)
+    return start_batches("feed_upsert", feed, target, write, every)
 
 
 def latest_loans(target: Warehouse) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendkit.functions.conditions import any_of, broken_constraint
-from lendkit.operators.joins import join_lookup
+from lendkit.functions.times import MICROSECONDS_PER_HOUR, utc_day
+from lendkit.operators.joins import join_one_to_one
 from lendkit.operators.ranking import first_per_key
 from lendkit.operators.stacking import stack
 from lendkit.plans.feed import split_feed
@@ -47,8 +48,6 @@ _WATCH_LIST = Table(
 )
 _EARLIEST_FIRST = ("first_reported_at", "feed_id")
 
-_MICROSECONDS_PER_HOUR = 3_600_000_000
-
 
 def start_risk_by_grade(
     feed: DataFrame, star: Star, target: Warehouse, every: str | None = None
@@ -69,7 +68,7 @@ def start_risk_by_grade(
         )
         snapshot.write(RISK_BY_GRADE, summary)
 
-    return start_batches(feed, target, write, every)
+    return start_batches(RISK_BY_GRADE, feed, target, write, every)
 
 
 def start_payment_alerts(
@@ -88,7 +87,7 @@ def start_payment_alerts(
         quarters = book.totals("issue_year", "quarter_num", matching=[DATE])
         snapshot.write(PAYMENT_ALERTS, payment_drops(quarters, [], below_pct).drop("change_pct"))
 
-    return start_batches(feed, target, write, every)
+    return start_batches(PAYMENT_ALERTS, feed, target, write, every)
 
 
 def start_daily_quality(
@@ -116,7 +115,7 @@ def start_daily_quality(
         counts = [F.sum(name).alias(name) for name in QUALITY_COUNTS]
         snapshot.write(DAILY_QUALITY, stack(parts).groupBy("extract_day").agg(*counts))
 
-    return start_batches(feed, target, write, every)
+    return start_batches(DAILY_QUALITY, feed, target, write, every)
 
 
 def start_watch_list(
@@ -134,9 +133,9 @@ def start_watch_list(
             .select(*_WATCH_LIST.columns)
         )
         earliest = first_per_key(reports, "loan_id", _EARLIEST_FIRST)
-        listed.add(join_lookup(in_good_standing, earliest, ["loan_id"]), snapshot)
+        listed.add(join_one_to_one(in_good_standing, earliest, "loan_id"), snapshot)
 
-    return start_batches(feed, target, write, every)
+    return start_batches(_WATCH_LIST.name, feed, target, write, every)
 
 
 def watch_list(target: Warehouse) -> DataFrame:
@@ -147,18 +146,12 @@ def watch_list(target: Warehouse) -> DataFrame:
 def _assess(rows: DataFrame, late_after_hours: int) -> DataFrame:
     """Each feed row's day, and 1 or 0 for each of the quality counts."""
     extracted, received = F.unix_micros("extracted_at"), F.unix_micros("received_at")
-    late = received - extracted > late_after_hours * _MICROSECONDS_PER_HOUR
+    late = received - extracted > late_after_hours * MICROSECONDS_PER_HOUR
     invalid = broken_constraint(FACT).isNotNull()
     orphan = any_of(F.col(d.key).isNotNull() & F.col(match_flag(d)).isNull() for d in DIMENSIONS)
     counts = [
         F.when(applies, 1).otherwise(0).cast("bigint").alias(name)
         for name, applies in zip(QUALITY_COUNTS, [F.lit(True), late, invalid, orphan])
     ]
-    day = _utc_day(F.coalesce("extracted_at", "received_at"))
+    day = utc_day(F.coalesce("extracted_at", "received_at"))
     return rows.select("feed_id", day.alias("extract_day"), *counts)
-
-
-def _utc_day(moment: Column) -> Column:
-    """The day in UTC, whatever the session's time zone."""
-    micros, per_day = F.unix_micros(moment), 24 * _MICROSECONDS_PER_HOUR
-    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(per_day))) / per_day).cast("int"))

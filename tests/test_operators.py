@@ -15,6 +15,8 @@ from lendkit.operators.lineage import materialize, staged
 from lendkit.operators.quantiles import exact_median, exact_percentile
 from lendkit.operators.ranking import first_per_key, number_in_order, top_per_group
 from lendkit.operators.stacking import literal_rows
+from lendkit.schema import FACT
+from tests.builders import loans
 from tests.comparing import plan_of, settings, sorted_rows, values_by
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -63,6 +65,15 @@ def test_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, skewed, monkey
         assert per_task.agg(F.max("count")).first()[0] < 400
 
 
+def test_one_to_one_join_never_shuffles_a_bucketed_table(spark, make_warehouse, either_join):
+    warehouse = make_warehouse(fact_loans=loans(*[{}] * 20))
+    warehouse.bucket_loans(8)
+    lookup = spark.range(18, 30, numPartitions=2).selectExpr("id AS loan_id", "-id AS mark")
+    joined = joins.join_one_to_one(warehouse.read(FACT), lookup, "loan_id")
+    assert plan_of(joined).count("hashpartitioning(") == (either_join == "shuffled")
+    assert sorted_rows(joined, "loan_id", "mark") == [(18, -18), (19, -19), (20, -20)]
+
+
 @pytest.mark.parametrize("planned_up_to", ["1000", "-1"])
 def test_top_per_group_equals_sorting_each_group(spark, skewed, planned_up_to):
     with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": planned_up_to}):

@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is cut up, repeated or interrupted."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -161,3 +162,15 @@ def test_csv_files_are_staged_once_across_stops(spark, tmp_path, target, stop_af
         (6, "cut,short", "malformed line"),
     ]
     assert len(set(sorted_rows(finished.read_appended(ingest.STAGED_LOANS), *FACT.columns))) == 1
+
+
+def test_a_stream_refuses_a_target_on_which_it_would_skip_input(spark, make_star, tmp_path, target):
+    deliver(tmp_path / "landing", "a", [delivery(1, 1)])
+    feed = watch_feed(spark, str(tmp_path / "landing"))
+    ingest.start_feed_upsert(feed, target).awaitTermination()
+    with pytest.raises(ValueError, match="belongs to the stream feed_upsert"):
+        monitors.start_watch_list(feed, make_star(loans({})), target)
+
+    copy = shutil.copytree(target.root, tmp_path / "copy", ignore=lambda *_: ["_progress"])
+    with pytest.raises(ValueError, match="can't resume"):
+        ingest.start_feed_upsert(feed, Warehouse(spark, str(copy)))
