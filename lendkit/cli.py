@@ -10,7 +10,7 @@ from lendkit import catalog
 from lendkit.dashboards import extracts
 from lendkit.models import at_risk, pricing, segments
 from lendkit.plans import build, dimensions, feed, setup
-from lendkit.quality import delivery_checks, repair
+from lendkit.quality import delivery_checks, previews, repair
 from lendkit.reports import pack, views
 from lendkit.schema import EXPORT, FACT, FEED, GRADE, STAR_TABLES
 from lendkit.session import build_session
@@ -92,6 +92,13 @@ def load_csv(arguments: Arguments) -> None:
     _open(arguments.warehouse).read("load_report").show()
 
 
+def check_feed(arguments: Arguments) -> None:
+    """Show which columns of the stored loans a feed in Parquet would change, without merging it."""
+    warehouse = _open(arguments.warehouse)
+    rows = read_parts(warehouse.spark, FEED, [arguments.feed])
+    previews.feed_change_summary(warehouse.read(FACT), rows).show(SHOWN_ROWS, truncate=False)
+
+
 def merge_feed(arguments: Arguments) -> None:
     """Apply a loan feed in Parquet to the fact table."""
     warehouse = _open(arguments.warehouse)
@@ -203,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     command("extend-dimensions", extend_dimensions, "export", "warehouse")
     command("check-csv", check_csv, "folder")
     command("load-csv", load_csv, "folder", "warehouse")
+    command("check-feed", check_feed, "feed", "warehouse")
     command("merge-feed", merge_feed, "feed", "warehouse").add_argument(
         "--insert-only", action="store_true", help="add new loans and leave stored ones alone"
     )

@@ -35,6 +35,12 @@ def split_feed(feed: DataFrame, rules: Table = FEED) -> tuple[DataFrame, DataFra
     return feed.where(reason.isNull()), rejected.withColumn("reject_reason", reason)
 
 
+def newest_states(feed: DataFrame) -> DataFrame:
+    """Each delivered loan's newest valid row, however late that arrived."""
+    valid, _ = split_feed(feed)
+    return first_per_key(valid, "loan_id", newest_first())
+
+
 def insert_new_loans(fact: DataFrame, feed: DataFrame, target: Warehouse) -> DataFrame:
     """Add each unknown loan as it was first received. Stored loans never change."""
     valid, rejected = split_feed(feed, rules=FACT)
@@ -46,9 +52,8 @@ def insert_new_loans(fact: DataFrame, feed: DataFrame, target: Warehouse) -> Dat
 
 def upsert_latest(fact: DataFrame, feed: DataFrame, target: Warehouse) -> DataFrame:
     """Replace or add each delivered loan with its newest state, however late that arrived."""
-    valid, rejected = split_feed(feed)
-    newest = first_per_key(valid, "loan_id", newest_first())
-    with target.publish("feed_upsert") as snapshot, staged(newest) as delivered:
+    _, rejected = split_feed(feed)
+    with target.publish("feed_upsert") as snapshot, staged(newest_states(feed)) as delivered:
         kept = fact.join(delivered, "loan_id", "left_anti")
         restated = _marked(_stored_ids(fact, delivered), "updated")
         changed = delivered.join(restated, "loan_id", "left").fillna({"outcome": "inserted"})

@@ -5,6 +5,7 @@ from lendkit.crosscheck import (
     DTI_BAND,
     IN_DETAIL,
     INCOME_BAND,
+    NEWEST_STATES,
     RISK_FIGURES,
     SIZE_BAND,
     matched,
@@ -12,7 +13,7 @@ from lendkit.crosscheck import (
     stored_ratio,
     total,
 )
-from lendkit.schema import DIMENSIONS, FACT, GRADE, STAR_TABLES, STATUS, Field
+from lendkit.schema import DIMENSIONS, EXPORT, FACT, FEED, GRADE, STAR_TABLES, STATUS, Field, Table
 from lendkit.sources.crosscheck import is_number, texts, typed
 
 _BANDS = "dti_band, income_band, loan_size_band"
@@ -153,3 +154,83 @@ REPAIRED_BAND_RISK = f"""
     FROM (FROM {matched(STATUS)}) UNPIVOT (stored FOR column_name IN ({_BANDS}))
     GROUP BY 1, 2
 """
+
+# A condition that makes a row invalid, with the column and the fault that it is reported as.
+_Rule = tuple[str, str, str]
+
+
+def _constraints(table: Table) -> list[_Rule]:
+    return [
+        rule
+        for f in table.fields
+        for rule in [
+            (f"{f.name} IS NULL AND {f.required}", f.name, "missing"),
+            (f"length({f.name}) > {f.length}" if f.length else "false", f.name, "too long"),
+        ]
+    ]
+
+
+def _line_rules(field: Field) -> list[_Rule]:
+    name = field.name
+    missing = (f"t_{name} IS NULL AND {field.required}", name, "missing")
+    if field.length:
+        return [missing, (f"length({name}) > {field.length}", name, "too long")]
+    return [
+        missing,
+        (f"NOT {is_number(field)}", name, "wrong type"),
+        (f"{is_number(field)} AND {name} IS NULL", name, "out of range"),
+    ]
+
+
+def _rejections(source: str, rows: str, rules: list[_Rule]) -> str:
+    cases = " ".join(f"WHEN {test} THEN ['{name}', '{fault}']" for test, name, fault in rules)
+    return f"""
+        SELECT '{source}' AS source, nullif(reason[1], '') AS column_name, reason[2] AS fault,
+            count(*) AS rejected_rows,
+            {percent("count(*)", "sum(count(*)) OVER ()", 3)} AS rejected_pct
+        FROM (SELECT CASE {cases} END AS reason FROM {rows})
+        GROUP BY reason QUALIFY reason IS NOT NULL
+    """
+
+
+_TRIMMED_LABELS = ", ".join(
+    f"nullif(trim({f.name}, ' '), '') AS {f.name}" for f in EXPORT.fields if f.length
+)
+_NO_TERM = "TRY_CAST(regexp_extract(term_label, '[0-9]+') AS TINYINT) IS NULL"
+_EXPORT_RULES = [
+    *_constraints(EXPORT),
+    ("sub_grade NOT SIMILAR TO '[A-Ga-g][1-5]'", "sub_grade", "not A1 to G5"),
+    ("loan_amnt <= 0", "loan_amnt", "not positive"),
+    ("annual_inc <= 0", "annual_inc", "not positive"),
+    (_NO_TERM, "term_label", "no usable number of months"),
+]
+_LINE_RULES = [
+    ("malformed", "", "malformed line"),
+    *(rule for field in FACT.fields for rule in _line_rules(field)),
+]
+
+REJECTED_ROW_SUMMARY = f"""
+    WITH trimmed AS (SELECT * REPLACE ({_TRIMMED_LABELS}) FROM loan_export)
+    {_rejections("loan_export", "trimmed", _EXPORT_RULES)}
+    UNION ALL {_rejections("fact_csv_lines", typed(FACT), _LINE_RULES)}
+    UNION ALL {_rejections("loan_feed", "loan_feed", _constraints(FEED))}
+"""
+
+
+def _changes(field: Field) -> str:
+    was, now = f"was.{field.name}", f"now.{field.name}"
+    unordered = field.length or field.name.endswith("_key")
+    return f"""
+        SELECT '{field.name}' AS column_name, count(*) AS restated_loans,
+            count(*) FILTER ({was} <> {now} OR ({was} IS NULL) <> ({now} IS NULL)) AS changed_loans,
+            count({was}) FILTER ({now} IS NULL) AS emptied_loans,
+            {"NULL::BIGINT" if unordered else f"count(*) FILTER ({was} > {now})"} AS lowered_loans
+        FROM pairs
+    """
+
+
+FEED_CHANGE_SUMMARY = f"""
+    WITH pairs AS MATERIALIZED (
+        SELECT was, now FROM fact_loans AS was JOIN ({NEWEST_STATES}) AS now USING (loan_id))
+    {" UNION ALL ".join(map(_changes, FACT.fields[1:]))}
+"""

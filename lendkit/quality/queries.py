@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendkit.functions.bands import BAND_COLUMNS
-from lendkit.quality import delivery_checks, repair, star_checks
-from lendkit.schema import EXPORT, FACT, FACT_LINES
+from lendkit.quality import delivery_checks, previews, repair, star_checks
+from lendkit.schema import EXPORT, FACT, FACT_LINES, FEED
 from lendkit.sources.csv_files import stored_delivery
 from lendkit.sources.warehouse import Warehouse, open_target, read_star, read_table
 
@@ -31,6 +31,18 @@ def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     return delivery_checks.column_cardinality(read_table(spark, folder, EXPORT))
 
 
+def rejected_row_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Why export rows, CSV lines and feed rows get rejected, to tell each source what to fix."""
+    source = Warehouse(spark, folder)
+    return previews.rejected_row_summary(*map(source.read, (EXPORT, FACT_LINES, FEED)))
+
+
+def feed_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the stored loans the feed would change, to look at before merging it."""
+    source = Warehouse(spark, folder)
+    return previews.feed_change_summary(source.read(FACT), source.read(FEED))
+
+
 def load_sanity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts and headline figures, to hold against the source after a load."""
     return star_checks.load_sanity_check(read_star(spark, folder))

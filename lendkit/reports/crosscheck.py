@@ -7,8 +7,10 @@ from lendkit.crosscheck import (
     DTI_LABELS,
     DTI_LEVEL,
     INCOME_LABELS,
+    NEWEST_STATES,
     RISK_FIGURES,
     SHARE_OF_LOANS,
+    VALID_LOAN,
     band,
     matched,
     mean,
@@ -301,3 +303,34 @@ PUBLISH_REPORT_VIEWS = " UNION ALL ".join(
         _coverage("vw_loan_detail", DETAIL, "loan_id"),
     ]
 )
+
+STATUS_TRANSITIONS = f"""
+    SELECT was.loan_status AS from_status, now.loan_status AS to_status, count(*) AS loan_count,
+        {total("restated.out_prncp")} AS total_outstanding,
+        {percent("count(*)", "sum(count(*)) OVER (PARTITION BY was.loan_status)")} AS roll_rate_pct
+    FROM fact_loans JOIN ({NEWEST_STATES}) AS restated USING (loan_id)
+    JOIN dim_status AS was ON was.status_key = fact_loans.status_key
+    JOIN dim_status AS now ON now.status_key = restated.status_key
+    GROUP BY 1, 2
+"""
+
+BOOK_BY_MONTH = f"""
+    WITH delivered AS (
+        SELECT *, date_trunc('month', make_timestamp(epoch_us(extracted_at)))::DATE AS since
+        FROM loan_feed WHERE extracted_at IS NOT NULL AND {VALID_LOAN}
+    ), books AS (
+        SELECT month, coalesce(is_risk, 0) AS is_risk, out_prncp, total_pymnt
+        FROM (SELECT DISTINCT since AS month FROM delivered)
+        JOIN (FROM fact_loans UNION ALL BY NAME FROM delivered) ON coalesce(since <= month, true)
+        LEFT JOIN dim_status USING (status_key)
+        QUALIFY row_number() OVER (
+            PARTITION BY month, loan_id
+            ORDER BY extracted_at DESC NULLS LAST, received_at DESC, feed_id DESC) = 1
+    )
+    SELECT month, {RISK_FIGURES}, {total("out_prncp")} AS total_outstanding,
+        (sum(total_pymnt) - coalesce(
+            lag(sum(total_pymnt)) OVER (ORDER BY month),
+            (SELECT sum(total_pymnt) FROM fact_loans),
+            0))::DECIMAL(22,2) AS payments_reported
+    FROM books GROUP BY month
+"""

@@ -6,8 +6,9 @@ shared folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendkit.reports import borrowers, pack, repayment, risk, underwriting, views
-from lendkit.sources.warehouse import open_target, read_star
+from lendkit.reports import borrowers, movements, pack, repayment, risk, underwriting, views
+from lendkit.schema import FEED
+from lendkit.sources.warehouse import open_target, read_star, read_table
 
 
 def portfolio_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,6 +168,16 @@ def quarterly_payment_drop_alert(
     return repayment.quarterly_payment_drop_alert(read_star(spark, folder), below_pct)
 
 
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many loans the feed rolls from each status into each other one, or leaves in it."""
+    return movements.status_transitions(read_star(spark, folder), read_table(spark, folder, FEED))
+
+
+def book_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk, principal and payments of the whole book at each month's end, as the feed tells it."""
+    return movements.book_by_month(read_star(spark, folder), read_table(spark, folder, FEED))
+
+
 def underwriting_screen_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """What declining loans by grade and debt load would have saved and cost."""
     return underwriting.underwriting_screen_backtest(read_star(spark, folder))

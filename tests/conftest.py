@@ -5,19 +5,19 @@ from pathlib import Path
 import pytest
 
 from lendkit import Warehouse, build_session
+from lendkit.operators import joins
 from lendkit.schema import EXPORT
 from lendkit.sources.warehouse import Snapshot
 from tests.awkward import awkward_tables
 from tests.builders import TABLES, export_rows, write_tables
-
-pytest.register_assert_rewrite("tests.comparing")
+from tests.comparing import NO_AUTOMATIC_BROADCAST, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.shuffle.partitions": "8",
@@ -76,6 +76,15 @@ def target(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "target"))
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark, monkeypatch):
+    """Runs a test as it is, and again as if every lookup were too large to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROW_BYTES", -1)
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        yield request.param
+
+
 @pytest.fixture
 def stop_after_writing(monkeypatch):
     """A block in which a job is cut off once it has written a table of that name so many times."""

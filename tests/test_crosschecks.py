@@ -27,6 +27,7 @@ def test_query_agrees_with_duckdb(spark, any_folder, name):
         "build_label_dimensions",
         "cap_income_and_ratios",
         "fact_csv_typed_read",
+        "book_by_month",
         "borrower_page_dataset",
         "payments_qoq_change",
         "pricing_and_recovery_by_grade",

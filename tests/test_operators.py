@@ -17,21 +17,11 @@ from lendkit.operators.ranking import first_per_key, number_in_order, top_per_gr
 from lendkit.operators.stacking import literal_rows
 from lendkit.schema import FACT
 from tests.builders import loans
-from tests.comparing import plan_of, settings, sorted_rows, values_by
+from tests.comparing import NO_AUTOMATIC_BROADCAST, plan_of, settings, sorted_rows, values_by
 
-NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_MERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_join(request, spark, monkeypatch):
-    """Runs a test as it is, and again as if every lookup were too large to broadcast."""
-    if request.param == "shuffled":
-        monkeypatch.setattr(joins, "MAX_BROADCAST_ROW_BYTES", -1)
-    with settings(spark, NO_AUTOMATIC_BROADCAST):
-        yield request.param
-
-
 @pytest.fixture
 def skewed(spark):
     """3,000 rows, a third of which share key 0, and some of which have none."""
