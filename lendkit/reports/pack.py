@@ -1,6 +1,8 @@
 """The 22 standard analyses, written together from one state of the star."""
 
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,56 +11,77 @@ from lendkit.operators.concurrency import map_concurrently
 from lendkit.operators.stacking import stack
 from lendkit.reports import borrowers, repayment, risk
 from lendkit.sources.warehouse import Warehouse
-from lendkit.star import Star
+from lendkit.star import Book, Star
 
-# The summary analyses, listed under the columns that they group by. One grain with all of these
-# columns would have nearly as many cells as there are loans; three keep the cells few.
-SUMMARIES_BY_GRAIN = {
-    ("grade", "grade_num", "dti_band", "loan_status", "term_label"): (
-        risk.portfolio_kpis,
-        risk.grade_risk,
-        risk.grade_dti_crosstab,
-        risk.dti_risk_profile,
-        risk.status_breakdown,
-        risk.rate_spread_by_grade,
-        repayment.financial_kpis,
-        repayment.interest_by_grade,
-        repayment.at_risk_exposure,
-        repayment.yield_by_grade,
-        repayment.term_comparison,
+
+class Section(NamedTuple):
+    """Summary analyses that share one rollup, with the columns they group by and add up."""
+
+    grain: tuple[str, ...]
+    amounts: tuple[str, ...]
+    analyses: tuple[Callable[[Book], DataFrame], ...]
+
+
+_PRICING = ("loan_amnt", "int_rate", "dti")
+_RECEIPTS = ("total_pymnt", "total_rec_int", "recoveries")
+_PRINCIPAL = ("total_rec_prncp", "out_prncp", "repayment_progress_pct")
+
+# One grain with all of these columns would have nearly as many cells as there are loans.
+SECTIONS = (
+    Section(
+        ("grade", "grade_num", "dti_band", "loan_status", "term_label"),
+        (*_PRICING, *_RECEIPTS, *_PRINCIPAL, "collection_recovery_fee"),
+        (
+            risk.portfolio_kpis,
+            risk.grade_risk,
+            risk.grade_dti_crosstab,
+            risk.dti_risk_profile,
+            risk.status_breakdown,
+            risk.rate_spread_by_grade,
+            repayment.financial_kpis,
+            repayment.interest_by_grade,
+            repayment.at_risk_exposure,
+            repayment.yield_by_grade,
+            repayment.term_comparison,
+        ),
     ),
-    ("home_ownership", "income_band", "emp_length", "emp_length_num", "delinq_2yrs"): (
-        risk.ownership_risk,
-        risk.delinquency_risk,
-        borrowers.income_distribution,
-        borrowers.ownership_breakdown,
-        borrowers.employment_distribution,
+    Section(
+        ("home_ownership", "income_band", "emp_length", "emp_length_num", "delinq_2yrs"),
+        ("loan_amnt", "int_rate", "annual_inc_capped", "loan_to_income_pct"),
+        (
+            risk.ownership_risk,
+            risk.delinquency_risk,
+            borrowers.income_distribution,
+            borrowers.ownership_breakdown,
+            borrowers.employment_distribution,
+        ),
     ),
-    (
-        "purpose",
-        "loan_size_band",
-        "issue_quarter",
-        "issue_year",
-        "quarter_num",
-        "progress_bucket",
-    ): (
-        risk.purpose_risk_ranking,
-        borrowers.purpose_volume,
-        borrowers.loan_size_distribution,
-        repayment.quarterly_trend,
-        repayment.progress_distribution,
+    Section(
+        ("purpose", "loan_size_band", "progress_bucket", *repayment.QUARTER_COLUMNS),
+        (*_PRICING, *_RECEIPTS),
+        (
+            risk.purpose_risk_ranking,
+            borrowers.purpose_volume,
+            borrowers.loan_size_distribution,
+            repayment.quarterly_trend,
+            repayment.progress_distribution,
+        ),
     ),
-}
+)
 
 
 def write_report_pack(star: Star, target: Warehouse) -> dict[str, DataFrame]:
     """Publish each analysis as a table of its name, and return the written tables.
 
-    The fact table is read twice: once for all 21 summaries and once for the riskiest loans.
+    The 21 summaries take three scans, each of only its section's columns, and the riskiest loans a
+    fourth. A single scan with grouping sets is slower, as it adds up every amount three times.
     """
+    rollups = map_concurrently(
+        target.spark, lambda section: star.rollup(section.grain, section.amounts), SECTIONS
+    )
     books = {risk.top_risk_loans: star}
-    for rollup, summaries in zip(star.rollups([*SUMMARIES_BY_GRAIN]), SUMMARIES_BY_GRAIN.values()):
-        books |= dict.fromkeys(summaries, rollup)
+    for section, rollup in rollups.items():
+        books |= dict.fromkeys(section.analyses, rollup)
     analyses = {analysis.__name__: partial(analysis, book) for analysis, book in books.items()}
     with target.publish("report_pack") as snapshot:
         return map_concurrently(

@@ -15,6 +15,7 @@ from lendkit.reports.figures import at_risk_pct, dollars, mean, percent_of, shar
 from lendkit.schema import DATE, GRADE
 from lendkit.star import Book
 
+QUARTER_COLUMNS = ("issue_quarter", "issue_year", "quarter_num")
 SHARP_DROP_PCT = -20
 
 
@@ -73,7 +74,7 @@ def interest_by_grade(book: Book) -> DataFrame:
 def repayment_by_quarter(book: Book) -> DataFrame:
     """Originations and lifetime payments for each quarterly issue cohort, oldest first."""
     return (
-        book.totals("issue_quarter", "issue_year", "quarter_num", matching=(DATE,))
+        book.totals(*QUARTER_COLUMNS, matching=(DATE,))
         .select(
             F.col("issue_quarter").alias("quarter_label"),
             F.col("issue_year").alias("year"),

@@ -162,30 +162,11 @@ class Star(Book):
         return loans.groupBy(*by).agg(F.expr("count(*) AS loan_count"), *sums)
 
     def rollup(self, grain: Sequence[str], amounts: Sequence[str] = AMOUNTS) -> Rollup:
-        return self.rollups([grain], amounts)[0]
-
-    def rollups(
-        self, grains: Sequence[Sequence[str]], amounts: Sequence[str] = AMOUNTS
-    ) -> list[Rollup]:
-        """One rollup for each grain, all from a single pass over the fact table."""
-        always = [*map(match_flag, DIMENSIONS), "is_risk"]
-        sets = [tuple(sorted({*always, *grain})) for grain in grains]
-        columns = sorted(set().union(*sets))
+        columns = sorted({*map(match_flag, DIMENSIONS), "is_risk", *grain})
         loans = _with_derived(self._selected(self.look_up(self.fact)), columns)
-        cells = materialize(
-            loans.groupingSets([list(members) for members in sorted(set(sets))], *columns).agg(
-                F.expr("grouping_id() AS grain"),
-                F.expr("count(*) AS loan_count"),
-                *[_summed(amount, _sum_column(amount)) for amount in amounts],
-            )
-        )
-
-        def cells_of(members: Sequence[str]) -> DataFrame:
-            grouping_id = int("".join("0" if name in members else "1" for name in columns), 2)
-            own = cells.where(f"grain = {grouping_id}")
-            return own.selectExpr(*members, "loan_count", *map(_sum_column, amounts))
-
-        return [Rollup(cells_of(members)) for members in sets]
+        sums = [_summed(amount, _sum_column(amount)) for amount in amounts]
+        cells = loans.groupBy(*columns).agg(F.expr("count(*) AS loan_count"), *sums)
+        return Rollup(materialize(cells))
 
     def _read_attributes(self, dimension: Table) -> DataFrame:
         rows = broadcast_if_small(self.table(dimension))
