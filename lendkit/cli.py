@@ -8,11 +8,11 @@ from collections.abc import Callable, Sequence
 
 from lendkit import catalog
 from lendkit.dashboards import extracts
-from lendkit.models import at_risk, pricing, segments
+from lendkit.models import scoring, segments
 from lendkit.plans import build, dimensions, feed, setup
 from lendkit.quality import delivery_checks, previews, repair
 from lendkit.reports import pack, views
-from lendkit.schema import EXPORT, FACT, FEED, GRADE, STAR_TABLES
+from lendkit.schema import EXPORT, FACT, FEED, STAR_TABLES
 from lendkit.session import build_session
 from lendkit.sources import csv_files
 from lendkit.sources.database import Database
@@ -147,11 +147,17 @@ def publish_reports(arguments: Arguments) -> None:
 def fit_models(arguments: Arguments) -> None:
     """Fit and save the risk model, the pricing model and the borrower segments."""
     star, target = _open(arguments.warehouse).star(), _open(arguments.target)
-    at_risk.train(star.loans()).save(target)
-    pricing.fit_rate_model(star.loans([GRADE]), target)
+    scoring.fit_and_save(star, target)
     target.replace("borrower_segments", segments.segment_borrowers(star.fact, target))
 
 
+def score_feed(arguments: Arguments) -> None:
+    """Score a feed's new loans with the saved models, and write the scores beside those."""
+    star, models = _open(arguments.warehouse).star(), _open(arguments.models)
+    rows = read_parts(models.spark, FEED, [arguments.feed])
+    models.replace(scoring.SCORES, scoring.score_new_loans(star, rows, models))
+
+
 def export_csv(arguments: Arguments) -> None:
     """Write the star to a new folder of CSV files."""
     csv_files.write_star_csv(_open(arguments.warehouse).star(), arguments.folder)
@@ -227,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("publish-reports", publish_reports, "warehouse", "target")
     command("fit-models", fit_models, "warehouse", "target")
+    command("score-feed", score_feed, "feed", "warehouse", "models")
     command("export-csv", export_csv, "warehouse", "folder")
     command("export-database", export_database, "warehouse", "url").add_argument("--user")
 

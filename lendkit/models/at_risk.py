@@ -132,8 +132,12 @@ def _fit_to_pools(loans: DataFrame) -> RiskModel:
     if len(frequent.pop("outcome")) < 2:
         return RiskModel()
 
+    varying = _varying_numbers(pools)
     indicators = [F.col(name) == value for name, values in frequent.items() for value in values]
-    features = F.array(*inputs, *[indicator.cast("double") for indicator in indicators])
+    features = F.array(
+        *[f"mean_{name}" for name in varying],
+        *[indicator.cast("double") for indicator in indicators],
+    )
     examples = pools.select(
         array_to_vector(features).alias("features"),
         (F.col("outcome") == "at_risk").cast("double").alias("label"),
@@ -143,11 +147,17 @@ def _fit_to_pools(loans: DataFrame) -> RiskModel:
     coefficients = iter(fitted.coefficients.toArray().tolist())
     return RiskModel(
         fitted.intercept,
-        dict(zip(NUMBERS, coefficients)),
+        dict(zip(varying, coefficients)),
         {name: dict(zip(values, coefficients)) for name, values in frequent.items()},
     )
 
 
+def _varying_numbers(pools: DataFrame) -> list[str]:
+    """The inputs that differ between pools. A constant one's slope would fit rounding noise."""
+    spans = pools.agg(*[F.max(f"mean_{name}") - F.min(f"mean_{name}") for name in NUMBERS]).first()
+    return [name for name, span in zip(NUMBERS, spans) if span > 1e-6]
+
+
 def _frequent_values(pools: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     counts = (
         pools.unpivot("loans", columns, "name", "value")

@@ -6,8 +6,8 @@ shared folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendkit.models import at_risk, implied_rate, pricing, risk_factors, rules, segments
-from lendkit.schema import FACT, GRADE
+from lendkit.models import at_risk, implied_rate, pricing, risk_factors, rules, scoring, segments
+from lendkit.schema import FACT, FEED, GRADE
 from lendkit.sources.warehouse import open_target, read_star, read_table
 
 
@@ -47,6 +47,13 @@ def rate_pricing_model(spark: SparkSession, folder: str, target: str | None = No
     return priced.select("loan_id", "sub_grade", "int_rate", "expected_rate")
 
 
+def score_new_loans(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The risk and the usual rate of the feed's new loans, by models saved from the stored ones."""
+    star, models = read_star(spark, folder), open_target(spark, target)
+    scoring.fit_and_save(star, models)
+    return scoring.score_new_loans(star, read_table(spark, folder, FEED), models)
+
+
 def borrower_segments(
     spark: SparkSession, folder: str, count: int = 5, target: str | None = None
 ) -> DataFrame:
