@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lendkit.functions.conditions import all_of
 from lendkit.operators.lineage import materialize
@@ -36,7 +37,7 @@ def join_lookup(
     how: str = "inner",
     spread_by: str | None = None,
 ) -> DataFrame:
-    """Join many rows to a computed lookup of flat columns whose size isn't known beforehand.
+    """Join many rows to a computed lookup whose size isn't known beforehand.
 
     The lookup is computed once and measured. If it is small it is broadcast, and otherwise both
     sides are shuffled. Where a key can be hot, ``spread_by`` names a column by which that key's
@@ -57,11 +58,26 @@ def join_one_to_one(table: DataFrame, lookup: DataFrame, key: str, how: str = "i
 
     Even if the lookup is too large to broadcast, a table bucketed by the key isn't shuffled.
     """
+    return table.join(measured(lookup), key, how)
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """Compute a lookup once, and mark it for broadcast if it turns out to be small."""
     lookup = materialize(lookup)
-    return table.join(F.broadcast(lookup) if _fits_broadcast(lookup) else lookup, key, how)
+    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    texts = [f"ifnull(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    width = " + ".join([str(8 * len(rows.columns)), *texts])
+    width = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
     return rows.selectExpr(f"ifnull(sum({width}), 0)").first()[0] <= MAX_BROADCAST_ROW_BYTES
+
+
+def _bytes_sql(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + ifnull(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_sql(f"{value}.`{part.name}`", part.dataType) for part in kind)
+    if isinstance(kind, ArrayType):
+        each = _bytes_sql("item", kind.elementType)
+        return f"8L + ifnull(aggregate({value}, 0L, (total, item) -> total + {each}), 0)"
+    return "8L"

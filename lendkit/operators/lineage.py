@@ -3,11 +3,13 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lendkit.session import shared_folder
 from lendkit.sources.files import scratch_folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Checkpoint an aggregate in the shared folder.
@@ -21,11 +23,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Hold large rows as a Parquet table for the block, so each reader scans only its columns."""
     spark = rows.sparkSession
     with scratch_folder(spark) as folder:
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.parquet(f"{folder}/rows", compression=compression)
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -37,3 +39,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, not at some later collection.
+
+    A job of several phases then needs the disk of its largest phase, rather than that of all.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)

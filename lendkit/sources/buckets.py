@@ -28,7 +28,7 @@ def write_bucketed(parts: Sequence[DataFrame], path: str, key: str, count: int)
     with _catalog_entry(spark) as entry:
         writer = rows.write.bucketBy(count, key).sortBy(key)
         writer.saveAsTable(entry, "parquet", path=files.full_path(spark, path))
-    files.create_empty_file(spark, f"{path}/_buckets/{count}")
+    files.create_file(spark, f"{path}/_buckets/{count}")
 
 
 def read_bucketed(spark: SparkSession, path: str, table: Table, count: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -40,10 +40,11 @@ def uri(spark: SparkSession, path: str) -> str:
     return location.toUri().toString()
 
 
-def create_empty_file(spark: SparkSession, path: str) -> None:
-    """Create a file and the folders above it. Fails if the file is already there."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file and the folders above it. Fails if the file is already there."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
 
 
 @contextmanager

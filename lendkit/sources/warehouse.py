@@ -129,7 +129,7 @@ class Warehouse:
         yield Snapshot(self, f"{self.root}/{name}")
         if files.any_match(self.spark, f"{self.root}/_published/{number:08}-*"):
             raise RuntimeError(f"another job has published to {self.root} since it was opened")
-        files.create_empty_file(self.spark, f"{self.root}/_published/{name}")
+        files.create_file(self.spark, f"{self.root}/_published/{name}")
         self._published += (name,)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
