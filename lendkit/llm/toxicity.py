@@ -5,16 +5,19 @@ the toxic dictionary compresses better is evidence of toxicity. How many bytes i
 in how many windows, is calibrated on texts that the dictionaries didn't see.
 
 A toxic text is ordinary in all but a few words, and dictionaries trained on the raw texts differ
-mostly by chance. So each is trained on the terms that set its texts apart, and terms are spelled as
-codes of eight bytes: the compressor then matches whole terms only, and gains as much from a short
-insult as from a long one.
+mostly by chance. So the toxic one is trained on the terms, words and stems, that set toxic texts
+apart. The ordinary one is trained on those that set ordinary texts apart, and on their innocent
+words with a toxic stem, which then cancel out. Terms are spelled as codes of eight bytes: the
+compressor matches whole terms only, and gains as much from a short insult as from a long one.
 """
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +28,16 @@ from lendkit.llm.tasks import Columns, annotate, chunks
 from lendkit.llm.words import plain_words
 
 WINDOW_WORDS = 16
-STEM_BYTES = 5
+STEM_BYTES = 6
 DICTIONARY_BYTES = 2**15
 GAIN_THRESHOLDS = (2, 4, 8)
 FOLDS = 4
 
 # A term sets a class apart if it is at least this many times as common there as in the other.
-MIN_CONTRAST = 12
+MIN_CONTRAST = 10
+
+# A text that keeps repeating a term shouldn't make it typical of a whole class.
+MAX_COUNT_PER_TEXT = 3
 
 # Codes look random, and zstandard stores a window as it is unless it saves a few bytes. With this
 # margin around it every window is compressed, so that each match shows in its length.
@@ -50,7 +56,14 @@ class Dictionaries:
     def train(cls, texts: list[Text], is_toxic: np.ndarray) -> "Dictionaries":
         ordinary = [text for text, label in zip(texts, is_toxic) if not label]
         toxic = [text for text, label in zip(texts, is_toxic) if label]
-        return cls(_train_dictionary(ordinary, toxic), _train_dictionary(toxic, ordinary))
+        in_ordinary, in_toxic = _TermCounts.of(ordinary), _TermCounts.of(toxic)
+        harmless, offensive = in_ordinary.typical(in_toxic), in_toxic.typical(in_ordinary)
+        words, stems = _joined(ordinary).T
+        innocent = np.setdiff1d(words[_is_among(stems, offensive)], offensive)
+        return cls(
+            _train_dictionary(ordinary, np.union1d(harmless, innocent)),
+            _train_dictionary(toxic, offensive),
+        )
 
     def gains(self, texts: list[Text]) -> tuple[np.ndarray, np.ndarray]:
         """By how many bytes the toxic dictionary wins on each window, and bounds by text."""
@@ -128,35 +141,48 @@ def _families(texts: pa.Array, width: int = 8) -> np.ndarray:
     return np.minimum.reduceat(shingles, bounds[:-1])
 
 
-def _typical_terms(own: list[Text], others: list[Text]) -> np.ndarray:
-    """The terms that far more of the own texts contain, by a likelihood-ratio test."""
-    here, there = (
-        np.sort(np.concatenate([np.empty(0, np.uint64), *map(_distinct_terms, texts)]))
-        for texts in (own, others)
-    )
-    if not len(here) or not len(there):
-        return np.empty(0, np.uint64)
-    terms, n_here = np.unique(here, return_counts=True)
-    n_there = np.searchsorted(there, terms, "right") - np.searchsorted(there, terms)
-    rate_here, rate_there = n_here / len(here), n_there / len(there)
-    pooled = (n_here + n_there) / (len(here) + len(there))
-    surprise = n_here * np.log(rate_here / pooled)
-    surprise += n_there * np.log(np.where(n_there > 0, rate_there / pooled, 1))
-    # The more terms are tested, the more surprising one must be.
-    significant = surprise > 0.75 * math.log(len(terms))
-    return terms[significant & (n_here > 1) & (rate_here >= MIN_CONTRAST * rate_there)]
-
-
-def _distinct_terms(text: Text) -> np.ndarray:
-    return np.unique_counts(text).values
-
-
-def _train_dictionary(own: list[Text], others: list[Text]) -> bytes:
-    typical = _typical_terms(own, others)
-    if not len(typical):
-        return _MARGIN
-    terms = np.concatenate(own).ravel()
-    found = typical.take(np.searchsorted(typical, terms), mode="clip") == terms
+class _TermCounts(NamedTuple):
+    """The terms of some texts in sorted order, how often each occurs, and in how many texts."""
+
+    terms: np.ndarray
+    counts: np.ndarray
+    n_texts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[Text]) -> "_TermCounts":
+        per_text = map(np.unique_counts, [_joined([]), *texts])
+        terms, counts = map(np.concatenate, zip(*per_text))
+        distinct, numbers, n_texts = np.unique(terms, return_inverse=True, return_counts=True)
+        return cls(distinct, np.bincount(numbers, np.minimum(counts, MAX_COUNT_PER_TEXT)), n_texts)
+
+    def typical(self, others: "_TermCounts") -> np.ndarray:
+        """The terms that are far more common here than there, by a likelihood-ratio test."""
+        if not len(self.terms) or not len(others.terms):
+            return np.empty(0, np.uint64)
+        places = np.searchsorted(others.terms, self.terms).clip(max=len(others.terms) - 1)
+        here, there = self.counts, others.counts[places] * (others.terms[places] == self.terms)
+        rate_here, rate_there = here / self.counts.sum(), there / others.counts.sum()
+        pooled = (here + there) / (self.counts.sum() + others.counts.sum())
+        surprise = here * np.log(rate_here / pooled)
+        surprise += there * np.log(np.where(there > 0, rate_there / pooled, 1))
+        # The more terms are tested, the more surprising one must be.
+        significant = surprise > math.log(len(self.terms))
+        contrasting = rate_here >= MIN_CONTRAST * rate_there
+        return self.terms[significant & contrasting & (self.n_texts > 1)]
+
+
+def _joined(texts: list[Text]) -> Text:
+    return np.concatenate([np.empty((0, 2), "<u8"), *texts])
+
+
+def _is_among(terms: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return np.array(pc.is_in(terms, pa.array(wanted)), bool)
+
+
+def _train_dictionary(own: list[Text], wanted: np.ndarray) -> bytes:
+    """A dictionary trained on the texts, cut down to the wanted terms."""
+    terms = _joined(own).ravel()
+    found = _is_among(terms, wanted)
     per_text = row_counts(found, bounds_of([text.size for text in own]))
     samples = [part.tobytes() for part in np.split(terms[found], np.cumsum(per_text)) if len(part)]
     try:
