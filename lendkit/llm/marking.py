@@ -1,26 +1,30 @@
 """Marking word positions by what else has the same fingerprint, anywhere in the corpus.
 
 There is a record for nearly every word, and a Spark row for each would be several times the size
-of the text. So the records that go from one chunk to one partition travel as one row of arrays,
-and marks come back as bit sets of 64 positions.
+of the text. So the records that go from one chunk to one partition travel as one row of arrays.
+The marks go back to their texts in the same way, as cells of 64 bits.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import chain
+from dataclasses import dataclass
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lendkit.llm.arrays import pack, run_bounds, unpack
+from lendkit.llm.arrays import pack, row_numbers, run_bounds, unpack
 from lendkit.llm.tasks import Columns, chunks, map_partitions
 from lendkit.llm.words import mix
 
-CELL = 64
 CHUNK_SCALE = 4
+POOL_RECORDS = 2**19
+
+# A text's marks are a run of these: a cell's number, and a bit for each of its positions.
+CELL = 64
+MARK = np.dtype([("cell", "<i8"), ("bits", "<i8")])
 
 # The kinds of records, in the order in which a partition receives them.
 _SETTLED, _HELD, _STREAMED = range(3)
@@ -62,69 +66,115 @@ def mark_positions(
     usual = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_tasks = max(math.ceil(min_tasks), usual)
     keys = [name for name in ("doc_id", "variant") if name in fields]
+    outward = _Route(fields, n_tasks)
+    homeward = _Route(dict.fromkeys([*keys, "cell", "bits"], np.int64), n_tasks)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for out in map(send, chunks(batches, scale=CHUNK_SCALE)):
-            for kind, flags in enumerate([out.settled, out.held, out.streamed]):
+            settled = select(out.records, out.settled)
+            yield outward.parcels(settled, _text_hashes(settled, keys), _SETTLED)
+            for kind, flags in {_HELD: out.held, _STREAMED: out.streamed}.items():
                 chosen = np.flatnonzero(flags)
-                if kind == _SETTLED:
-                    spread = mix(out.records["doc_id"][chosen].view(np.uint64))
-                else:
-                    spread = out.fingerprints[chosen]
-                tasks = ((spread >> 32) * n_tasks >> 32).astype(np.min_scalar_type(n_tasks))
-                order = np.argsort(tasks, kind="stable")
-                bounds, records = run_bounds(tasks[order]), select(out.records, chosen[order])
-                packed = {name: pack(records[name].astype(fields[name]), bounds) for name in fields}
-                kinds = np.full(len(bounds) - 1, kind)
-                yield packed | {"task": tasks[order[bounds[:-1]]], "kind": kinds}
-
-    def arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Records]]:
-        for chunk in chunks(batches, "position"):
-            kinds = chunk["kind"].to_numpy()
-            bounds = run_bounds(kinds)
-            for first, end in zip(bounds, bounds[1:]):
-                rows = chunk[first:end]
-                yield kinds[first], {name: unpack(rows[name], fields[name])[0] for name in fields}
+                yield outward.parcels(select(out.records, chosen), out.fingerprints[chosen], kind)
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        arriving = arrivals(batches)
-        held, streamed = [{name: np.empty(0, fields[name]) for name in fields}], iter(())
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+        arriving, held, streamed = outward.arrivals(batches), [], iter(())
         for kind, records in arriving:
             if kind == _SETTLED:
-                yield _cells(records, keys)
+                yield records
             elif kind == _HELD:
                 held.append(records)
             else:
                 streamed = chain([records], (later for _, later in arriving))
                 break
-        held = {name: np.concatenate([part[name] for part in held]) for name in fields}
-        for chosen in decide(held, streamed):
-            yield _cells(chosen, keys)
-
-    parcel = ", ".join(["task int, kind byte", *(f"{name} binary" for name in fields)])
-    cell = ", ".join([*(f"{key} long" for key in keys), "cell int, bits long"])
-    parcels = map_partitions(texts, scatter, parcel)
-    delivered = parcels.repartitionById(n_tasks, "task").sortWithinPartitions("kind")
-    return (
-        map_partitions(delivered, gather, cell)
-        .groupBy(*keys, "cell")
-        .agg(F.bit_or("bits").alias("bits"))
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct("cell", "bits")).alias("marks"))
-    )
+        yield from decide(outward.joined(held), streamed)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for cells in homeward.pooled(_cells(records, keys) for records in choose(batches)):
+            merged = _merged(cells, keys)
+            yield homeward.parcels(merged, _text_hashes(merged, keys), _SETTLED)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        cells = homeward.joined([])
+        for more in homeward.pooled(records for _, records in homeward.arrivals(batches)):
+            cells = _merged(homeward.joined([cells, more]), keys)
+        bounds = run_bounds(*(cells[key] for key in keys))
+        marks = pack(np.rec.fromarrays([cells["cell"], cells["bits"]], MARK), bounds)
+        yield {key: cells[key][bounds[:-1]] for key in keys} | {"marks": marks}
+
+    answers = homeward.deliver(outward.deliver(texts, scatter), answer)
+    return map_partitions(answers, gather, ", ".join([*(f"{x} long" for x in keys), "marks binary"]))
 
 
 def marked_positions(marks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and position of each mark in a column of ``marks``."""
-    cells, bits = (column.to_numpy() for column in marks.flatten().flatten())
-    set_bits = np.flatnonzero(np.unpackbits(bits.astype("<i8").view(np.uint8), bitorder="little"))
-    entries, offsets = np.divmod(set_bits, CELL)
-    rows = np.repeat(np.arange(len(marks)), marks.value_lengths().fill_null(0))
-    return rows[entries], cells[entries] * CELL + offsets
+    cells, bounds = unpack(marks, MARK)
+    bits = np.unpackbits(cells["bits"].copy().view(np.uint8), bitorder="little")
+    entries, offsets = np.divmod(np.flatnonzero(bits), CELL)
+    return row_numbers(bounds)[entries], cells["cell"][entries] * CELL + offsets
+
+
+@dataclass(frozen=True)
+class _Route:
+    """A shuffle of records with these fields."""
+
+    fields: dict[str, type]
+    n_tasks: int
+
+    def parcels(self, records: Records, hashes: np.ndarray, kind: int) -> Columns:
+        """A row for each task that the records' hashes lead to."""
+        tasks = ((hashes >> 32) * self.n_tasks >> 32).astype(np.min_scalar_type(self.n_tasks))
+        order = np.argsort(tasks, kind="stable")
+        bounds = run_bounds(tasks[order])
+        address = {"task": tasks[order[bounds[:-1]]], "kind": np.full(len(bounds) - 1, kind)}
+        return address | {
+            name: pack(records[name].astype(dtype)[order], bounds)
+            for name, dtype in self.fields.items()
+        }
+
+    def deliver(self, rows: DataFrame, make_parcels: Callable) -> DataFrame:
+        """The parcels made from the rows, each in the partition of its task."""
+        schema = ", ".join(["task int, kind byte", *(f"{name} binary" for name in self.fields)])
+        parcels = map_partitions(rows, make_parcels, schema)
+        return parcels.repartitionById(self.n_tasks, "task").sortWithinPartitions("kind")
+
+    def arrivals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Records]]:
+        """A partition's records, a chunk at a time, with their kind."""
+        for chunk in chunks(batches, "doc_id"):
+            kinds = chunk["kind"].to_numpy()
+            for first, end in pairwise(run_bounds(kinds)):
+                own = chunk[first:end]
+                yield kinds[first], {x: unpack(own[x], dtype)[0] for x, dtype in self.fields.items()}
+
+    def joined(self, parts: list[Records]) -> Records:
+        return {
+            name: np.concatenate([np.empty(0, dtype), *(part[name] for part in parts)])
+            for name, dtype in self.fields.items()
+        }
+
+    def pooled(self, parts: Iterator[Records]) -> Iterator[Records]:
+        """The parts joined into pools of about ``POOL_RECORDS``."""
+        waiting, size = [], 0
+        for part in parts:
+            waiting.append(part)
+            size += len(part["doc_id"])
+            if size >= POOL_RECORDS:
+                yield self.joined(waiting)
+                waiting, size = [], 0
+        yield self.joined(waiting)
 
 
-def _cells(records: Records, keys: list[str]) -> Columns:
+def _text_hashes(records: Records, keys: list[str]) -> np.ndarray:
+    return mix(sum(records[key] for key in keys).view(np.uint64))
+
+
+def _cells(records: Records, keys: list[str]) -> Records:
     cells, offsets = np.divmod(records["position"].astype(np.int64), CELL)
-    firsts = run_bounds(cells, *(records[key] for key in keys))[:-1]
-    bits = np.bitwise_or.reduceat(1 << offsets, firsts)
-    return {key: records[key][firsts] for key in keys} | {"cell": cells[firsts], "bits": bits}
+    return {key: records[key] for key in keys} | {"cell": cells, "bits": 1 << offsets}
+
+
+def _merged(cells: Records, keys: list[str]) -> Records:
+    """The cells in order, each once with all of its bits."""
+    ordered = select(cells, np.lexsort([cells[name] for name in ("cell", *keys)]))
+    firsts = run_bounds(*(ordered[name] for name in ("cell", *keys)))[:-1]
+    return select(ordered, firsts) | {"bits": np.bitwise_or.reduceat(ordered["bits"], firsts)}

@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 
 from lendkit.llm.arrays import bounds_of, covered, lists, pack, ranges, row_numbers, run_bounds
 from lendkit.llm.documents import document_id, ids_and_texts, look_up, text_variant, unused_name
-from lendkit.llm.marking import CELL, Outgoing, Records, mark_positions, marked_positions, select
+from lendkit.llm.marking import (
+    CELL,
+    MARK,
+    Outgoing,
+    Records,
+    mark_positions,
+    marked_positions,
+    select,
+)
 from lendkit.llm.tasks import Columns, annotate
 from lendkit.llm.words import Words, mix
 from lendkit.operators.joins import measured
@@ -102,7 +110,7 @@ def _anchor_hits(texts: DataFrame, block: int) -> DataFrame:
             yield select(part, found >= 0)
         yield select(anchors, is_hit[slots])
 
-    n_tasks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / TEXT_BYTES_PER_TASK
+    n_tasks = _total_bytes(texts, "text") / TEXT_BYTES_PER_TASK
     return mark_positions(texts.drop("variant"), probe, look_up_probes, _PROBE, n_tasks)
 
 
@@ -130,11 +138,15 @@ def _repeated_extensions(texts: DataFrame, hits: DataFrame, block: int, width: i
     def compare_all(extensions: Records, _: Iterator[Records]) -> Iterator[Records]:
         yield select(extensions, _compare(extensions)[0])
 
-    n_cells = hits.agg(F.sum(F.size("marks"))).first()[0] or 0
+    n_cells = _total_bytes(hits, "marks") / MARK.itemsize
     n_tasks = n_cells * (CELL + width - block) / EXTENSIONS_PER_TASK
     return mark_positions(texts.join(hits, "doc_id"), extend, compare_all, _EXTENSION, n_tasks)
 
 
+def _total_bytes(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(F.octet_length(column))).first()[0] or 0
+
+
 def _compare(extensions: Records) -> tuple[np.ndarray, np.ndarray]:
     """Which extensions a smaller id has too, and which are the first of their kind in a text."""
     keys = [extensions[name] for name in ("high", "low", "doc_id", "variant")]
