@@ -23,9 +23,14 @@ def exact_sum(column: str, name: str | None = None) -> Column:
     costs as much as reading the row. Adding dollars and cents apart keeps both in integers, and is
     exact up to a total of 9e18 dollars.
     """
+    return F.expr(f"{exact_sum_sql(column)} AS {name or column}")
+
+
+def exact_sum_sql(column: str) -> str:
+    """:func:`exact_sum` as SQL text."""
     dollars = f"CAST({column} AS bigint)"
     rest = f"CAST({column} - CAST({dollars} AS decimal(12,2)) AS {_FAST_TYPE})"
-    return F.expr(f"CAST(sum({dollars}) + sum({rest}) AS {TOTAL_TYPE}) AS {name or column}")
+    return f"CAST(sum({dollars}) + sum({rest}) AS {TOTAL_TYPE})"
 
 
 def rate_sum(column: str, name: str | None = None) -> Column:
@@ -50,6 +55,12 @@ def quotient(numerator: Column, denominator: Column, places: int = 2) -> Column:
     return scaled.cast(f"decimal(18,{places})")
 
 
+def quotient_sql(numerator: str, denominator: str, places: int = 2) -> str:
+    """:func:`quotient` as SQL text."""
+    truncated = f"({numerator}) * {10 ** (places + 1)} div nullif({denominator}, 0)"
+    return f"CAST(({truncated}) * {Decimal(1).scaleb(-places - 1)} AS decimal(18,{places}))"
+
+
 def percentage(part: Column, whole: Column, places: int = 2) -> Column:
     """100 times ``part`` over ``whole``, rounded like :func:`quotient`."""
     return quotient(part * 100, whole, places)

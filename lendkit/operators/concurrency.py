@@ -14,13 +14,15 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def run_concurrently(
+    spark: SparkSession, *actions: Callable[[], Result], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Result]:
     """The actions' results, in order. Any failure is raised once all have ended.
 
     A small job occupies a single core, so several of them are best run at once. The jobs keep the
     caller's job group and tags.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [run.result() for run in runs]
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -14,13 +14,18 @@ MAX_BROADCAST_ROW_BYTES = 64 * 2**20
 SALTS = 64
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table's files are small enough to broadcast. Checking this runs no job."""
+    file_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return file_bytes <= MAX_BROADCAST_FILE_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its files are small. Checking this runs no job.
+    """Mark a stored table for broadcast if it is small.
 
     A larger table is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    file_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if file_bytes <= MAX_BROADCAST_FILE_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -35,7 +40,7 @@ def join_lookup(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    spread_by: str | None = None,
+    spread_by: Column | str | None = None,
 ) -> DataFrame:
     """Join many rows to a computed lookup whose size isn't known beforehand.
 
@@ -54,11 +59,11 @@ def join_lookup(
 
 
 def join_one_to_one(table: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Like :func:`join_lookup`, on a key that is unique on both sides, so that none is hot.
+    """Join to a computed lookup on a key that is unique on both sides, so that none is hot.
 
     Even if the lookup is too large to broadcast, a table bucketed by the key isn't shuffled.
     """
-    return table.join(measured(lookup), key, how)
+    return table.join(broadcast_if_small(as_table(lookup)), key, how)
 
 
 def measured(lookup: DataFrame) -> DataFrame:

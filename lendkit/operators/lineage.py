@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendkit.session import shared_folder
+from lendkit.session import new_folder, shared_folder
 from lendkit.sources.files import scratch_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,13 +22,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Write large rows to the shared folder as Parquet, so each reader scans only its columns."""
+    return _written(rows, new_folder(rows.sparkSession, "rows"))
+
+
 @contextmanager
 def staged(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
-    """Hold large rows as a Parquet table for the block, so each reader scans only its columns."""
-    spark = rows.sparkSession
-    with scratch_folder(spark) as folder:
-        rows.write.parquet(f"{folder}/rows", compression=compression)
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    """Like :func:`as_table`, for rows that are needed only within the block."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield _written(rows, f"{folder}/rows", compression)
 
 
 @contextmanager
@@ -53,3 +56,8 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def _written(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

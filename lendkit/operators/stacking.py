@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,8 +18,12 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
     return stack([rows, rows.sparkSession.range(0, 1, numPartitions=1).drop("id")])
 
 
+def literal(value: list | dict, kind: str) -> Column:
+    """Nested values as one constant of a SQL type, in a single call to the JVM."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), kind, {"mode": "FAILFAST"})
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[dict], ddl: str) -> DataFrame:
     """A few values, such as a model's coefficients, as a table that needs no Python worker."""
-    text = F.lit(json.dumps(list(rows), default=str))
-    records = F.from_json(text, f"array<struct<{ddl}>>", {"mode": "FAILFAST"})
+    records = literal(list(rows), f"array<struct<{ddl}>>")
     return spark.range(0, 1, numPartitions=1).select(F.inline(records))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendkit.functions.decimals import TOTAL_TYPE, exact_sum, percentage
 from lendkit.functions.times import utc_day
 from lendkit.operators.joins import broadcast_if_small, join_one_to_one
-from lendkit.operators.lineage import materialize
+from lendkit.operators.lineage import as_table
 from lendkit.operators.ranking import first_per_key
 from lendkit.operators.stacking import stack
 from lendkit.plans.feed import newest_first, newest_states, split_feed
@@ -95,7 +95,7 @@ def _states_with_spans(fact: DataFrame, feed: DataFrame) -> DataFrame:
     valid, _ = split_feed(feed)
     dated = valid.withColumn("since", F.trunc(utc_day("extracted_at"), "month"))
     in_time_order = Window.partitionBy("loan_id").orderBy("since")
-    delivered = materialize(
+    delivered = as_table(
         first_per_key(dated, ["loan_id", "since"], newest_first()).select(
             *_STATE_COLUMNS,
             "since",

@@ -30,6 +30,12 @@ def is_single_process(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

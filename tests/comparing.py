@@ -1,5 +1,6 @@
 """Comparing Spark results with each other, with plain values and with DuckDB."""
 
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -8,8 +9,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.builders import TABLES
-
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -29,11 +28,9 @@ def values_by(frame: DataFrame, key: str, value: str) -> dict:
 def duckdb_result(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 
@@ -56,6 +53,20 @@ def plan_of(frame: DataFrame) -> str:
     return explain(frame._jdf.queryExecution(), "formatted")
 
 
+def steps_above_scans(plans: list[str], location: str) -> list[str]:
+    """For each scan whose location matches, the steps that its rows then pass, the nearest first."""
+    found = []
+    for plan in plans:
+        for scan in re.finditer(rf"(\(\d+\)) Scan parquet.*\n(.+\n)*?Location.*{location}", plan):
+            tree = plan[: plan.index(scan[1])].splitlines()
+            above = [tree.pop()]
+            for line in reversed(tree):
+                if 0 < line.find("- ") < above[-1].find("- "):
+                    above.append(line)
+            found.append(" ".join(line.strip(" :+-") for line in above))
+    return found
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]):
     before = {name: spark.conf.get(name) for name in changes}

@@ -3,6 +3,8 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from lendkit import Warehouse, build_session
 from lendkit.operators import joins
@@ -10,7 +12,7 @@ from lendkit.schema import EXPORT
 from lendkit.sources.warehouse import Snapshot
 from tests.awkward import awkward_tables
 from tests.builders import TABLES, export_rows, write_tables
-from tests.comparing import NO_AUTOMATIC_BROADCAST, settings
+from tests.comparing import NO_AUTOMATIC_BROADCAST, plan_of, settings
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder with the sample lender's tables at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -81,6 +85,7 @@ def either_join(request, spark, monkeypatch):
     """Runs a test as it is, and again as if every lookup were too large to broadcast."""
     if request.param == "shuffled":
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROW_BYTES", -1)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", -1)
     with settings(spark, NO_AUTOMATIC_BROADCAST):
         yield request.param
 
@@ -93,8 +98,8 @@ def stop_after_writing(monkeypatch):
     def block(table: str, times: int = 1):
         write, written = Snapshot.write, []
 
-        def write_then_stop(snapshot, name, *parts):
-            result = write(snapshot, name, *parts)
+        def write_then_stop(snapshot, name, *rest):
+            result = write(snapshot, name, *rest)
             written.append(name)
             if written.count(table) >= times:
                 raise InterruptedError("stopped by the test")
@@ -105,3 +110,41 @@ def stop_after_writing(monkeypatch):
             yield
 
     return block
+
+
+@pytest.fixture
+def dying_tasks(spark, monkeypatch, tmp_path):
+    """Kills the first attempt of each task that reads Parquet, once it has passed on some rows.
+
+    That includes the tables which a job writes for itself. Gives the number of deaths so far.
+    """
+    read = DataFrameReader.parquet
+
+    def die_once(batches):
+        task = TaskContext.get()
+        for number, batch in enumerate(batches):
+            if number == 2 and task.attemptNumber() == 0:
+                Path(tmp_path, f"died-{task.taskAttemptId()}").touch()
+                raise OSError("killed by the test")
+            yield batch
+
+    def read_unreliably(reader, *paths):
+        rows = read(reader, *paths)
+        return rows.mapInArrow(die_once, rows.schema)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_unreliably)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        yield lambda: len(list(tmp_path.glob("died-*")))
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written from now on."""
+    plans, create_writer = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(plan_of(rows))
+        create_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    return plans

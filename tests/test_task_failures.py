@@ -1,41 +1,12 @@
 """Jobs give the same tables when their tasks die part-way through and are run again."""
 
-from pathlib import Path
-
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import DataFrameReader
 
 from lendkit.catalog import all_queries
 from tests.comparing import assert_matches_sql, settings
 from tests.test_crosschecks import STATEMENTS
 
 
-@pytest.fixture
-def dying_tasks(spark, monkeypatch, tmp_path):
-    """Kills the first attempt of each task that reads Parquet, once it has passed on some rows.
-
-    That includes the tables which a job writes for itself. Gives the number of deaths so far.
-    """
-    read = DataFrameReader.parquet
-
-    def die_once(batches):
-        task = TaskContext.get()
-        for number, batch in enumerate(batches):
-            if number == 2 and task.attemptNumber() == 0:
-                Path(tmp_path, f"died-{task.taskAttemptId()}").touch()
-                raise OSError("killed by the test")
-            yield batch
-
-    def read_unreliably(reader, *paths):
-        rows = read(reader, *paths)
-        return rows.mapInArrow(die_once, rows.schema)
-
-    monkeypatch.setattr(DataFrameReader, "parquet", read_unreliably)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
-        yield lambda: len(list(tmp_path.glob("died-*")))
-
-
 @pytest.mark.parametrize(
     "name",
     [
