@@ -1,4 +1,4 @@
 """Models of risk, pricing and borrowers, fitted on all loans.
 
-Spark reduces the loans to statistics whose size doesn't grow with the book, and applies the fit.
+The loans stay in Spark. Only a model's own parameters are fetched, and it is applied as a column.
 """

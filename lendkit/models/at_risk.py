@@ -1,22 +1,20 @@
 """The chance that a loan ends up at risk, learned from what is known when it is issued.
 
-The model is a logistic regression. Fitting it on single loans would take a pass over the book for
-every iteration, so one pass first pools similar loans, and the iterations run on those pools. A
-second pass calibrates the intercept on single loans and measures the result.
+The model is a logistic regression on single loans, fitted by an MLlib pipeline.
 """
 
 import logging
 from dataclasses import asdict, dataclass, field, replace
 
-import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendkit.functions.decimals import clamp
-from lendkit.operators.lineage import materialize
-from lendkit.operators.ranking import top_per_group
+from lendkit.operators.lineage import staged
 from lendkit.operators.stacking import literal_rows
 from lendkit.sources.warehouse import Warehouse
 
@@ -24,49 +22,31 @@ logger = logging.getLogger(__name__)
 
 MODEL = "at_risk_model"
 HOLD_OUT_EVERY = 5
-RIDGE_PENALTY = 0.001
 
 LABELS = ("purpose", "home_ownership")
-
-# A label column's most common values get an effect of their own; rarer ones share the intercept.
-MAX_EFFECTS_PER_LABEL = 100
-
-
-@dataclass(frozen=True)
-class Number:
-    """A numeric input, clipped to a range so that a placeholder like 999 can't decide its slope.
-
-    Loans are pooled in ``steps`` equal parts of the range. A missing value counts as its middle.
-    """
-
-    sql: str
-    low: float
-    high: float
-    steps: int
-
-    def scaled(self) -> Column:
-        position = f"(double({self.sql}) - {self.low}) / {self.high - self.low}"
-        return F.expr(f"least(greatest(ifnull({position}, 0.5), 0), 1)")
-
-    def step(self) -> Column:
-        return F.least(F.floor(self.scaled() * self.steps), F.lit(self.steps - 1))
-
-
 NUMBERS = {
-    "grade": Number("grade_num + instr('2345', right(sub_grade, 1)) / 5", 1, 8, steps=7),
-    "term": Number("term_months", 12, 84, steps=2),
-    "dti": Number("dti", 0, 50, steps=5),
-    "delinquencies": Number("delinq_2yrs", 0, 3, steps=3),
-    "loan_to_income": Number("loan_to_income_pct", 0, 60, steps=3),
-    "utilization": Number("revol_util", 0, 110, steps=3),
+    "grade": "grade_num + instr('2345', right(sub_grade, 1)) / 5",
+    "term": "term_months",
+    "dti": "dti",
+    "delinquencies": "delinq_2yrs",
+    "loan_to_income": "loan_to_income_pct",
+    "utilization": "revol_util",
 }
 
+# Stands in for infinite log-odds, where all training loans are of one class.
+_CERTAIN = 20.0
+
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A loan's log-odds are the intercept, plus a slope per number, plus an effect per label."""
+    """A loan's log-odds are the intercept, plus a slope per number, plus an effect per label.
+
+    A number's ``limits`` are the lowest value that counts, the one that stands in for a missing
+    value, and the highest. Its slope is the effect of going from the lowest to the highest.
+    """
 
     intercept: float = 0.0
+    limits: dict[str, list[float]] = field(default_factory=dict)
     slopes: dict[str, float] = field(default_factory=dict)
     effects: dict[str, dict[str, float]] = field(default_factory=dict)
     held_out_auc: float | None = None
@@ -78,7 +58,7 @@ class RiskModel:
     def log_odds(self) -> Column:
         total = F.lit(self.intercept)
         for name, slope in self.slopes.items():
-            total += NUMBERS[name].scaled() * slope
+            total += _scaled(_number(name), *self.limits[name]) * slope
         for name, effects in self.effects.items():
             lookup = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
             total += F.zeroifnull(F.try_element_at(lookup, F.col(name)))
@@ -87,7 +67,7 @@ class RiskModel:
     def save(self, target: Warehouse) -> None:
         """Publish the model as the one row of the table ``MODEL``."""
         ddl = (
-            "intercept double, slopes map<string,double>,"
+            "intercept double, limits map<string,array<double>>, slopes map<string,double>,"
             " effects map<string,map<string,double>>, held_out_auc double"
         )
         target.replace(MODEL, literal_rows(target.spark, [asdict(self)], ddl))
@@ -102,94 +82,75 @@ def is_held_out() -> Column:
     return F.col("loan_id") % HOLD_OUT_EVERY == 0
 
 
-def train(loans: DataFrame) -> RiskModel:
-    """Fit the model on the loans that aren't held out, and measure it on those that are."""
-    model = _fit_to_pools(loans.where(~is_held_out()))
-    log_odds, at_risk, others, held_out = _score_histogram(loans, model)
-    training = held_out == 0
-    shift = _calibrating_shift(log_odds, at_risk * training, others * training)
-    auc = area_under_roc(at_risk[~training], others[~training])
-    logger.info("area under the ROC curve on held-out loans: %s", auc)
-    return replace(model, intercept=model.intercept + shift, held_out_auc=auc)
-
-
-def area_under_roc(at_risk: np.ndarray, others: np.ndarray) -> float | None:
-    """From the loans of each class at each score, lowest first. None if a class is empty."""
-    pairs = at_risk.sum() * others.sum()
-    return float(at_risk @ (others.cumsum() - others / 2) / pairs) if pairs else None
-
+def train(loans: DataFrame, outlier_share: float = 0.01, shrinkage: float = 2.0) -> RiskModel:
+    """Fit the model on the loans that aren't held out, and measure it on those that are.
 
-def _fit_to_pools(loans: DataFrame) -> RiskModel:
-    means = [F.avg(number.scaled()).alias(f"mean_{name}") for name, number in NUMBERS.items()]
-    inputs = [f"mean_{name}" for name in NUMBERS]
-    pools = materialize(
-        loans.groupBy(*LABELS, *[number.step() for number in NUMBERS.values()])
-        .agg(*means, *_class_counts())
-        .unpivot([*LABELS, *inputs], ["at_risk", "others"], "outcome", "loans")
-        .where(F.col("loans") > 0)
-    )
-    frequent = _frequent_values(pools, ["outcome", *LABELS])
-    if len(frequent.pop("outcome")) < 2:
-        return RiskModel()
-
-    varying = _varying_numbers(pools)
-    indicators = [F.col(name) == value for name, values in frequent.items() for value in values]
-    features = F.array(
-        *[f"mean_{name}" for name in varying],
-        *[indicator.cast("double") for indicator in indicators],
-    )
-    examples = pools.select(
-        array_to_vector(features).alias("features"),
-        (F.col("outcome") == "at_risk").cast("double").alias("label"),
-        "loans",
-    )
-    fitted = LogisticRegression(weightCol="loans", regParam=RIDGE_PENALTY).fit(examples)
-    coefficients = iter(fitted.coefficients.toArray().tolist())
+    At each end, ``outlier_share`` of a number's values count as the nearest other one, so that a
+    placeholder like 999 can't decide its slope. The ridge penalty ``shrinkage`` doesn't grow with
+    the book: it holds back the effect of a rare label, and hardly that of a common one.
+    """
+    numbers = [_number(name).alias(name) for name in NUMBERS]
+    with staged(loans.where(~is_held_out()).select(*numbers, *LABELS, _outcome())) as training:
+        model = _fit(training, outlier_share, shrinkage)
+    auc = area_under_roc(loans.where(is_held_out()), model.log_odds())
+    logger.info("area under the ROC curve on held-out loans: %s", auc)
+    return replace(model, held_out_auc=auc)
+
+
+def area_under_roc(loans: DataFrame, score: Column) -> float | None:
+    """The chance that an at-risk loan outscores another loan. None if either kind is missing."""
+    with staged(loans.select(score.alias("rawPrediction"), _outcome())) as scored:
+        if scored.agg(F.avg("label")).first()[0] in (None, 0, 1):
+            return None
+        return BinaryClassificationEvaluator(numBins=0).evaluate(scored)
+
+
+def _fit(training: DataFrame, outlier_share: float, shrinkage: float) -> RiskModel:
+    shares = [0.0, outlier_share, 0.5, 1 - outlier_share, 1.0]
+    count, at_risk_share, *quantiles = training.agg(
+        F.count("*"), F.avg("label"), *[F.percentile_approx(name, shares) for name in NUMBERS]
+    ).first()
+    if at_risk_share in (None, 0, 1):
+        return RiskModel({None: 0.0, 0: -_CERTAIN, 1: _CERTAIN}[at_risk_share])
+
+    limits = {name: found for name, own in zip(NUMBERS, quantiles) if (found := _limits(own))}
+    scaled = {name: _scaled(F.col(name), *limits[name]) for name in limits}
+    # MLlib names a feature after its label, and refuses an empty name.
+    named = {name: F.concat(F.lit("="), name) for name in LABELS}
+    indexes, flags = ([f"{name}_{form}" for name in LABELS] for form in ("index", "flags"))
+    stages = [
+        StringIndexer(inputCols=LABELS, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=flags),
+        VectorAssembler(inputCols=[*limits, *flags], outputCol="features"),
+        LogisticRegression(regParam=shrinkage / count, standardization=False),
+    ]
+    fitted = Pipeline(stages=stages).fit(training.withColumns(scaled | named))
+    indexer, *_, regression = fitted.stages
+    labels = [[label.removeprefix("=") for label in own] for own in indexer.labelsArray]
+    coefficients = iter(regression.coefficients.toArray().tolist())
     return RiskModel(
-        fitted.intercept,
-        dict(zip(varying, coefficients)),
-        {name: dict(zip(values, coefficients)) for name, values in frequent.items()},
+        regression.intercept,
+        limits,
+        dict(zip(limits, coefficients)),
+        {name: dict(zip(own, coefficients)) for name, own in zip(LABELS, labels)},
     )
 
 
-def _varying_numbers(pools: DataFrame) -> list[str]:
-    """The inputs that differ between pools. A constant one's slope would fit rounding noise."""
-    spans = pools.agg(*[F.max(f"mean_{name}") - F.min(f"mean_{name}") for name in NUMBERS]).first()
-    return [name for name, span in zip(NUMBERS, spans) if span > 1e-6]
+def _limits(quantiles: list[float] | None) -> list[float] | None:
+    """None for a constant number. One that differs only in its outliers keeps them."""
+    if not quantiles or quantiles[0] == quantiles[-1]:
+        return None
+    least, low, median, high, most = quantiles
+    return [low, median, high] if low < high else [least, median, most]
 
 
-def _frequent_values(pools: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    counts = (
-        pools.unpivot("loans", columns, "name", "value")
-        .groupBy("name", "value")
-        .agg(F.sum("loans").alias("loans"))
-    )
-    order = [F.desc("loans"), "value"]
-    top = top_per_group(counts, ["name"], order, MAX_EFFECTS_PER_LABEL, "rank").collect()
-    return {name: sorted(row.value for row in top if row.name == name) for name in columns}
-
-
-def _score_histogram(loans: DataFrame, model: RiskModel) -> np.ndarray:
-    """Rising log-odds, in at most 40,001 steps, with the loans of each class and ``held_out``."""
-    step = F.rint(clamp(model.log_odds(), -20, 20) * 1000) / 1000
-    steps = (
-        loans.groupBy(step.alias("step"), is_held_out().alias("held_out"))
-        .agg(*_class_counts())
-        .select("step", "at_risk", "others", "held_out")
-    )
-    return np.array(sorted(map(tuple, steps.collect())), dtype=float).reshape(-1, 4).T
+def _number(name: str) -> Column:
+    return F.expr(NUMBERS[name]).cast("double")
 
 
-def _calibrating_shift(log_odds: np.ndarray, at_risk: np.ndarray, others: np.ndarray) -> float:
-    """What to add to all log-odds for the model to expect as many at-risk loans as there are."""
-    shift, stride = 0.0, 20.0
-    while stride > 1e-12:
-        expected = (at_risk + others) @ (1 / (1 + np.exp(-log_odds - shift)))
-        shift += stride * float(np.sign(at_risk.sum() - expected))
-        stride /= 2
-    return shift
+def _scaled(value: Column, low: float, usual: float, high: float) -> Column:
+    return (clamp(F.coalesce(value, F.lit(usual)), low, high) - low) / (high - low)
 
 
-def _class_counts() -> list[Column]:
-    at_risk = F.col("is_risk") == 1
-    return [F.count_if(at_risk).alias("at_risk"), F.count_if(~at_risk).alias("others")]
+def _outcome() -> Column:
+    return (F.col("is_risk") == 1).cast("double").alias("label")

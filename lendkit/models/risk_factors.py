@@ -2,81 +2,68 @@
 
 A cell's rate is a product of one factor for each of the three. The factors are found by iterative
 proportional fitting: each sweep rescales them in turn so that every value's expected at-risk loans
-equal its observed ones.
+equal its observed ones. The cells are stored once; only the factors change from sweep to sweep.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendkit.operators.lineage import materialize
-from lendkit.operators.stacking import literal_rows, stack
+from lendkit.operators.stacking import literal
 from lendkit.reports.figures import count_where
 from lendkit.schema import GRADE, PURPOSE, STATUS
 from lendkit.star import Book
 
-FACTORS = ("grade", "dti_level", "purpose")
+ATTRIBUTES = ("grade", "dti_level", "purpose")
 
 TOLERANCE = 1e-9
 MAX_SWEEPS = 200
 
-# Up to this many cells are swept in memory, which saves several Spark jobs for every sweep.
-MAX_CELLS_IN_MEMORY = 20_000
+# For each attribute, a number for each of its values.
+ByValue = dict[str, dict[str, float]]
 
 
 def fit_risk_factors(book: Book) -> DataFrame:
     """Each cell's ``loan_count``, ``at_risk_count`` and ``fitted_rate``."""
     cells = materialize(
-        book.totals(*FACTORS, "is_risk", matching=(GRADE, PURPOSE, STATUS))
-        .groupBy(*FACTORS)
+        book.totals(*ATTRIBUTES, "is_risk", matching=(GRADE, PURPOSE, STATUS))
+        .groupBy(*ATTRIBUTES)
         .agg(
             F.sum("loan_count").alias("loan_count"),
             F.zeroifnull(count_where(F.col("is_risk") == 1)).alias("at_risk_count"),
-            F.lit(1.0).alias("fitted_rate"),
         )
     )
-    few = cells.count() <= MAX_CELLS_IN_MEMORY
-    return _fit_in_memory(cells) if few else _fit_on_cluster(cells)
-
-
-def _fit_in_memory(cells: DataFrame) -> DataFrame:
-    rows = sorted(cells.collect())
-    loans = np.array([row.loan_count for row in rows], dtype=float)
-    at_risk = np.array([row.at_risk_count for row in rows], dtype=float)
-    values = [np.unique([row[name] for row in rows], return_inverse=True)[1] for name in FACTORS]
-    margins = [(value, np.bincount(value, at_risk)) for value in values]
-
-    rates = np.ones(len(rows))
+    factors = {attribute: {} for attribute in ATTRIBUTES}
+    excess = _expected_over_observed(cells, factors)
     for _ in range(MAX_SWEEPS):
-        for value, observed in margins:
-            expected = np.bincount(value, loans * rates)
-            rates *= (observed / np.where(observed > 0, expected, 1))[value]
-        if all(
-            np.allclose(np.bincount(value, loans * rates), observed, rtol=TOLERANCE, atol=0)
-            for value, observed in margins
-        ):
+        for attribute, own in factors.items():
+            own |= {value: own.get(value, 1) / ratio for value, ratio in excess[attribute].items()}
+            excess = _expected_over_observed(cells, factors)
+        ratios = [ratio for own in excess.values() for ratio in own.values() if ratio < math.inf]
+        if all(abs(ratio - 1) <= TOLERANCE for ratio in ratios):
             break
+    return cells.withColumn("fitted_rate", _rate(factors))
 
-    fitted = (row.asDict() | {"fitted_rate": rate} for row, rate in zip(rows, rates.tolist()))
-    return literal_rows(cells.sparkSession, fitted, ", ".join(map(" ".join, cells.dtypes)))
 
-
-def _fit_on_cluster(cells: DataFrame) -> DataFrame:
-    columns = cells.columns
-    observed, expected = F.col("observed"), F.col("expected")
-    rescaled = F.when(observed > 0, F.col("fitted_rate") * observed / expected).otherwise(0.0)
-    for _ in range(MAX_SWEEPS):
-        for factor in FACTORS:
-            scaled = cells.join(_margins(cells, factor), factor).withColumn("fitted_rate", rescaled)
-            cells = materialize(scaled.select(*columns))
-        margins = stack(_margins(cells, factor) for factor in FACTORS)
-        if margins.where(F.abs(expected - observed) > TOLERANCE * observed).isEmpty():
-            break
-    return cells
+def _rate(factors: ByValue) -> Column:
+    """The product of a cell's factors. A value that has none yet counts as 1."""
+    known = literal(factors, "map<string,map<string,double>>")
+    own = (known[attribute][F.col(attribute).cast("string")] for attribute in ATTRIBUTES)
+    return math.prod(F.coalesce(factor, F.lit(1.0)) for factor in own)
 
 
-def _margins(cells: DataFrame, factor: str) -> DataFrame:
-    return cells.groupBy(factor).agg(
-        F.sum("at_risk_count").alias("observed"),
-        F.sum(F.col("loan_count") * F.col("fitted_rate")).alias("expected"),
+def _expected_over_observed(cells: DataFrame, factors: ByValue) -> ByValue:
+    """By how much each value's factor is too large; infinitely, if it has no at-risk loans."""
+    values = ", ".join(f"'{attribute}', string({attribute})" for attribute in ATTRIBUTES)
+    margins = (
+        cells.withColumn("expected", F.col("loan_count") * _rate(factors))
+        .selectExpr(f"explode(map({values})) AS (attribute, value)", "expected", "at_risk_count")
+        .groupBy("attribute", "value")
+        .agg(F.expr("ifnull(try_divide(sum(expected), sum(at_risk_count)), double('inf'))"))
     )
+    ratios = {attribute: {} for attribute in ATTRIBUTES}
+    for attribute, value, ratio in margins.collect():
+        ratios[attribute][value] = ratio
+    return ratios

@@ -1,22 +1,22 @@
-"""A few readable underwriting rules on grade and debt-to-income, grown as a decision tree."""
+"""A few readable underwriting rules on grade and debt-to-income, found by cutting the book in two.
+
+Every value that a loan has is tried as a cut. Spark scores all of them with running sums over the
+loans per grade and debt load, whose number the two columns' types bound, and returns only the best.
+"""
 
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from lendkit.functions.decimals import clamp
+from lendkit.functions.conditions import all_of
+from lendkit.operators.lineage import materialize
 from lendkit.operators.stacking import literal_rows
 from lendkit.schema import GRADE, STATUS
 from lendkit.star import Star
 
-# Rules cut debt-to-income at whole numbers from 0 up to this one. With at most 256 grade numbers,
-# that bounds the counts that the tree is grown from.
-HIGHEST_DTI_CUT = 100
-
 RULES_DDL = (
     "rule_id int, min_grade_num int, max_grade_num int, dti_above decimal(6,2),"
     " dti_up_to decimal(6,2), loan_count bigint, at_risk_count bigint"
@@ -31,24 +31,32 @@ class Rule:
     at_risk_count: int
     min_grade_num: int | None = None
     max_grade_num: int | None = None
-    dti_above: int | None = None
-    dti_up_to: int | None = None
+    dti_above: Decimal | None = None
+    dti_up_to: Decimal | None = None
 
     @property
     def at_risk_rate(self) -> Fraction:
         return Fraction(self.at_risk_count, self.loan_count)
 
-    @property
-    def impurity(self) -> Fraction:
-        return self.at_risk_count * (1 - self.at_risk_rate)
+    def covers(self) -> Column:
+        """Whether a loan falls under the rule."""
+        grade, dti = F.col("grade_num"), F.col("dti")
+        within = [
+            grade >= self.min_grade_num,
+            grade <= self.max_grade_num,
+            dti > self.dti_above,
+            dti <= self.dti_up_to,
+        ]
+        return all_of(F.coalesce(bound, F.lit(True)) for bound in within)
 
-    def covers(self, grade_num: int, dti: float) -> bool:
-        return (
-            (self.min_grade_num is None or grade_num >= self.min_grade_num)
-            and (self.max_grade_num is None or grade_num <= self.max_grade_num)
-            and (self.dti_above is None or dti > self.dti_above)
-            and (self.dti_up_to is None or dti <= self.dti_up_to)
-        )
+    def split(self, cut: Row) -> tuple["Rule", "Rule"]:
+        """The parts up to and above the cut's ``value`` in its ``column``."""
+        low = replace(self, loan_count=cut.low_loans, at_risk_count=cut.low_at_risk)
+        high = replace(self, loan_count=cut.high_loans, at_risk_count=cut.high_at_risk)
+        if cut.column == "dti":
+            return replace(low, dti_up_to=cut.value), replace(high, dti_above=cut.value)
+        grade = int(cut.value)
+        return replace(low, max_grade_num=grade), replace(high, min_grade_num=grade + 1)
 
 
 def learn_rules(star: Star, max_rules: int = 8, min_share_pct: float = 1) -> DataFrame:
@@ -57,54 +65,41 @@ def learn_rules(star: Star, max_rules: int = 8, min_share_pct: float = 1) -> Dat
     The cut that separates at-risk loans best is made first, as long as both of its sides hold
     ``min_share_pct`` percent of all loans.
     """
-    whole_dti = clamp(F.ceil("dti"), 0, HIGHEST_DTI_CUT + 1)
-    cells = (
+    cells = materialize(
         star.loans((GRADE, STATUS))
-        .groupBy("grade_num", whole_dti.cast("int").alias("dti"))
+        .groupBy("grade_num", "dti")
         .agg(F.count("*").alias("loans"), F.count_if(F.col("is_risk") == 1).alias("at_risk"))
-        .collect()
     )
-    rules = sorted(_grow(cells, max_rules, min_share_pct), key=lambda rule: -rule.at_risk_rate)
+    loans, at_risk = cells.agg(F.sum("loans"), F.sum("at_risk")).first()
+    rules = [Rule(loans, at_risk)] if loans else []
+    while 0 < len(rules) < max_rules:
+        cut = _best_cut(cells, rules, min_loans=min_share_pct * loans / 100)
+        if cut is None:
+            break
+        rules += rules.pop(cut.rule).split(cut)
+    rules.sort(key=lambda rule: -rule.at_risk_rate)
     numbered = ({"rule_id": n, **vars(rule)} for n, rule in enumerate(rules, 1))
     return literal_rows(star.fact.sparkSession, numbered, RULES_DDL)
 
 
-def _grow(cells: list[Row], max_rules: int, min_share_pct: float) -> list[Rule]:
-    loans = sum(cell.loans for cell in cells)
-    rules = [Rule(loans, sum(cell.at_risk for cell in cells))] if cells else []
-    while len(rules) < max_rules:
-        options = [
-            (rule.impurity - low.impurity - high.impurity, rule, low, high)
-            for rule in rules
-            for low, high in _cuts(rule, cells)
-            if 100 * min(low.loan_count, high.loan_count) >= min_share_pct * loans
-        ]
-        gain, rule, *sides = max(options, key=lambda option: option[0], default=(0, None))
-        if gain == 0:
-            break
-        rules.remove(rule)
-        rules += sides
-    return rules
-
-
-def _cuts(rule: Rule, cells: list[Row]) -> Iterator[tuple[Rule, Rule]]:
-    """Every way to cut the rule into two that both have loans."""
-    covered = [cell for cell in cells if rule.covers(cell.grade_num, cell.dti)]
-    for column, upper_bound, lower_bound, step in [
-        ("grade_num", "max_grade_num", "min_grade_num", 1),
-        ("dti", "dti_up_to", "dti_above", 0),
-    ]:
-        loans, at_risk = Counter(), Counter()
-        for cell in covered:
-            loans[cell[column]] += cell.loans
-            at_risk[cell[column]] += cell.at_risk
-        low, high = replace(rule, loan_count=0, at_risk_count=0), rule
-        for value in sorted(loans)[:-1]:
-            low = _moved(low, loans[value], at_risk[value], **{upper_bound: value})
-            high = _moved(high, -loans[value], -at_risk[value], **{lower_bound: value + step})
-            yield low, high
-
-
-def _moved(rule: Rule, loans: int, at_risk: int, **bound: int) -> Rule:
-    counts = {"loan_count": rule.loan_count + loans, "at_risk_count": rule.at_risk_count + at_risk}
-    return replace(rule, **counts, **bound)
+def _best_cut(cells: DataFrame, rules: list[Rule], min_loans: float) -> Row | None:
+    """The cut of one rule that lowers the Gini impurity most; None if no cut lowers it."""
+    own_rule = F.coalesce(*(F.when(rule.covers(), number) for number, rule in enumerate(rules)))
+    whole = Window.partitionBy("rule", "column")
+    sides = {}
+    for name in ("loans", "at_risk"):
+        sides[f"low_{name}"] = F.sum(name).over(whole.orderBy("value"))
+        sides[f"high_{name}"] = F.sum(name).over(whole) - sides[f"low_{name}"]
+    gap = "low_at_risk / low_loans - high_at_risk / high_loans"
+    best = (
+        cells.withColumn("rule", own_rule)
+        .unpivot(["rule", "loans", "at_risk"], ["grade_num", "dti"], "column", "value")
+        .groupBy("rule", "column", "value")
+        .agg(F.sum("loans").alias("loans"), F.sum("at_risk").alias("at_risk"))
+        .withColumns(sides)
+        .where(F.least("low_loans", "high_loans") >= max(min_loans, 1))
+        .withColumn("gain", F.expr(f"pow({gap}, 2) / (1 / low_loans + 1 / high_loans)"))
+        .orderBy(F.desc("gain"), "rule", F.desc("column"), "value")
+        .first()
+    )
+    return best if best and best.gain > 0 else None

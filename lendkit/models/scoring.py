@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from lendkit.models import at_risk, pricing
-from lendkit.operators.joins import join_one_to_one
-from lendkit.operators.lineage import materialize
+from lendkit.operators.joins import broadcast_if_small
+from lendkit.operators.lineage import as_table
 from lendkit.plans.feed import newest_states
 from lendkit.schema import GRADE, OWNERSHIP, PURPOSE
 from lendkit.sources.warehouse import Warehouse
@@ -30,8 +30,9 @@ def score_new_loans(star: Star, feed: DataFrame, models: Warehouse) -> DataFrame
     still a probability from its other inputs.
     """
     keys = [dimension.key for dimension in _DIMENSIONS]
-    delivered = materialize(newest_states(feed).select("loan_id", *keys, *_INPUTS))
-    stored = join_one_to_one(star.fact.select("loan_id"), delivered.select("loan_id"), "loan_id")
+    delivered = as_table(newest_states(feed).select("loan_id", *keys, *_INPUTS))
+    delivered_ids = broadcast_if_small(delivered.select("loan_id"))
+    stored = star.fact.select("loan_id").join(delivered_ids, "loan_id")
     new = star.look_up(delivered.join(stored, "loan_id", "left_anti"), _DIMENSIONS)
     priced = pricing.with_expected_rate(new, models.read(pricing.COEFFICIENTS))
     probability = at_risk.RiskModel.load(models).probability().alias("probability")

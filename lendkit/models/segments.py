@@ -1,32 +1,27 @@
-"""Borrower segments by k-means on income, loan size, job tenure and credit lines.
-
-Starting k-means at random takes dozens of passes over the loans and can end in a poor split. Here
-one pass condenses all loans into a coarse grid, the best of several fits to that grid gives the
-starting centers, and two or three passes over the loans then settle them.
-"""
+"""Borrower segments by k-means on income, loan size, job tenure and credit lines."""
 
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendkit.functions.decimals import clamp
 from lendkit.operators.stacking import literal_rows
 from lendkit.sources.warehouse import Warehouse
 
 FEATURES = ("annual_inc_capped", "loan_amnt", "emp_length_num", "total_acc")
 PROFILES = "segment_profiles"
 
-# The grid has this many steps to each side of the mean, so at most 17^4 cells.
-GRID_STEPS = 8
-STEPS_PER_DEVIATION = 2
+# A fit ends once no center moves by more than this many standard deviations in a pass.
+TOLERANCE = 0.01
 
-STARTS = 10
-MAX_PASSES = 50
+# The segments have settled if no more than this share of loans is nearer to another one's mean.
+MAX_MISPLACED_SHARE = 0.02
 
-# The segments have settled once no more than this share of loans is nearer to another's mean.
-SETTLED_SHARE = 0.01
+# A start can leave a segment empty or fail to settle, so up to this many are tried.
+STARTS = 3
 
 
 @dataclass(frozen=True)
@@ -38,15 +33,18 @@ class _Segments:
     means: np.ndarray
 
 
-def segment_borrowers(fact: DataFrame, target: Warehouse, count: int = 5) -> DataFrame:
+def segment_borrowers(
+    fact: DataFrame, target: Warehouse, count: int = 5, max_passes: int = 100
+) -> DataFrame:
     """Each loan's ``segment``, numbered from the largest, and its ``distance`` to that one's mean.
 
     Features are scaled to variance 1, and a missing value counts as the mean. Each segment's size
-    and means in the original units are published as ``PROFILES``.
+    and means in the original units are published as ``PROFILES``. If the segments don't settle
+    within ``max_passes`` over the loans, the job fails and publishes nothing.
     """
     origin, spread = _scale(fact)
     points = fact.select("loan_id", *map(_scaled, FEATURES, origin.tolist(), spread.tolist()))
-    segments = _fit(points, count)
+    segments = _fit(points, count if spread.any() else 1, max_passes)
 
     profiles = [
         {"segment": number, "loan_count": int(size), **dict(zip(FEATURES, origin + mean * spread))}
@@ -79,82 +77,33 @@ def _scaled(name: str, mean: float, deviation: float) -> Column:
     return F.zeroifnull(F.try_divide(centered, F.lit(deviation))).alias(name)
 
 
-def _fit(points: DataFrame, count: int) -> _Segments:
-    weights, cells = _grid(points)
-    if len(cells) == 0:
-        nowhere = np.zeros((1, len(FEATURES)))
-        return _Segments(nowhere, np.zeros(1), nowhere)
-    if len(cells) < count:
-        count = points.select(*FEATURES).distinct().limit(count).count()
-
-    centers = _fit_to_grid(cells, weights, min(count, len(cells)))
-    segments, _ = _regroup(points, centers, centers)
-    for _ in range(MAX_PASSES):
-        centers = segments.means
-        complete = len(centers) == count
-        if not complete:
-            centers = np.vstack([centers, _farthest(points, centers)])
-        regrouped, moved = _regroup(points, centers, segments.centers)
-        if complete and moved <= SETTLED_SHARE * weights.sum():
-            break
-        segments = regrouped
-    return segments
-
-
-def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The number and the mean of the loans in each occupied grid cell."""
-    steps = [
-        clamp(F.floor(F.col(name) * STEPS_PER_DEVIATION), -GRID_STEPS, GRID_STEPS)
-        for name in FEATURES
-    ]
-    cells = sorted(points.groupBy(*steps).agg(*_size_and_mean()).collect())
-    return np.array([cell.size for cell in cells]), np.array([cell.mean for cell in cells])
-
-
-def _fit_to_grid(cells: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best centers of several weighted k-means runs, each seeded as in k-means++."""
-    random = np.random.default_rng(0)
-
-    def gaps(centers: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centers) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centers, odds = np.empty((0, cells.shape[1])), weights
-        for _ in range(count):
-            centers = np.vstack([centers, random.choice(cells, p=odds / odds.sum())])
-            odds = weights * gaps(centers).min(axis=1)
-        for _ in range(MAX_PASSES):
-            nearest = gaps(centers).argmin(axis=1)
-            shares = (np.unique(nearest)[:, None] == nearest) * weights
-            previous, centers = centers, shares @ cells / shares.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centers):
-                break
-        return centers
-
-    return min((run() for _ in range(STARTS)), key=lambda found: weights @ gaps(found).min(axis=1))
-
-
-def _regroup(points: DataFrame, centers: np.ndarray, previous: np.ndarray) -> tuple[_Segments, int]:
-    """The non-empty segments around the centers, largest first, and how many loans have moved."""
-    moved = F.count_if(F.col("segment") != _nearest(previous)).alias("moved")
-    groups = points.withColumn("segment", _nearest(centers)).groupBy("segment")
-    rows = groups.agg(*_size_and_mean(), moved).collect()
-    rows.sort(key=lambda row: (-row.size, row.segment))
-    segments = _Segments(
+def _fit(points: DataFrame, count: int, max_passes: int) -> _Segments:
+    if count == 1:
+        overall_mean = np.zeros((1, len(FEATURES)))
+        return _Segments(overall_mean, np.array([points.count()]), overall_mean)
+
+    vectors = points.select(array_to_vector(F.array(*FEATURES)).alias("features"))
+    for seed in range(STARTS):
+        k_means = KMeans(k=count, initSteps=5, tol=TOLERANCE, maxIter=max_passes, seed=seed)
+        segments = _members(points, np.array(k_means.fit(vectors).clusterCenters()))
+        misplaced = points.where(_nearest(segments.centers) != _nearest(segments.means)).count()
+        found = len(segments.sizes)
+        complete = found == count or found == points.select(*FEATURES).distinct().count()
+        if complete and misplaced <= MAX_MISPLACED_SHARE * segments.sizes.sum():
+            return segments
+    raise RuntimeError(f"{count} segments did not settle within {max_passes} passes")
+
+
+def _members(points: DataFrame, centers: np.ndarray) -> _Segments:
+    """The non-empty segments around the centers, largest first."""
+    groups = points.groupBy(_nearest(centers).alias("segment"))
+    described = groups.agg(F.count("*").alias("size"), F.array(*map(F.avg, FEATURES)).alias("mean"))
+    rows = sorted(described.collect(), key=lambda row: (-row.size, row.segment))
+    return _Segments(
         centers=centers[[row.segment - 1 for row in rows]],
         sizes=np.array([row.size for row in rows]),
         means=np.array([row.mean for row in rows]),
     )
-    return segments, sum(row.moved for row in rows)
-
-
-def _farthest(points: DataFrame, centers: np.ndarray) -> np.ndarray:
-    remoteness = F.array_min(_squared_distances(centers))
-    return np.array(points.orderBy(remoteness.desc(), "loan_id").select(*FEATURES).first())
-
-
-def _size_and_mean() -> list[Column]:
-    return [F.count("*").alias("size"), F.array(*map(F.avg, FEATURES)).alias("mean")]
 
 
 def _nearest(centers: np.ndarray) -> Column:

@@ -12,10 +12,18 @@ from lendkit import Star, read_star
 from lendkit.models import at_risk, implied_rate, pricing, queries, risk_factors, rules, segments
 from lendkit.schema import FACT, GRADE, STATUS
 from tests.builders import A1, B1, CAR, E1, G5, LATE, TUITION, loans
-from tests.comparing import assert_same_rows, rows_of, sorted_rows, values_by
+from tests.comparing import assert_same_rows, duckdb_result, rows_of, sorted_rows, values_by
 
 AT_RISK = {"status_key": LATE}
 
+RISK_CELLS = """
+    SELECT grade, 1 + (dti >= 10)::INT + (dti >= 20)::INT + (dti >= 30)::INT, purpose,
+        count(*), count(*) FILTER (is_risk = 1)
+    FROM fact_loans JOIN dim_grade USING (grade_key) JOIN dim_purpose USING (purpose_key)
+        JOIN dim_status USING (status_key)
+    GROUP BY ALL
+"""
+
 
 def matrix(frame, *columns: str) -> np.ndarray:
     """The columns as floats, in order of ``loan_id``."""
@@ -77,13 +85,12 @@ def rates_by_sweeping(cells: list[tuple]) -> list[tuple]:
 
 
 def test_risk_factors_equal_a_plain_proportional_fit(spark, any_folder):
-    fitted = rows_of(queries.risk_factor_fit(spark, any_folder))
-    assert_same_rows(fitted, rates_by_sweeping([row[:5] for row in fitted]))
+    cells = duckdb_result(any_folder, RISK_CELLS).to_pylist()
+    expected = rates_by_sweeping([tuple(cell.values()) for cell in cells])
+    assert_same_rows(rows_of(queries.risk_factor_fit(spark, any_folder)), expected)
 
 
-@pytest.mark.parametrize("cells_in_memory", [0, 100])
-def test_risk_factors_recover_rates_that_really_multiply(make_star, monkeypatch, cells_in_memory):
-    monkeypatch.setattr(risk_factors, "MAX_CELLS_IN_MEMORY", cells_in_memory)
+def test_risk_factors_recover_rates_that_really_multiply(make_star):
     grades, debts, purposes = {A1: 0, B1: 1, G5: 2}, {5: 1, 35: 3}, {CAR: 1, TUITION: 2}
     book = [
         {"grade_key": grade, "dti": dti, "purpose_key": purpose}
@@ -157,13 +164,15 @@ def test_rules_cover_each_loan_once_and_beat_any_single_grade_cut(spark, any_fol
         assert sum(impurity(risky[member]) for member in members) <= single_cut
 
 
-def test_rule_learning_finds_a_planted_rule_and_stops_there(make_star):
+@pytest.mark.parametrize("cut", [Decimal(cut) for cut in ("25", "25.5", "140.25", "-0.5")])
+def test_rule_learning_finds_a_planted_rule_and_stops_there(make_star, cut):
+    debts = [-1, cut - Decimal("0.01"), cut, cut + Decimal("0.01"), 999]
     book = [
-        {"grade_key": grade, "dti": dti} | (AT_RISK if grade >= E1 and dti > 25 else {})
-        for grade, dti in product([A1, B1, E1, G5], [-1, 12.5, 25, 25.01, 999])
+        {"grade_key": grade, "dti": dti} | (AT_RISK if grade >= E1 and dti > cut else {})
+        for grade, dti in product([A1, B1, E1, G5], debts)
     ]
     learned = sorted_rows(rules.learn_rules(make_star(loans(*book))))
-    assert len(learned) == 3 and learned[0] == (1, 3, None, 25, None, 4, 4)
+    assert len(learned) == 3 and learned[0] == (1, 3, None, cut, None, 4, 4)
 
 
 def pairwise_auc(scores: np.ndarray, flags: np.ndarray) -> float:
@@ -184,6 +193,26 @@ def test_the_risk_model_is_calibrated_and_beats_the_grade_on_held_out_loans(spar
     assert auc > pairwise_auc(grade[unseen], risky[unseen]) + 0.02
 
 
+def test_the_risk_model_finds_that_the_rarest_of_150_purposes_is_risky(make_star):
+    book = [
+        {"purpose_key": key} | (AT_RISK if n == 0 or key == 150 else {})
+        for key in range(1, 151)
+        for n in range(30 if key == 150 else 41)
+    ]
+    star = make_star(loans(*book), dim_purpose=[(key, f"Purpose {key}") for key in range(1, 151)])
+    scored = star.loans().withColumn("p", at_risk.train(star.loans()).probability())
+    chances = values_by(scored.select("purpose", "p"), "purpose", "p")
+    assert chances.pop("Purpose 150") > 0.5 and max(chances.values()) < 0.05
+
+
+def test_the_risk_model_takes_its_outlier_limits_from_the_loans(make_star):
+    book = [{"dti": 100 + n % 101} | (AT_RISK if n % 101 > 70 else {}) for n in range(1000)]
+    star = make_star(loans(*book, {"dti": 9999}))
+    model = at_risk.train(star.loans())
+    assert model.limits == {"dti": pytest.approx([100, 150, 200], abs=2)}
+    assert model.held_out_auc == pytest.approx(1)
+
+
 def test_payments_and_held_out_statuses_do_not_reach_the_risk_model(spark, sample_folder):
     star = read_star(spark, sample_folder)
     risky_key = star.table(STATUS).where("is_risk = 1").first().status_key
@@ -253,11 +282,17 @@ def test_five_settled_segments_explain_much_of_the_variance(spark, target, reque
         ([{}, {}, {"total_acc": 40}, {"emp_length_num": 9}], 3),
         ([{"loan_amnt": amount} for amount in [1] * 50 + ["1.01", "1.02", "1.03", 10**7]], 5),
     ],
-    ids=["all_equal", "three_kinds", "five_kinds_in_two_grid_cells"],
+    ids=["all_equal", "three_kinds", "four_of_five_kinds_nearly_equal"],
 )
 def test_there_are_as_many_segments_as_kinds_of_loan_allow(make_star, target, book, expected_count):
     assert check_segments(make_star(loans(*book)).fact, target, expected_count) < 1e-12
 
 
+def test_segments_that_have_not_settled_are_an_error(spark, sample_folder, target):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.segment_borrowers(read_star(spark, sample_folder).fact, target, 12, max_passes=0)
+    assert not target.holds(segments.PROFILES)
+
+
 def test_no_loans_have_no_segments(spark, empty_folder):
     assert queries.borrower_segments(spark, empty_folder).collect() == []

@@ -42,7 +42,7 @@ def test_only_new_loans_are_scored_and_in_their_newest_state(spark, make_warehou
     chances = values_by(scores, "loan_id", "probability")
     log_odds = {loan: math.log(chance / (1 - chance)) for loan, chance in chances.items()}
     slope = RiskModel.load(Warehouse(spark, target.root)).slopes["grade"]
-    assert log_odds[901] - log_odds[902] == pytest.approx(slope * (7.8 - 1) / 7)
+    assert log_odds[901] - log_odds[902] == pytest.approx(slope)
     assert chances[902] < chances[903] < chances[901]
 
 
