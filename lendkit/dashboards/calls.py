@@ -136,6 +136,12 @@ SHARED_COLUMNS = {
 }
 
 
+def selection_name(*arguments: object) -> str:
+    """What a call is called: its arguments, with 'all' for each one that selects nothing."""
+    given = [str(argument).strip(" ") if argument is not None else "" for argument in arguments]
+    return "/".join(text or "all" for text in given) if any(given) else "all"
+
+
 def as_one_table(calls: Mapping[str, ResultSets]) -> DataFrame:
     """The result sets of several calls, told apart by ``selection``, ``result_set`` and ``label``.
 

@@ -15,7 +15,7 @@ from lendkit.dashboards.slicers import Selections, Slicers, passes
 from lendkit.dashboards.terms import CELL, Median, OnlyValue, PriorQuarter, Term, Total
 from lendkit.functions.conditions import any_of
 from lendkit.functions.decimals import TOTAL_TYPE
-from lendkit.operators.joins import join_null_safe
+from lendkit.operators.joins import join_lookup, join_null_safe
 from lendkit.operators.lineage import materialize
 from lendkit.operators.quantiles import exact_median
 from lendkit.operators.stacking import with_blank_row
@@ -78,9 +78,10 @@ class _Chart:
             latest = F.max(F.when(F.col(CELL.name), F.col("issue_quarter")))
             by_keys[self.keys].append(latest.alias("latest_quarter"))
 
-        sums = self._sums()
+        sums, is_spread = self._sums(), False
         if priors or len(by_keys) > 1:
             sums = materialize(sums)
+            is_spread = sums.rdd.getNumPartitions() > 1
         rows = sums.groupBy(*self.keys).agg(*by_keys.pop(self.keys))
         if self.axes:
             rows = rows.where(F.col(self.terms[LOANS]).isNotNull())
@@ -89,7 +90,11 @@ class _Chart:
         wider += [self._prior_quarter(term, sums) for term in priors]
         wider += [(self.keys, self._median(term)) for term in self._terms_of(Median)]
         for keys, values in wider:
-            rows = join_null_safe(rows, values, keys, "left")
+            if is_spread and keys != self.keys:
+                # A wider total belongs to many cells, so with a fine axis its key is hot.
+                rows = join_lookup(rows, values, keys, "left", spread_by=F.struct(*self.keys))
+            else:
+                rows = join_null_safe(rows, values, keys, "left")
         return rows
 
     def _sums(self) -> DataFrame:
@@ -102,7 +107,9 @@ class _Chart:
             own = [F.col(f"{scope.name}_{n}").alias(scope.name) for scope in scopes]
             per_selection.append(F.struct(F.lit(selection).alias("selection"), *own))
 
-        sums = self.book.where(any_of(flags.values())).totals(
+        # Which quarter is the prior one depends on all loans, also on those in no scope.
+        needed = F.lit(True) if self._terms_of(PriorQuarter) else any_of(flags.values())
+        sums = self.book.where(needed).totals(
             *self._axis_columns(), *attributes, *[flag.alias(name) for name, flag in flags.items()]
         )
         if not self.axes:

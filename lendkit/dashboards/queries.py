@@ -7,17 +7,18 @@ What a query writes goes to the warehouse ``target``, by default a new one below
 shared folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendkit.dashboards import calls, extracts, pages
+from lendkit.dashboards import calls, extracts, layouts, pages
 from lendkit.dashboards.charts import evaluate, evaluate_selections
 from lendkit.dashboards.measures import CORE_MEASURES, MEASURES, TITLE_MEASURES
 from lendkit.dashboards.slicers import Selections, Slicers, all_except
 from lendkit.operators.stacking import stack
 from lendkit.sources.warehouse import open_target, read_star
+from lendkit.star import Book
 
 EVERYTHING = {"all": {}}
 GRADE_E = {"E": {"grade": "E"}}
@@ -30,16 +31,13 @@ NOT_CURRENT = {"loan_status": all_except("Current")}
 def risk_dashboard_call(spark: SparkSession, folder: str, grade: str = "E") -> DataFrame:
     """The risk dashboard's four result sets, for all loans and for one grade."""
     book = calls.risk_rollup(read_star(spark, folder))
-    return calls.as_one_table(
-        {"all": calls.risk_dashboard(book), grade: calls.risk_dashboard(book, grade)}
-    )
+    return _beside_all(calls.risk_dashboard, book, grade)
 
 
 def borrower_dashboard_call(spark: SparkSession, folder: str, ownership: str = "Rent") -> DataFrame:
     """The borrower dashboard's four result sets, for all loans and for one ownership type."""
     book = calls.borrower_rollup(read_star(spark, folder))
-    selected = calls.borrower_dashboard(book, ownership)
-    table = calls.as_one_table({"all": calls.borrower_dashboard(book), ownership: selected})
+    table = _beside_all(calls.borrower_dashboard, book, ownership)
     keys = ["selection", "result_set", "label", "emp_length_num"]
     return table.select(*keys, *[column for column in table.columns if column not in keys])
 
@@ -49,9 +47,7 @@ def repayment_dashboard_call(
 ) -> DataFrame:
     """The repayment dashboard's four result sets, for all loans and for one grade and term."""
     book = calls.repayment_rollup(read_star(spark, folder))
-    selected = calls.repayment_dashboard(book, grade, term)
-    both = {"all": calls.repayment_dashboard(book), f"{grade}/{term}": selected}
-    return calls.as_one_table(both).select(
+    return _beside_all(calls.repayment_dashboard, book, grade, term).select(
         "selection",
         "result_set",
         "label",
@@ -88,6 +84,18 @@ def repayment_page_dataset(
     return pages.page_dataset(read_star(spark, folder), pages.REPAYMENT_PAGE, selections)
 
 
+def page_layouts(
+    spark: SparkSession,
+    folder: str,
+    risk: Selections = EVERYTHING | GRADE_E,
+    borrower: Selections = EVERYTHING | RENTERS,
+    repayment: Selections = EVERYTHING | SHORT_TERM,
+) -> DataFrame:
+    """Each page's title, and the order of its charts' categories, to go with its dataset."""
+    selections = {"risk": risk, "borrower": borrower, "repayment": repayment}
+    return layouts.page_layouts(read_star(spark, folder), selections)
+
+
 def measures_for_any_selection(
     spark: SparkSession,
     folder: str,
@@ -233,3 +241,9 @@ def loan_detail_export(spark: SparkSession, folder: str, target: str | None = No
 def slicer_summary_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the figures for every combination of slicers, so that a click is a single lookup."""
     return extracts.export_slicer_summary(read_star(spark, folder), open_target(spark, target))
+
+
+def _beside_all(dashboard: Callable, book: Book, *arguments: object) -> DataFrame:
+    """The dashboard for all loans and, unless that is the same, for the arguments."""
+    chosen = {calls.selection_name(*arguments): dashboard(book, *arguments)}
+    return calls.as_one_table(chosen | {"all": dashboard(book)})

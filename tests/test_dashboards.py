@@ -1,8 +1,8 @@
 import pytest
 
 from lendkit import Warehouse
-from lendkit.dashboards import calls, extracts, pages
-from tests.builders import B1, E1, LATE, OWN, loans
+from lendkit.dashboards import calls, extracts, pages, queries
+from tests.builders import B1, E1, JULY, LATE, OWN, TUITION, loans
 from tests.comparing import plan_of, rows_of, sorted_rows
 
 
@@ -82,3 +82,46 @@ def test_an_extract_replaces_the_one_before(spark, star, make_star, target):
     reopened = Warehouse(spark, target.root)
     assert reopened.read("loan_detail").count() == 1
     assert rows_of(reopened.read("slicer_summary"), "loan_count") == [(1,)] * 16
+
+
+def test_a_call_is_named_after_what_its_arguments_select(spark, make_warehouse):
+    folder = make_warehouse(fact_loans=loans({})).root
+    for result, expected in [
+        (queries.risk_dashboard_call(spark, folder, None), ["all"]),
+        (queries.borrower_dashboard_call(spark, folder, " "), ["all"]),
+        (queries.repayment_dashboard_call(spark, folder, None, None), ["all"]),
+        (queries.repayment_dashboard_call(spark, folder, " A ", None), ["A/all", "all"]),
+    ]:
+        assert sorted(row.selection for row in result.where("result_set = 'kpis'").collect()) == expected
+
+
+def test_layouts_give_each_page_its_title_and_each_chart_its_order(spark, make_warehouse):
+    book = loans(
+        {"income_band": "Over 100K", "emp_length": "10+ years", "emp_length_num": 10},
+        {"income_band": "Under 30K", "grade_key": E1, "purpose_key": TUITION, "date_key": JULY},
+        {"income_band": "30-50K", "emp_length": None, "emp_length_num": None, "ownership_key": OWN},
+        *[{"purpose_key": TUITION}] * 2,
+    )
+    layout = queries.page_layouts(spark, make_warehouse(fact_loans=book).root).collect()
+
+    def order(page: str, visual: str) -> list[str]:
+        own = [x for x in layout if (x.page, x.selection, x.visual) == (page, "all", visual)]
+        return [row.category for row in sorted(own, key=lambda row: row.position)]
+
+    assert order("borrower", "income_band") == ["Under 30K", "30–50K", "Over 100K", "30-50K"]
+    assert order("borrower", "emp_length") == ["3 years", "10+ years", None]
+    assert order("risk", "purpose") == ["Tuition, Books", "Car"]
+    assert order("repayment", "issue_quarter") == ["2023Q1", "2023Q3"]
+    assert {(row.selection, row.title) for row in layout if row.page != "repayment"} == {
+        ("all", "Risk Analysis — All Grades"),
+        ("E", "Risk Analysis — E"),
+        ("all", "Borrower Profile — All Borrowers"),
+        ("Rent", "Borrower Profile — Rent"),
+    }
+
+
+def test_every_category_of_a_page_dataset_has_one_position(spark, any_folder):
+    keys = ("selection", "visual", "category")
+    layout = rows_of(queries.page_layouts(spark, any_folder).where("page = 'borrower'"), *keys)
+    charts = queries.borrower_page_dataset(spark, any_folder).where("visual != 'cards'")
+    assert len(set(layout)) == len(layout) and set(rows_of(charts, *keys)) <= set(layout)

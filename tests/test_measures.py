@@ -8,12 +8,13 @@ import pytest
 
 from lendkit import read_star
 from lendkit.dashboards import queries
-from lendkit.dashboards.charts import evaluate
+from lendkit.dashboards.charts import evaluate, evaluate_selections
 from lendkit.dashboards.measures import MEASURES
 from lendkit.dashboards.slicers import all_except
 from lendkit.functions.bands import INCOME_BANDS
-from tests.builders import B1, C1, JULY, LATE, MORTGAGE, OWN, loans
-from tests.comparing import assert_same_rows, plan_of, rows_of, sorted_rows, values_by
+from lendkit.operators.concurrency import map_concurrently
+from tests.builders import B1, C1, JULY, LATE, MORTGAGE, OCTOBER, OWN, loans
+from tests.comparing import assert_same_rows, plan_of, rows_of, settings, sorted_rows, values_by
 
 INCOME_RANKS = {label: rank for rank, label in enumerate(INCOME_BANDS.labels, 1)}
 
@@ -186,7 +187,7 @@ def test_every_measure_equals_its_cell_by_cell_definition(spark, awkward_folder,
 
 
 def test_homeowners_are_counted_even_when_only_renters_are_selected(make_star):
-    owners = [{"ownership_key": key} for key in (MORTGAGE, MORTGAGE, OWN)]
+    owners = [{"ownership_key": key} for key in (MORTGAGE, MORTGAGE, OCTOBER, OWN)]
     star = make_star(loans({}, {}, *owners))
     shares = evaluate(star, ["homeowner_share", "renter_share"], slicers={"home_ownership": "Rent"})
     assert rows_of(shares) == [(1.5, -0.5)]
@@ -201,6 +202,41 @@ def test_quarterly_change_skips_gaps_and_slices_only_the_prior_quarter(make_star
     assert sorted_rows(changes) == [("2023Q1", 100, 40), ("2023Q3", 110, 20)]
 
 
+def test_the_prior_quarter_is_the_books_even_if_the_selection_has_no_loan_in_it(make_star):
+    paid = [{"total_pymnt": 100}, {"total_pymnt": 20, "date_key": JULY, "term_months": 60}]
+    star = make_star(loans(*paid, {"total_pymnt": 7, "date_key": OCTOBER}))
+    slicers = {"term_months": 36, "issue_quarter": "2023Q4"}
+    for name in ("payments_qoq_change", "consistent_qoq_change"):
+        assert rows_of(evaluate(star, [name], ["issue_quarter"], slicers)) == [("2023Q4", 7)]
+
+
+def test_a_measure_or_selection_gives_the_same_alone_as_among_others(spark, awkward_folder):
+    star, by = read_star(spark, awkward_folder), ["issue_quarter"]
+    sparse = {"sparse": {"loan_id": lambda ids: ids % 97 == 0, "grade": all_except("B")}}
+    selections = SELECTIONS | sparse
+    together = evaluate_selections(star, MEASURES, by, selections).collect()
+
+    def compare(request: tuple[str, tuple[str, ...]]) -> None:
+        selection, names = request
+        own = [row for row in together if row.selection == selection]
+        alone = evaluate(star, names, by, selections[selection])
+        assert_same_rows(rows_of(alone), [tuple(row[x] for x in alone.columns) for row in own])
+
+    each_selection = [(selection, tuple(MEASURES)) for selection in selections]
+    map_concurrently(spark, compare, each_selection + [("sparse", (name,)) for name in MEASURES])
+
+
+def test_wider_totals_reach_the_cells_of_a_chart_that_spans_many_tasks(
+    spark, awkward_folder, either_join
+):
+    star, names = read_star(spark, awkward_folder), ["borrower_share", "payments_qoq_change"]
+    expected = rows_of(evaluate(star, names, ["loan_id"]))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        spread = evaluate(star, names, ["loan_id"])
+        assert ("_salt" in plan_of(spread)) == (either_join == "shuffled")
+        assert_same_rows(rows_of(spread), expected)
+
+
 def test_risk_flag_thresholds_are_strict(make_star):
     def grade(key: int, at_risk: int) -> list[dict]:
         return [{"grade_key": key, "status_key": LATE}] * at_risk + [{"grade_key": key}] * (
