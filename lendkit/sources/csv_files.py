@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from lendkit.functions.conditions import any_of
 from lendkit.operators.concurrency import map_concurrently
 from lendkit.operators.lineage import staged
-from lendkit.operators.ranking import number_across_blocks
+from lendkit.operators.ranking import first_per_key, number_across_blocks
 from lendkit.schema import DIMENSION_LINES, DIMENSIONS, FACT, FACT_LINES, STAR_TABLES, Table
 from lendkit.sources import files
 from lendkit.sources.csv_parsing import parse_lines
@@ -21,7 +22,7 @@ from lendkit.star import Star
 # The groups of tables whose lines are parsed together, in the order in which they are loaded.
 PARTS = (DIMENSIONS, (FACT,))
 
-CSV_FILES = "*.{csv,csv.gz}"
+CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
 
 
 @dataclass(frozen=True)
@@ -48,17 +49,18 @@ def open_delivery(
     """The delivery in a folder, for use within the block.
 
     The folder holds either the two line tables, or CSV files that are named after their table:
-    ``dim_grade.csv``, ``fact_loans_00007.csv``, or a folder ``fact_loans.csv`` of parts. Each
-    ``required`` table must then have a file, so that a forgotten one can't empty its table.
+    ``dim_grade.csv``, ``fact_loans_00007.csv``, or a folder ``fact_loans.csv`` of parts. So that a
+    load can't empty a table by mistake, each ``required`` table must then have a file whose header
+    names its key, and no file that is named after a table may go unread.
     """
     source = Warehouse(spark, folder)
     if source.holds(FACT_LINES.name):
         yield stored_delivery(source)
         return
-    for table in required:
-        if not files.any_match(spark, f"{folder}/{_file_prefix(table)}*"):
-            raise FileNotFoundError(f"no CSV file for {table.name} in {folder}")
-    with staged(with_positions(scan_text(spark, spark.read, folder))) as positioned:
+    text = scan_text(spark, spark.read, folder)
+    _check_all_read(spark, folder, text)
+    with staged(with_positions(text)) as positioned:
+        _check_headers(positioned, required, folder)
         lines = number_lines(positioned)
         yield Delivery(lines, lines.where(_is_file_of(FACT)))
 
@@ -116,6 +118,32 @@ def write_star_csv(star: Star, folder: str) -> None:
     map_concurrently(star.fact.sparkSession, write, STAR_TABLES)
 
 
+def _check_all_read(spark: SparkSession, folder: str, text: DataFrame) -> None:
+    everything = spark.read.option("recursiveFileLookup", True).text(folder)
+    scanned, skipped = set(text.inputFiles()), []
+    for path in sorted(everything.inputFiles()):
+        name = urlparse(path).path.removeprefix(f"{urlparse(files.uri(spark, folder)).path}/")
+        is_read = path in scanned and name.startswith(tuple(map(_file_prefix, STAR_TABLES)))
+        if not is_read and name.lower().startswith(tuple(table.name for table in STAR_TABLES)):
+            skipped.append(unquote(name))
+    if skipped:
+        raise ValueError(
+            f"{len(skipped)} files in {folder}, such as {skipped[0]}, are named after a table but"
+            f" can't be loaded; names must be in lower case and match {CSV_FILES}"
+        )
+
+
+def _check_headers(text: DataFrame, required: Sequence[Table], folder: str) -> None:
+    first_lines = first_per_key(text.where("block = 0"), "file_name", ["position"])
+    has_header = [
+        F.count_if(_is_file_of(table) & F.col("line_text").rlike(rf"\b{table.key}\b"))
+        for table in required
+    ]
+    for table, found in zip(required, first_lines.agg(F.array(*has_header)).first()[0]):
+        if not found:
+            raise FileNotFoundError(f"no CSV file with a header for {table.name} in {folder}")
+
+
 def _file_prefix(table: Table) -> str:
     return table.name if table == FACT else f"{table.name}.csv"
 

@@ -1,5 +1,7 @@
 """Loading the star from CSV files. The faulty lines here are made up for the tests."""
 
+import bz2
+
 import pytest
 
 from lendkit import Warehouse
@@ -65,3 +67,36 @@ def test_a_stopped_load_changes_no_table_and_a_rerun_completes_it(
 
     set_up_warehouse(spark, delivery_folder, root)
     assert rows_of(table_row_counts(Warehouse(spark, root).star())) == [(3, 5, 6, 3, 4, 3)]
+
+
+TWO_LOANS = "\n".join(fact_file(loans({}, {}))).encode()
+
+
+@pytest.mark.parametrize(
+    "fact_files",
+    [
+        {"fact_loans.CSV": TWO_LOANS},
+        {"fact_loans.parquet": b"PAR1"},
+        {"fact_loans_1.csv": TWO_LOANS, "Fact_Loans_2.csv": TWO_LOANS},
+        {"fact_loans_1.csv": TWO_LOANS, "fact_loans_2.csv.xz": b"?"},
+        {"fact_loans.csv": TWO_LOANS, "dim_grade_2.csv": b"grade_key"},
+        {"fact_loans.csv": b""},
+        {"fact_loans.csv": TWO_LOANS.partition(b"\n")[2]},
+    ],
+    ids=["capitals", "parquet", "misnamed", "unknown_packing", "extra_part", "empty", "no_header"],
+)
+def test_a_delivery_that_cannot_be_read_whole_leaves_the_old_star(
+    spark, make_warehouse, tmp_path, fact_files
+):
+    root = make_warehouse(fact_loans=loans({})).root
+    for name, content in fact_files.items():
+        (tmp_path / name).write_bytes(content)
+    with pytest.raises((ValueError, FileNotFoundError), match="can't be loaded|with a header"):
+        set_up_warehouse(spark, write_csv_files(tmp_path, dimension_files()), root)
+    assert Warehouse(spark, root).read(FACT).count() == 1
+
+
+def test_a_bzip2_file_loads_fully(spark, tmp_path, target):
+    folder = write_csv_files(tmp_path / "delivery", dimension_files())
+    (tmp_path / "delivery" / "fact_loans.csv.bz2").write_bytes(bz2.compress(TWO_LOANS))
+    assert set_up_warehouse(spark, folder, target.root).first().loan_count == 2
