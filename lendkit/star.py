@@ -7,6 +7,7 @@ therefore names the dimensions that a loan must match, and loses only the loans
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from copy import copy
+from dataclasses import replace
 from functools import cache
 from typing import Self
 
@@ -17,7 +18,7 @@ from lendkit.functions.bands import DTI_BANDS, PROGRESS_BANDS
 from lendkit.functions.decimals import exact_sum, rate_sum, sum_of_totals
 from lendkit.operators.joins import broadcast_if_small
 from lendkit.operators.lineage import materialize
-from lendkit.schema import DATE, DIMENSIONS, FACT, STATUS, Table
+from lendkit.schema import DATE, DIMENSIONS, FACT, STAR_TABLES, STATUS, Table
 
 # The fact columns that reports add up. None can be null, so a mean is a total over a loan count.
 MONEY = (
@@ -50,6 +51,9 @@ DETAIL_COLUMNS = """
     recoveries collection_recovery_fee repayment_progress_pct delinq_2yrs revol_util total_acc
 """.split()
 
+_FIELDS = {ISSUE_COLUMNS.get(x.name, x.name): x for table in STAR_TABLES for x in table.fields}
+DETAIL = Table("loan_detail", tuple(replace(_FIELDS[name], name=name) for name in DETAIL_COLUMNS))
+
 # Attributes that loans can be grouped by although no table stores them.
 DERIVED_ATTRIBUTES = {"progress_bucket": PROGRESS_BANDS.label, "dti_level": DTI_BANDS.level}
 
