@@ -6,8 +6,11 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from lendkit import catalog
 from lendkit.dashboards import extracts
+from lendkit.functions.loans import GOOD_STATUSES
 from lendkit.models import scoring, segments
 from lendkit.plans import build, dimensions, feed, setup
 from lendkit.quality import delivery_checks, previews, repair
@@ -15,7 +18,7 @@ from lendkit.reports import pack, views
 from lendkit.schema import EXPORT, FACT, FEED, STAR_TABLES
 from lendkit.session import build_session
 from lendkit.sources import csv_files
-from lendkit.sources.database import Database
+from lendkit.sources.database import Database, LoadLimits
 from lendkit.sources.warehouse import Warehouse, read_parts
 from lendkit.streaming import ingest, monitors
 from lendkit.streaming.batches import watch_feed
@@ -51,24 +54,27 @@ def run_query(arguments: Arguments) -> None:
     """Run a ready-made query on a warehouse, and show or save its result."""
     query = catalog.all_queries()[arguments.name]
     result = query(build_session(), arguments.warehouse, **arguments.parameters)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(SHOWN_ROWS, truncate=False)
+    _show_or_save(result, arguments.output)
 
 
 def run_sql(arguments: Arguments) -> None:
     """Run a SQL statement on the six tables and seven report views of a warehouse."""
-    star = _open(arguments.warehouse).star()
-    views.publish_tables(star)
-    views.publish_views(star)
-    build_session().sql(arguments.statement).show(SHOWN_ROWS, truncate=False)
+    warehouse = _open(arguments.warehouse)
+    views.publish_tables(warehouse.star())
+    views.publish_views(warehouse, temporary=True)
+    _show_or_save(warehouse.spark.sql(arguments.statement), arguments.output)
+
+
+def publish_views(arguments: Arguments) -> None:
+    """Create the seven report views in Spark's catalog, where they follow the warehouse."""
+    views.publish_views(_open(arguments.warehouse))
 
 
 def build_star(arguments: Arguments) -> None:
     """Replace the star with one built from a flat loan export in Parquet."""
     warehouse = _open(arguments.warehouse)
-    build.build_star(read_parts(warehouse.spark, EXPORT, [arguments.export]), warehouse)
+    export = read_parts(warehouse.spark, EXPORT, [arguments.export])
+    build.build_star(export, warehouse, good_statuses=arguments.good_statuses)
 
 
 def extend_dimensions(arguments: Arguments) -> None:
@@ -76,14 +82,18 @@ def extend_dimensions(arguments: Arguments) -> None:
     warehouse = _open(arguments.warehouse)
     export = read_parts(warehouse.spark, EXPORT, [arguments.export])
     members = dimensions.extend_dimensions(warehouse.star(), export, warehouse)
-    members.where("is_new").show(SHOWN_ROWS, truncate=False)
+    _show_or_save(members.where("is_new"), arguments.output)
 
 
 def check_csv(arguments: Arguments) -> None:
     """Show the faults and repeated keys in a folder of CSV files, without loading them."""
     with csv_files.open_delivery(build_session(), arguments.folder, required=[FACT]) as delivery:
-        delivery_checks.column_violations(delivery.fact_lines, FACT).show(SHOWN_ROWS, False)
-        delivery_checks.duplicate_keys(delivery).show(SHOWN_ROWS, False)
+        findings = {
+            "column_violations": delivery_checks.column_violations(delivery.fact_lines, FACT),
+            "duplicate_keys": delivery_checks.duplicate_keys(delivery),
+        }
+        for name, rows in findings.items():
+            _show_or_save(rows, arguments.output and f"{arguments.output}/{name}.parquet")
 
 
 def load_csv(arguments: Arguments) -> None:
@@ -96,7 +106,7 @@ def check_feed(arguments: Arguments) -> None:
     """Show which columns of the stored loans a feed in Parquet would change, without merging it."""
     warehouse = _open(arguments.warehouse)
     rows = read_parts(warehouse.spark, FEED, [arguments.feed])
-    previews.feed_change_summary(warehouse.read(FACT), rows).show(SHOWN_ROWS, truncate=False)
+    _show_or_save(previews.feed_change_summary(warehouse.read(FACT), rows), arguments.output)
 
 
 def merge_feed(arguments: Arguments) -> None:
@@ -104,12 +114,12 @@ def merge_feed(arguments: Arguments) -> None:
     warehouse = _open(arguments.warehouse)
     rows = read_parts(warehouse.spark, FEED, [arguments.feed])
     merge = feed.insert_new_loans if arguments.insert_only else feed.upsert_latest
-    merge(warehouse.read(FACT), rows, warehouse)
+    merge(warehouse, rows, warehouse)
     warehouse.read("feed_report").show()
 
 
 def bucket_loans(arguments: Arguments) -> None:
-    """Keep the fact table bucketed by loan from now on, so that merges needn't shuffle it."""
+    """Choose the number of buckets that the fact table is kept in."""
     _open(arguments.warehouse).bucket_loans(arguments.count)
 
 
@@ -124,8 +134,8 @@ def list_replaced(arguments: Arguments) -> None:
 def repair_labels(arguments: Arguments) -> None:
     """Repair the garbled dashes in the debt and income bands."""
     warehouse = _open(arguments.warehouse)
-    repair.repair_band_labels(warehouse.read(FACT), warehouse, arguments.dash)
-    warehouse.read("label_counts").show(SHOWN_ROWS, truncate=False)
+    repair.repair_band_labels(warehouse, warehouse, arguments.dash)
+    _show_or_save(warehouse.read("label_counts"), arguments.output)
 
 
 def reclassify(arguments: Arguments) -> None:
@@ -168,7 +178,9 @@ def export_database(arguments: Arguments) -> None:
     warehouse = _open(arguments.warehouse)
     login = {"user": arguments.user, "password": os.environ.get("LENDKIT_DATABASE_PASSWORD")}
     properties = {name: value for name, value in login.items() if value}
-    Database(warehouse.spark, arguments.url, properties).load_star(warehouse.star()).show()
+    limits = LoadLimits(arguments.max_connections, arguments.batch_size, arguments.rows_per_commit)
+    database = Database(warehouse.spark, arguments.url, properties, limits)
+    database.load_star(warehouse.star(), arguments.with_detail).show()
 
 
 def stream_csv(arguments: Arguments) -> None:
@@ -194,6 +206,13 @@ def _open(folder: str) -> Warehouse:
     return Warehouse(build_session(), folder)
 
 
+def _show_or_save(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendkit", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -209,10 +228,11 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", run_query, "warehouse")
     query.add_argument("name", choices=catalog.all_queries(), metavar="name")
     query.add_argument("--parameters", type=json.loads, default={}, help="as a JSON object")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     command("sql", run_sql, "warehouse", "statement")
 
-    command("build", build_star, "export", "warehouse")
+    command("build", build_star, "export", "warehouse").add_argument(
+        "--good-statuses", nargs="+", default=GOOD_STATUSES, help="those that aren't at risk"
+    )
     command("extend-dimensions", extend_dimensions, "export", "warehouse")
     command("check-csv", check_csv, "folder")
     command("load-csv", load_csv, "folder", "warehouse")
@@ -231,11 +251,21 @@ def _parser() -> argparse.ArgumentParser:
         "--at-risk", action=argparse.BooleanOptionalAction, required=True
     )
 
+    command("publish-views", publish_views, "warehouse")
     command("publish-reports", publish_reports, "warehouse", "target")
     command("fit-models", fit_models, "warehouse", "target")
     command("score-feed", score_feed, "feed", "warehouse", "models")
     command("export-csv", export_csv, "warehouse", "folder")
-    command("export-database", export_database, "warehouse", "url").add_argument("--user")
+    export = command("export-database", export_database, "warehouse", "url")
+    export.add_argument("--user")
+    export.add_argument("--with-detail", action="store_true", help="add the flat loan detail")
+    for name, default in vars(LoadLimits()).items():
+        export.add_argument(f"--{name.replace('_', '-')}", type=int, default=default)
+
+    for name in ("query", "sql", "extend-dimensions", "check-csv", "check-feed", "repair-labels"):
+        commands.choices[name].add_argument(
+            "--output", help=f"a new folder for the whole result; else {SHOWN_ROWS} rows are shown"
+        )
 
     streams = [
         command("stream-csv", stream_csv, "folder", "target"),

@@ -1,5 +1,6 @@
 """The values that are derived for each loan and each status."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ from lendkit.functions.decimals import cents, clamp
 from lendkit.functions.text import first_number, folded
 from lendkit.schema import FACT
 
-GOOD_STATUS = "current"
+GOOD_STATUSES = ("Current",)
 HOMEOWNER_TYPES = ("Own", "Mortgage")
 LARGEST_RATIO = Decimal("9999.99")
 
@@ -74,6 +75,6 @@ def risk_columns(at_risk: Column) -> dict[str, Column]:
     }
 
 
-def is_risky_status(status: Column | str) -> Column:
-    """The rule for a status seen for the first time: all but Current are at risk."""
-    return folded(status) != GOOD_STATUS
+def is_risky_status(status: Column | str, good: Sequence[str] = GOOD_STATUSES) -> Column:
+    """The rule for a status seen for the first time: all but the good ones are at risk."""
+    return ~folded(status).isin([folded(F.lit(label)) for label in good])

@@ -1,10 +1,13 @@
 """Turning the flat loan export into a star."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendkit.functions.bands import STORED_BANDS, Bands
 from lendkit.functions.conditions import broken_constraint
-from lendkit.functions.loans import is_sub_grade, month_key, term_and_tenure
+from lendkit.functions.loans import GOOD_STATUSES, is_sub_grade, month_key, term_and_tenure
 from lendkit.functions.text import first_number, folded
 from lendkit.operators.concurrency import map_concurrently, run_concurrently
 from lendkit.operators.joins import broadcast_if_small
@@ -17,12 +20,19 @@ from lendkit.star import Star
 
 
 def build_star(
-    export: DataFrame, target: Warehouse, cap_percentile: float = derive.INCOME_CAP_PERCENTILE
+    export: DataFrame,
+    target: Warehouse,
+    cap_percentile: float = derive.INCOME_CAP_PERCENTILE,
+    good_statuses: Sequence[str] = GOOD_STATUSES,
+    bands: Sequence[Bands] = (),
 ) -> Star:
     """Publish the five dimensions and the fact table built from the export's valid loans.
 
     A loan's first valid row counts. Invalid rows go to ``rejected_export_rows`` with a reason.
     A new label renumbers the keys, which is why all tables are replaced together.
+
+    All but the ``good_statuses`` count as at risk. ``bands`` take the place of the usual ones of
+    the same name.
     """
     invalid = F.col("reject_reason").isNotNull()
     screened = screen_export(export).withColumn(
@@ -34,13 +44,15 @@ def build_star(
         loans = rows.where(~invalid)
         written, cap, _ = run_concurrently(
             target.spark,
-            lambda: _write_dimensions(loans, snapshot),
+            lambda: _write_dimensions(loans, good_statuses, snapshot),
             lambda: derive.income_cap(loans, cap_percentile),
             lambda: snapshot.write("rejected_export_rows", rows.where(invalid).hint("rebalance")),
         )
-        described = derive.with_bands(_with_keys(loans, written).withColumns(term_and_tenure()))
-        fact = derive.with_capped_income_and_ratios(described, cap)
-        snapshot.write(FACT.name, fact.selectExpr(*FACT.columns))
+        described = _with_keys(loans, written).withColumns(term_and_tenure())
+        banded = derive.with_bands(described, [*STORED_BANDS, *bands])
+        fact = derive.with_capped_income_and_ratios(banded, cap).selectExpr(*FACT.columns)
+        buckets = target.buckets_for_new_loans()
+        snapshot.write(FACT.name, buckets.spread(fact), buckets)
     return target.star()
 
 
@@ -57,8 +69,10 @@ def screen_export(export: DataFrame) -> DataFrame:
     return trimmed.withColumn("reject_reason", F.coalesce(broken_constraint(EXPORT), implausible))
 
 
-def _write_dimensions(loans: DataFrame, snapshot: Snapshot) -> dict[Table, DataFrame]:
-    members = dimensions.label_dimensions(loans)
+def _write_dimensions(
+    loans: DataFrame, good_statuses: Sequence[str], snapshot: Snapshot
+) -> dict[Table, DataFrame]:
+    members = dimensions.label_dimensions(loans, good_statuses)
     built = {
         DATE: dimensions.date_dimension(loans),
         GRADE: dimensions.grade_dimension(loans),

@@ -3,10 +3,18 @@
 Each dimension comes with ``export_rows``, the number of rows behind a member.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendkit.functions.loans import is_risky_status, is_sub_grade, month_key, risk_columns
+from lendkit.functions.loans import (
+    GOOD_STATUSES,
+    is_risky_status,
+    is_sub_grade,
+    month_key,
+    risk_columns,
+)
 from lendkit.functions.text import folded
 from lendkit.operators.concurrency import map_concurrently
 from lendkit.operators.lineage import materialize
@@ -57,13 +65,13 @@ def grade_dimension(export: DataFrame) -> DataFrame:
     )
 
 
-def label_dimensions(export: DataFrame) -> DataFrame:
+def label_dimensions(export: DataFrame, good_statuses: Sequence[str] = GOOD_STATUSES) -> DataFrame:
     """The members of the three label dimensions, keyed from 1 in order of their lower-cased label.
 
     ``dimension`` names the label's column. Only statuses have ``is_risk`` and ``risk_label``.
     """
     members = number_in_order(_labels_in(export), "dimension", ["folded"], "member_key")
-    at_risk = F.when(F.col("dimension") == STATUS.label, is_risky_status("label"))
+    at_risk = F.when(F.col("dimension") == STATUS.label, is_risky_status("label", good_statuses))
     return members.withColumns(risk_columns(at_risk)).select(
         "dimension", "member_key", "label", "is_risk", "risk_label", "export_rows"
     )

@@ -1,26 +1,25 @@
 """Applying the loan feed to the fact table, between full refreshes.
 
 Both merges publish the new fact table together with ``rejected_feed_rows`` and a one-row
-``feed_report``. Beside its 31 columns, the fact table gets the ``feed_id`` that each loan was taken
-from and its ``outcome``: 'kept', 'updated' or 'inserted'. Applying a feed twice changes no loan.
+``feed_report``. Beside its 31 columns, each loan has the version of the feed row that it was last
+taken from, and the ``outcome`` of the merge: 'kept', 'updated' or 'inserted'. Applying a feed twice
+changes no loan, and upserting several gives the same table in any order.
 
-The feed is first cut down to one row per loan and staged, which gives it a known size. The stored
-loans are then copied without a shuffle if those ids can be broadcast, or if the table is bucketed.
+The feed is cut down to one row per loan and brought to the buckets of the stored loans, which are
+read once and not shuffled. A table that isn't bucketed yet becomes so with its first merge.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendkit.functions.conditions import broken_constraint
 from lendkit.operators.concurrency import run_concurrently
-from lendkit.operators.lineage import staged
-from lendkit.operators.ranking import first_per_key
+from lendkit.operators.ranking import Order, first_per_key
 from lendkit.operators.stacking import stack
-from lendkit.schema import FACT, FEED, Table
-from lendkit.sources.warehouse import Snapshot, Warehouse
-
-# A loan's newest state is its row with the highest values in these columns.
-VERSION_COLUMNS = ("extracted_at", "received_at", "feed_id")
+from lendkit.schema import FACT, FEED, VERSION_COLUMNS, VERSIONED_FACT, Table
+from lendkit.sources.warehouse import Warehouse
 
 
 def newest_first() -> list[Column]:
@@ -41,56 +40,73 @@ def newest_states(feed: DataFrame) -> DataFrame:
     return first_per_key(valid, "loan_id", newest_first())
 
 
-def insert_new_loans(fact: DataFrame, feed: DataFrame, target: Warehouse) -> DataFrame:
+def insert_new_loans(source: Warehouse, feed: DataFrame, target: Warehouse) -> DataFrame:
     """Add each unknown loan as it was first received. Stored loans never change."""
-    valid, rejected = split_feed(feed, rules=FACT)
-    first_received = first_per_key(valid, "loan_id", ["received_at", "feed_id"])
-    with target.publish("feed_insert") as snapshot, staged(first_received) as delivered:
-        new = delivered.join(_stored_ids(fact, delivered), "loan_id", "left_anti")
-        return _write(snapshot, feed, fact, _marked(new, "inserted"), rejected)
+    policy = _Policy("feed_insert", FACT, ["received_at", "feed_id"], replaces="false")
+    return _merge(source, feed, target, policy)
 
 
-def upsert_latest(fact: DataFrame, feed: DataFrame, target: Warehouse) -> DataFrame:
-    """Replace or add each delivered loan with its newest state, however late that arrived."""
-    _, rejected = split_feed(feed)
-    with target.publish("feed_upsert") as snapshot, staged(newest_states(feed)) as delivered:
-        kept = fact.join(delivered, "loan_id", "left_anti")
-        restated = _marked(_stored_ids(fact, delivered), "updated")
-        changed = delivered.join(restated, "loan_id", "left").fillna({"outcome": "inserted"})
-        return _write(snapshot, feed, kept, changed, rejected)
+def upsert_latest(source: Warehouse, feed: DataFrame, target: Warehouse) -> DataFrame:
+    """Replace or add each delivered loan with its newest state, however late that arrived.
 
+    A stored state stays only if an earlier merge took it from a newer row.
+    """
 
-def _stored_ids(fact: DataFrame, delivered: DataFrame) -> DataFrame:
-    return fact.select("loan_id").join(delivered, "loan_id", "left_semi")
+    def version(side: str) -> str:
+        return ", ".join(f"{side}.{column}" for column in VERSION_COLUMNS)
 
+    is_no_older = f"({version('delivered')}) >= ({version('stored')})"
+    return _merge(source, feed, target, _Policy("feed_upsert", FEED, newest_first(), is_no_older))
 
-def _write(
-    snapshot: Snapshot, feed: DataFrame, kept: DataFrame, changed: DataFrame, rejected: DataFrame
-) -> DataFrame:
-    parts = [
-        kept.selectExpr(*FACT.columns, "bigint(NULL) AS feed_id", "'kept' AS outcome"),
-        changed.selectExpr(*FACT.columns, "feed_id", "outcome"),
-    ]
-    fact, set_aside = run_concurrently(
-        feed.sparkSession,
-        lambda: snapshot.write(FACT.name, *parts),
-        lambda: snapshot.write("rejected_feed_rows", rejected),
+
+class _Policy(NamedTuple):
+    """Which rows are valid, which of a loan's comes first, and when it replaces the stored one."""
+
+    job: str
+    rules: Table
+    order: Order
+    replaces: str
+
+
+def _merge(source: Warehouse, feed: DataFrame, target: Warehouse, policy: _Policy) -> DataFrame:
+    valid, rejected = split_feed(feed, policy.rules)
+    buckets = source.loan_buckets() or target.buckets_for_new_loans()
+    stored = buckets.spread(source.read(VERSIONED_FACT)).alias("stored")
+    delivered = buckets.spread(first_per_key(valid, FACT.key, policy.order)).alias("delivered")
+    outcome = f"""CASE
+        WHEN stored.loan_id IS NULL THEN 'inserted'
+        WHEN delivered.loan_id IS NOT NULL AND {policy.replaces} THEN 'updated'
+        ELSE 'kept' END"""
+    chosen = [f"if(outcome = 'kept', stored.{x}, delivered.{x}) AS {x}" for x in stored.columns]
+    merged = (
+        stored.join(delivered, F.expr("stored.loan_id = delivered.loan_id"), "full")
+        .withColumn("outcome", F.expr(outcome))
+        .selectExpr(*chosen, "outcome")
     )
-    snapshot.write("feed_report", _report(feed, fact, set_aside))
+    with target.publish(policy.job) as snapshot:
+        fact, set_aside = run_concurrently(
+            target.spark,
+            lambda: snapshot.write(FACT.name, merged, buckets),
+            lambda: snapshot.write("rejected_feed_rows", rejected),
+        )
+        snapshot.write("feed_report", _report(feed, fact, set_aside))
     return fact
 
 
 def _report(feed: DataFrame, fact: DataFrame, rejected: DataFrame) -> DataFrame:
-    """What became of the feed's rows, with exact repeats counted once."""
+    """What became of the feed's rows, with exact repeats counted once.
+
+    It reads one column of each table, and so counts what was really written.
+    """
     deliveries = feed.select("feed_id").distinct()
-    outcomes = stack([_marked(deliveries, "read"), _marked(rejected, "rejected"), fact])
+    outcomes = [_marked(deliveries, "read"), _marked(rejected, "rejected"), fact.select("outcome")]
     counts = [
         F.count_if(F.col("outcome") == outcome).alias(f"rows_{outcome}")
         for outcome in ("read", "inserted", "updated", "rejected")
     ]
     ignored = F.expr("rows_read - rows_inserted - rows_updated - rows_rejected")
-    return outcomes.agg(*counts).withColumn("rows_ignored", ignored)
+    return stack(outcomes).agg(*counts).withColumn("rows_ignored", ignored)
 
 
 def _marked(rows: DataFrame, outcome: str) -> DataFrame:
-    return rows.withColumn("outcome", F.lit(outcome))
+    return rows.select(F.lit(outcome).alias("outcome"))

@@ -6,7 +6,7 @@ shared folder.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendkit.functions.bands import STORED_BANDS, Bands
@@ -16,7 +16,7 @@ from lendkit.schema import DIMENSIONS, EXPORT, FACT, FACT_LINES, FEED, STATUS
 from lendkit.session import new_folder
 from lendkit.sources.csv_files import open_delivery
 from lendkit.sources.csv_parsing import typed_rows
-from lendkit.sources.database import Database, embedded_database
+from lendkit.sources.database import Database, LoadLimits, embedded_database
 from lendkit.sources.warehouse import Warehouse, open_target, read_star, read_table
 
 
@@ -107,31 +107,41 @@ def star_database_load(
     folder: str,
     url: str | None = None,
     properties: Mapping[str, str] | None = None,
+    with_detail: bool = False,
+    max_connections: int = LoadLimits.max_connections,
+    batch_size: int = LoadLimits.batch_size,
+    rows_per_commit: int = LoadLimits.rows_per_commit,
 ) -> DataFrame:
     """Copy the star to the database at a JDBC URL, and return its control totals from there.
 
     Without a URL the load is rehearsed on an embedded database that only this process sees.
     """
     star = read_star(spark, folder)
+    limits = LoadLimits(max_connections, batch_size, rows_per_commit)
     if url:
-        return Database(spark, url, properties).load_star(star)
-    with embedded_database(spark) as database:
-        return database.load_star(star)
+        return Database(spark, url, properties, limits).load_star(star, with_detail)
+    with embedded_database(spark, limits) as database:
+        return database.load_star(star, with_detail)
 
 
 def feed_insert_ignore(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the fact table with the feed's new loans added, and list all its loans."""
     source = Warehouse(spark, folder)
-    fact = feed.insert_new_loans(source.read(FACT), source.read(FEED), open_target(spark, target))
+    fact = feed.insert_new_loans(source, source.read(FEED), open_target(spark, target))
     return fact.select(
-        "loan_id", "feed_id", "date_key", "status_key", "loan_amnt", "total_pymnt", "out_prncp"
+        "loan_id", _applied_row(), "date_key", "status_key", "loan_amnt", "total_pymnt", "out_prncp"
     )
 
 
 def feed_upsert_latest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the fact table with each loan in its newest state, and list what happened to each."""
     source = Warehouse(spark, folder)
-    fact = feed.upsert_latest(source.read(FACT), source.read(FEED), open_target(spark, target))
+    fact = feed.upsert_latest(source, source.read(FEED), open_target(spark, target))
     return fact.select(
-        "loan_id", "outcome", "feed_id", "status_key", "total_pymnt", "out_prncp", "revol_util"
+        "loan_id", "outcome", _applied_row(), "status_key", "total_pymnt", "out_prncp", "revol_util"
     )
+
+
+def _applied_row() -> Column:
+    """The ``feed_id`` that a loan was taken from in this merge, rather than in an earlier one."""
+    return F.when(F.col("outcome") != "kept", F.col("feed_id")).alias("feed_id")

@@ -11,7 +11,8 @@ from lendkit.operators.lineage import staged
 from lendkit.operators.ranking import first_per_key
 from lendkit.operators.stacking import literal_rows, stack
 from lendkit.quality.star_checks import load_sanity_check, row_count_column
-from lendkit.schema import STAR_TABLES, Table
+from lendkit.schema import FACT, STAR_TABLES, Table
+from lendkit.sources.buckets import Buckets
 from lendkit.sources.csv_files import PARTS, Delivery
 from lendkit.sources.csv_parsing import reject_reason
 from lendkit.sources.warehouse import Snapshot, Warehouse
@@ -51,7 +52,7 @@ def full_refresh(delivery: Delivery, target: Warehouse) -> DataFrame:
         screened = map_concurrently(target.spark, stage, PARTS)
         loaded = {}
         for tables, lines in screened.items():
-            loaded |= _load(lines, tables, snapshot)
+            loaded |= _load(lines, tables, snapshot, target.buckets_for_new_loans())
 
         outcomes = stack(screened.values()).select(*_OUTCOME_COLUMNS)
         rejected = outcomes.where(F.col("reject_reason").isNotNull())
@@ -72,13 +73,18 @@ def _screen(parsed: DataFrame, tables: Sequence[Table]) -> DataFrame:
     )
 
 
-def _load(lines: DataFrame, tables: Sequence[Table], snapshot: Snapshot) -> dict[Table, DataFrame]:
+def _load(
+    lines: DataFrame, tables: Sequence[Table], snapshot: Snapshot, loan_buckets: Buckets
+) -> dict[Table, DataFrame]:
     def load(table: Table) -> DataFrame:
         valid = lines.where((F.col("table_name") == table.name) & F.col("reject_reason").isNull())
         rows = first_per_key(valid, table.key, FILE_ORDER)
         if table.label:
             rows = first_per_key(rows, [F.lower(table.label)], FILE_ORDER)
-        return snapshot.write(table.name, rows.selectExpr(*table.columns))
+        rows = rows.selectExpr(*table.columns)
+        if table == FACT:
+            return snapshot.write(FACT.name, loan_buckets.spread(rows), loan_buckets)
+        return snapshot.write(table.name, rows)
 
     return map_concurrently(lines.sparkSession, load, tables)
 

@@ -27,9 +27,9 @@ def set_up_warehouse(spark: SparkSession, source: str, target: str) -> DataFrame
 
     published = Warehouse(spark, target)
     verify_load(published)
-    star = published.star()
-    publish_views(star)
-    return star.totals("grade", "grade_num", matching=(GRADE, STATUS)).select(
+    publish_views(published)
+    by_grade = published.star().totals("grade", "grade_num", matching=(GRADE, STATUS))
+    return by_grade.select(
         "grade",
         "grade_num",
         "loan_count",

@@ -78,8 +78,7 @@ def band_label_repair(
     spark: SparkSession, folder: str, dash: str = "-", target: str | None = None
 ) -> DataFrame:
     """Write the fact table with its debt and income bands repaired, and list the loans' labels."""
-    fact = read_table(spark, folder, FACT)
-    repaired = repair.repair_band_labels(fact, open_target(spark, target), dash)
+    repaired = repair.repair_band_labels(Warehouse(spark, folder), open_target(spark, target), dash)
     return repaired.select("loan_id", *BAND_COLUMNS, "changed")
 
 
@@ -90,8 +89,8 @@ def remap_dti_labels_in_detail(
     target: str | None = None,
 ) -> DataFrame:
     """Write the fact table with known bad debt bands replaced in the loans that dashboards see."""
-    star = read_star(spark, folder)
-    updated = repair.remap_labels_in_detail(star, open_target(spark, target), "dti_band", mapping)
+    source = Warehouse(spark, folder)
+    updated = repair.remap_labels_in_detail(source, open_target(spark, target), "dti_band", mapping)
     return updated.select("loan_id", "dti_band", "changed")
 
 
@@ -104,9 +103,9 @@ def update_first_matching_loan(
     target: str | None = None,
 ) -> DataFrame:
     """Write the fact table with one loan's label changed as a trial, and count its labels."""
-    fact, condition = read_table(spark, folder, FACT), F.col(column).startswith(prefix)
+    source, condition = Warehouse(spark, folder), F.col(column).startswith(prefix)
     warehouse = open_target(spark, target)
-    updated = repair.update_first_match(fact, warehouse, condition, {column: value})
+    updated = repair.update_first_match(source, warehouse, condition, {column: value})
     return updated.groupBy(column).agg(
         F.count("*").alias("loan_count"), F.min("loan_id").alias("first_loan_id")
     )

@@ -1,8 +1,8 @@
 """Corrections to stored labels and flags.
 
 Each publishes a corrected copy of one table to ``target`` and leaves its source as it was. The
-target may be the warehouse that the source was read from. A corrected fact table has the extra
-column ``changed``, which marks the loans that were touched.
+target may be the warehouse that the source was read from. A corrected fact table keeps its buckets
+and its loans' versions, and has the extra column ``changed``, which marks the loans it touched.
 """
 
 from collections.abc import Mapping
@@ -19,8 +19,8 @@ from lendkit.operators.joins import broadcast_if_small
 from lendkit.operators.stacking import stack
 from lendkit.quality.star_checks import label_counts
 from lendkit.reports.figures import at_risk_pct, count_where, percent_of, sum_where
-from lendkit.schema import FACT, GRADE, STATUS
-from lendkit.sources.warehouse import Warehouse
+from lendkit.schema import FACT, GRADE, STATUS, VERSIONED_FACT
+from lendkit.sources.warehouse import Snapshot, Warehouse
 from lendkit.star import Star, matches_all
 
 # Debt bands whose dash was garbled and ends in a straight quote, and their hyphenated forms.
@@ -31,7 +31,7 @@ GARBLED_DTI_LABELS = {
 }
 
 
-def repair_band_labels(fact: DataFrame, target: Warehouse, dash: str = "-") -> DataFrame:
+def repair_band_labels(source: Warehouse, target: Warehouse, dash: str = "-") -> DataFrame:
     """Put ``dash`` in place of garbled dashes in ``dti_band`` and respell ``income_band`` with it.
 
     The loans per label before and after are published as ``label_counts``. If these show that the
@@ -43,8 +43,9 @@ def repair_band_labels(fact: DataFrame, target: Warehouse, dash: str = "-") -> D
         "dti_band": replace_each(F.col("dti_band"), GARBLED_DASHES, dash),
         "income_band": respell_by_prefix(F.col("income_band"), spellings),
     }
+    fact = source.read(VERSIONED_FACT)
     with target.publish("repair_band_labels") as snapshot:
-        repaired = snapshot.write(FACT.name, _updated(fact, labels))
+        repaired = _write_updated(fact, labels, source, snapshot)
         counts = stack(
             label_counts(rows, list(labels)).withColumn("stage", F.lit(stage))
             for stage, rows in {"before": fact, "after": repaired}.items()
@@ -54,7 +55,7 @@ def repair_band_labels(fact: DataFrame, target: Warehouse, dash: str = "-") -> D
 
 
 def remap_labels_in_detail(
-    star: Star,
+    source: Warehouse,
     target: Warehouse,
     column: str = "dti_band",
     mapping: Mapping[str, str] = GARBLED_DTI_LABELS,
@@ -63,22 +64,26 @@ def remap_labels_in_detail(
     label = F.col(column)
     replacements = [F.when(matches_all() & (label == old), new) for old, new in mapping.items()]
     remapped = {column: F.coalesce(*replacements, label)}
-    return target.replace(FACT.name, _updated(star.look_up(star.fact), remapped))
+    loans = source.star().look_up(source.read(VERSIONED_FACT))
+    with target.publish("remap_labels") as snapshot:
+        return _write_updated(loans, remapped, source, snapshot)
 
 
 def update_first_match(
-    fact: DataFrame, target: Warehouse, condition: Column, values: Mapping[str, object]
+    source: Warehouse, target: Warehouse, condition: Column, values: Mapping[str, object]
 ) -> DataFrame:
     """Set the values in just one loan that meets the condition, to try out a bulk update.
 
     It is the one with the lowest ``loan_id``, so a retry picks the same loan.
     """
+    fact = source.read(VERSIONED_FACT)
     chosen = F.col("loan_id") == fact.where(condition).agg(F.min("loan_id")).first()[0]
     changes = {
         name: F.when(chosen, F.lit(value).cast(FACT.field(name).type)).otherwise(F.col(name))
         for name, value in values.items()
     }
-    return target.replace(FACT.name, _updated(fact, changes))
+    with target.publish("update_first_match") as snapshot:
+        return _write_updated(fact, changes, source, snapshot)
 
 
 def reclassify_status(star: Star, target: Warehouse, status: str, at_risk: bool) -> DataFrame:
@@ -140,9 +145,13 @@ def repaired_band_risk(star: Star) -> DataFrame:
     )
 
 
-def _updated(loans: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
+def _write_updated(
+    loans: DataFrame, changes: Mapping[str, Column], source: Warehouse, snapshot: Snapshot
+) -> DataFrame:
     changed = any_of(~value.eqNullSafe(F.col(name)) for name, value in changes.items())
-    return loans.withColumns({**changes, "changed": changed}).selectExpr(*FACT.columns, "changed")
+    updated = loans.withColumns({**changes, "changed": changed})
+    rows, buckets = updated.selectExpr(*VERSIONED_FACT.columns, "changed"), source.loan_buckets()
+    return snapshot.write(FACT.name, buckets.spread(rows) if buckets else rows, buckets)
 
 
 def _check_loans_kept(counts: DataFrame) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendkit.reports import borrowers, movements, pack, repayment, risk, underwriting, views
 from lendkit.schema import FEED
-from lendkit.sources.warehouse import open_target, read_star, read_table
+from lendkit.sources.warehouse import Warehouse, open_target, read_star, read_table
 
 
 def portfolio_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,9 +195,9 @@ def risk_driver_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the seven SQL views, and show how many loans each covers and leaves out."""
-    star = read_star(spark, folder)
-    views.publish_views(star)
-    return views.view_coverage(star)
+    warehouse = Warehouse(spark, folder)
+    views.publish_views(warehouse)
+    return views.view_coverage(warehouse.star())
 
 
 def analysis_report_pack(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

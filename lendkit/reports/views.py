@@ -1,44 +1,176 @@
-"""The seven report views that analysts query with SQL."""
+"""The seven report views that analysts query with SQL.
 
-from collections.abc import Callable
-from typing import NamedTuple
+They are permanent views in Spark's catalog, and so are stated in SQL. Each gives the rows of the
+report that it is named after.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendkit.functions.bands import DTI_BANDS, INCOME_BANDS, Bands
+from lendkit.functions.decimals import exact_sum_sql, quotient_sql
 from lendkit.operators.concurrency import map_concurrently
-from lendkit.reports import borrowers, repayment, risk
-from lendkit.schema import STAR_TABLES
-from lendkit.star import Star
+from lendkit.schema import (
+    DATE,
+    DIMENSIONS,
+    FACT,
+    GRADE,
+    OWNERSHIP,
+    PURPOSE,
+    STAR_TABLES,
+    STATUS,
+    Table,
+)
+from lendkit.sources.warehouse import Warehouse
+from lendkit.star import DETAIL_COLUMNS, ISSUE_COLUMNS, Star
+
+
+@dataclass(frozen=True)
+class View:
+    """The SQL of each column, over the loans that match the dimensions.
+
+    ``loans`` is the SQL for how many loans one of the view's rows stands for.
+    """
+
+    dimensions: tuple[Table, ...]
+    columns: Mapping[str, str]
+    groups: str | None = None
+    order: str | None = None
+    loans: str = "loan_count"
+
+    def statement(self, database: str) -> str:
+        columns = ", ".join(f"{sql} AS {name}" for name, sql in self.columns.items())
+        joins = " ".join(f"JOIN {database}.{x.name} USING ({x.key})" for x in self.dimensions)
+        rows = f"SELECT {columns} FROM {database}.{FACT.name} {joins}"
+        if not self.groups:
+            return rows
+        return f"{rows} GROUP BY {self.groups} ORDER BY {self.order or self.groups}"
+
+
+def _same(*names: str) -> dict[str, str]:
+    return dict(zip(names, names))
 
 
-class View(NamedTuple):
-    """A view's definition, and the SQL for how many loans one of its rows stands for."""
+def _mean(amount: str, places: int = 2) -> str:
+    return quotient_sql(exact_sum_sql(amount), "count(*)", places)
 
-    rows: Callable[[Star], DataFrame]
-    loans: str
 
+def _dollars(amount: str) -> str:
+    return f"CAST({exact_sum_sql(amount)} AS decimal(22,0))"
+
+
+def _rank(bands: Bands) -> str:
+    ranks = " ".join(f"WHEN '{label}' THEN {rank}" for rank, label in enumerate(bands.labels, 1))
+    return f"CASE {bands.name} {ranks} ELSE {len(bands.labels) + 1} END"
+
+
+_AT_RISK_PCT = quotient_sql("sum(is_risk) * 100", "count(*)")
+_RISK = {"loan_count": "count(*)", "at_risk_count": "sum(is_risk)", "at_risk_pct": _AT_RISK_PCT}
 
 VIEWS = {
-    "vw_risk_by_grade": View(risk.risk_by_grade, "loan_count"),
-    "vw_risk_by_purpose": View(risk.risk_by_purpose, "loan_count"),
-    "vw_risk_by_dti": View(risk.risk_by_dti, "loan_count"),
-    "vw_borrower_profile": View(borrowers.borrower_profile, "borrower_count"),
-    "vw_repayment_by_grade": View(repayment.repayment_by_grade, "loan_count"),
-    "vw_repayment_by_quarter": View(repayment.repayment_by_quarter, "loan_count"),
-    "vw_loan_detail": View(Star.detail, "1"),
+    "vw_risk_by_grade": View(
+        (GRADE, STATUS),
+        {
+            **_same("grade", "grade_num"),
+            **_RISK,
+            "avg_int_rate": _mean("int_rate"),
+            "avg_dti": _mean("dti"),
+            "avg_loan_amnt": _mean("loan_amnt"),
+            "total_loan_amnt": _dollars("loan_amnt"),
+        },
+        groups="grade_num, grade",
+    ),
+    "vw_risk_by_purpose": View(
+        (PURPOSE, STATUS),
+        {
+            **_same("purpose"),
+            **_RISK,
+            "avg_int_rate": _mean("int_rate"),
+            "total_loan_amnt": _dollars("loan_amnt"),
+            "risk_rank": f"row_number() OVER (ORDER BY {_AT_RISK_PCT} DESC, purpose)",
+        },
+        groups="purpose",
+        order="loan_count DESC, purpose",
+    ),
+    "vw_risk_by_dti": View(
+        (STATUS,),
+        {**_same("dti_band"), "sort_order": _rank(DTI_BANDS), **_RISK, "avg_dti": _mean("dti")},
+        groups="dti_band",
+        order="sort_order, dti_band",
+    ),
+    "vw_borrower_profile": View(
+        (OWNERSHIP, STATUS),
+        {
+            **_same("income_band"),
+            "sort_order": _rank(INCOME_BANDS),
+            **_same("home_ownership"),
+            "borrower_count": "count(*)",
+            "avg_annual_inc": _mean("annual_inc_capped", 0),
+            "avg_loan_amnt": _mean("loan_amnt", 0),
+            "avg_loan_to_inc_pct": _mean("loan_to_income_pct", 1),
+            "at_risk_pct": _AT_RISK_PCT,
+        },
+        groups="income_band, home_ownership",
+        order="sort_order, home_ownership, income_band",
+        loans="borrower_count",
+    ),
+    "vw_repayment_by_grade": View(
+        (GRADE,),
+        {
+            **_same("grade", "grade_num"),
+            "loan_count": "count(*)",
+            "total_originated": _dollars("loan_amnt"),
+            "total_paid": exact_sum_sql("total_pymnt"),
+            "total_interest_earned": exact_sum_sql("total_rec_int"),
+            "total_principal_received": exact_sum_sql("total_rec_prncp"),
+            "total_outstanding": exact_sum_sql("out_prncp"),
+            "total_recoveries": exact_sum_sql("recoveries"),
+            "avg_repayment_progress": _mean("repayment_progress_pct"),
+        },
+        groups="grade_num, grade",
+    ),
+    "vw_repayment_by_quarter": View(
+        (DATE,),
+        {
+            **_same("quarter_label", "year", "quarter_num"),
+            "loan_count": "count(*)",
+            "total_originated": _dollars("loan_amnt"),
+            "total_payments_received": exact_sum_sql("total_pymnt"),
+            "interest_earned": exact_sum_sql("total_rec_int"),
+            "recoveries": exact_sum_sql("recoveries"),
+        },
+        groups="year, quarter_num, quarter_label",
+    ),
+    "vw_loan_detail": View(
+        DIMENSIONS,
+        _same(*DETAIL_COLUMNS) | {shown: stored for stored, shown in ISSUE_COLUMNS.items()},
+        loans="1",
+    ),
 }
 
 
-def publish_views(star: Star) -> None:
-    """Make the views over this star available to ``spark.sql``, replacing earlier ones."""
-    views = map_concurrently(star.fact.sparkSession, lambda name: VIEWS[name].rows(star), VIEWS)
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+def publish_views(warehouse: Warehouse, temporary: bool = False) -> None:
+    """Create or replace the views in the session's current database.
+
+    They show whatever a job that shares the catalog has last published to the warehouse. They serve
+    every session of that catalog, and last as long as it does: for good, with a metastore.
+    ``temporary`` views are this session's alone, and hide the lasting ones from it.
+    """
+    spark, database = warehouse.spark, warehouse.enter_in_catalog()
+    kind = "TEMPORARY VIEW" if temporary else "VIEW"
+
+    def create(name: str) -> None:
+        spark.catalog.dropTempView(name)
+        spark.sql(f"CREATE OR REPLACE {kind} {name} AS {VIEWS[name].statement(database)}")
+
+    map_concurrently(spark, create, VIEWS)
 
 
 def publish_tables(star: Star) -> None:
-    """Make the six tables themselves available to ``spark.sql`` under their names."""
+    """Make the six tables themselves available to this session's ``spark.sql``."""
     for table in STAR_TABLES:
         star.table(table).createOrReplaceTempView(table.name)
 

@@ -142,6 +142,12 @@ FEED = Table(
     ),
 )
 
+# A loan's newest state is its feed row with the highest values in these columns.
+VERSION_COLUMNS = ("extracted_at", "received_at", "feed_id")
+
+# The fact table as merges and repairs read it. A loan that no feed has touched has a null version.
+VERSIONED_FACT = Table(FACT.name, (*FACT.fields, *FEED.pick(*VERSION_COLUMNS)))
+
 # The origination system's flat export, with the constraints a row must meet to enter the star.
 EXPORT = Table(
     "loan_export",

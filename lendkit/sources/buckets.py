@@ -4,43 +4,72 @@ Spark knows bucketing only for catalog tables. A folder is therefore entered in
 external table for just as long as it takes to write or open it, and notes its own bucket count.
 """
 
+import os
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendkit.operators.stacking import stack
 from lendkit.schema import Table
+from lendkit.session import shuffle_partitions
 from lendkit.sources import files
 
 
-def bucket_count(spark: SparkSession, path: str) -> int | None:
-    """The number of buckets that the folder was written with; None for any other path."""
-    noted = files.names_in(spark, f"{path}/_buckets")
-    return int(noted[0]) if noted else None
-
-
-def write_bucketed(parts: Sequence[DataFrame], path: str, key: str, count: int) -> None:
-    """Write all parts to a new folder. Only those that aren't yet in these buckets are shuffled."""
-    rows = stack(part.repartition(count, key) for part in parts)
-    spark = rows.sparkSession
-    with _catalog_entry(spark) as entry:
-        writer = rows.write.bucketBy(count, key).sortBy(key)
-        writer.saveAsTable(entry, "parquet", path=files.full_path(spark, path))
-    files.create_file(spark, f"{path}/_buckets/{count}")
-
-
-def read_bucketed(spark: SparkSession, path: str, table: Table, count: int) -> DataFrame:
-    """The rows of a folder that :func:`write_bucketed` wrote with the same count."""
-    with _catalog_entry(spark) as entry:
-        spark.sql(
-            f"CREATE TABLE {entry} ({table.ddl}) USING parquet"
-            f" CLUSTERED BY ({table.key}) SORTED BY ({table.key}) INTO {count} BUCKETS"
-            " LOCATION :location",
-            {"location": files.full_path(spark, path)},
-        )
-        return spark.table(entry)
+@dataclass(frozen=True)
+class Buckets:
+    """A layout of so many buckets by the hash of a key, each sorted by that key."""
+
+    key: str
+    count: int
+
+    @classmethod
+    def usual(cls, spark: SparkSession, table: Table) -> "Buckets":
+        """As many as a shuffle has partitions, so that rows just grouped by key needn't move."""
+        return cls(table.key, shuffle_partitions(spark))
+
+    @classmethod
+    def of_folder(cls, spark: SparkSession, path: str, table: Table) -> "Buckets | None":
+        """The layout that a folder was written in; None if it isn't bucketed."""
+        noted = files.names_in(spark, f"{path}/_buckets")
+        return cls(table.key, int(noted[0])) if noted else None
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """The rows with one bucket per partition. Spark skips the shuffle if they already are."""
+        return rows.repartition(self.count, self.key)
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write to a new folder. Each task makes a file for every bucket that it has rows of."""
+        spark = rows.sparkSession
+        with _catalog_entry(spark) as entry:
+            writer = rows.write.bucketBy(self.count, self.key).sortBy(self.key)
+            writer.saveAsTable(entry, "parquet", path=files.full_path(spark, path))
+        files.create_file(spark, f"{path}/_buckets/{self.count}")
+
+    def read(self, spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
+        """The rows of folders in this layout, with their buckets known to the planner.
+
+        Several folders become one table, by a pattern. A union of their scans would not do:
+        Spark 4.1 takes it for bucketed without bringing the buckets together.
+        """
+        parent = os.path.commonprefix(paths).rpartition("/")[0]
+        names = ",".join(path.removeprefix(f"{parent}/") for path in paths)
+        location = f"{parent}/{{{names}}}" if len(paths) > 1 else paths[0]
+        with _catalog_entry(spark) as entry:
+            enter_in_catalog(spark, entry, location, table, self)
+            return spark.table(entry)
+
+
+def enter_in_catalog(
+    spark: SparkSession, entry: str, path: str, table: Table, buckets: Buckets | None
+) -> None:
+    """Make a folder an external table with the declared columns."""
+    statement = f"CREATE TABLE IF NOT EXISTS {entry} ({table.ddl}) USING parquet"
+    if buckets:
+        key = buckets.key
+        statement += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets.count} BUCKETS"
+    spark.sql(f"{statement} LOCATION :path", {"path": files.full_path(spark, path)})
 
 
 @contextmanager

@@ -1,11 +1,11 @@
 """A folder of Parquet tables whose contents are replaced all at once or not at all.
 
-A job writes its tables into a new snapshot folder and then publishes that folder by creating one
-empty marker file. A table is read from the newest published snapshot that has it, or else from
+A job writes its tables into a new snapshot folder and then publishes that folder by naming it in
+the next marker file. A table is read from the newest published snapshot that has it, or else from
 the folder itself, so a plain folder of ``<table>.parquet`` is a warehouse too::
 
     warehouse/
-        _published/00000001-build-5f0c...
+        _published/00000001
         00000001-build-5f0c.../fact_loans.parquet/
         00000002-upsert-9d3a.../                      stopped half-way, so never read
 
@@ -19,12 +19,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import copy
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from lendkit.operators.stacking import literal_rows, stack
-from lendkit.schema import FACT, Table
+from lendkit.operators.concurrency import map_concurrently
+from lendkit.operators.stacking import literal_rows
+from lendkit.schema import FACT, STAR_TABLES, VERSIONED_FACT, Table
 from lendkit.session import new_folder
-from lendkit.sources import buckets, files
+from lendkit.sources import files
+from lendkit.sources.buckets import Buckets
+from lendkit.sources.sql_catalog import CatalogDatabase
 from lendkit.star import Star
 
 
@@ -41,14 +45,16 @@ class Snapshot:
     def holds(self, name: str) -> bool:
         return files.exists(self._warehouse.spark, self.path(name))
 
-    def write(self, name: str, *parts: DataFrame) -> DataFrame:
-        """Write the rows of all parts as one table, and return it as read back from its files.
+    def write(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """Write a table, and return it as read back from its files.
 
-        A new fact table is bucketed like the one that it replaces.
+        If ``buckets`` are given, the rows should already be spread over them. Otherwise a new fact
+        table is bucketed like the one that it replaces.
         """
-        rows = stack(parts)
-        if name == FACT.name and (count := self._warehouse.loan_buckets()):
-            buckets.write_bucketed(parts, self.path(name), FACT.key, count)
+        if not buckets and name == FACT.name and (buckets := self._warehouse.loan_buckets()):
+            rows = buckets.spread(rows)
+        if buckets:
+            buckets.write(rows, self.path(name))
         else:
             rows.write.parquet(self.path(name))
         return self._warehouse.spark.read.schema(rows.schema).parquet(self.path(name))
@@ -60,7 +66,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._published = tuple(files.names_in(spark, f"{self.root}/_published"))
+        self._published = tuple(
+            files.read_file(spark, f"{self.root}/_published/{marker}").decode() or marker
+            for marker in files.names_in(spark, f"{self.root}/_published")
+        )
 
     def snapshots(self) -> list[Snapshot]:
         """The published snapshots, newest first, and last the root folder itself."""
@@ -86,8 +95,8 @@ class Warehouse:
         if isinstance(table, str):
             return self.spark.read.parquet(self.path(table))
         path = self.path(table.name)
-        if table == FACT and (count := buckets.bucket_count(self.spark, path)):
-            return buckets.read_bucketed(self.spark, path, table, count)
+        if table.name == FACT.name and (buckets := Buckets.of_folder(self.spark, path, table)):
+            return buckets.read(self.spark, [path], table)
         return read_parts(self.spark, table, [path])
 
     def read_appended(self, table: Table) -> DataFrame:
@@ -98,22 +107,31 @@ class Warehouse:
         """The six star tables as they are now, unaffected by anything published later."""
         return Star(copy(self).read)
 
-    def loan_buckets(self) -> int | None:
-        """The number of buckets that the fact table is stored in, if it is bucketed."""
+    def loan_buckets(self) -> Buckets | None:
+        """The buckets that the fact table is stored in, if it has any."""
         stored = self.holds(FACT.name)
-        return buckets.bucket_count(self.spark, self.path(FACT.name)) if stored else None
+        return Buckets.of_folder(self.spark, self.path(FACT.name), FACT) if stored else None
 
-    def bucket_loans(self, count: int) -> None:
-        """Store the fact table, now and in every later version, in buckets by ``loan_id``.
+    def buckets_for_new_loans(self) -> Buckets:
+        """The fact table's buckets or, if it has none yet, the usual ones."""
+        return self.loan_buckets() or Buckets.usual(self.spark, FACT)
 
-        This costs one shuffle of the loans, and spares every later merge of a large feed its own.
-        """
+    def bucket_loans(self, count: int) -> None:
+        """Store the fact table, now and in every later version, in so many buckets."""
+        buckets = Buckets(FACT.key, count)
         with self.publish("bucket_loans") as snapshot:
-            buckets.write_bucketed([self.read(FACT)], snapshot.path(FACT.name), FACT.key, count)
+            snapshot.write(FACT.name, buckets.spread(self.read(VERSIONED_FACT)), buckets)
+
+    def enter_in_catalog(self) -> str:
+        """The name of a database in Spark's catalog that has the six tables as last published."""
+        database = CatalogDatabase(self.spark, self.root)
+        database.create()
+        self._point(database, STAR_TABLES)
+        return database.name
 
     def published_jobs(self) -> list[str]:
         """The job name of each published snapshot, oldest first."""
-        return [name.split("-")[1] for name in self._published]
+        return [name.split("-")[1] for name in self._published if "-" in name]
 
     def has_published(self, job: str) -> bool:
         """Whether a snapshot was published under this job name."""
@@ -126,17 +144,27 @@ class Warehouse:
             raise ValueError(f"a job name consists of letters, digits and underscores: {job!r}")
         number = int(self._published[-1].split("-")[0]) + 1 if self._published else 1
         name = f"{number:08}-{job}-{uuid.uuid4().hex}"
-        yield Snapshot(self, f"{self.root}/{name}")
-        if files.any_match(self.spark, f"{self.root}/_published/{number:08}-*"):
-            raise RuntimeError(f"another job has published to {self.root} since it was opened")
-        files.create_file(self.spark, f"{self.root}/_published/{name}")
+        snapshot, marker = Snapshot(self, f"{self.root}/{name}"), f"_published/{number:08}"
+        yield snapshot
+        try:
+            files.create_file(self.spark, f"{self.root}/{marker}", name.encode())
+        except Py4JJavaError as error:
+            if "AlreadyExists" not in error.java_exception.getClass().getName():
+                raise
+            overtaken = f"another job has published to {self.root} since it was opened"
+            raise RuntimeError(overtaken) from None
         self._published += (name,)
+        if (database := CatalogDatabase(self.spark, self.root)).exists():
+            self._point(database, [table for table in STAR_TABLES if snapshot.holds(table.name)])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish new contents for a single table and return them as read back."""
         with self.publish(name) as snapshot:
             return snapshot.write(name, rows)
 
+    def _point(self, database: CatalogDatabase, tables: Sequence[Table]) -> None:
+        map_concurrently(self.spark, lambda x: database.point_to(x, self.path(x.name)), tables)
+
 
 def read_parts(spark: SparkSession, table: Table, paths: Sequence[str] = ()) -> DataFrame:
     """The table's rows in all these Parquet folders. Without any, the empty table."""

@@ -1,8 +1,10 @@
 from bisect import bisect_left, bisect_right
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 from lendkit import Warehouse
+from lendkit.functions.bands import DTI_BANDS
 from lendkit.plans import queries
 from lendkit.plans.build import build_star
 from lendkit.plans.dimensions import extend_dimensions
@@ -95,3 +97,14 @@ def test_the_approximate_cap_is_an_income_close_to_the_percentile(spark, make_wa
 def test_without_any_income_there_is_no_cap(spark, make_warehouse):
     folder = make_warehouse(loan_export=export_rows({"annual_inc": None})).root
     assert sorted_rows(queries.approx_income_cap(spark, folder)) == [(1, None, None, None, None)]
+
+
+def test_a_build_takes_its_own_good_statuses_and_band_cuts(make_export, target):
+    export = make_export({"dti": 14}, {"loan_status": "fully PAID"}, {"loan_status": "Late"})
+    halves = replace(DTI_BANDS, cuts=(15,), labels=("Light", "Heavy"))
+    star = build_star(export, target, good_statuses=["Current", "Fully Paid"], bands=[halves])
+    assert sorted_rows(star.detail(), "loan_id", "is_risk", "dti_band", "income_band") == [
+        (1, 0, "Light", "30–50K"),
+        (2, 0, "Heavy", "30–50K"),
+        (3, 1, "Heavy", "30–50K"),
+    ]

@@ -1,14 +1,21 @@
-import re
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from lendkit import Warehouse
+from lendkit.plans.build import build_star
 from lendkit.plans.feed import insert_new_loans, upsert_latest
+from lendkit.plans.queries import feed_upsert_latest, star_full_refresh
+from lendkit.quality.repair import repair_band_labels
 from lendkit.schema import FACT, FEED
-from tests.builders import NEW_YEAR, delivery, loans
-from tests.comparing import plan_of, settings, sorted_rows, values_by
+from tests.builders import NEW_YEAR, delivery, dimension_files, fact_file, loans, write_csv_files
+from tests.comparing import (
+    NO_AUTOMATIC_BROADCAST,
+    settings,
+    sorted_rows,
+    steps_above_scans,
+    values_by,
+)
 
 
 @pytest.fixture
@@ -28,7 +35,7 @@ def warehouse(make_warehouse):
 
 
 def apply(merge, warehouse):
-    return merge(warehouse.read(FACT), warehouse.read(FEED), warehouse)
+    return merge(warehouse, warehouse.read(FEED), warehouse)
 
 
 def test_an_upsert_takes_the_newest_valid_state_whole(warehouse):
@@ -72,53 +79,70 @@ def test_a_stopped_merge_changes_nothing_and_a_repeated_one_nothing_more(
 
 
 @pytest.fixture
-def shuffles_stored_loans(monkeypatch):
-    """Runs a merge, and tells from its plan whether the stored loans went through a shuffle."""
-
-    def run(merge, warehouse) -> bool:
-        plans, create_writer = [], DataFrameWriter.__init__
-
-        def note_plan(writer, rows):
-            plans.append(plan_of(rows))
-            create_writer(writer, rows)
-
-        with monkeypatch.context() as patch:
-            patch.setattr(DataFrameWriter, "__init__", note_plan)
-            apply(merge, warehouse)
-        scans = [re.search(r"(\(\d+\)) Scan parquet.*\nOutput \[31\]", plan) for plan in plans]
-        (scan,) = filter(None, scans)
-        return any("- Exchange" in step for step in steps_above(scan[1], scan.string))
-
-    return run
-
-
-def steps_above(step_id: str, plan: str) -> list[str]:
-    tree = plan[: plan.index(step_id)].splitlines()
-    above = [tree.pop()]
-    for line in reversed(tree):
-        if 0 < line.find("- ") < above[-1].find("- "):
-            above.append(line)
-    return above
-
-
-@pytest.fixture
-def make_larger(make_warehouse):
-    feed = [delivery(n, 480 + n, total_pymnt=n) for n in range(40)]
-    return lambda: make_warehouse(fact_loans=loans(*[{}] * 500), loan_feed=feed)
-
-
-@pytest.mark.parametrize("merge", [upsert_latest, insert_new_loans])
-@pytest.mark.parametrize("small_feed", [True, False])
-def test_only_a_large_upsert_into_an_unbucketed_table_shuffles_the_stored_loans(
-    spark, make_larger, shuffles_stored_loans, merge, small_feed
+def make_feed(make_warehouse):
+    return lambda *rows: make_warehouse(loan_feed=rows).read(FEED)
+
+
+def test_feeds_merged_in_either_order_give_the_table_of_one_merge(make_warehouse, make_feed):
+    late = {"received_at": NEW_YEAR + timedelta(days=40)}
+    first = [delivery(1, 1, day=9, total_pymnt=900), delivery(2, 3, day=1, total_pymnt=1)]
+    second = [delivery(3, 1, day=2, total_pymnt=200, **late), delivery(4, 3, day=5, total_pymnt=5)]
+    tables = []
+    for feeds in ([first, second], [second, first], [first + second]):
+        warehouse = make_warehouse(fact_loans=loans({}, {}))
+        for rows in feeds:
+            merged = upsert_latest(warehouse, make_feed(*rows), warehouse)
+        tables.append(sorted_rows(merged.drop("outcome")))
+    assert tables[0] == tables[1] == tables[2]
+    assert values_by(merged, "loan_id", "total_pymnt") == {1: 900, 2: 3_000, 3: 5}
+
+
+def test_versions_outlast_inserts_repairs_new_buckets_and_new_warehouses(
+    spark, make_warehouse, make_feed
+):
+    source = make_warehouse(fact_loans=loans({}))
+    upsert_latest(source, make_feed(delivery(1, 1, day=9, total_pymnt=900)), source)
+    insert_new_loans(source, make_feed(delivery(2, 2, day=9, total_pymnt=800)), source)
+    source.bucket_loans(3)
+    repaired = make_warehouse(loan_feed=[delivery(3, 1, day=2), delivery(4, 2, day=2)])
+    repair_band_labels(source, repaired)
+
+    merged = feed_upsert_latest(spark, repaired.root)
+    assert sorted_rows(merged, "loan_id", "outcome", "feed_id", "total_pymnt") == [
+        (1, "kept", None, 900),
+        (2, "kept", None, 800),
+    ]
+    assert repaired.loan_buckets().count == 3
+
+
+@pytest.fixture(params=["built", "refreshed", "merged", "rebucketed"])
+def written_warehouse(request, spark, make_warehouse, make_export, make_feed, tmp_path):
+    """Loans 1 to 50, as each of the jobs that write a fact table leaves them."""
+    changes = [{}] * 50
+    warehouse = make_warehouse(fact_loans=loans(*changes))
+    if request.param == "built":
+        build_star(make_export(*changes), warehouse)
+    elif request.param == "refreshed":
+        files = dimension_files() | {"fact_loans.csv": fact_file(loans(*changes))}
+        star_full_refresh(spark, write_csv_files(tmp_path / "csv", files), warehouse.root)
+    elif request.param == "merged":
+        upsert_latest(warehouse, make_feed(), warehouse)
+    else:
+        warehouse.bucket_loans(3)
+    return Warehouse(spark, warehouse.root)
+
+
+def test_no_merge_shuffles_loans_that_the_library_wrote(
+    spark, written_warehouse, make_feed, target, written_plans
 ):
-    plain, bucketed = make_larger(), make_larger()
-    bucketed.bucket_loans(3)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m" if small_feed else "-1"}):
-        assert shuffles_stored_loans(merge, plain) == (merge is upsert_latest and not small_feed)
-        for _ in range(2):
-            reopened = Warehouse(spark, bucketed.root)
-            assert not shuffles_stored_loans(merge, reopened)
-    assert (reopened.loan_buckets(), plain.loan_buckets()) == (3, None)
-    assert sorted_rows(reopened.read(FACT)) == sorted_rows(plain.read(FACT))
-    assert all(table.isTemporary for table in spark.catalog.listTables())
+    feed = make_feed(*(delivery(n, 40 + n) for n in range(1, 21)))
+    with settings(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.shuffle.partitions": "11"}):
+        insert_new_loans(written_warehouse, feed, target)
+        upsert_latest(target, feed, target)
+    scans = steps_above_scans(written_plans, "fact_loans.parquet")
+    joined = [steps for steps in scans if "Join" in steps]
+    assert len(joined) == 2 and not any("Exchange" in steps for steps in joined)
+    assert target.loan_buckets() == written_warehouse.loan_buckets()
+    assert len(target.read(FACT).inputFiles()) <= target.loan_buckets().count
+    assert sorted_rows(target.read(FACT), "loan_id") == [(n,) for n in range(1, 61)]
+    assert not any(table.name.startswith("lendkit_") for table in spark.catalog.listTables())

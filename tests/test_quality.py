@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendkit import Warehouse
 from lendkit.quality import queries, repair, star_checks
 from lendkit.reports.risk import portfolio_kpis
-from lendkit.schema import EXPORT, FACT, STATUS
+from lendkit.schema import EXPORT, FACT, STATUS, VERSIONED_FACT
 from tests.builders import GRACE, LATE, UNKNOWN, loans
 from tests.comparing import duckdb_result, plan_of, rows_of, sorted_rows
 
@@ -16,7 +16,7 @@ GARBLED = {"dti_band": 'Medium (10â€"20)', "income_band": "30â€“50K", "l
 def test_a_repair_touches_only_its_labels_and_is_complete_after_one_run(make_warehouse):
     warehouse = make_warehouse(fact_loans=loans(GARBLED, {"loan_size_band": 'â€"'}))
     source = warehouse.read(FACT)
-    repaired = repair.repair_band_labels(source, warehouse, dash="–")
+    repaired = repair.repair_band_labels(warehouse, warehouse, dash="–")
     assert sorted_rows(repaired, "loan_id", "changed") == [(1, True), (2, False)]
     first, second = sorted_rows(repaired, *FACT.columns[1:])
     assert first == second
@@ -28,34 +28,37 @@ def test_a_repair_touches_only_its_labels_and_is_complete_after_one_run(make_war
         ("before", "30â€“50K", 1),
         ("before", "30–50K", 1),
     ]
-    again = repair.repair_band_labels(warehouse.read(FACT), warehouse, dash="–")
+    again = repair.repair_band_labels(warehouse, warehouse, dash="–")
     assert again.where("changed").isEmpty()
 
 
-def test_a_repair_that_loses_loans_is_not_published(make_star, target, monkeypatch):
-    monkeypatch.setattr(repair, "_updated", lambda fact, _: fact.limit(1))
+def test_a_repair_that_loses_loans_is_not_published(make_warehouse, target, monkeypatch):
+    write = repair._write_updated
+    monkeypatch.setattr(repair, "_write_updated", lambda fact, *rest: write(fact.limit(1), *rest))
     with pytest.raises(RuntimeError, match="read 2 loans but wrote 1"):
-        repair.repair_band_labels(make_star(loans({}, {})).fact, target)
+        repair.repair_band_labels(make_warehouse(fact_loans=loans({}, {})), target)
     assert not target.holds(FACT.name)
 
 
-def test_a_remap_skips_loans_that_the_detail_does_not_show(make_star, target):
-    star = make_star(loans({}, {"purpose_key": UNKNOWN}, {"emp_length": None}))
-    updated = repair.remap_labels_in_detail(star, target, "emp_length", {"3 years": "3 yrs"})
+def test_a_remap_skips_loans_that_the_detail_does_not_show(make_warehouse, target):
+    source = make_warehouse(fact_loans=loans({}, {"purpose_key": UNKNOWN}, {"emp_length": None}))
+    updated = repair.remap_labels_in_detail(source, target, "emp_length", {"3 years": "3 yrs"})
     assert sorted_rows(updated, "loan_id", "emp_length", "changed") == [
         (1, "3 yrs", True),
         (2, "3 years", False),
         (3, None, False),
     ]
-    assert updated.columns == [*FACT.columns, "changed"]
+    assert updated.columns == [*VERSIONED_FACT.columns, "changed"]
 
 
 @pytest.mark.parametrize(("above", "expected"), [(1, [15, 7, 15]), (3, [15, 15, 15])])
-def test_a_trial_update_changes_the_lowest_match_or_nothing(make_star, target, above, expected):
-    fact = make_star(loans({}, {}, {})[::-1]).fact
-    updated = repair.update_first_match(fact, target, F.col("loan_id") > above, {"dti": 7})
+def test_a_trial_update_changes_the_lowest_match_or_nothing(
+    make_warehouse, target, above, expected
+):
+    source = make_warehouse(fact_loans=loans({}, {}, {})[::-1])
+    updated = repair.update_first_match(source, target, F.col("loan_id") > above, {"dti": 7})
     assert [dti for _, dti in sorted_rows(updated, "loan_id", "dti")] == expected
-    assert updated.drop("changed").dtypes == fact.dtypes
+    assert updated.drop("changed").dtypes == source.read(VERSIONED_FACT).dtypes
 
 
 def test_reports_follow_a_reclassified_status_without_a_new_fact_table(make_warehouse):

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from lendkit import read_star
 from lendkit.catalog import queries_of
 from lendkit.operators import joins
-from lendkit.reports import borrowers, crosscheck, pack, repayment, risk, underwriting, views
-from tests.builders import B1, G5, JANUARY, JULY, LATE, OCTOBER, UNKNOWN, loans
+from lendkit.reports import borrowers, crosscheck, pack, repayment, risk, underwriting
+from tests.builders import A1, B1, G5, JANUARY, JULY, LATE, OCTOBER, UNKNOWN, loans
 from tests.comparing import (
     assert_matches_sql,
     plan_of,
@@ -118,22 +118,30 @@ def test_rows_come_in_reading_order(spark, sample_folder, report):
     assert len(keys) > 1 and keys == sorted(keys)
 
 
-def test_approximate_quartiles_are_within_a_thousandth_of_their_rank(make_star):
-    incomes = [n * n % 240_007 for n in range(40_000)]
-    star = make_star(loans(*({"annual_inc_capped": income} for income in incomes)))
-    (result,) = borrowers.approx_income_quantiles(star).collect()
-    incomes.sort()
-    assert result.borrower_count == len(incomes)
-    for column, share in borrowers.QUARTILES.items():
-        assert bisect_left(incomes, result[column]) <= (share + 0.001) * len(incomes)
-        assert bisect_right(incomes, result[column]) >= (share - 0.001) * len(incomes)
-
-
-def test_views_answer_sql_and_follow_the_star_that_was_published_last(spark, make_star):
-    views.publish_views(make_star(loans({})))
-    views.publish_views(make_star(loans({}, AT_RISK)))
-    assert rows_of(spark.sql("SELECT grade, at_risk_pct FROM vw_risk_by_grade")) == [("A", 50)]
-    assert len(spark.table("vw_loan_detail").columns) == 37
+def test_each_group_has_approximate_quartiles_within_a_thousandth_of_their_rank(make_star):
+    groups = {
+        ("A", "2023Q1"): (A1, JANUARY),
+        ("A", "2023Q3"): (A1, JULY),
+        ("B", "2023Q1"): (B1, JANUARY),
+    }
+    incomes = {
+        group: sorted(n * n % modulus for n in range(size))
+        for group, size, modulus in zip(groups, [40_000, 5_000, 3], [240_007, 90_001, 7])
+    }
+    book = [
+        {"grade_key": grade, "date_key": month, "annual_inc_capped": income}
+        for group, (grade, month) in groups.items()
+        for income in incomes[group]
+    ]
+    book.sort(key=lambda loan: loan["annual_inc_capped"] % 101)
+    results = borrowers.approx_income_quantiles(make_star(loans(*book))).collect()
+    assert len(results) == len(groups)
+    for result in results:
+        own = incomes[result.grade, result.issue_quarter]
+        assert result.borrower_count == len(own)
+        for column, share in borrowers.QUARTILES.items():
+            assert bisect_left(own, result[column]) <= (share + 0.001) * len(own)
+            assert bisect_right(own, result[column]) >= (share - 0.001) * len(own)
 
 
 def test_the_pack_holds_what_each_analysis_returns_by_itself(spark, awkward_folder, target):

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -5,6 +6,7 @@ import pytest
 from lendkit import Warehouse
 from lendkit.schema import FACT, Field, Table
 from lendkit.session import new_folder, shared_folder
+from lendkit.sources import files
 from tests.builders import loans
 from tests.comparing import sorted_rows
 
@@ -37,6 +39,29 @@ def test_a_job_that_was_overtaken_fails_instead_of_hiding_newer_tables(spark, ta
     assert Warehouse(spark, target.root).read("numbers").count() == 1
 
 
+def test_of_two_jobs_that_publish_at_the_same_moment_one_fails(spark, target, monkeypatch):
+    create = files.create_file
+
+    def let_the_rival_go_first(*arguments):
+        monkeypatch.undo()
+        Warehouse(spark, target.root).replace("numbers", spark.range(1))
+        create(*arguments)
+
+    monkeypatch.setattr(files, "create_file", let_the_rival_go_first)
+    with pytest.raises(RuntimeError, match="another job"):
+        target.replace("numbers", spark.range(2))
+    assert Warehouse(spark, target.root).read("numbers").count() == 1
+
+
+def test_a_marker_that_a_stop_left_empty_is_passed_over(spark, target):
+    target.replace("numbers", spark.range(1))
+    Path(target.root, "_published", "00000002").touch()
+    reopened = Warehouse(spark, target.root)
+    assert reopened.read("numbers").count() == 1
+    reopened.replace("numbers", spark.range(3))
+    assert Warehouse(spark, target.root).published_jobs() == ["numbers", "numbers"]
+
+
 def test_a_table_can_be_replaced_from_itself_while_an_open_star_keeps_its_state(make_warehouse):
     warehouse = make_warehouse(fact_loans=loans({}, {}, {}))
     opened_before = warehouse.star()
