@@ -40,6 +40,7 @@ def start_batches(
     target: Warehouse,
     write: Callable[[DataFrame, Snapshot], None],
     every: str | None = None,
+    prepare: Callable[[Snapshot], None] | None = None,
 ) -> StreamingQuery:
     """Have ``write`` turn each micro-batch into one snapshot of the target.
 
@@ -47,9 +48,14 @@ def start_batches(
     off what has arrived and ends. Its progress is kept in the target, so starting it again on the
     same target resumes it: a batch that was cut short is redone, and one that was already published
     is skipped. A target belongs to the stream of one ``name``.
+
+    ``prepare`` writes a snapshot at every start, before any input is looked at.
     """
     progress = f"{target.root}/_progress"
     _check_resumable(name, target, progress)
+    if prepare:
+        with target.publish(f"{name}_start") as snapshot:
+            prepare(snapshot)
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
         job = f"{name}{_BATCH}{batch_id}"

@@ -1,5 +1,7 @@
 """Taking in CSV files and feed rows as they arrive, and setting aside what is invalid."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lendkit.functions.decimals import exact_sum, zero_if_null
 from lendkit.operators.lineage import cached
 from lendkit.operators.stacking import stack
-from lendkit.plans.feed import VERSION_COLUMNS, newest_first, split_feed
-from lendkit.schema import FACT, FACT_LINES, FEED, Field, Table
+from lendkit.plans.feed import newest_first, split_feed
+from lendkit.schema import FACT, FACT_LINES, FEED, VERSION_COLUMNS, Field, Table
 from lendkit.sources.csv_files import CSV_FILES, number_lines, scan_text, with_positions
 from lendkit.sources.csv_parsing import parse_lines, reject_reason
 from lendkit.sources.warehouse import Snapshot, Warehouse
@@ -31,16 +33,18 @@ def start_csv_ingest(
     pattern: str = CSV_FILES,
     files_per_batch: int | None = None,
     every: str | None = None,
+    trace: Callable[[DataFrame], DataFrame] = lambda lines: lines,
 ) -> StreamingQuery:
     """Watch a folder for fact CSV files, each of which must appear there whole.
 
     Valid lines are appended to ``STAGED_LOANS``, repeated ids and unknown keys included. The others
-    are appended to ``REJECTED_LINES``.
+    are appended to ``REJECTED_LINES``. Where files are renamed or split on their way to the folder,
+    ``trace`` sets the lines' ``file_name`` and ``line_no`` back to those that their sender knows.
     """
 
     def write(batch: DataFrame, snapshot: Snapshot) -> None:
         # A micro-batch is always split into the same partitions, so its positions are stable.
-        parsed = parse_lines(number_lines(with_positions(batch)), FACT.fields)
+        parsed = trace(parse_lines(number_lines(with_positions(batch)), FACT.fields))
         screened = parsed.withColumn("reject_reason", reject_reason(FACT)).selectExpr(
             *STAGED_LOANS.columns,
             "reject_reason",

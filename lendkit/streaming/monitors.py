@@ -3,13 +3,15 @@
 None of them depends on the order of the rows, on repeats, or on where batches begin and end.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendkit.functions.conditions import any_of, broken_constraint
 from lendkit.functions.times import MICROSECONDS_PER_HOUR, utc_day
-from lendkit.operators.joins import join_one_to_one
+from lendkit.operators.lineage import staged
 from lendkit.operators.ranking import first_per_key
 from lendkit.operators.stacking import stack
 from lendkit.plans.feed import split_feed
@@ -20,7 +22,7 @@ from lendkit.schema import DATE, DIMENSIONS, FACT, FEED, GRADE, STATUS, Field, T
 from lendkit.sources.warehouse import Snapshot, Warehouse
 from lendkit.star import Rollup, Star, match_flag
 from lendkit.streaming.batches import start_batches
-from lendkit.streaming.state import KeyedTable, LoanTotals
+from lendkit.streaming.state import KeyedTable, LoanTotals, key_filter, write_loan_lookup
 
 RISK_BY_GRADE = "risk_by_grade"
 PAYMENT_ALERTS = "payment_alerts"
@@ -54,21 +56,19 @@ def start_risk_by_grade(
 ) -> StreamingQuery:
     """Keep the table ``RISK_BY_GRADE`` current as the feed restates loans and adds new ones."""
     dimensions = (GRADE, STATUS)
-    totals = LoanTotals(star.fact, target, [GRADE.key, STATUS.key], ["int_rate", "out_prncp"])
 
-    def write(batch: DataFrame, snapshot: Snapshot) -> None:
-        valid, _ = split_feed(batch)
-        book = Rollup.of_totals(star.look_up(totals.update(valid, snapshot), dimensions))
-        summary = book.totals("grade", "grade_num", matching=dimensions).select(
+    def summarize(cells: DataFrame) -> DataFrame:
+        book = Rollup.of_totals(star.look_up(cells, dimensions))
+        return book.totals("grade", "grade_num", matching=dimensions).select(
             "grade",
             "grade_num",
             *risk_figures(),
             mean("int_rate").alias("avg_int_rate"),
             F.col("out_prncp").alias("total_outstanding"),
         )
-        snapshot.write(RISK_BY_GRADE, summary)
 
-    return start_batches(RISK_BY_GRADE, feed, target, write, every)
+    totals = LoanTotals(star.fact, target, [GRADE.key, STATUS.key], ["int_rate", "out_prncp"])
+    return _start_summary(RISK_BY_GRADE, feed, totals, summarize, target, every)
 
 
 def start_payment_alerts(
@@ -79,15 +79,14 @@ def start_payment_alerts(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the table ``PAYMENT_ALERTS`` current. An alert that no longer holds is cleared."""
-    totals = LoanTotals(star.fact, target, [DATE.key], ["total_pymnt"])
 
-    def write(batch: DataFrame, snapshot: Snapshot) -> None:
-        valid, _ = split_feed(batch)
-        book = Rollup.of_totals(star.look_up(totals.update(valid, snapshot), [DATE]))
+    def summarize(cells: DataFrame) -> DataFrame:
+        book = Rollup.of_totals(star.look_up(cells, [DATE]))
         quarters = book.totals("issue_year", "quarter_num", matching=[DATE])
-        snapshot.write(PAYMENT_ALERTS, payment_drops(quarters, [], below_pct).drop("change_pct"))
+        return payment_drops(quarters, [], below_pct).drop("change_pct")
 
-    return start_batches(PAYMENT_ALERTS, feed, target, write, every)
+    totals = LoanTotals(star.fact, target, [DATE.key], ["total_pymnt"])
+    return _start_summary(PAYMENT_ALERTS, feed, totals, summarize, target, every)
 
 
 def start_daily_quality(
@@ -105,9 +104,7 @@ def start_daily_quality(
 
     def write(batch: DataFrame, snapshot: Snapshot) -> None:
         arrived = deliveries.add(_assess(star.look_up(batch), late_after_hours), snapshot)
-        # Delivery numbers rise with time, so this bound lets the scan skip most of the history.
-        lowest = arrived.agg(F.min("feed_id")).scalar()
-        seen = deliveries.candidates().where(F.col("feed_id") >= lowest)
+        seen = deliveries.candidates().where(key_filter(arrived, "feed_id"))
         repeats = seen.join(arrived, "feed_id", "left_semi")
         parts = [arrived.join(repeats, "feed_id", "left_anti")]
         if target.holds(DAILY_QUALITY):
@@ -125,6 +122,10 @@ def start_watch_list(
     listed = KeyedTable(target, _WATCH_LIST, _EARLIEST_FIRST)
     in_good_standing = star.loans([STATUS]).where(F.col("is_risk") == 0).select("loan_id")
 
+    def prepare(snapshot: Snapshot) -> None:
+        nonlocal in_good_standing
+        in_good_standing = write_loan_lookup(in_good_standing, listed.buckets, snapshot)
+
     def write(batch: DataFrame, snapshot: Snapshot) -> None:
         reports = (
             star.look_up(batch.dropna(subset=["loan_id", "extracted_at"]), [STATUS])
@@ -132,10 +133,11 @@ def start_watch_list(
             .withColumnRenamed("extracted_at", "first_reported_at")
             .select(*_WATCH_LIST.columns)
         )
-        earliest = first_per_key(reports, "loan_id", _EARLIEST_FIRST)
-        listed.add(join_one_to_one(in_good_standing, earliest, "loan_id"), snapshot)
+        with staged(first_per_key(reports, "loan_id", _EARLIEST_FIRST)) as earliest:
+            nearby = in_good_standing.where(key_filter(earliest, "loan_id"))
+            listed.add(nearby.join(listed.buckets.spread(earliest), "loan_id"), snapshot)
 
-    return start_batches(_WATCH_LIST.name, feed, target, write, every)
+    return start_batches(_WATCH_LIST.name, feed, target, write, every, prepare)
 
 
 def watch_list(target: Warehouse) -> DataFrame:
@@ -143,6 +145,26 @@ def watch_list(target: Warehouse) -> DataFrame:
     return KeyedTable(target, _WATCH_LIST, _EARLIEST_FIRST).read()
 
 
+def _start_summary(
+    name: str,
+    feed: DataFrame,
+    totals: LoanTotals,
+    summarize: Callable[[DataFrame], DataFrame],
+    target: Warehouse,
+    every: str | None,
+) -> StreamingQuery:
+    """Publish a summary of the totals at the start, and again after each batch."""
+
+    def prepare(snapshot: Snapshot) -> None:
+        snapshot.write(name, summarize(totals.start(snapshot)))
+
+    def write(batch: DataFrame, snapshot: Snapshot) -> None:
+        valid, _ = split_feed(batch)
+        snapshot.write(name, summarize(totals.update(valid, snapshot)))
+
+    return start_batches(name, feed, target, write, every, prepare)
+
+
 def _assess(rows: DataFrame, late_after_hours: int) -> DataFrame:
     """Each feed row's day, and 1 or 0 for each of the quality counts."""
     extracted, received = F.unix_micros("extracted_at"), F.unix_micros("received_at")

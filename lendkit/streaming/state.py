@@ -1,4 +1,8 @@
-"""What streams remember between batches, kept as tables so that it can outgrow any memory."""
+"""What streams remember between batches, kept as tables so that it can outgrow any memory.
+
+All of a stream's tables are bucketed alike and sorted by their key. A batch is brought to those
+buckets and asks the scans for its own keys, so no stored row is shuffled and few are read.
+"""
 
 from collections.abc import Sequence
 
@@ -6,44 +10,74 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendkit.functions.decimals import exact_sum, sum_of_totals
+from lendkit.operators.concurrency import run_concurrently
 from lendkit.operators.ranking import Order, first_per_key
 from lendkit.operators.stacking import stack
-from lendkit.plans.feed import VERSION_COLUMNS, newest_first
-from lendkit.schema import FEED, Table
+from lendkit.plans.feed import newest_first
+from lendkit.schema import FACT, FEED, VERSION_COLUMNS, Table
+from lendkit.sources.buckets import Buckets
 from lendkit.sources.warehouse import Snapshot, Warehouse, read_parts
 
 MAX_PARTS = 16
 
+# Up to this many keys are listed in a scan's filter. Of more, only their range is.
+MAX_LISTED_KEYS = 1000
+
+
+def key_filter(rows: DataFrame, key: str) -> Column:
+    """A condition that the rows' whole-number keys meet, by which a scan skips files and pages."""
+    keys = [str(value) for (value,) in rows.select(key).take(MAX_LISTED_KEYS + 1)]
+    if len(keys) > MAX_LISTED_KEYS:
+        return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+    return F.expr(f"{key} IN ({', '.join(keys)})") if keys else F.lit(False)
+
 
 class KeyedTable:
     """A table with one row per key: of all rows ever added, the first in ``order``.
 
     A batch writes only its own best rows, so its cost doesn't grow with the table. Reading picks
-    the best across these parts, and every ``MAX_PARTS`` batches they are merged into one.
+    the best across these parts, bucket by bucket, and every ``MAX_PARTS`` batches they are merged.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, order: Order) -> None:
+        spark = warehouse.spark
         self._warehouse = warehouse
         self._table = table
         self._order = order
         self._merged_name = f"{table.name}_merged"
+        earlier = (Buckets.of_folder(spark, path, table) for path in self._parts())
+        self.buckets = next(earlier, None) or Buckets.usual(spark, table)
 
     def read(self) -> DataFrame:
         """The table as published."""
         rows = self.candidates()
         return rows if len(self._parts()) <= 1 else self._best(rows)
 
+    def is_empty(self) -> bool:
+        """Whether no batch has been published yet."""
+        return not self._parts()
+
     def candidates(self) -> DataFrame:
         """The published rows, along with a few per key that have since been beaten."""
-        return read_parts(self._warehouse.spark, self._table, self._parts())
+        if self.is_empty():
+            return read_parts(self._warehouse.spark, self._table)
+        return self._read(*self._parts())
 
     def add(self, rows: DataFrame, snapshot: Snapshot) -> DataFrame:
         """Write a batch to the snapshot, and return that batch's best row for each key."""
-        best = snapshot.write(self._table.name, self._best(rows.selectExpr(*self._table.columns)))
+        best = self._write(self._table.name, rows.selectExpr(*self._table.columns), snapshot)
         if len(self._parts()) >= MAX_PARTS:
-            snapshot.write(self._merged_name, self._best(self.candidates().union(best)))
+            everything = self._read(snapshot.path(self._table.name), *self._parts())
+            self._write(self._merged_name, everything, snapshot)
         return best
 
+    def _write(self, name: str, rows: DataFrame, snapshot: Snapshot) -> DataFrame:
+        snapshot.write(name, self.buckets.spread(self._best(rows)), self.buckets)
+        return self._read(snapshot.path(name))
+
+    def _read(self, *parts: str) -> DataFrame:
+        return self.buckets.read(self._warehouse.spark, parts, self._table)
+
     def _best(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self._table.key, self._order)
 
@@ -57,12 +91,19 @@ class KeyedTable:
         return parts
 
 
+def write_loan_lookup(loans: DataFrame, buckets: Buckets, snapshot: Snapshot) -> DataFrame:
+    """Copy the few fact columns that a stream looks up into its own buckets."""
+    table = Table("stored_loans", FACT.pick(*loans.columns))
+    snapshot.write(table.name, buckets.spread(loans), buckets)
+    return buckets.read(loans.sparkSession, [snapshot.path(table.name)], table)
+
+
 class LoanTotals:
     """``loan_count`` and sums of ``amounts`` per value of ``keys``, over each loan's newest state.
 
-    A batch takes out what its loans contributed so far and puts in what they contribute now; no
-    other loan is shuffled. The first batch after a start does so for all loans ever delivered, on
-    top of the stored totals, so a restart also takes in a fact table that was refreshed meanwhile.
+    A batch takes out what its loans contributed so far and puts in what they contribute now. A
+    start does so for all loans ever delivered, on top of the stored totals, so a restart also takes
+    in a fact table that was refreshed meanwhile.
     """
 
     def __init__(
@@ -73,22 +114,31 @@ class LoanTotals:
         self._stored = fact.select("loan_id", *keys, *amounts)
         states = Table("loan_states", FEED.pick(*self._stored.columns, *VERSION_COLUMNS))
         self._states = KeyedTable(target, states, newest_first())
-        self._totals: DataFrame | None = None
+        self._totals = self._stored.groupBy(*keys).agg(
+            F.count("*").alias("loan_count"), *map(exact_sum, amounts)
+        )
+
+    def start(self, snapshot: Snapshot) -> DataFrame:
+        """Write the lookup of stored loans and the totals so far, and return those totals."""
+        delivered = [] if self._states.is_empty() else [self._states.candidates()]
+        changes = [self._changes(self._stored, rows) for rows in delivered]
+        self._stored, totals = run_concurrently(
+            self._stored.sparkSession,
+            lambda: write_loan_lookup(self._stored, self._states.buckets, snapshot),
+            lambda: self._add(changes, snapshot),
+        )
+        return totals
 
     def update(self, valid_rows: DataFrame, snapshot: Snapshot) -> DataFrame:
         """Write the batch's states and the new totals to the snapshot, and return those totals."""
-        delivered = self._states.candidates()
+        counted = stack([self._stored, self._states.candidates()])
         arrived = self._states.add(valid_rows, snapshot)
-        if self._totals is None:
-            totals = self._stored.groupBy(*self._keys).agg(
-                F.count("*").alias("loan_count"), *map(exact_sum, self._amounts)
-            )
-            changes = self._changes(self._stored, delivered.union(arrived))
-        else:
-            totals = self._totals
-            changes = self._changes(stack([self._stored, delivered]), arrived)
+        nearby = counted.where(key_filter(arrived, "loan_id"))
+        return self._add([self._changes(nearby, arrived)], snapshot)
+
+    def _add(self, changes: list[DataFrame], snapshot: Snapshot) -> DataFrame:
         updated = (
-            stack([totals, changes])
+            stack([self._totals, *changes])
             .groupBy(*self._keys)
             .agg(F.sum("loan_count").alias("loan_count"), *map(sum_of_totals, self._amounts))
         )

@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is cut up, repeated or interrupted."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -11,8 +12,16 @@ from lendkit.schema import FACT, FEED
 from lendkit.streaming import crosscheck, ingest, monitors, state
 from lendkit.streaming.batches import watch_feed
 from tests.awkward import awkward_tables
-from tests.builders import JULY, delivery, fact_file, loans, write_csv_files, write_parquet
-from tests.comparing import assert_matches_sql, sorted_rows, values_by
+from tests.builders import JULY, LATE, delivery, fact_file, loans, write_csv_files, write_parquet
+from tests.comparing import (
+    NO_AUTOMATIC_BROADCAST,
+    assert_matches_sql,
+    plan_of,
+    settings,
+    sorted_rows,
+    steps_above_scans,
+    values_by,
+)
 
 
 def deliver(folder: Path, name: str, rows: list[dict]) -> None:
@@ -93,10 +102,44 @@ def test_batches_stops_and_replays_do_not_change_the_result(
     deliver(landing, "d", rows[3::4])
 
     finished = run()
-    assert len(finished.snapshots()) == 1 + 4
+    assert sum("batch" in job for job in finished.published_jobs()) == 4
     assert_matches_sql(result(finished), awkward_folder, expected)
 
 
+@pytest.mark.parametrize("listed_keys", [0, 1000])
+@pytest.mark.parametrize("stream", ["upsert", "risk", "alerts", "watch_list"])
+def test_no_batch_shuffles_stored_loans_or_earlier_states(
+    spark, make_star, tmp_path, target, monkeypatch, written_plans, stream, listed_keys
+):
+    start, _, result, _ = FEED_STREAMS[stream]
+    monkeypatch.setattr(state, "MAX_PARTS", 2)
+    monkeypatch.setattr(state, "MAX_LISTED_KEYS", listed_keys)
+    for day in range(3):
+        rows = [delivery(100 * day + n, n, day, status_key=LATE) for n in range(day + 20, 40)]
+        deliver(tmp_path / "landing", str(day), rows)
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        feed = watch_feed(spark, str(tmp_path / "landing"), files_per_batch=1)
+        start(feed, make_star(loans(*[{}] * 100)), target).awaitTermination()
+        plans = [*written_plans, plan_of(result(target))]
+
+    assert len(steps_above_scans(plans, "fact_loans.parquet")) <= 2, "only the start may read it"
+    # A scan of several parts is listed by their number of entries.
+    scans = steps_above_scans(plans, "(stored_loans.parquet|entries)")
+    assert scans and [steps for steps in scans if "Exchange" in steps.partition("Join")[0]] == []
+    for pushed in re.findall(r"stored_loans.parquet\]\n(.*)", "".join(plans)):
+        assert re.search(r"(In|GreaterThanOrEqual)\(loan_id, ?\[?2\d", pushed)
+
+
+def test_summaries_of_the_stored_loans_exist_before_the_first_file(spark, make_star, tmp_path):
+    star, landing = make_star(loans({}, {"date_key": JULY, "total_pymnt": 1})), tmp_path / "landing"
+    landing.mkdir()
+    risks, alerts = (Warehouse(spark, str(tmp_path / name)) for name in ("risks", "alerts"))
+    monitors.start_risk_by_grade(watch_feed(spark, str(landing)), star, risks).awaitTermination()
+    monitors.start_payment_alerts(watch_feed(spark, str(landing)), star, alerts).awaitTermination()
+    assert values_by(risks.read(monitors.RISK_BY_GRADE), "grade", "loan_count") == {"A": 2}
+    assert values_by(alerts.read(monitors.PAYMENT_ALERTS), "quarter_num", "alert") == {1: 0, 3: 1}
+
+
 def test_an_alert_is_raised_and_cleared_while_the_stream_runs(spark, make_star, tmp_path, target):
     star, landing = make_star(loans({}, {"date_key": JULY})), tmp_path / "landing"
     landing.mkdir()
