@@ -64,6 +64,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Encoded:
         data, text_bounds = unpack(texts)
         cuts = self._cuts(data)
+        cuts[text_bounds - 1] = False  # What follows a text's last byte belongs to the next text.
         cuts[text_bounds] = True
         byte_bounds = np.flatnonzero(cuts)
         pretokens = pack(data, byte_bounds).dictionary_encode()

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -40,6 +40,7 @@ def encoder(vocabulary) -> Encoder:
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=4))
+@example(["\n\n", ","])
 def test_remembered_pretokens_give_the_ids_of_the_whole_text(vocabulary, encoder, texts):
     ids, bounds = encoder.encode_documents(pa.array(texts, pa.string()), end_id=1)
     found = [ids[first:end].tolist() for first, end in zip(bounds, bounds[1:])]
