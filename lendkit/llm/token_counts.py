@@ -19,8 +19,8 @@ from lendkit.operators.joins import measured
 
 EDITS = "array<struct<start: long, length: long, replacement: string>>"
 
-# Whether pre-tokens part at a place depends on one character before it and two after it.
-CONTEXT_CHARS = 2
+# Whether pre-tokens part at a place depends on this many characters to either side of it.
+CONTEXT_CHARS = 1
 
 # Leaves may grow to this many times their usual size before the tree is laid out anew.
 MAX_LEAF_GROWTH = 4

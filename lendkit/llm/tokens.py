@@ -22,9 +22,6 @@ CHUNK_SCALE = 4
 _BYTES_PER_CALL = 2**14
 _PROBE = "It's 12.5%, isn't it?  Yes,\n\nDéjà vu...\t \n x ,y. 3,000   Σ'll\nend. "
 
-# The bytes with which a white-space character or a control code can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-
 
 class Encoded(NamedTuple):
     """The ids of some texts, end to end, and how they fall into pre-tokens and texts."""
@@ -43,8 +40,8 @@ class Encoder:
     """Gives the same ids as the tokenizer gives for whole texts, without added special tokens.
 
     Texts are cut into pre-tokens, and the ids of those seen before are looked up. Only boundaries
-    that hold in any context are used: before a space or line break that a visible character
-    follows, and between an ASCII letter and a comma or full stop. For a tokenizer that doesn't
+    that hold in any context are used: before a space or line break that follows a visible
+    character, and between an ASCII letter and a comma or full stop. For a tokenizer that doesn't
     keep to these, such as one that adds a leading space, a whole text is one pre-token.
     """
 
@@ -64,7 +61,6 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Encoded:
         data, text_bounds = unpack(texts)
         cuts = self._cuts(data)
-        cuts[text_bounds - 1] = False  # What follows a text's last byte belongs to the next text.
         cuts[text_bounds] = True
         byte_bounds = np.flatnonzero(cuts)
         pretokens = pack(data, byte_bounds).dictionary_encode()
@@ -80,8 +76,10 @@ class Encoder:
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         cuts = np.zeros(len(data) + 1, bool)
         if self._may_cut:
-            gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            cuts[gaps] = ~_MAY_BEGIN_SPACE[data[gaps + 1]]
+            gaps = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) + 1
+            # In UTF-8, white space of two bytes begins with C2, and of three with E1 to E3.
+            cuts[gaps] = (data[gaps - 1] > 0x20) & (data[gaps - 2] != 0xC2)
+            cuts[gaps[np.isin(data[gaps - 3], [0xE1, 0xE2, 0xE3])]] = False
             stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
             lowered = data[stops - 1] | 0x20
             cuts[stops] = (lowered >= ord("a")) & (lowered <= ord("z"))

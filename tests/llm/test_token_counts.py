@@ -40,7 +40,7 @@ def encoder(vocabulary) -> Encoder:
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=4))
-@example(["\n\n", ","])
+@example(["\n\n", ",", "\n\n<|endoftext|>", "a\u00a0 \u2003  b"])
 def test_remembered_pretokens_give_the_ids_of_the_whole_text(vocabulary, encoder, texts):
     ids, bounds = encoder.encode_documents(pa.array(texts, pa.string()), end_id=1)
     found = [ids[first:end].tolist() for first, end in zip(bounds, bounds[1:])]
