@@ -57,7 +57,8 @@ class Dictionaries:
         ordinary = [text for text, label in zip(texts, is_toxic) if not label]
         toxic = [text for text, label in zip(texts, is_toxic) if label]
         in_ordinary, in_toxic = _TermCounts.of(ordinary), _TermCounts.of(toxic)
-        harmless, offensive = in_ordinary.typical(in_toxic), in_toxic.typical(in_ordinary)
+        offensive = in_toxic.typical(in_ordinary)
+        harmless = in_ordinary.typical(in_toxic, at_least=len(offensive))
         words, stems = _joined(ordinary).T
         innocent = np.setdiff1d(words[_is_among(stems, offensive)], offensive)
         return cls(
@@ -155,8 +156,11 @@ class _TermCounts(NamedTuple):
         distinct, numbers, n_texts = np.unique(terms, return_inverse=True, return_counts=True)
         return cls(distinct, np.bincount(numbers, np.minimum(counts, MAX_COUNT_PER_TEXT)), n_texts)
 
-    def typical(self, others: "_TermCounts") -> np.ndarray:
-        """The terms that are far more common here than there, by a likelihood-ratio test."""
+    def typical(self, others: "_TermCounts", at_least: int = 0) -> np.ndarray:
+        """The terms that are far more common here than there, by a likelihood-ratio test.
+
+        If fewer than ``at_least`` pass the test, those that come closest are added.
+        """
         if not len(self.terms) or not len(others.terms):
             return np.empty(0, np.uint64)
         places = np.searchsorted(others.terms, self.terms).clip(max=len(others.terms) - 1)
@@ -165,10 +169,11 @@ class _TermCounts(NamedTuple):
         pooled = (here + there) / (self.counts.sum() + others.counts.sum())
         surprise = here * np.log(rate_here / pooled)
         surprise += there * np.log(np.where(there > 0, rate_there / pooled, 1))
+        candidates = np.flatnonzero((rate_here >= MIN_CONTRAST * rate_there) & (self.n_texts > 1))
+        ranked = candidates[np.argsort(-surprise[candidates], kind="stable")]
         # The more terms are tested, the more surprising one must be.
-        significant = surprise > math.log(len(self.terms))
-        contrasting = rate_here >= MIN_CONTRAST * rate_there
-        return self.terms[significant & contrasting & (self.n_texts > 1)]
+        n_significant = np.count_nonzero(surprise[ranked] > math.log(len(self.terms)))
+        return self.terms[ranked[: max(n_significant, at_least)]]
 
 
 def _joined(texts: list[Text]) -> Text:
@@ -194,9 +199,9 @@ def _train_dictionary(own: list[Text], wanted: np.ndarray) -> bytes:
 
 
 def _compressed_sizes(windows: list[bytes], dictionary: bytes) -> np.ndarray:
-    compressor = zstandard.ZstdCompressor(
-        dict_data=zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
-    )
+    # Taken as plain content, both dictionaries give the same size where neither has a match.
+    content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+    compressor = zstandard.ZstdCompressor(dict_data=content)
     return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
 
 
