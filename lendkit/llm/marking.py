@@ -102,8 +102,10 @@ def mark_positions(
         marks = pack(np.rec.fromarrays([cells["cell"], cells["bits"]], MARK), bounds)
         yield {key: cells[key][bounds[:-1]] for key in keys} | {"marks": marks}
 
-    answers = homeward.deliver(outward.deliver(texts, scatter), answer)
-    return map_partitions(answers, gather, ", ".join([*(f"{x} long" for x in keys), "marks binary"]))
+    # What a chunk settles depends on its rows, so a task that is run again must form the same ones.
+    in_fixed_order = texts.sortWithinPartitions("doc_id", "text")
+    answers = homeward.deliver(outward.deliver(in_fixed_order, scatter), answer)
+    return map_partitions(answers, gather, "".join(f"{x} long, " for x in keys) + "marks binary")
 
 
 def marked_positions(marks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
