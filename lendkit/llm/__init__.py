@@ -1,6 +1,6 @@
 """Preparing a text corpus for training a language model: filters, deduplication and token files.
 
-Documents are DataFrames with the columns ``doc_id`` and ``text``. Unless an operator says otherwise:
+Documents are DataFrames with ``doc_id`` and ``text``. Unless an operator says otherwise:
 
 - a null text counts as an empty one, and every text is processed whole, however long it is;
 - each input row gets its own result, also if it is repeated or its ``doc_id`` is null;

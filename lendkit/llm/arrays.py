@@ -50,8 +50,8 @@ def unpack(column: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
     if not len(column):
         return np.empty(0, dtype), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
-    large = column.type in (pa.large_string(), pa.large_binary())
-    bounds = np.frombuffer(offsets, np.int64 if large else np.int32, column.offset + len(column) + 1)
+    width = np.int64 if column.type in (pa.large_string(), pa.large_binary()) else np.int32
+    bounds = np.frombuffer(offsets, width, column.offset + len(column) + 1)
     bounds = bounds[column.offset :].astype(np.int64)
     values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
     return values, (bounds - bounds[0]) // values.itemsize

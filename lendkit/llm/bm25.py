@@ -92,11 +92,14 @@ class Index:
         sums = np.bincount(cells, self._block_maxima[places], n_queries * self._n_blocks)
         return sums.reshape(n_queries, self._n_blocks)
 
+    def _cursor(self, term: int) -> "_Cursor":
+        postings = slice(*self._list_bounds[term : term + 2])
+        return _Cursor(self._entries[postings], self._impacts[postings], self._term_maxima[term])
+
     def _wand(
         self, terms: np.ndarray, live: list[int], threshold: float
     ) -> Iterator[tuple[int, float]]:
-        lists = zip(self._list_bounds[terms], self._list_bounds[terms + 1], self._term_maxima[terms])
-        cursors = [_Cursor(self._entries[a:b], self._impacts[a:b], most) for a, b, most in lists]
+        cursors = [self._cursor(term) for term in terms]
         while True:
             cursors = sorted((x for x in cursors if x.entry is not None), key=lambda x: x.entry)
             pivot = _pivot(cursors, threshold)

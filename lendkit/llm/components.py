@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the ``root`` of its component, the least node, which gets no row itself.
 
     An edge leads from a ``node`` to a smaller ``root``. Large-star and small-star steps alternate
-    (Kiveris et al., 2014), which takes few rounds even on long chains and never adds edges.
+    (Kiveris et al., 2014), which takes few steps even on long chains and never adds edges.
     """
     edges = materialize(edges.select("node", "root").distinct())
     while not _are_stars(edges):

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+from numpy import logaddexp
 
 
 @dataclass(frozen=True)
@@ -39,10 +40,9 @@ class ChainModel:
         (stay_0, to_1), (to_0, stay_1) = self.transitions
         forward, backward = scores.copy(), scores.copy()
         for place in range(1, len(scores)):
-            odds = forward[place - 1]
-            forward[place] += np.logaddexp(to_1, odds + stay_1) - np.logaddexp(stay_0, odds + to_0)
-            odds = backward[-place]
-            backward[~place] += np.logaddexp(to_0, odds + stay_1) - np.logaddexp(stay_0, odds + to_1)
+            past, rest = forward[place - 1], backward[-place]
+            forward[place] += logaddexp(to_1, past + stay_1) - logaddexp(stay_0, past + to_0)
+            backward[-place - 1] += logaddexp(to_0, rest + stay_1) - logaddexp(stay_0, rest + to_1)
         before, after = forward[:-1].ravel(), backward[1:].ravel()
         steps = np.stack([np.zeros_like(after), after, before, before + after])
         steps += self.transitions.reshape(4, 1)

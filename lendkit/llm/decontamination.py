@@ -43,8 +43,8 @@ class Search:
     from ``min_score`` on, where a full copy scores 1.
 
     The overlap of a question or answer is the share of its words that lie in runs of ``run_words``
-    which the document has too. An item has leaked if the parts with at least ``min_overlap`` make up
-    ``min_leaked_words`` words or the whole item, so a short answer isn't enough on its own.
+    which the document has too. An item has leaked if the parts with at least ``min_overlap`` make
+    up ``min_leaked_words`` words or the whole item, so a short answer isn't enough on its own.
     """
 
     term_words: int = 2
@@ -56,7 +56,7 @@ class Search:
 
 
 def as_completion_items(items: DataFrame) -> DataFrame:
-    """Read items that are one ``text`` as completion tasks: half is the question, half the answer."""
+    """Read items that are one ``text`` as completion tasks, whose second half is the answer."""
     words = F.regexp_extract_all(whole_text(), F.lit(r"\S+"), 0)
     half = F.ceil(F.size(words) / 2).cast("int")
     return items.select(
@@ -79,7 +79,8 @@ def find_leaks(
     """
     texts = items.select(F.col("item_id").cast("long"), *map(whole_text, PARTS)).distinct()
     numbered = materialize(texts.withColumn("item", F.monotonically_increasing_id()))
-    postings = materialize(with_impacts(materialize(_postings(numbered, search)), ["item", "piece"]))
+    counted = materialize(_postings(numbered, search))
+    postings = materialize(with_impacts(counted, ["item", "piece"]))
     n_terms = postings.agg(F.sum("frequency")).first()[0] or 1
     n_shards = math.ceil(n_terms / max_index_terms)
 
@@ -199,7 +200,10 @@ class _Shard:
             scores[pair] = max(score, scores.get(pair, 0))
         return scores
 
-    def _overlaps(self, part: _Runs, items: np.ndarray, runs: _Runs, rows: np.ndarray) -> np.ndarray:
+    def _overlaps(
+        self, part: _Runs, items: np.ndarray, runs: _Runs, rows: np.ndarray
+    ) -> np.ndarray:
+        """For each item and text, the share of the part's words in runs that both have."""
         runs_of_text = lru_cache(self._search.run_words)(lambda *key: set(runs.of(*key).tolist()))
         overlaps = np.zeros(len(items))
         for pair, (item, row) in enumerate(zip(items, rows)):

@@ -84,6 +84,6 @@ class HuffmanCode:
 
     @cached_property
     def _table(self) -> np.ndarray:
-        """For each bit pattern, 32 times the id whose code it begins with, plus the code's length."""
+        """For each bit pattern, 32 times the id whose code begins it, plus that code's length."""
         entries = np.repeat(self._in_order << 5 | self.lengths[self._in_order], self._patterns)
         return np.pad(entries, (0, 2**self._longest - len(entries))).astype(np.uint32)

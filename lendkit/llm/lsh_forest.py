@@ -70,23 +70,24 @@ class Forest:
         pending = np.flatnonzero(smaller / larger >= self.threshold)
         for prefix in range(self.depth, 0, -1):
             meet = tries.shared_trees(ones[pending], others[pending], prefix).any(axis=1)
-            new_ones, new_others, pending = ones[pending[meet]], others[pending[meet]], pending[~meet]
+            new_ones, new_others = ones[pending[meet]], others[pending[meet]]
             common = intersection_sizes(sets, new_ones, new_others)
             similar = common / (sizes[new_ones] + sizes[new_others] - common) >= self.threshold
             yield new_ones[similar], new_others[similar]
+            pending = pending[~meet]
             if not len(pending) or self.recall(prefix) >= self.target_recall:
                 return
 
 
 class Tries:
-    """Per tree, the signatures in sorted order and the prefix that each shares with the previous."""
+    """Per tree, the sorted signatures and the prefix that each shares with the one before."""
 
     def __init__(self, signatures: np.ndarray):
         paths = signatures.astype(LABEL).view(f"S{signatures.shape[2] * LABEL.itemsize}")[:, :, 0]
         self._places = np.argsort(paths, axis=0), np.arange(signatures.shape[1])
         ordered = signatures[self._places]
         self._common = np.zeros(paths.shape, int)
-        self._common[1:] = np.logical_and.accumulate(ordered[1:] == ordered[:-1], axis=2).sum(axis=2)
+        self._common[1:] = (ordered[1:] == ordered[:-1]).cumprod(axis=2).sum(axis=2)
 
     def nodes(self, prefix: int) -> np.ndarray:
         """For each set and tree, a number for the node that its first labels lead to."""

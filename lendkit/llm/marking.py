@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from lendkit.llm.arrays import pack, row_numbers, run_bounds, unpack
 from lendkit.llm.tasks import Columns, chunks, map_partitions
 from lendkit.llm.words import mix
+from lendkit.session import shuffle_partitions
 
 CHUNK_SCALE = 4
 POOL_RECORDS = 2**19
@@ -63,8 +64,7 @@ def mark_positions(
     ``send`` makes the records of a chunk, with the given fields. ``decide`` gets a partition's
     held and streamed records, and yields those to be marked.
     """
-    usual = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(math.ceil(min_tasks), usual)
+    n_tasks = max(math.ceil(min_tasks), shuffle_partitions(texts.sparkSession))
     keys = [name for name in ("doc_id", "variant") if name in fields]
     outward = _Route(fields, n_tasks)
     homeward = _Route(dict.fromkeys([*keys, "cell", "bits"], np.int64), n_tasks)
@@ -145,8 +145,8 @@ class _Route:
         for chunk in chunks(batches, "doc_id"):
             kinds = chunk["kind"].to_numpy()
             for first, end in pairwise(run_bounds(kinds)):
-                own = chunk[first:end]
-                yield kinds[first], {x: unpack(own[x], dtype)[0] for x, dtype in self.fields.items()}
+                own, fields = chunk[first:end], self.fields.items()
+                yield kinds[first], {name: unpack(own[name], dtype)[0] for name, dtype in fields}
 
     def joined(self, parts: list[Records]) -> Records:
         return {

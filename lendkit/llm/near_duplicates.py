@@ -29,6 +29,7 @@ from lendkit.llm.words import Words
 from lendkit.operators.joins import measured
 from lendkit.operators.lineage import materialize, releasing_shuffles, staged
 from lendkit.operators.ranking import first_per_key
+from lendkit.session import shuffle_partitions
 
 # A block holds about this many texts and bytes at most.
 BLOCK_TEXTS = 400
@@ -90,7 +91,7 @@ def _classes(docs: DataFrame, width: int, forest: Forest) -> DataFrame:
             texts.join(degrees.join(roots, "node", "left"), "node", "left")
             .withColumn("n_links", F.coalesce("n_near", F.lit(0)) + F.col("copies") - 1)
             .where("n_links > 0")
-            .select("digest", "doc_id", "copies", "n_links", F.coalesce("root", "node").alias("root"))
+            .selectExpr("digest", "doc_id", "copies", "n_links", "ifnull(root, node) AS root")
         )
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))
     heads = members.groupBy("root").agg(first.alias("head"), F.sum("copies").alias("class_size"))
@@ -139,7 +140,7 @@ def _groves(texts: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _tiles(docs: DataFrame, texts: DataFrame, groves: DataFrame) -> DataFrame:
-    """The members of the groves with their texts, once for each block that theirs is paired with."""
+    """The groves' members with their texts, once for each block that theirs is paired with."""
     fill = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_bytes") / BLOCK_BYTES)
     blocks = groves.groupBy("leader").agg(F.least(F.ceil(fill), F.count("*")).alias("n_blocks"))
     needed = measured(groves.select("digest").distinct())
@@ -179,7 +180,7 @@ def _search(tiles: DataFrame, width: int, forest: Forest) -> DataFrame:
             yield dict(zip(("node", "root", "n_links"), np.hstack(some)))
 
     # The work grows faster than the bytes, so adaptive execution must not merge small partitions.
-    n_tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(tiles.sparkSession)
     together = tiles.repartition(n_tasks, *_TILE).sortWithinPartitions(*_TILE, "node")
     return map_partitions(together, search, "node long, root long, n_links long")
 

@@ -68,8 +68,9 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = Non
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     vocabulary = tokenizer_file(BYTE_VOCABULARY, tokenizers)
     pieces = pieces_of(pack_sequences(read_table(spark, folder, "documents"), vocabulary))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,7 +165,8 @@ def _maximal_repeats(texts: pa.Array, marks: pa.Array, width: int) -> tuple[np.n
     row_of_word = row_numbers(words.bounds)
 
     def kinds(firsts: np.ndarray) -> pa.Array:
-        return pa.array(words.fingerprints(firsts, width) + mix(row_of_word[firsts].view(np.uint64)))
+        of_text = mix(row_of_word[firsts].view(np.uint64))
+        return pa.array(words.fingerprints(firsts, width) + of_text)
 
     rows, positions = marked_positions(marks)
     windows, _ = words.windows(width)
@@ -187,9 +188,10 @@ def _cut(chunk: pa.RecordBatch, width: int) -> Columns:
     ends = np.minimum(word_starts[words.bounds[rows] + firsts + sizes], words.byte_bounds[rows + 1])
     by_row = np.searchsorted(rows, np.arange(len(chunk) + 1))
     kept_bytes = np.delete(words.data, ranges(starts, ends - starts))
+    repeats = pc.make_struct(firsts, sizes, field_names=["first_word", "n_words"])
     return {
         "text": pack(kept_bytes, words.byte_bounds - bounds_of(ends - starts)[by_row]),
         "n_words": words.counts,
         "n_removed": np.diff(bounds_of(sizes)[by_row]),
-        "repeats": lists(pc.make_struct(firsts, sizes, field_names=["first_word", "n_words"]), by_row),
+        "repeats": lists(repeats, by_row),
     }

@@ -28,11 +28,11 @@ def labelled_sample(
     empty text are left out. Copies of a text count once, with the highest of their labels.
     """
     texts = ids_and_texts(docs).withColumn("digest", F.xxhash64("text"))
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     candidates = (
         texts.select("doc_id", "digest", F.octet_length("text").alias("size"))
         .where(F.col("size").between(1, max_bytes))
-        .join(known.distinct(), "doc_id")
+        .join(known.where("label IN (0, 1)").distinct(), "doc_id")
         .groupBy("digest", "size")
         .agg(F.max("label").alias("label"))
     )
@@ -46,6 +46,6 @@ def labelled_sample(
         drawn = negative.union(positive).withColumn("fits", so_far <= max_bytes).where("fits")
         rows = texts.join(F.broadcast(drawn), "digest").select("digest", "text", "label").distinct()
         sample = rows.toArrow().sort_by("digest")
-    drawn_labels = sample["label"].to_numpy()
-    stands_for = [totals.get(x, 0) / max((drawn_labels == x).sum(), 1) for x in (0, 1)]
-    return Sample(sample["text"].combine_chunks(), drawn_labels == 1, np.take(stands_for, drawn_labels))
+    values = sample["label"].to_numpy()
+    stands_for = np.array([totals.get(x, 0) / max((values == x).sum(), 1) for x in (0, 1)])
+    return Sample(sample["text"].combine_chunks(), values == 1, stands_for[values])

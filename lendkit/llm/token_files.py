@@ -81,7 +81,7 @@ def write_token_files(
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document with its ``start`` in the stream and its little-endian 32-bit ``ids``."""
+    """Each stored document with its ``start`` in the stream and little-endian 32-bit ``ids``."""
     code = _stored_code(spark, folder)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

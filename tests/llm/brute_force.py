@@ -55,10 +55,10 @@ def near_duplicate_classes(docs: list[tuple], threshold: float = 0.8) -> list[tu
     for row, shingles in enumerate(sets):
         for shingle in shingles:
             rows_with[shingle].append(row)
-    links = []
+    links, sizes = [], list(map(len, sets))
     for row, own in enumerate(sets):
         common = Counter(other for shingle in own for other in rows_with[shingle] if other != row)
-        links.append({x for x, n in common.items() if n / (len(own) + len(sets[x]) - n) >= threshold})
+        links.append({x for x, n in common.items() if n / (len(own) - n + sizes[x]) >= threshold})
     classes = {}
     for row in range(len(docs)):
         members, new = set(), set() if row in classes else {row}

@@ -35,13 +35,15 @@ def test_block_max_wand_returns_what_scoring_every_entry_would(threshold):
     found = list(index.search(query_numbers[numbers >= 0], numbers[numbers >= 0], threshold))
 
     scores = asked @ impacts.T
-    assert [[query, entry] for query, entry, _ in found] == np.argwhere(scores > threshold - 1e-9).tolist()
+    expected = np.argwhere(scores > threshold - 1e-9).tolist()
+    assert [[query, entry] for query, entry, _ in found] == expected
     assert all(score == pytest.approx(scores[query, entry]) for query, entry, score in found)
 
 
 def test_impacts_are_shares_of_the_bm25_weights(spark):
     postings = [(1, "rare", 2), (1, "common", 1), (2, "common", 1)]
-    weighted = with_impacts(table(spark, postings, "entry long, term string, frequency long"), ["entry"])
+    schema = "entry long, term string, frequency long"
+    weighted = with_impacts(table(spark, postings, schema), ["entry"])
     damping = 1.2 * (0.25 + 0.75 * 3 / 2)
     rare, common = math.log(2) * 2 / (2 + damping), math.log(1.2) / (1 + damping)
     assert sorted_rows(weighted, "entry", "term", "impact") == [
@@ -98,7 +100,7 @@ def test_a_text_is_split_into_question_and_answer(spark):
     assert sorted_rows(as_completion_items(items)) == [(1, "a b", "c"), (2, "a", ""), (3, "", "")]
 
 
-def test_awkward_rows_and_items_are_judged_one_by_one(spark, awkward_rows, awkward_docs, either_join):
+def test_awkward_rows_and_items_are_each_judged(spark, awkward_rows, awkward_docs, either_join):
     items = [(None, prose(6, 70), None), (2, None, None), (3, "one", ""), (4, None, prose(7, 30))]
     docs = with_clashing_columns(awkward_docs, "leaks")
     result = mark_contaminated(docs, table(spark, items, ITEMS)).collect()
@@ -114,7 +116,7 @@ def test_without_items_every_document_stays_as_it_is(spark, awkward_docs):
     assert sorted_rows(drop_contaminated(docs, table(spark, [], ITEMS))) == sorted_rows(docs)
 
 
-def test_the_sample_documents_with_an_item_are_flagged_and_no_others(spark, corpus_folder, corpus_rows):
+def test_just_the_sample_documents_with_an_item_are_flagged(spark, corpus_folder, corpus_rows):
     benchmark = rows_of(queries.read_table(spark, corpus_folder, "benchmark"), "item_id", "text")
     expected = {
         (doc_id, item_id)

@@ -19,8 +19,10 @@ def profiles(spark):
 
 
 def test_predictions_follow_the_out_of_place_distance(spark, profiles, awkward_rows):
-    ranks = {name: ranked_grams([x for x, own in TRAINING if own == name], 120) for name in ALPHABETS}
-    rows = awkward_rows and awkward_rows + [(0, prose(50, 30, x).upper()) for x in ALPHABETS.values()]
+    texts = {name: [text for text, own in TRAINING if own == name] for name in ALPHABETS}
+    ranks = {name: ranked_grams(own, 120) for name, own in texts.items()}
+    unseen = [(0, prose(50, 30, letters).upper()) for letters in ALPHABETS.values()]
+    rows = awkward_rows + unseen if awkward_rows else []
     docs = with_clashing_columns(table(spark, rows), "lang_pred")
     result = identify_language(docs, profiles).collect()
     assert len(result) == len(rows) and all(map(has_clashing_columns, result))

@@ -43,7 +43,8 @@ def test_fitted_transitions_let_neighbours_outvote_a_noisy_feature():
     chance = np.random.default_rng(1)
     labels = np.repeat(chance.random(300) < 0.5, 20)
     features = np.column_stack([np.ones(6_000), 7 + labels + chance.normal(size=6_000)])
-    decoded = fit_chain(features[:4_000], labels[:4_000]).decode(features[4_000:], np.array([0, 2_000]))
+    model = fit_chain(features[:4_000], labels[:4_000])
+    decoded = model.decode(features[4_000:], np.array([0, 2_000]))
     assert ((features[4_000:, 1] > 7.5) == labels[4_000:]).mean() < 0.73
     assert (decoded == labels[4_000:]).mean() > 0.88
 
@@ -83,7 +84,7 @@ def test_the_counts_of_awkward_rows_are_exact(model, awkward_rows, awkward_docs)
         assert 0 <= row.content_share <= 1 and not (row.kept and row.base_failed)
 
 
-@pytest.mark.parametrize("labels", [[], [(3, 0)], [(5, 1)]], ids=["none", "blank_text", "only_good"])
+@pytest.mark.parametrize("labels", [[], [(3, 0)], [(5, 1)]], ids=["none", "blank", "only_good"])
 def test_without_examples_of_boilerplate_only_the_base_rules_reject(spark, awkward_docs, labels):
     model = fit_line_model(awkward_docs, table(spark, labels, LABELS))
     assert judge_quality(awkward_docs, model).where("kept = base_failed").isEmpty()
@@ -92,7 +93,7 @@ def test_without_examples_of_boilerplate_only_the_base_rules_reject(spark, awkwa
 def test_sample_documents_that_the_model_never_saw_are_judged_as_labelled(spark, corpus_folder):
     docs, labels = (queries.read_table(spark, corpus_folder, x) for x in ("documents", "labels"))
     judged = judge_quality(docs, fit_line_model(docs, labels.where("doc_id % 2 = 0")))
-    unseen = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed").collect()
+    unseen = judged.join(labels, "doc_id").where("doc_id % 2 = 1 AND NOT base_failed").collect()
     for quality in (0, 1):
         assert np.mean([row.kept == quality for row in unseen if row.quality == quality]) > 0.9
 

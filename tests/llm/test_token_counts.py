@@ -69,7 +69,7 @@ def test_the_tree_skips_empty_leaves_and_keeps_its_sums():
     assert (tree.total(CHARS), tree.total(TOKENS), tree.locate(7)) == (13, 5, (4, 7, 13))
 
 
-def test_stored_trees_stay_exact_through_rounds_of_random_edits(spark, vocabulary, tmp_path):
+def test_stored_trees_stay_exact_through_several_sets_of_random_edits(spark, vocabulary, tmp_path):
     chance, path = random.Random(1), tokenizer_file(vocabulary)
 
     def fragments(*sizes: int) -> str:
@@ -104,8 +104,8 @@ def test_an_edit_of_a_long_text_encodes_only_its_surroundings(spark):
 
 
 def test_edits_are_clipped_and_those_without_a_start_ignored(spark):
-    edits = [(99, 5, "!"), (-2, 3, "A"), (2, 3, None), (3, 3, "-"), None, (None, 1, "?"), (7, None, "+")]
-    row = edited(spark, "abcdefgh", edits)
+    edits = [(99, 5, "!"), (-2, 3, "A"), (2, 3, None), (3, 3, "-"), (7, None, "+")]
+    row = edited(spark, "abcdefgh", [*edits, None, (None, 1, "?")])
     assert (row.text, row.n_edits) == ("Ab-g+h!", 5)
 
 

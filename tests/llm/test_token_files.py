@@ -65,7 +65,7 @@ def test_awkward_rows_come_back_whole_and_in_order(spark, awkward_rows, awkward_
 
     expected = in_order([(x, [*token_ids(WORD_VOCABULARY, text), 1]) for x, text in awkward_rows])
     assert [row.doc_id for row in stored] == [doc_id for doc_id, _ in expected]
-    assert in_order([(row.doc_id, np.frombuffer(row.ids, ID).tolist()) for row in stored]) == expected
+    assert in_order([(x.doc_id, np.frombuffer(x.ids, ID).tolist()) for x in stored]) == expected
     starts = list(accumulate((row.n_tokens for row in stored), initial=0))
     assert [row.start for row in stored] == starts[:-1]
 
@@ -114,7 +114,7 @@ def test_an_unfinished_or_damaged_folder_is_refused(spark, stream, tmp_path):
         read_documents(spark, str(tmp_path)).collect()
 
 
-def test_the_sample_corpus_is_stored_close_to_its_entropy(spark, corpus_folder, corpus_rows, tmp_path):
+def test_the_sample_corpus_is_stored_near_its_entropy(spark, corpus_folder, corpus_rows, tmp_path):
     stored = sorted_rows(queries.stored_tokens(spark, corpus_folder, str(tmp_path)))
     ids = [[*token_ids(WORD_VOCABULARY, text), 1] for _, text in corpus_rows]
     starts = accumulate(map(len, ids), initial=0)

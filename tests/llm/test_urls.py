@@ -12,7 +12,7 @@ from tests.llm.corpora import has_clashing_columns, table, with_clashing_columns
 RULES = [
     ("org", "/", "allow"),
     ("example.org", "/es/", "block"),
-    ("Safe.Example.org", "/es/1", "allow"),
+    ("Ok.Example.org", "/es/1", "allow"),
     ("tie.net", "/", "allow"),
     ("tie.net", "/", "block"),
     ("whole.net", None, "block"),
@@ -36,7 +36,7 @@ def test_the_longest_rule_that_fits_decides(spark):
         "https://A.EXAMPLE.org/es/x?y#z": ("a.example.org", "/es/x", "example.org/es/", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
-        "x://safe.example.org/es/12": ("safe.example.org", "/es/12", "safe.example.org/es/1", "allow"),
+        "x://ok.example.org/es/12": ("ok.example.org", "/es/12", "ok.example.org/es/1", "allow"),
         "http://example.org?u=http://a.org/": ("example.org", "", None, "allow"),
         "http://tie.net/": ("tie.net", "/", "tie.net/", "block"),
         "http://whole.net#/": ("whole.net", "", "whole.net", "block"),
@@ -87,7 +87,7 @@ def test_the_filter_passes_every_member_and_few_others(spark):
 def test_the_join_removes_the_false_positives_of_an_overfull_filter(spark):
     urls = [f"http://a.com/{number}" for number in range(3_000)]
     result = judged(spark, urls, listed=urls[::3], max_filter_bytes=64)
-    assert sorted_rows(result.where("verdict = 'block'"), "page_id") == [(n,) for n in range(0, 3_000, 3)]
+    assert {row.url for row in result.where("verdict = 'block'").collect()} == set(urls[::3])
 
 
 @pytest.mark.parametrize("urls", [[], ["http://a.org/"]])

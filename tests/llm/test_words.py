@@ -24,7 +24,8 @@ def test_runs_of_words_share_a_fingerprint_exactly_if_they_are_equal(texts, widt
 
     runs = [run for own in expected for run in brute_force.windows(own, width)]
     fingerprints = words.fingerprints(words.windows(width)[0], width).tolist()
-    assert len(set(runs)) == len(set(fingerprints)) == len(set(zip(runs, fingerprints, strict=True)))
+    pairs = set(zip(runs, fingerprints, strict=True))
+    assert len(set(runs)) == len(set(fingerprints)) == len(pairs)
 
 
 def test_every_byte_and_the_length_of_a_word_count_for_its_hash():
