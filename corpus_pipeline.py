@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return rows of ``documents``.
+input tables. All but the last return rows of ``documents``. As a script::
+
+    spark-submit corpus_pipeline.py tables/ packed/
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ from lendkit.llm.packing import pack_sequences, pieces_of
 from lendkit.llm.queries import BYTE_VOCABULARY, read_table
 from lendkit.llm.repeats import remove_repeats
 from lendkit.llm.tokens import tokenizer_file
-from lendkit.session import new_folder
+from lendkit.session import build_session, new_folder
 from lendkit.sources.files import scratch_folder
 
 
@@ -75,3 +79,7 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
             result.write.parquet(path)
             docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    run(build_session(), *sys.argv[1:])
