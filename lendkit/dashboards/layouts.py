@@ -16,7 +16,11 @@ from lendkit.star import Book
 PAGES = {"risk": RISK_PAGE, "borrower": BORROWER_PAGE, "repayment": REPAYMENT_PAGE}
 
 # The axes that have an order of their own, by another column or by their bands.
-_SORT_COLUMNS = {"grade": "grade_num", "emp_length": "emp_length_num", "issue_quarter": "issue_date"}
+_SORT_COLUMNS = {
+    "grade": "grade_num",
+    "emp_length": "emp_length_num",
+    "issue_quarter": "issue_date",
+}
 _BANDS = {bands.name: bands for bands in (DTI_BANDS, INCOME_BANDS)}
 
 

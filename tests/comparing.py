@@ -54,7 +54,7 @@ def plan_of(frame: DataFrame) -> str:
 
 
 def steps_above_scans(plans: list[str], location: str) -> list[str]:
-    """For each scan whose location matches, the steps that its rows then pass, the nearest first."""
+    """For each scan whose location matches, the steps that its rows pass, nearest first."""
     found = []
     for plan in plans:
         for scan in re.finditer(rf"(\(\d+\)) Scan parquet.*\n(.+\n)*?Location.*{location}", plan):

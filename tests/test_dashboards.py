@@ -92,7 +92,8 @@ def test_a_call_is_named_after_what_its_arguments_select(spark, make_warehouse):
         (queries.repayment_dashboard_call(spark, folder, None, None), ["all"]),
         (queries.repayment_dashboard_call(spark, folder, " A ", None), ["A/all", "all"]),
     ]:
-        assert sorted(row.selection for row in result.where("result_set = 'kpis'").collect()) == expected
+        headlines = result.where("result_set = 'kpis'").collect()
+        assert sorted(row.selection for row in headlines) == expected
 
 
 def test_layouts_give_each_page_its_title_and_each_chart_its_order(spark, make_warehouse):
