@@ -1,6 +1,7 @@
 """Encoding texts with a ``tokenizers`` vocabulary, each distinct word only once per worker."""
 
 import os
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -11,17 +12,24 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lendkit.llm.arrays import bounds_of, pack, unpack
+from lendkit.llm.arrays import bounds_of, pack, row_counts, run_bounds, unpack
 
 ID = np.dtype("<u4")
-MAX_REMEMBERED_BYTES = 48 * 2**20
+MAX_REMEMBERED_BYTES = 64 * 2**20
 
 # Looking up remembered pre-tokens has a cost per call, so callers pass larger chunks than usual.
 CHUNK_SCALE = 4
 
-_BYTES_PER_CALL = 2**14
+_BYTES_PER_CALL = 2**12
 _PROBE = "It's 12.5%, isn't it?  Yes,\n\nDéjà vu...\t \n x ,y. 3,000   Σ'll\nend. "
 
+# The bytes of visible ASCII characters and of the Latin letters up to U+00FF, all of which keep
+# their size when they are composed or put in lower case.
+_IS_PLAIN = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0x80, 0xC0), 0xC3])
+
+# How byte-level vocabularies spell a space and a line break.
+_SPELLED_GAPS = "ĠĊ"
+
 
 class Encoded(NamedTuple):
     """The ids of some texts, end to end, and how they fall into pre-tokens and texts."""
@@ -50,13 +58,15 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
-        self._known = pa.array([], pa.large_binary())
-        self._known_ids = pa.array([], pa.large_binary())
+        self._narrow = np.min_scalar_type(self.vocabulary_size - 1)
+        self._widths = self._visible_bytes_by_id()
+        self._known = self._known_ids = pa.array([], pa.binary())
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = "  ".join([_PROBE, *added, _PROBE])
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         self._may_cut = True
         self._may_cut = self.encode(pa.array([probe])).ids.tolist() == whole
+        self._known = self._known_ids = self._known[:0]
 
     def encode(self, texts: pa.Array) -> Encoded:
         data, text_bounds = unpack(texts)
@@ -64,8 +74,10 @@ class Encoder:
         cuts[text_bounds] = True
         byte_bounds = np.flatnonzero(cuts)
         pretokens = pack(data, byte_bounds).dictionary_encode()
-        ids, id_bounds = unpack(self._ids_of(pretokens.dictionary).take(pretokens.indices), ID)
-        return Encoded(ids, id_bounds, byte_bounds, np.searchsorted(byte_bounds, text_bounds))
+        distinct_ids = self._ids_of(pretokens.dictionary.cast(pa.binary()))
+        ids, id_bounds = unpack(distinct_ids.take(pretokens.indices), self._narrow)
+        by_text = np.searchsorted(byte_bounds, text_bounds)
+        return Encoded(ids.astype(ID), id_bounds, byte_bounds, by_text)
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids with ``end_id`` after each text, and bounds by text."""
@@ -90,26 +102,49 @@ class Encoder:
         recalled = pc.indices_nonzero(places.is_valid())
         rows = np.full(len(distinct), -1)
         rows[places.drop_null().to_numpy()] = recalled.to_numpy()
-        new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._known) + np.arange(len(new))
-        unseen = distinct.take(new)
-        self._known_ids = pa.concat_arrays([self._known_ids, self._tokenize(unseen)])
-        self._known = pa.concat_arrays([self._known, unseen])
+        unseen = np.flatnonzero(rows < 0)
+        is_plain = _is_plain_word(distinct.take(unseen)) & self._may_cut
+        groups = unseen[is_plain], unseen[~is_plain]
+        rows[np.concatenate(groups)] = len(self._known) + np.arange(len(unseen))
+        plain, others = map(distinct.take, groups)
+        new_ids = [self._tokenize_joined(plain), self._tokenize_singly(others)]
+        self._known = pa.concat_arrays([self._known, plain, others])
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
         ids = self._known_ids.take(rows)
         if self._known.nbytes + self._known_ids.nbytes > MAX_REMEMBERED_BYTES:
             self._known, self._known_ids = distinct, ids
         return ids
 
-    def _tokenize(self, pretokens: pa.Array) -> pa.Array:
-        texts = pretokens.cast(pa.large_string())
-        _, firsts = np.unique(unpack(texts)[1][:-1] // _BYTES_PER_CALL, return_index=True)
+    def _tokenize_joined(self, words: pa.Array) -> pa.Array:
+        """Encode plain words as running text, which takes half as long, and part their ids again.
+
+        A word's ids end where their visible bytes add up to the word's. If they don't, as with a
+        vocabulary that isn't made of bytes, the words are encoded singly.
+        """
+        data, bounds = unpack(words)
+        passages = pack(data, bounds[run_bounds(bounds[:-1] // _BYTES_PER_CALL)])
+        ids, _ = unpack(self._tokenize_singly(passages), self._narrow)
+        reached, wanted = bounds_of(self._widths[ids]), bounds - np.arange(len(bounds))
+        id_bounds = np.searchsorted(reached, wanted)
+        if id_bounds[-1] != len(ids) or (reached[id_bounds] != wanted).any():
+            return self._tokenize_singly(words)
+        return pack(ids, id_bounds).cast(pa.binary())
+
+    def _tokenize_singly(self, texts: pa.Array) -> pa.Array:
         ids, counts = [], []
-        for first, end in zip(firsts, [*firsts[1:], len(texts)]):
-            part = texts[first:end].to_pylist()
+        for first, end in pairwise(run_bounds(unpack(texts)[1][:-1] // _BYTES_PER_CALL)):
+            part = texts[first:end].cast(pa.large_string()).to_pylist()
             for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
                 ids += encoding.ids
                 counts.append(len(encoding))
-        return pack(np.array(ids, ID), bounds_of(counts))
+        return pack(np.array(ids, self._narrow), bounds_of(counts)).cast(pa.binary())
+
+    def _visible_bytes_by_id(self) -> np.ndarray:
+        word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        widths = np.zeros(self.vocabulary_size, np.int32)
+        for token, number in self._tokenizer.get_vocab().items():
+            widths[number] = len(token.removesuffix(word_end).lstrip(_SPELLED_GAPS))
+        return widths
 
     def __setstate__(self, state: dict) -> None:
         # Spark runs one worker per core, so the library must not start threads of its own.
@@ -117,6 +152,14 @@ class Encoder:
         self.__dict__.update(state)
 
 
+def _is_plain_word(pretokens: pa.Array) -> np.ndarray:
+    """Whether each is a space or line break followed by plain characters only."""
+    data, bounds = unpack(pretokens)
+    follows_gap = np.isin(data[bounds[:-1]], list(b" \n"))
+    n_plain = row_counts(_IS_PLAIN[data], bounds)
+    return follows_gap & (n_plain > 0) & (n_plain == np.diff(bounds) - 1)
+
+
 def shared_encoder(spark: SparkSession, path: str) -> Broadcast:
     """An :class:`Encoder` for the executors, which need no copy of the file.
 
