@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lendkit.functions.conditions import all_of
-from lendkit.operators.lineage import materialize
+from lendkit.operators.lineage import as_table, materialize
 
 MAX_BROADCAST_FILE_BYTES = 10 * 2**20
 MAX_BROADCAST_ROW_BYTES = 64 * 2**20

@@ -112,7 +112,7 @@ def test_each_fault_is_named_and_counted_once(make_lines):
 
 def test_lines_of_a_file_that_is_read_in_many_blocks_keep_their_numbers(spark, tmp_path):
     files = {
-        "fact_loans_1.csv": [f"line {n}" if n % 7 else "" for n in range(3000)],
+        "fact_loans_1.csv": ["loan_id", *(f"line {n}" if n % 7 else "" for n in range(3000))],
         "fact_loans 2+3%é.csv": ["only"],
     }
     folder = write_csv_files(tmp_path / "a b+c%é", {**files, "notes.csv": ["not a table"]})
