@@ -71,8 +71,7 @@ class Forest:
         for prefix in range(self.depth, 0, -1):
             meet = tries.shared_trees(ones[pending], others[pending], prefix).any(axis=1)
             new_ones, new_others = ones[pending[meet]], others[pending[meet]]
-            common = intersection_sizes(sets, new_ones, new_others)
-            similar = common / (sizes[new_ones] + sizes[new_others] - common) >= self.threshold
+            similar = similarities(sets, new_ones, new_others) >= self.threshold
             yield new_ones[similar], new_others[similar]
             pending = pending[~meet]
             if not len(pending) or self.recall(prefix) >= self.target_recall:
@@ -101,6 +100,12 @@ class Tries:
         return nodes[ones] == nodes[others]
 
 
+def similarities(sets: list[np.ndarray], ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The exact Jaccard similarity of each pair."""
+    sizes, common = np.array(list(map(len, sets))), intersection_sizes(sets, ones, others)
+    return common / (sizes[ones] + sizes[others] - common)
+
+
 def intersection_sizes(sets: list[np.ndarray], ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """How many members each pair has in common. No set may list a member twice."""
     if len(ones) <= _DENSE_PAIRS_PER_SET * len(sets):

@@ -1,53 +1,24 @@
 """Joining documents whose sets of word shingles are similar, and grouping them into classes.
 
-1. Copies of a text are counted, and go on as one.
-2. The tries of an LSH forest are cut into subtrees at the shortest prefix that a search can reach.
-   A text that is alone in all of its subtrees, as most are, is done.
-3. The subtrees with the same least text, their leader, form a grove, so that near copies meet once
-   rather than once per tree. A large grove is divided into blocks, and a task takes two of them.
-4. The task searches the tries and verifies on the shingles. A pair belongs to the first tree in
-   which it meets, so it is verified and counted once. The links themselves never leave the task:
-   each text gets their number and one edge that keeps it connected.
-5. The connected components of these edges are the classes.
+Copies of a text are counted, and go on as one. The distinct texts get MinHash signatures, by which
+:mod:`lendkit.llm.similarity_join` links them. The classes are the components of those links.
 """
 
-from collections.abc import Iterator
-from itertools import groupby, islice
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendkit.llm.arrays import pack, run_bounds, unpack
-from lendkit.llm.components import connected_components, local_roots
+from lendkit.llm.arrays import pack
+from lendkit.llm.components import connected_components
 from lendkit.llm.documents import ids_and_texts, look_up, text_digest, unused_name, whole_text
-from lendkit.llm.lsh_forest import LABEL, Forest, Tries
-from lendkit.llm.tasks import CHUNK_ROWS, Columns, chunks, map_partitions
+from lendkit.llm.lsh_forest import Forest
+from lendkit.llm.similarity_join import count_links, find_groves
+from lendkit.llm.tasks import Columns, chunks, map_partitions
 from lendkit.llm.words import Words
 from lendkit.operators.joins import measured
 from lendkit.operators.lineage import materialize, releasing_shuffles, staged
 from lendkit.operators.ranking import first_per_key
-from lendkit.session import shuffle_partitions
-
-# A block holds about this many texts and bytes at most.
-BLOCK_TEXTS = 400
-BLOCK_BYTES = 4 * 2**20
-
-_TILE = ("leader", "low_block", "high_block")
-
-
-class _Member(NamedTuple):
-    """A text in a pair of blocks. ``trees`` has a bit for each of its subtrees in this grove."""
-
-    tile: tuple[int, int, int]
-    block: int
-    node: int
-    trees: int
-    copies: int
-    signature: np.ndarray
-    shingles: np.ndarray
 
 
 def link_near_duplicates(
@@ -62,8 +33,9 @@ def link_near_duplicates(
     """
     found = unused_name(docs, "found")
     alone = {"class_id": F.col("doc_id"), "class_size": F.lit(1), "n_links": F.lit(0)}
+    classes = _classes(docs, shingle_words, forest, core_similarity=(1 + forest.threshold) / 2)
     return (
-        look_up(docs, _classes(docs, shingle_words, forest), found, digest=text_digest())
+        look_up(docs, classes, found, digest=text_digest())
         .withColumns({name: F.coalesce(F.col(found)[name], value) for name, value in alone.items()})
         .drop(found)
     )
@@ -73,22 +45,25 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, forest: Forest = Forest()
 ) -> DataFrame:
     """One row, unchanged, of each class of :func:`link_near_duplicates`: one with its id."""
+    # The links aren't counted here, so all texts that are linked with a leader can be its core.
+    classes = _classes(docs, shingle_words, forest, core_similarity=forest.threshold)
     rows = docs.select("doc_id", text_digest(), F.struct("*").alias("row"))
-    rows = look_up(rows, _classes(docs, shingle_words, forest), "found", digest=F.col("digest"))
+    rows = look_up(rows, classes, "found", digest=F.col("digest"))
     heads = rows.where(F.col("found.is_head") & F.col("doc_id").eqNullSafe(F.col("found.class_id")))
     one_each = first_per_key(heads, "digest", [F.to_json("row")])
     return rows.where("found IS NULL").unionByName(one_each).select("row.*")
 
 
-def _classes(docs: DataFrame, width: int, forest: Forest) -> DataFrame:
+def _classes(docs: DataFrame, width: int, forest: Forest, core_similarity: float) -> DataFrame:
     """The class and links of each text that has any. A class's smallest id has its head text."""
-    with releasing_shuffles(docs.sparkSession), staged(_signed_texts(docs, width, forest)) as texts:
-        tiles = _tiles(docs, texts, materialize(_groves(texts, forest)))
-        links = materialize(_search(tiles, width, forest))
+    with releasing_shuffles(docs.sparkSession), staged(_signed(docs, width, forest)) as signed:
+        groves = find_groves(signed, forest)
+        with staged(_texts_in(groves, docs, signed)) as texts:
+            links = count_links(groves, texts, width, forest, core_similarity)
         roots = connected_components(links.where("root < node"))
         degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_near"))
         members = materialize(
-            texts.join(degrees.join(roots, "node", "left"), "node", "left")
+            signed.join(degrees.join(roots, "node", "left"), "node", "left")
             .withColumn("n_links", F.coalesce("n_near", F.lit(0)) + F.col("copies") - 1)
             .where("n_links > 0")
             .selectExpr("digest", "doc_id", "copies", "n_links", "ifnull(root, node) AS root")
@@ -104,7 +79,7 @@ def _classes(docs: DataFrame, width: int, forest: Forest) -> DataFrame:
     )
 
 
-def _signed_texts(docs: DataFrame, width: int, forest: Forest) -> DataFrame:
+def _signed(docs: DataFrame, width: int, forest: Forest) -> DataFrame:
     """Each distinct text's digest, signature, copies and smallest id, under a number of its own."""
 
     def sign(chunk: pa.RecordBatch) -> Columns:
@@ -122,83 +97,10 @@ def _signed_texts(docs: DataFrame, width: int, forest: Forest) -> DataFrame:
     )
 
 
-def _groves(texts: DataFrame, forest: Forest) -> DataFrame:
-    """Each text that shares a subtree, once per leader, with the trees in which that one leads."""
-    tree_bytes, prefix_bytes = (x * LABEL.itemsize for x in (forest.depth, forest.shortest_prefix))
-    subtrees = [
-        F.xxhash64(F.lit(tree), F.substring("signature", tree * tree_bytes + 1, prefix_bytes))
-        for tree in range(forest.n_trees)
-    ]
-    placed = texts.select("node", F.posexplode(F.array(subtrees)).alias("tree", "subtree"))
-    sizes = placed.groupBy("subtree").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    return (
-        placed.join(measured(sizes.where("size > 1").drop("size")), "subtree")
-        .groupBy("leader", "node")
-        .agg(F.expr("bit_or(shiftleft(1L, tree))").alias("trees"))
-        .join(texts.select("node", "digest", "n_bytes", "copies"), "node")
-    )
-
-
-def _tiles(docs: DataFrame, texts: DataFrame, groves: DataFrame) -> DataFrame:
-    """The groves' members with their texts, once for each block that theirs is paired with."""
-    fill = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_bytes") / BLOCK_BYTES)
-    blocks = groves.groupBy("leader").agg(F.least(F.ceil(fill), F.count("*")).alias("n_blocks"))
-    needed = measured(groves.select("digest").distinct())
-    copies = docs.select(text_digest(), whole_text()).join(needed, "digest", "left_semi")
-    signatures = texts.select("digest", "signature").join(needed, "digest", "left_semi")
-    return (
-        groves.join(measured(blocks), "leader")
-        .join(signatures, "digest")
-        .join(copies.dropDuplicates(["digest"]), "digest")
-        .withColumn("block", F.pmod(F.xxhash64("digest"), F.col("n_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-        .select(*_TILE, "block", "node", "trees", "copies", "signature", "text")
-    )
-
-
-def _search(tiles: DataFrame, width: int, forest: Forest) -> DataFrame:
-    """For each tile and text with links in it: their number, and the least text it connects to."""
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
-        for chunk in chunks(batches):
-            hashes, bounds = Words(chunk["text"]).shingles(width)
-            ordered = map(np.sort, np.split(hashes, bounds[1:-1]))
-            yield from map(
-                _Member,
-                zip(*(chunk[name].to_pylist() for name in _TILE)),
-                *(chunk[name].to_pylist() for name in ("block", "node", "trees", "copies")),
-                unpack(chunk["signature"], LABEL)[0].reshape(-1, forest.n_trees, forest.depth),
-                (own[run_bounds(own)[:-1]] for own in ordered),
-            )
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        by_tile = groupby(members(batches), key=lambda member: member.tile)
-        results = (_search_tile(list(tile), forest) for _, tile in by_tile)
-        while some := list(islice(results, CHUNK_ROWS)):
-            yield dict(zip(("node", "root", "n_links"), np.hstack(some)))
-
-    # The work grows faster than the bytes, so adaptive execution must not merge small partitions.
-    n_tasks = shuffle_partitions(tiles.sparkSession)
-    together = tiles.repartition(n_tasks, *_TILE).sortWithinPartitions(*_TILE, "node")
-    return map_partitions(together, search, "node long, root long, n_links long")
-
-
-def _search_tile(members: list[_Member], forest: Forest) -> np.ndarray:
-    tiles, *numbers, signatures, shingles = zip(*members)
-    blocks, nodes, trees, copies = np.array(numbers)
-    _, low_block, high_block = tiles[0]
-    low, high = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
-
-    tries = Tries(np.stack(signatures))
-    meet_in = tries.shared_trees(low[:, None], high, forest.shortest_prefix)
-    owned = meet_in.any(axis=2) & (trees[low, None] >> meet_in.argmax(axis=2) & 1 == 1)
-    rows, columns = np.nonzero(np.triu(owned, 1) if low_block == high_block else owned)
-
-    ones, others = np.hstack(list(forest.similar_pairs(tries, shingles, low[rows], high[columns])))
-    n_links = np.zeros(len(members), np.int64)
-    np.add.at(n_links, ones, copies[others])
-    np.add.at(n_links, others, copies[ones])
-    roots = nodes[local_roots(len(members), ones, others)]
-    return np.stack([nodes, roots, n_links])[:, n_links > 0]
+def _texts_in(groves: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The texts that have a candidate. All others stay where they are."""
+    needed = signed.join(measured(groves.select("node")), "node", "left_semi")
+    texts = docs.select(text_digest(), whole_text())
+    copies = texts.join(measured(needed.select("digest")), "digest", "left_semi")
+    one_each = first_per_key(copies, "digest", ["digest"])
+    return needed.join(one_each, "digest").select("node", "copies", "signature", "text")

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lendkit.llm import near_duplicates, queries
+from lendkit.llm import queries, similarity_join
 from lendkit.llm.arrays import bounds_of
 from lendkit.llm.components import connected_components, local_roots
 from lendkit.llm.lsh_forest import Forest, Tries, intersection_sizes
@@ -79,11 +79,8 @@ def test_the_threshold_is_inclusive_and_classes_follow_chains_of_links(spark):
     assert result == [(63, 63, 0, 1), (80, 80, 1, 3), (100, 80, 2, 3), (125, 80, 1, 3)]
 
 
-@pytest.mark.parametrize("threshold", [0.6, 0.8])
-def test_a_large_family_cut_into_blocks_has_every_link_counted_once(
-    spark, monkeypatch, either_join, threshold
-):
-    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 40)
+def test_a_family_cut_into_blocks_has_every_link_counted_once(spark, monkeypatch, either_join):
+    monkeypatch.setattr(similarity_join, "BLOCK_TEXTS", 40)
     chance, original, rows = random.Random(5), made_up_words(5, 120), []
     for doc_id in range(300):
         words = list(original)
@@ -91,8 +88,23 @@ def test_a_large_family_cut_into_blocks_has_every_link_counted_once(
             words[place] = f"changed{chance.randrange(3)}"
         rows.append((doc_id, " ".join(words)))
     rows += [(n, " ".join(original[:70]) + " " + prose(n, 40)) for n in range(300, 400)]
-    forest = Forest(threshold, target_recall=1 - 1e-7)
-    check_against_brute_force(table(spark, rows), rows, forest)
+    forest = Forest({"broadcast": 0.8, "shuffled": 0.6}[either_join], target_recall=1 - 1e-7)
+    linked = check_against_brute_force(table(spark, rows), rows, forest)
+    kept = drop_near_duplicates(table(spark, rows), forest=forest).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({class_id for _, class_id, *_ in linked})
+
+
+def test_close_copies_are_linked_without_being_compared_with_each_other(spark, monkeypatch):
+    search, searched_rows = similarity_join._search, []
+
+    def count_rows(tiles, *rest):
+        searched_rows.append(tiles.count())
+        return search(tiles, *rest)
+
+    monkeypatch.setattr(similarity_join, "_search", count_rows)
+    page = prose(1, 200)
+    linked = link_near_duplicates(table(spark, [(n, f"{page} visit{n}") for n in range(5_000)]))
+    assert set(rows_of(linked, "class_id", "n_links")) == {(0, 4_999)} and searched_rows < [1_000]
 
 
 def test_awkward_rows_are_linked_like_any_others(awkward_rows, awkward_docs):
