@@ -45,19 +45,20 @@ class LanguageProfiles:
     ranks: np.ndarray
     size: int
 
-    def closest(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """For each text the nearest language, and one minus its share of the largest distance."""
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """By text and language, one minus the distance as a share of the largest possible.
+
+        A text without letters has -1 for every language.
+        """
         rows, grams, ranks = _text_profiles(texts, self.size)
         columns = pc.index_in(grams, pa.array(self.grams)).fill_null(len(self.grams)).to_numpy()
-        largest = np.bincount(rows, minlength=len(texts)) * self.size
-        least, nearest = np.full(len(texts), np.inf), np.full(len(texts), UNDETERMINED, object)
-        for language, own in zip(self.languages, self.ranks):
+        distances = np.empty((len(texts), len(self.languages)))
+        for language, own in enumerate(self.ranks):
             expected = own.take(columns)
             out_of_place = np.where(expected < 0, self.size, np.abs(expected - ranks))
-            distance = np.bincount(rows, out_of_place, len(texts))
-            closer = (distance < least) & (largest > 0)
-            least[closer], nearest[closer] = distance[closer], language
-        return nearest.tolist(), np.maximum(1 - least / np.maximum(largest, 1), 0)
+            distances[:, language] = np.bincount(rows, out_of_place, len(texts))
+        largest = np.bincount(rows, minlength=len(texts))[:, None] * self.size
+        return np.where(largest > 0, 1 - distances / np.maximum(largest, 1), -1)
 
 
 def fit_profiles(docs: DataFrame, size: int = 400) -> LanguageProfiles:
@@ -94,7 +95,7 @@ def fit_profiles(docs: DataFrame, size: int = 400) -> LanguageProfiles:
 
 
 def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score``, which runs from 0 to 1 for an identical profile.
+    """Add ``lang_pred``, its ``lang_score`` from 0 to 1, and its ``lang_margin`` over the next.
 
     Of equally close languages the first in the alphabet is taken. A text that is null or has no
     letter is ``und`` with score 0, and so is every text if there are no profiles.
@@ -102,19 +103,22 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
     def describe(chunk: pa.RecordBatch) -> Columns:
-        languages, scores = shared.value.closest(chunk["text"])
-        return {"lang_pred": languages, "lang_score": scores}
+        # Two more columns that score 0 stand for no language and for no runner-up.
+        scores = np.pad(shared.value.scores(chunk["text"]), [(0, 0), (0, 2)])
+        second, best = np.sort(scores, axis=1)[:, -2:].T
+        names = pa.array([*shared.value.languages, UNDETERMINED]).take(scores.argmax(axis=1))
+        return {"lang_pred": names, "lang_score": best, "lang_margin": best - second}
 
-    return annotate(docs, describe, "lang_pred string, lang_score double")
+    return annotate(docs, describe, "lang_pred string, lang_score double, lang_margin double")
 
 
 def keep_known_languages(
-    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.2
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.2, min_margin: float = 0.005
 ) -> DataFrame:
-    """The documents, unchanged, that come close enough to one of the profiles."""
+    """The documents, unchanged, that are close to one profile and not just as close to another."""
     judged = identify_language(docs.select("text", F.struct("*").alias("row")), profiles)
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)
-    return judged.where(known).select("row.*")
+    is_clear = (F.col("lang_score") >= min_score) & (F.col("lang_margin") >= min_margin)
+    return judged.where(is_clear & (F.col("lang_pred") != UNDETERMINED)).select("row.*")
 
 
 def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -35,7 +35,8 @@ def test_a_tie_goes_to_the_first_language_and_without_profiles_all_is_undetermin
     docs = table(spark, [("same", "zz"), ("same", "aa")], LABELLED)
     for training, expected in [(docs, ("aa", 1)), (docs.limit(0), ("und", 0))]:
         result = identify_language(docs, fit_profiles(training))
-        assert rows_of(result, "lang_pred", "lang_score") == [expected] * 2
+        assert rows_of(result, "lang_pred", "lang_score", "lang_margin") == [(*expected, 0)] * 2
+        assert keep_known_languages(docs, fit_profiles(training)).isEmpty()
 
 
 def test_texts_in_no_known_language_are_dropped(spark, profiles):
