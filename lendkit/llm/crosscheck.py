@@ -6,11 +6,14 @@ REPEATED_PASSAGES = f"""
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS words FROM documents
 ),
+placed AS MATERIALIZED (
+    SELECT row_no, doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+),
 windows AS (
-    SELECT row_no, doc_id, unnest(range(1, len(words) - 48)) AS place,
-           unnest([md5(array_to_string(words[i:i + 49], ' '))
-                   FOR i IN range(1, len(words) - 48)]) AS passage
-    FROM texts
+    SELECT row_no, doc_id, place, md5(string_agg(word, ' ') OVER fifty) AS passage
+    FROM placed
+    WINDOW fifty AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+    QUALIFY count(*) OVER fifty = 50
 ),
 removed AS (
     SELECT DISTINCT row_no, unnest(range(place, place + 50)) AS place
@@ -19,8 +22,7 @@ removed AS (
 words AS (
     SELECT row_no, place, word, removed.place IS NOT NULL AS is_removed,
            lag(is_removed, 1, false) OVER (PARTITION BY row_no ORDER BY place) AS follows_removed
-    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
-    LEFT JOIN removed USING (row_no, place)
+    FROM placed LEFT JOIN removed USING (row_no, place)
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
