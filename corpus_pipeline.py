@@ -23,7 +23,7 @@ from lendkit.sources.files import scratch_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the languages that the corpus is labelled with."""
+    """Drop the documents that aren't clearly in one of the languages of the corpus's labels."""
     return keep_known_languages(docs, fit_profiles(docs))
 
 
