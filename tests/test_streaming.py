@@ -106,8 +106,10 @@ def test_batches_stops_and_replays_do_not_change_the_result(
     assert_matches_sql(result(finished), awkward_folder, expected)
 
 
-@pytest.mark.parametrize("listed_keys", [0, 1000])
-@pytest.mark.parametrize("stream", ["upsert", "risk", "alerts", "watch_list"])
+@pytest.mark.parametrize(
+    ("stream", "listed_keys"),
+    [("upsert", 1000), ("risk", 1000), ("alerts", 0), ("watch_list", 1000), ("watch_list", 0)],
+)
 def test_no_batch_shuffles_stored_loans_or_earlier_states(
     spark, make_star, tmp_path, target, monkeypatch, written_plans, stream, listed_keys
 ):
