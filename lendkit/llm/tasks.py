@@ -1,9 +1,11 @@
 """Running array code in Spark's tasks, on chunks of rows small enough to keep memory flat."""
 
+import ctypes
 import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,10 @@ from lendkit.sources.files import create_file
 CHUNK_BYTES = 2**20
 CHUNK_ROWS = 1024
 
+# Spark's default of 64 MB per batch is held several times over, by the JVM and by each worker.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "3900k"
+
 Columns = dict[str, pa.Array | np.ndarray | list]
 
 _contexts_with_package = weakref.WeakSet()
@@ -46,12 +52,13 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield _batch(columns, fields)
+        _release_memory()
+        yield from (_batch(columns, fields) for columns in work(batches))
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -67,13 +74,16 @@ def annotate(
 
     Only ``text`` and the named inputs travel to Python; the other columns stay in the JVM.
     """
-    ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     result = StructType.fromDDL(schema)
     fields, names = to_arrow_schema(result), ["text", *inputs]
 
-    def run(*arrays: pa.Array) -> pa.Array:
-        parts = chunks([pa.record_batch(list(arrays), names)], scale=scale)
-        return pa.concat_arrays([_batch(describe(x), fields).to_struct_array() for x in parts])
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        _release_memory()
+        rows = (pa.record_batch(list(x) if len(names) > 1 else [x], names) for x in batches)
+        results = map(describe, chunks(rows, scale=scale))
+        yield from (_batch(columns, fields).to_struct_array() for columns in results)
+        _release_memory()
 
     # Declared nondeterministic so that a filter on a result doesn't run the function again.
     described = F.arrow_udf(run, result).asNondeterministic()(whole_text(), *inputs.values())
@@ -82,7 +92,20 @@ def annotate(
     return docs.withColumn(holder, described).withColumns(added).drop(holder)
 
 
-def ship_package(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _release_memory() -> None:
+    """Give freed memory back, so that a reused worker doesn't keep the peak of every operator."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError):  # Only the GNU C library has, and needs, this function.
+        ctypes.pythonapi.malloc_trim(0)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Hand this package to the executors, once, so that it need not be installed on them."""
     if spark.sparkContext in _contexts_with_package:
         return
