@@ -5,7 +5,9 @@ The model is a logistic regression on single loans, fitted by an MLlib pipeline.
 
 import logging
 from dataclasses import asdict, dataclass, field, replace
+from statistics import fmean
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -106,7 +108,7 @@ def area_under_roc(loans: DataFrame, score: Column) -> float | None:
 
 
 def _fit(training: DataFrame, outlier_share: float, shrinkage: float) -> RiskModel:
-    shares = [0.0, outlier_share, 0.5, 1 - outlier_share, 1.0]
+    shares = [0.0, *np.linspace(outlier_share, 1 - outlier_share, 50).tolist(), 1.0]
     count, at_risk_share, *quantiles = training.agg(
         F.count("*"), F.avg("label"), *[F.percentile_approx(name, shares) for name in NUMBERS]
     ).first()
@@ -137,11 +139,15 @@ def _fit(training: DataFrame, outlier_share: float, shrinkage: float) -> RiskMod
 
 
 def _limits(quantiles: list[float] | None) -> list[float] | None:
-    """None for a constant number. One that differs only in its outliers keeps them."""
+    """The range without outliers and the mean within it; None for a constant number.
+
+    A number that differs only in its outliers keeps them.
+    """
     if not quantiles or quantiles[0] == quantiles[-1]:
         return None
-    least, low, median, high, most = quantiles
-    return [low, median, high] if low < high else [least, median, most]
+    usual = quantiles[1:-1]
+    low, *_, high = usual if usual[0] < usual[-1] else quantiles
+    return [low, fmean(usual), high]
 
 
 def _number(name: str) -> Column:
