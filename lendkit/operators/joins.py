@@ -1,5 +1,6 @@
 """Joins that broadcast a side only after checking its size."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,13 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from lendkit.functions.conditions import all_of
 from lendkit.operators.lineage import as_table, materialize
+from lendkit.session import shuffle_partitions
 
 MAX_BROADCAST_FILE_BYTES = 10 * 2**20
 MAX_BROADCAST_ROW_BYTES = 64 * 2**20
 SALTS = 64
+ROWS_PER_SALT = 10_000
+MAX_SALTED_KEYS = 100_000
 
 
 def is_small(table: DataFrame) -> bool:
@@ -72,6 +76,44 @@ def measured(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
 
 
+def join_measured(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join to a computed lookup: by broadcast if it measures small, else by :func:`join_salted`."""
+    lookup = materialize(lookup)
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, spread_by, how)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti shuffle join in which no task gets all rows of a hot key.
+
+    The keys, which should be short, are counted first. One with over ``ROWS_PER_SALT`` rows gets
+    salts in proportion, and only its lookup rows are copied. The list of those keys is broadcast
+    and so has ``MAX_SALTED_KEYS`` entries at most. A key that misses the list is joined unsalted;
+    it is rarer than so many others, and so holds a tiny share of the rows.
+
+    A row's salt follows from ``spread_by`` and its partition. That spreads even equal rows, and a
+    task that is run again sends each row where it went before.
+    """
+    keys, salt = list(keys), f"salt_{uuid.uuid4().hex}"
+    most = F.lit(4 * shuffle_partitions(rows.sparkSession))
+    wanted = rows.groupBy(keys).agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), most).alias(salt))
+    hot = materialize(wanted.where(F.col(salt) > 1).orderBy(F.desc(salt)).limit(MAX_SALTED_KEYS))
+    n_salts = F.coalesce(salt, F.lit(1))
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), keys, "left").withColumn(salt, value)
+
+    turn = F.hash(spread_by).cast("long") + F.spark_partition_id()
+    spread = salted(rows, F.pmod(turn, n_salts))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(copies, [*keys, salt], how).drop(salt)
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     width = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
     return rows.selectExpr(f"ifnull(sum({width}), 0)").first()[0] <= MAX_BROADCAST_ROW_BYTES

@@ -82,10 +82,11 @@ def target(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request, spark, monkeypatch):
-    """Runs a test as it is, and again as if every lookup were too large to broadcast."""
+    """Runs a test as it is, and again as if no lookup could be broadcast and keys were hot."""
     if request.param == "shuffled":
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROW_BYTES", -1)
         monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", -1)
+        monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
     with settings(spark, NO_AUTOMATIC_BROADCAST):
         yield request.param
 
