@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendkit.functions.conditions import all_of
-from lendkit.operators.joins import SALTS
+from lendkit.operators.joins import SALTS, join_measured
 from lendkit.operators.lineage import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -99,8 +99,10 @@ def judge_urls(
     # The salt spreads a URL that very many pages have over several tasks.
     salt = F.pmod(F.hash("page_id"), F.lit(SALTS))
     keyed = pages.select("url", salt.alias("salt"), F.struct("*").alias("page"))
-    probes = _probes(keyed, label_counts, path_lengths)
-    hits = bloom.possible_hits(probes).join(entries.hint("shuffle_hash"), "key")
+    possible = bloom.possible_hits(_probes(keyed, label_counts, path_lengths))
+    # All pages of a site ask for its rule's key, so each key meets the list only once.
+    confirmed = possible.select("key").distinct().join(entries.hint("shuffle_hash"), "key")
+    hits = join_measured(possible, confirmed, ["key"], spread_by="salt")
     precedence = F.struct(F.length("rule"), "verdict", "rule")
     found = hits.groupBy("url", "salt").agg(
         F.max(F.when(F.col("rule").isNotNull(), precedence)).alias("best"),

@@ -65,7 +65,7 @@ def test_spellings_of_one_page_have_one_canonical_url(spark):
     assert values_by(urls.withColumn("key", canonical_url(F.col("url"))), "url", "key") == expected
 
 
-def test_a_listed_url_is_blocked_unless_a_rule_decides(spark):
+def test_a_listed_url_is_blocked_unless_a_rule_decides(spark, either_join):
     listed = ["http://www.a.com/x/", "https://a.com/x", "http://a.org/x", None, "no url"]
     pages = ["https://a.com/x#top", "https://a.com/xy", "http://a.org/x", "no url"]
     assert sorted_rows(judged(spark, pages, listed=listed), "page_id", "is_listed", "verdict") == [
