@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendkit.operators.joins import measured
+from lendkit.operators.joins import join_measured
 from lendkit.operators.lineage import materialize
 
 
@@ -28,17 +28,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("node", "root").distinct())
     while not _are_stars(edges):
         above = _least_roots(edges).toDF("root", "least")
-        lifted = edges.join(above, "root", "left").select(
+        lifted = join_measured(edges, above, ["root"], spread_by="node", how="left").select(
             "node", F.coalesce("least", "root").alias("root")
         )
         hung = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        merged = lifted.join(_least_roots(lifted), "node").select(hung, "least")
-        edges = materialize(merged.toDF("node", "root").distinct())
+        merged = join_measured(lifted, _least_roots(lifted), ["node"], spread_by="root")
+        edges = materialize(merged.select(hung, "least").toDF("node", "root").distinct())
     return edges
 
 
 def _least_roots(edges: DataFrame) -> DataFrame:
-    return measured(edges.groupBy("node").agg(F.min("root").alias("least")))
+    return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendkit.operators.joins import measured
+from lendkit.operators.joins import join_measured
 
 
 def whole_text(column: str = "text") -> Column:
@@ -41,10 +41,10 @@ def look_up(docs: DataFrame, results: DataFrame, into: str, **keys: Column) -> D
     """Add the struct ``into`` with the row of ``results`` that has a document's keys, if any.
 
     Null is a key like any other. The results are computed now, and broadcast if they measure
-    small. Otherwise both sides are shuffled, and adaptive execution splits a hot key.
+    small. Otherwise both sides are shuffled, and the rows of a hot key go to several tasks.
     """
     key = unused_name(docs, "key")
     keyed = docs.withColumn(key, F.struct(*(value.alias(name) for name, value in keys.items())))
     values = [name for name in results.columns if name not in keys]
     packed = results.select(F.struct(*keys).alias(key), F.struct(*values).alias(into))
-    return keyed.join(measured(packed), key, "left").drop(key)
+    return join_measured(keyed, packed, [key], spread_by="doc_id", how="left").drop(key)

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from lendkit.llm.arrays import pack
 from lendkit.llm.components import connected_components
-from lendkit.llm.documents import ids_and_texts, look_up, text_digest, unused_name, whole_text
+from lendkit.llm.documents import ids_and_texts, look_up, text_digest, unused_name
 from lendkit.llm.lsh_forest import Forest
 from lendkit.llm.similarity_join import count_links, find_groves
 from lendkit.llm.tasks import Columns, chunks, map_partitions
 from lendkit.llm.words import Words
-from lendkit.operators.joins import measured
+from lendkit.operators.joins import join_measured, measured
 from lendkit.operators.lineage import materialize, releasing_shuffles, staged
 from lendkit.operators.ranking import first_per_key
 
@@ -70,7 +70,7 @@ def _classes(docs: DataFrame, width: int, forest: Forest, core_similarity: float
         )
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))
     heads = members.groupBy("root").agg(first.alias("head"), F.sum("copies").alias("class_size"))
-    return members.join(measured(heads), "root").select(
+    return join_measured(members, heads, ["root"], spread_by="digest").select(
         "digest",
         F.col("head.doc_id").alias("class_id"),
         "class_size",
@@ -100,7 +100,7 @@ def _signed(docs: DataFrame, width: int, forest: Forest) -> DataFrame:
 def _texts_in(groves: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame:
     """The texts that have a candidate. All others stay where they are."""
     needed = signed.join(measured(groves.select("node")), "node", "left_semi")
-    texts = docs.select(text_digest(), whole_text())
-    copies = texts.join(measured(needed.select("digest")), "digest", "left_semi")
-    one_each = first_per_key(copies, "digest", ["digest"])
+    texts, digests = ids_and_texts(docs, text_digest()), needed.select("digest")
+    copies = join_measured(texts, digests, ["digest"], spread_by="doc_id", how="left_semi")
+    one_each = first_per_key(copies.drop("doc_id"), "digest", ["digest"])
     return needed.join(one_each, "digest").select("node", "copies", "signature", "text")

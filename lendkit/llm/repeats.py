@@ -36,8 +36,8 @@ from lendkit.llm.marking import (
 )
 from lendkit.llm.tasks import Columns, annotate
 from lendkit.llm.words import Words, mix
-from lendkit.operators.joins import measured
-from lendkit.operators.lineage import releasing_shuffles
+from lendkit.operators.joins import join_measured
+from lendkit.operators.lineage import materialize, releasing_shuffles
 
 # A task holds the anchors of so much text, and later so many extensions, in memory.
 TEXT_BYTES_PER_TASK = 2**26
@@ -71,7 +71,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     texts = ids_and_texts(docs, text_variant()).where("doc_id IS NOT NULL")
     found = unused_name(docs, "found")
     with releasing_shuffles(docs.sparkSession):
-        hits = measured(_anchor_hits(texts, block))
+        hits = materialize(_anchor_hits(texts, block))
         repeated = _repeated_extensions(texts, hits, block, min_words)
         marked = look_up(docs, repeated, found, doc_id=document_id(), variant=text_variant())
     schema = (
@@ -140,7 +140,8 @@ def _repeated_extensions(texts: DataFrame, hits: DataFrame, block: int, width: i
 
     n_cells = _total_bytes(hits, "marks") / MARK.itemsize
     n_tasks = n_cells * (CELL + width - block) / EXTENSIONS_PER_TASK
-    return mark_positions(texts.join(hits, "doc_id"), extend, compare_all, _EXTENSION, n_tasks)
+    with_hits = join_measured(texts, hits, ["doc_id"], spread_by="variant")
+    return mark_positions(with_hits, extend, compare_all, _EXTENSION, n_tasks)
 
 
 def _total_bytes(rows: DataFrame, column: str) -> int:

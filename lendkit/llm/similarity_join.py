@@ -27,7 +27,7 @@ from lendkit.llm.components import local_roots
 from lendkit.llm.lsh_forest import LABEL, Forest, Tries, similarities
 from lendkit.llm.tasks import CHUNK_ROWS, Columns, annotate, chunks, map_partitions
 from lendkit.llm.words import Words
-from lendkit.operators.joins import measured
+from lendkit.operators.joins import join_measured, measured
 from lendkit.operators.lineage import materialize
 from lendkit.session import shuffle_partitions
 
@@ -62,7 +62,7 @@ def find_groves(signed: DataFrame, forest: Forest) -> DataFrame:
     placed = signed.select("node", "n_bytes", F.posexplode(F.array(subtrees)).alias("tree", "key"))
     sizes = placed.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     return materialize(
-        placed.join(measured(sizes.where("size > 1").drop("size")), "key")
+        join_measured(placed, sizes.where("size > 1").drop("size"), ["key"], spread_by="node")
         .groupBy("leader", "node", "n_bytes")
         .agg(F.expr("bit_or(shiftleft(1L, tree))").alias("trees"))
     )
@@ -78,8 +78,9 @@ def count_links(
     if ``core_similarity`` is half-way from the threshold to 1, by the triangle inequality.
     """
     cores = measured(_cores(groves, texts, width, core_similarity))
-    sizes = measured(cores.groupBy("core").agg(F.sum("copies").alias("size")))
-    in_cores = cores.join(sizes, "core").selectExpr("node", "core", "size - copies")
+    sizes = cores.groupBy("core").agg(F.sum("copies").alias("size"))
+    sized = join_measured(cores, sizes, ["core"], spread_by="node")
+    in_cores = sized.selectExpr("node", "core", "size - copies")
     members = groves.join(cores.drop("copies"), "node", "left").fillna({"core": _NO_CORE})
     return materialize(_search(_tiles(members, texts), width, forest).union(in_cores))
 
@@ -100,7 +101,7 @@ def _cores(groves: DataFrame, texts: DataFrame, width: int, min_similarity: floa
 
     large = groves.groupBy("leader").agg(_n_blocks()).where("n_blocks > 1")
     leaders = texts.selectExpr("node AS leader", "text AS leader_text").join(large, "leader")
-    pairs = groves.join(measured(leaders), "leader").join(texts, "node")
+    pairs = join_measured(groves, leaders, ["leader"], spread_by="node").join(texts, "node")
     return (
         annotate(pairs, compare, "similarity double", leader=F.col("leader_text"))
         .where(F.col("similarity") >= min_similarity)
@@ -115,16 +116,18 @@ def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
     A core that fills several blocks is a part of its own, whose blocks aren't paired together.
     """
     large_cores = members.groupBy("leader", "core").agg(_n_blocks()).where("n_blocks > 1")
-    apart = measured(large_cores.selectExpr("leader", "core", "core AS part"))
-    members = members.join(apart, ["leader", "core"], "left").fillna({"part": _NO_CORE})
-    parts = measured(members.groupBy("leader", "part").agg(_n_blocks()))
+    apart = large_cores.selectExpr("leader", "core", "core AS part")
+    members = join_measured(members, apart, ["leader", "core"], spread_by="node", how="left")
+    members = members.fillna({"part": _NO_CORE})
+    parts = materialize(members.groupBy("leader", "part").agg(_n_blocks()))
+    members = join_measured(members, parts, ["leader", "part"], spread_by="node")
+    other_parts = parts.toDF("leader", "other_part", "n_other_blocks")
     own = F.xxhash64("part", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
     other = F.xxhash64("other_part", "other_block")
     return (
-        members.join(parts, ["leader", "part"])
-        .join(texts, "node")
-        .join(parts.toDF("leader", "other_part", "n_other_blocks"), "leader")
+        join_measured(members, other_parts, ["leader"], spread_by="node")
         .where(f"part != other_part OR part = {_NO_CORE}")
+        .join(texts, "node")
         .withColumn("other_block", F.expr("explode(sequence(0L, n_other_blocks - 1))"))
         .withColumns({"low_block": F.least(own, other), "high_block": F.greatest(own, other)})
         .withColumn("block", own)

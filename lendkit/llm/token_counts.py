@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lendkit.llm.arrays import unpack
 from lendkit.llm.tasks import Columns, annotate
 from lendkit.llm.tokens import CHUNK_SCALE, Encoder, shared_encoder
-from lendkit.operators.joins import measured
+from lendkit.operators.joins import join_measured
 
 EDITS = "array<struct<start: long, length: long, replacement: string>>"
 
@@ -109,7 +109,7 @@ def with_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
     """
     edit = F.struct("start", "length", "replacement")
     per_document = edits.groupBy("doc_id").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
-    return docs.drop("edits").join(measured(per_document), "doc_id", "left")
+    return join_measured(docs.drop("edits"), per_document, ["doc_id"], spread_by="text", how="left")
 
 
 def apply_edits(
