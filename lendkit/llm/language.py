Language ID: count letters and pairs from the distinct triples

Symptom: predicted_languages took 217 CPU seconds per GB of documents, 183 of them in Python.
Evidence: Building, masking and sorting n-grams of all three lengths, 2.5 keys for every character, took 2.0 of 3.4 s in a profile of scoring 8,000 documents; fitting does the same work.
Fix: Sort one triple per character, and add up the counts of pairs and single letters from the distinct triples. Profiles and scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 565 -> 371 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4516 -> 1765 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 75 -> 34 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 366 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendkit.llm.arrays import ranges, row_numbers, run_bounds
+from lendkit.llm.arrays import ranges, row_numbers, row_sums, run_bounds
 from lendkit.llm.documents import whole_text
 from lendkit.llm.tasks import CHUNK_ROWS, Columns, annotate, chunks, map_partitions
 from lendkit.llm.words import code_points, major_categories
@@ -126,25 +126,54 @@ def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, ...]:
 
     The n-grams are those of the lower-cased runs of letters, each with a blank on either side.
     """
+    keys, counts = map(np.concatenate, zip(*_grams_by_length(*_count_triples(texts, groups))))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    groups, grams = keys >> _GRAM_BITS, keys & (2**_GRAM_BITS - 1)
+    return groups.view(np.int64), grams.view(np.int64), counts
+
+
+def _count_triples(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each group's distinct runs of three characters, blanks included, sorted and with counts."""
     points, bounds = code_points([f" {text.lower()} " for text in texts.to_pylist()])
-    letters = np.append(_letter_numbers().take(points), np.ones(2, np.uint32)).astype(np.uint64)
-    first, second, third = letters[:-2], letters[1:-1], letters[2:]
-    singles = np.repeat(groups.astype(np.uint64) << _GRAM_BITS, np.diff(bounds))
-    singles |= first << 2 * _CHARACTER_BITS
-    pairs = singles | second << _CHARACTER_BITS
-    starts_in_word, goes_on_in_word = first > 1, second > 1
-    keys = np.concatenate(
-        [
-            singles[starts_in_word],
-            pairs[starts_in_word | goes_on_in_word],
-            (pairs | third)[goes_on_in_word],
-        ]
-    )
+    letters = _letter_numbers()[points]
+    keys = np.repeat(groups.astype(np.uint64), np.diff(bounds))
+    for place in range(MAX_GRAM_LENGTH):
+        keys <<= _CHARACTER_BITS
+        keys[: len(keys) - place] |= letters[place:]
     keys.sort()
     runs = run_bounds(keys)
-    distinct = keys[runs[:-1]]
-    groups, grams = distinct >> _GRAM_BITS, distinct & (2**_GRAM_BITS - 1)
-    return groups.view(np.int64), grams.view(np.int64), np.diff(runs)
+    return keys[runs[:-1]], np.diff(runs)
+
+
+def _grams_by_length(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """From sorted triples, the n-grams of three, two and one characters that lie within a word.
+
+    Every shorter n-gram is how a triple begins, so its count follows from the distinct triples,
+    without another pass over the text.
+    """
+    in_word = _is_letter(keys, 1)
+    yield keys[in_word], counts[in_word]
+    keys, counts = _count_prefixes(keys, counts, 2)
+    in_word = _is_letter(keys, 0) | _is_letter(keys, 1)
+    yield keys[in_word], counts[in_word]
+    keys, counts = _count_prefixes(keys, counts, 1)
+    in_word = _is_letter(keys, 0)
+    yield keys[in_word], counts[in_word]
+
+
+def _count_prefixes(keys: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Cut sorted n-grams to ``length`` characters, and add up the counts of those now equal."""
+    cut_bits = (MAX_GRAM_LENGTH - length) * _CHARACTER_BITS
+    prefixes = keys >> cut_bits
+    runs = run_bounds(prefixes)
+    return prefixes[runs[:-1]] << cut_bits, row_sums(counts, runs)
+
+
+def _is_letter(keys: np.ndarray, place: int) -> np.ndarray:
+    """Which n-grams have a letter at this place, counted from 0."""
+    later_bits = (MAX_GRAM_LENGTH - 1 - place) * _CHARACTER_BITS
+    return ((keys >> later_bits) & (2**_CHARACTER_BITS - 1)) > 1
 
 
 def _text_profiles(texts: pa.Array, size: int) -> tuple[np.ndarray, ...]:

@@ -1,3 +1,6 @@
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,7 +8,7 @@ from lendkit.llm import language, queries
 from lendkit.llm.language import fit_profiles, identify_language, keep_known_languages
 from tests.comparing import rows_of, sorted_rows
 from tests.llm.brute_force import closest_language, ranked_grams
-from tests.llm.corpora import has_clashing_columns, prose, table, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, has_clashing_columns, prose, table, with_clashing_columns
 
 LABELLED = "text string, lang string"
 ALPHABETS = {"aa": "abcdefgh", "bb": "efghijklé", "cc": "αβγσ漢"}
@@ -31,6 +34,31 @@ def test_predictions_follow_the_out_of_place_distance(spark, profiles, awkward_r
         assert (row.lang_pred, row.lang_score) == (name, pytest.approx(score))
 
 
+def test_null_blank_and_repeated_rows_are_counted_like_any_other(spark):
+    texts = [text for _, text in ODD_ROWS] + ["a", "ab", "a b", "ΑΣ", "Σ", "İİ", "𐐀𠀀"]
+    names = ["aa", "bb", None]
+    rows = [(text, names[n % 3]) for n, text in enumerate(texts)] + [(texts[4], "bb")] * 3
+    fitted = fit_profiles(table(spark, rows, LABELLED), size=300)
+    assert fitted.languages == ("aa", "bb")
+    short = [(text or "")[:2_000] for text in texts]
+    for name, scores in zip(fitted.languages, fitted.scores(pa.array(short)).T):
+        ranks = {name: ranked_grams([text for text, own in rows if own == name], 300)}
+        expected = [closest_language(text, ranks, 300) for text in short]
+        assert scores.tolist() == [score if own == name else -1 for own, score in expected]
+
+
+def test_a_long_text_needs_little_memory_per_character(profiles):
+    text = prose(1, 100_000)
+    profiles.scores(pa.array(["the first call builds the table of letters"]))
+    tracemalloc.start()
+    try:
+        profiles.scores(pa.array([text]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 30 * len(text)
+
+
 def test_a_tie_goes_to_the_first_language_and_without_profiles_all_is_undetermined(spark):
     docs = table(spark, [("same", "zz"), ("same", "aa")], LABELLED)
     for training, expected in [(docs, ("aa", 1)), (docs.limit(0), ("und", 0))]:
