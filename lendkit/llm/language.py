Language ID: make fewer passes over each character

Symptom: predicted_languages still spent 83 of its 112 CPU seconds per GB in Python, mostly on work done for every character.
Evidence: In a profile of 8,000 documents, lower-casing took 0.13 s and tagging each character with its group 0.12 s; sorting whole chunks took 0.35 s against 0.23 s text by text.
Fix: The table of letters folds case, and each group's triples are sorted on their own, so only the distinct ones are tagged. Texts with Σ or İ are still lower-cased first. Profiles and scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 565 -> 371 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4516 -> 1765 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 75 -> 34 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 366 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,6 +7,7 @@ over the text's profile, of how far each n-gram is out of place in the language'
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendkit.llm.arrays import ranges, row_numbers, row_sums, run_bounds
+from lendkit.llm.arrays import bounds_of, ranges, row_numbers, row_sums, run_bounds
 from lendkit.llm.documents import whole_text
 from lendkit.llm.tasks import CHUNK_ROWS, Columns, annotate, chunks, map_partitions
 from lendkit.llm.words import code_points, major_categories
@@ -135,15 +136,28 @@ def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _count_triples(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each group's distinct runs of three characters, blanks included, sorted and with counts."""
-    points, bounds = code_points([f" {text.lower()} " for text in texts.to_pylist()])
+    triples, text_bounds = _triples(texts.take(np.argsort(groups)))
+    bounds = text_bounds[bounds_of(np.bincount(groups))]
+    for start, end in pairwise(bounds.tolist()):
+        triples[start:end].sort()
+    # A run goes on into the next group only if it begins with two blanks, and so is no n-gram.
+    runs = run_bounds(triples)
+    groups = row_numbers(np.searchsorted(runs, bounds)).astype(np.uint64)
+    return groups << _GRAM_BITS | triples[runs[:-1]], np.diff(runs)
+
+
+def _triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The three characters from each place of the padded texts on, and bounds by text."""
+    # The letter numbers ignore case, but Σ depends on its neighbours and İ becomes two characters.
+    points, bounds = code_points(
+        [f" {text.lower() if 'Σ' in text or 'İ' in text else text} " for text in texts.to_pylist()]
+    )
     letters = _letter_numbers()[points]
-    keys = np.repeat(groups.astype(np.uint64), np.diff(bounds))
-    for place in range(MAX_GRAM_LENGTH):
-        keys <<= _CHARACTER_BITS
-        keys[: len(keys) - place] |= letters[place:]
-    keys.sort()
-    runs = run_bounds(keys)
-    return keys[runs[:-1]], np.diff(runs)
+    triples = letters.astype(np.uint64)
+    for place in range(1, MAX_GRAM_LENGTH):
+        triples <<= _CHARACTER_BITS
+        triples[:-place] |= letters[place:]
+    return triples, bounds
 
 
 def _grams_by_length(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -194,6 +208,12 @@ def _summed(parts: list[pa.Table]) -> Columns:
 
 @cache
 def _letter_numbers() -> np.ndarray:
-    """Letters are numbered from 2 in Unicode order. Any other character is 1, the blank."""
+    """Letters are numbered from 2 in Unicode order. Any other character is 1, the blank.
+
+    A capital has the number of its small letter.
+    """
     is_letter = major_categories() == b"L"
-    return np.where(is_letter, np.cumsum(is_letter) + 1, 1).astype(np.uint32)
+    numbers = np.where(is_letter, np.cumsum(is_letter) + 1, 1).astype(np.uint32)
+    small = [ord(chr(point).lower()[0]) for point in np.flatnonzero(is_letter)]
+    numbers[is_letter] = numbers[small]
+    return numbers

@@ -1,3 +1,4 @@
+import sys
 import tracemalloc
 
 import pyarrow as pa
@@ -47,6 +48,24 @@ def test_null_blank_and_repeated_rows_are_counted_like_any_other(spark):
         assert scores.tolist() == [score if own == name else -1 for own, score in expected]
 
 
+def test_every_capital_counts_as_its_lower_case(spark):
+    capitals = [x for x in map(chr, range(sys.maxunicode + 1)) if x != x.lower()]
+    texts = [f"{x}a{x}a{x}" for x in capitals]
+    fitted = fit_profiles(table(spark, [(text, "aa") for text in texts], LABELLED), size=20_000)
+    ranks = {"aa": ranked_grams(texts, 20_000)}
+    result = identify_language(table(spark, list(enumerate(texts))), fitted).collect()
+    assert len(result) == len(texts)
+    for row in result:
+        assert (row.lang_pred, row.lang_score) == closest_language(row.text, ranks, 20_000)
+
+
+def test_a_score_does_not_depend_on_the_neighbouring_texts(profiles):
+    texts = ["", "", "42", "  ab", "...", "", "a", "ab", "ab", "12 34", "1 漢", ""]
+    alone = [profiles.scores(pa.array([text]))[0].tolist() for text in texts]
+    assert profiles.scores(pa.array(texts)).tolist() == alone
+    assert profiles.scores(pa.array([], pa.string())).shape == (0, len(ALPHABETS))
+
+
 def test_a_long_text_needs_little_memory_per_character(profiles):
     text = prose(1, 100_000)
     profiles.scores(pa.array(["the first call builds the table of letters"]))
